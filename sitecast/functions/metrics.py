@@ -66,17 +66,21 @@ def accuracy_rating(mae: Column) -> Column:
     return F.when(mae < EXCELLENT_MAE, "excellent").when(mae < GOOD_MAE, "good").otherwise("retrain")
 
 
-def histogram(value: Column, edges: Sequence[float]) -> list[Column]:
-    """One count per bin, lowest first. A value on an edge belongs to the bin above it; nulls to none."""
+def histogram(value: Column, edges: Sequence[float]) -> Column:
+    """An array with one count per bin. A value on an edge belongs to the bin above it, a null to none."""
     bin_number = sum((value >= edge).cast("int") for edge in edges)
-    return [F.count_if(bin_number == number) for number in range(len(edges) + 1)]
+    return F.array(*(F.count(F.when(bin_number == number, 1)) for number in range(len(edges) + 1)))
 
 
-def stability_index(baseline: Sequence[Column], current: Sequence[Column]) -> Column:
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def stability_index(baseline: Column, current: Column) -> Column:
     """The population stability index of two histograms over the same bins; 0 if their shapes are equal."""
 
-    def shares(counts: Sequence[Column]) -> list[Column]:
-        total = sum(counts) + _BIN_SMOOTHING * len(counts)
-        return [(count + _BIN_SMOOTHING) / total for count in counts]
+    def shares(counts: Column) -> Column:
+        smoothed = F.transform(counts, lambda count: count + _BIN_SMOOTHING)
+        return F.transform(smoothed, lambda count: count / array_sum(smoothed))
 
-    return sum((p - q) * F.ln(p / q) for p, q in zip(shares(current), shares(baseline), strict=True))
+    return array_sum(F.zip_with(shares(current), shares(baseline), lambda p, q: (p - q) * F.ln(p / q)))

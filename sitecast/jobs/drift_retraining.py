@@ -167,15 +167,14 @@ class _Loop:
 
         def histograms(period: str) -> list[Column]:
             return [
-                F.array(*metrics.histogram(F.col(column), edges)).alias(f"{period}_{name}")
+                metrics.histogram(F.col(column), edges).alias(f"{period}_{name}")
                 for name, (column, edges) in _WATCHED.items()
             ]
 
         def drift(name: str) -> Column:
             bins = range(len(_WATCHED[name][1]) + 1)
-            baseline = [F.col(f"baseline_{name}")[number] for number in bins]
-            current = [F.sum(F.col(f"daily_{name}")[number]).over(trailing) for number in bins]
-            return metrics.stability_index(baseline, current).alias(name)
+            current = F.array(*(F.sum(F.col(f"daily_{name}")[number]).over(trailing) for number in bins))
+            return metrics.stability_index(F.col(f"baseline_{name}"), current).alias(name)
 
         daily = self._scored(version, days).groupBy(TIME_COLUMN, "model_version").agg(
             F.count("*").alias("sites_scored"),

@@ -88,16 +88,19 @@ def _compared_periods(split_days: SplitDays) -> dict[str, Period]:
 def _stability(rows: DataFrame, features: Mapping[str, Sequence[float]]) -> DataFrame:
     """One row per feature, even without data. A single pass builds all the histograms."""
 
-    def histogram(feature: str, period_name: str) -> list[Column]:
-        return metrics.histogram(F.when(F.col("period_name") == period_name, F.col(feature)), features[feature])
-
-    def compare(feature: str) -> Column:
-        baseline, current = histogram(feature, "baseline"), histogram(feature, "current")
-        return F.struct(
-            F.lit(feature).alias("feature_name"),
-            sum(baseline).alias("baseline_rows"),
-            sum(current).alias("current_rows"),
+    def histograms(feature: str) -> Column:
+        in_period = {name: F.when(F.col("period_name") == name, F.col(feature)) for name in ("baseline", "current")}
+        counts = (metrics.histogram(value, features[feature]).alias(name) for name, value in in_period.items())
+        return F.struct(F.lit(feature).alias("feature_name"), *counts)
+
+    baseline, current = F.col("baseline"), F.col("current")
+    return (
+        rows.agg(F.array(*map(histograms, features)).alias("features"))
+        .select(F.inline("features"))
+        .select(
+            "feature_name",
+            metrics.array_sum(baseline).cast("bigint").alias("baseline_rows"),
+            metrics.array_sum(current).cast("bigint").alias("current_rows"),
             metrics.stability_index(baseline, current).alias("psi"),
         )
-
-    return rows.agg(F.array(*map(compare, features)).alias("features")).select(F.inline("features"))
+    )

@@ -11,6 +11,10 @@ def plain_sql(name: str) -> str:
     return template.substitute({other: f"(\n{plain_sql(other)})" for other in template.get_identifiers()})
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _statements()
+
+
 @cache
 def _statements() -> dict[str, str]:
     areas = (entry for entry in files(__package__).iterdir() if entry.is_dir())

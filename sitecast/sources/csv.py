@@ -12,6 +12,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default here is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the parser from normalising carriage returns inside values.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

@@ -8,9 +8,9 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from sitecast.errors import SchemaError, UnsafeWriteError
+from sitecast.functions.dates import falls_on
 from sitecast.operators.periods import distinct_days
 from sitecast.session import in_parallel, small_frame
 from sitecast.sources.schemas import LOAD_BATCH, TableSpec
@@ -41,8 +41,10 @@ class StoredTable:
         return self._read([self.path])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days, without listing the folders of any other day."""
-        return self._read([self._day_path(day) for day in sorted(set(days))])
+        """The rows of some days. If each day has a folder, those of other days are not even listed."""
+        if not (self.spec.partition_by and self._is_own()):
+            return self.read().where(falls_on(self.spec.date_column, days))
+        return self._read([self._day_path(day) for day in sorted(set(days))], basePath=self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere."""
@@ -108,9 +110,12 @@ class StoredTable:
     def _state(self) -> dict:
         return self._files.read_json(self._state_path) or {}
 
+    def _is_own(self) -> bool:
+        return self._files.exists(self._state_path)
+
     def _claim(self) -> None:
         """Refuse to write over anything that is not this module's own table, such as a delivered input."""
-        if not self._files.exists(self._state_path):
+        if not self._is_own():
             if self._files.exists(self.path):
                 raise UnsafeWriteError(f"{self.path} was not created by sitecast and will not be changed")
             self._files.write_json(self._state_path, {})
@@ -119,11 +124,10 @@ class StoredTable:
         """Pick the declared columns by name and give them their declared types."""
         if missing := [name for name in self.spec.columns if name not in rows.columns]:
             raise SchemaError(f"Rows for table {self.spec.name} lack {', '.join(missing)}")
-        typed = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
+        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.spec.schema]
         if LOAD_BATCH in self.spec.partition_by:
-            batch = F.col(LOAD_BATCH) if LOAD_BATCH in rows.columns else F.lit(_INITIAL_BATCH)
-            typed.append(batch.cast("string").alias(LOAD_BATCH))
-        return rows.select(*typed)
+            typed.append(LOAD_BATCH if LOAD_BATCH in rows.columns else f"'{_INITIAL_BATCH}' AS {LOAD_BATCH}")
+        return rows.selectExpr(*typed)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim()
@@ -133,11 +137,11 @@ class StoredTable:
         # Rebalancing gives a quiet day one file and spreads a peak day over many tasks.
         return rows.hint("rebalance", self.spec.date_column).write.partitionBy(*self.spec.partition_by)
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str], **options: str) -> DataFrame:
         present = [path for path in paths if self._files.exists(path)]
         if not present:
             return self._no_rows()
-        reader = self._spark.read.schema(self.spec.schema).option("basePath", self.path)
+        reader = self._spark.read.schema(self.spec.schema).options(**options)
         return reader.parquet(*present).select(*self.spec.columns)
 
     def _read_staged(self, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Warehouse(Tables):
         return self.table(spec).read()
 
     def read_days(self, spec: TableSpec, days: Collection[date]) -> DataFrame:
-        return self.table(spec).read_days(days) if spec.partition_by else super().read_days(spec, days)
+        return self.table(spec).read_days(days)
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as a table, in place of its previous edition, and read it back."""
