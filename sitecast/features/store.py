@@ -100,18 +100,24 @@ class FeatureStore:
     def _refresh(self, view: FeatureView, version: str, sources: Mapping[str, dict]) -> str:
         artifact = view_artifact(view, version)
         built_on = self._registry.require(artifact)["sources"]
-        if all(sources[name] == state for name, state in built_on.items()):
+        present = {name: sources[name] for name in built_on}
+        if present == built_on:
             return "CURRENT"
-        if view is HISTORICAL:
-            before, after = built_on[OCCUPANCY.name], sources[OCCUPANCY.name]
-            is_fresh = F.col("created_at") > F.lit(before["last_loaded_at"]).cast("timestamp_ntz")
-            # Merging is enough only if rows were added with later load times and none was taken away.
-            if self._warehouse.occupancy.where(is_fresh).count() == after["rows"] - before["rows"]:
-                merge_fresh_reports(self._open(artifact), self._warehouse.occupancy, is_fresh)
-                self._registry.amend(artifact, sources={OCCUPANCY.name: after})
-                return "MERGED"
-        self._write(view, version, sources)
-        return "REBUILT"
+        table = self._open(artifact)
+        is_merged = view is HISTORICAL and self._merge(table, built_on[OCCUPANCY.name], present[OCCUPANCY.name])
+        if not is_merged:
+            table.rewrite(view.compute(self._warehouse), distinct_days(table.read(), TIME_COLUMN))
+        self._registry.amend(artifact, sources=present)
+        return "MERGED" if is_merged else "REBUILT"
+
+    def _merge(self, table: StoredTable, before: dict, after: dict) -> bool:
+        """Merge the reports loaded since ``before``, provided that they are all that has changed."""
+        occupancy = self._warehouse.occupancy
+        is_fresh = F.col("created_at") > F.lit(before["last_loaded_at"]).cast("timestamp_ntz")
+        only_additions = occupancy.where(is_fresh).count() == after["rows"] - before["rows"]
+        if only_additions:
+            merge_fresh_reports(table, occupancy, is_fresh)
+        return only_additions
 
     def _describe_sources(self, views: Iterable[FeatureView]) -> dict[str, dict]:
         """Each source table's row count and latest load time; any load or rollback changes one of them."""

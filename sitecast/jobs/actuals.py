@@ -53,7 +53,8 @@ def backfill_actuals(warehouse: Warehouse) -> DataFrame:
     """
     occupancy = warehouse.occupancy
     waiting = warehouse.predictions.where(F.col("actual_fill_rate").isNull())
-    store_actuals(warehouse, occupancy, distinct_days(evaluable(waiting, occupancy), "prediction_date"), overwrite=False)
+    days = distinct_days(evaluable(waiting, occupancy), "prediction_date")
+    store_actuals(warehouse, occupancy, days, overwrite=False)
     return warehouse.predictions.groupBy("prediction_date").agg(
         F.count("*").alias("predictions"), F.count("actual_fill_rate").alias("predictions_with_actual")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.errors import NoDataError
-from sitecast.functions.dates import falls_on, timestamp_literal, utc_now
+from sitecast.functions.dates import falls_on, timestamp_literal
 from sitecast.jobs.closing import close_day
 from sitecast.jobs.loading import morning_load, staged_days
 from sitecast.jobs.scoring import store_forecasts

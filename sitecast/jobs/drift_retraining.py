@@ -5,37 +5,35 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sitecast.catalogue.registry import Artifact, Registry, version_at
+from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.datasets.assembly import LABEL, build_dataset, scoring_spine
 from sitecast.errors import NoDataError
 from sitecast.features.views import FORECAST, TIME_COLUMN, VIEW_KEY
-from sitecast.functions import metrics
 from sitecast.functions.dates import each_day, falls_between, falls_on, utc_now
+from sitecast.functions.metrics import GOOD_MAE
 from sitecast.jobs.scoring import store_forecasts
 from sitecast.models import gate
 from sitecast.models.boosting import DEFAULT_BOOSTING, SCORE, Boosting, FillRateModel
-from sitecast.monitoring.drift import DEMAND_EDGES, DRIFT_LIMIT, FILL_RATE_EDGES
+from sitecast.monitoring.drift import DRIFT_LIMIT
+from sitecast.monitoring.health import DRIFT_MEASURES, daily_health
 from sitecast.monitoring.ingest import logged_days
 from sitecast.network.occupancy import settled_occupancy
-from sitecast.operators.aggregates import with_totals
 from sitecast.operators.periods import distinct_days
-from sitecast.session import checkpoint, in_parallel, small_frame
+from sitecast.session import checkpoint, small_frame
 from sitecast.settings import BASE, MODEL_NAME
-from sitecast.sources.schemas import MODEL, MORNING
+from sitecast.sources.schemas import MODEL, MORNING, OCCUPANCY
 from sitecast.sources.warehouse import Warehouse
 
-_WATCHED = {"fill_rate_psi": (LABEL, FILL_RATE_EDGES), "demand_psi": ("daily_parcel_demand", DEMAND_EDGES)}
-
 _REPORT = (
     "prediction_date date, model_version string, sites_scored bigint, predictions_evaluated bigint, mae double, "
     "trailing_mae double, fill_rate_psi double, demand_psi double, retrain_reason string, "
     "champion_mse double, challenger_mse double, decision string"
 )
-_NO_RETRAINING = (None, None, None, None)
 
 
 @dataclass(frozen=True)
@@ -55,17 +53,18 @@ class RetrainingPolicy:
 
     training_days: int = 91
     watch_days: int = 7
-    max_mae: float = metrics.GOOD_MAE
+    max_mae: float = GOOD_MAE
     max_psi: float = DRIFT_LIMIT
     holdout_one_in: int = 4
     max_test_mse: float = BASE.max_test_mse
 
-    def reason_to_retrain(self, day: Row) -> str | None:
-        if day.trailing_mae is None:
+    def reason_to_retrain(self, health: Row) -> str | None:
+        """Without any recent outcome there is none, as a new model could not be judged."""
+        if health.trailing_mae is None:
             return None
-        if day.trailing_mae >= self.max_mae:
+        if health.trailing_mae >= self.max_mae:
             return "error"
-        return "drift" if any(day[name] > self.max_psi for name in _WATCHED) else None
+        return "drift" if any(health[name] > self.max_psi for name in DRIFT_MEASURES) else None
 
 
 DEFAULT_POLICY = RetrainingPolicy()
@@ -83,18 +82,21 @@ def retrain_on_drift(
     Each evening the serving model's trailing error and the drift of fill rates and demand are checked. If a
     limit is passed, a challenger is fitted on the labels up to that day. It is promoted, and serves from the
     next morning, only if it passes the quality gate and is no worse than the serving model. No step uses a
-    label from a later day. Forecasts are stored as predictions, and every promoted model is registered.
+    label from a later day.
+
+    Versions are named after their last training day. A later run loads those that it finds and adds only the
+    forecasts that are missing, so the job can be resumed after a stop or run every morning.
 
     Returns:
         One row per day with the serving version, its errors and drift, and any retraining decided that evening.
+        It is also stored as ``model_health``.
     """
     mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
     report = _Loop(warehouse, mornings, policy, boosting, now or utc_now()).run() if mornings else []
-    return small_frame(warehouse.spark, report, _REPORT)
+    return warehouse.save_report("model_health", small_frame(warehouse.spark, report, _REPORT).coalesce(1))
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     """A fitted model with its name and the days that it learned from."""
 
     artifact: Artifact
@@ -102,17 +104,29 @@ class _Version:
     trained_on: tuple[date, date]
 
 
+class _Retraining(NamedTuple):
+    """What an evening decided; all None if retraining was not due."""
+
+    reason: str | None = None
+    champion_mse: float | None = None
+    challenger_mse: float | None = None
+    decision: str | None = None
+
+
+def _days_up_to(last: date, length: int) -> tuple[date, date]:
+    return last - timedelta(length - 1), last
+
+
 class _Loop:
-    """One run of the loop. A model is watched over all remaining days in one job, not in one job per day."""
+    """One run of the loop. A model is watched over all remaining days in one query, not in one query per day."""
 
     def __init__(
         self, warehouse: Warehouse, mornings: list[date], policy: RetrainingPolicy, boosting: Boosting, now: datetime
     ) -> None:
         self._warehouse, self._registry = warehouse, Registry(warehouse)
-        self._policy, self._boosting, self._now = policy, boosting, now
-        self._mornings = mornings
+        self._mornings, self._policy, self._boosting, self._now = mornings, policy, boosting, now
         days = sorted({day for last in mornings for day in each_day(last - timedelta(policy.training_days), last)})
-        labels = settled_occupancy(warehouse.occupancy).select("site_id", "occupancy_date", LABEL).toDF(*VIEW_KEY, LABEL)
+        labels = settled_occupancy(warehouse.occupancy).select(*OCCUPANCY.key, LABEL).toDF(*VIEW_KEY, LABEL)
         spine = scoring_spine(warehouse.sites, days).join(labels, list(VIEW_KEY), "left")
         self._panel = checkpoint(build_dataset(spine, warehouse, FORECAST, days[0], days[-1]))
         self._labelled = self._panel.where(F.col(LABEL).isNotNull())
@@ -122,102 +136,75 @@ class _Loop:
         if not days:
             return []
         last_retrained = days[0] - timedelta(1)
-        champion = self._fit(self._labelled, last_retrained)
-        self._promote(champion)
-        watched = self._watch(champion, days)
+        champion = self._fit_or_load(self._labelled, last_retrained)
+        self._keep(champion)
+        health = self._watch(champion, days)
         report, served_by = [], {}
         for position, day in enumerate(days):
-            today, served_by[day] = watched[day], champion
+            today, served_by[day], retraining = health[day], champion, _Retraining()
             has_rested = (day - last_retrained).days >= self._policy.watch_days
-            retraining = _NO_RETRAINING
             if has_rested and (reason := self._policy.reason_to_retrain(today)):
                 last_retrained = day
-                winner, champion_mse, challenger_mse = self._challenge(champion, day)
-                retraining = (reason, champion_mse, challenger_mse, gate.ALERT if winner is champion else gate.PROMOTE)
-                if winner is not champion:
-                    champion, watched = winner, self._watch(winner, days[position + 1 :])
+                champion, retraining = self._challenge(champion, day, reason)
+            if retraining.decision == gate.PROMOTE:
+                health = self._watch(champion, days[position + 1 :])
             report.append((*today, *retraining))
         self._store_forecasts(served_by)
+        self._registry.promote(champion.artifact, self._now)
         return report
 
     def _days_with_a_model(self) -> list[date]:
         labelled = set(distinct_days(self._labelled, TIME_COLUMN))
         for position, day in enumerate(self._mornings):
-            if labelled.intersection(each_day(*self._training_range(day - timedelta(1)))):
+            if labelled.intersection(each_day(*_days_up_to(day - timedelta(1), self._policy.training_days))):
                 return self._mornings[position:]
         return []
 
-    def _training_range(self, last: date) -> tuple[date, date]:
-        return last - timedelta(self._policy.training_days - 1), last
-
-    def _fit(self, labelled: DataFrame, last: date) -> _Version:
-        trained_on = self._training_range(last)
+    def _fit_or_load(self, labelled: DataFrame, last: date) -> _Version:
+        artifact = Artifact(MODEL, MODEL_NAME, f"through_{last:%Y%m%d}")
+        trained_on = _days_up_to(last, self._policy.training_days)
+        if self._registry.manifest(artifact):
+            return _Version(artifact, FillRateModel.load(self._registry, artifact), trained_on)
         model = FillRateModel.fit(labelled.where(falls_between(TIME_COLUMN, *trained_on)), FORECAST, self._boosting)
-        return _Version(Artifact(MODEL, MODEL_NAME, f"{version_at(self._now)}_through_{last:%Y%m%d}"), model, trained_on)
+        return _Version(artifact, model, trained_on)
 
-    def _promote(self, version: _Version, **facts: object) -> None:
-        version.model.save(self._registry, version.artifact, trained_on=version.trained_on, **facts)
-        self._registry.promote(version.artifact, self._now)
+    def _keep(self, version: _Version, **facts: object) -> None:
+        if not self._registry.manifest(version.artifact):
+            version.model.save(self._registry, version.artifact, trained_on=version.trained_on, **facts)
+        self._registry.register([version.artifact], self._now)
 
     def _watch(self, version: _Version, days: Sequence[date]) -> dict[date, Row]:
         """What would be seen on each of the days if this version served all of them."""
-        trailing = (
-            Window.partitionBy("model_version").orderBy(F.unix_date(TIME_COLUMN)).rangeBetween(1 - self._policy.watch_days, 0)
-        )
-
-        def histograms(period: str) -> list[Column]:
-            return [
-                metrics.histogram(F.col(column), edges).alias(f"{period}_{name}")
-                for name, (column, edges) in _WATCHED.items()
-            ]
-
-        def drift(name: str) -> Column:
-            bins = range(len(_WATCHED[name][1]) + 1)
-            current = F.array(*(F.sum(F.col(f"daily_{name}")[number]).over(trailing) for number in bins))
-            return metrics.stability_index(F.col(f"baseline_{name}"), current).alias(name)
-
-        daily = self._scored(version, days).groupBy(TIME_COLUMN, "model_version").agg(
-            F.count("*").alias("sites_scored"),
-            F.count(LABEL).alias("evaluated"),
-            F.sum(F.abs(F.col(SCORE) - F.col(LABEL))).alias("total_error"),
-            *histograms("daily"),
-        )
-        training = self._panel.where(falls_between(TIME_COLUMN, *version.trained_on)).agg(*histograms("baseline"))
-        watched = with_totals(daily, training).select(
-            TIME_COLUMN,
-            "model_version",
-            "sites_scored",
-            "evaluated",
-            F.try_divide("total_error", "evaluated").alias("mae"),
-            F.try_divide(F.sum("total_error").over(trailing), F.sum("evaluated").over(trailing)).alias("trailing_mae"),
-            *map(drift, _WATCHED),
-        )
-        return {row[TIME_COLUMN]: row for row in watched.collect()}
-
-    def _challenge(self, champion: _Version, day: date) -> tuple[_Version, float | None, float | None]:
-        """Fit a challenger on the evening of ``day``, and return the winner and both held-out errors."""
-        policy = self._policy
-        is_recent = falls_between(TIME_COLUMN, day - timedelta(policy.watch_days - 1), day)
-        is_held_out = is_recent & (F.pmod(F.xxhash64("site_id"), F.lit(policy.holdout_one_in)) == 0)
+        scored = self._scored(version, self._panel)
+        served = scored.withColumn(SCORE, F.when(falls_on(TIME_COLUMN, days), F.col(SCORE)))
+        training = self._panel.where(falls_between(TIME_COLUMN, *version.trained_on))
+        return {row.prediction_date: row for row in daily_health(served, training, self._policy.watch_days).collect()}
+
+    def _challenge(self, champion: _Version, day: date, reason: str) -> tuple[_Version, _Retraining]:
+        """Fit a challenger on the evening of ``day``, and return the version that serves from then on."""
+        is_recent = falls_between(TIME_COLUMN, *_days_up_to(day, self._policy.watch_days))
+        is_held_out = is_recent & (F.pmod(F.xxhash64("site_id"), F.lit(self._policy.holdout_one_in)) == 0)
         try:
-            challenger = self._fit(self._labelled.where(~is_held_out), day)
+            challenger = self._fit_or_load(self._labelled.where(~is_held_out), day)
         except NoDataError:
-            return champion, None, None
+            return champion, _Retraining(reason, decision=gate.ALERT)
         held_out = self._labelled.where(is_held_out)
-        old, new = in_parallel(
-            self._warehouse.spark, lambda version: version.model.measure(held_out).first(), [champion, challenger]
-        )
-        limit = policy.max_test_mse if old.mse is None else min(old.mse, policy.max_test_mse)
+        old, new = (version.model.measure(held_out).first() for version in (champion, challenger))
+        limit = self._policy.max_test_mse if old.mse is None else min(old.mse, self._policy.max_test_mse)
         if new.mse is None or new.mse > limit:
             gate.record_failure(self._warehouse, challenger.artifact.version, new.mse, limit)
-            return champion, old.mse, new.mse
-        self._promote(challenger, metrics={"test": new.asDict()})
-        return challenger, old.mse, new.mse
-
-    def _scored(self, version: _Version, days: Sequence[date]) -> DataFrame:
-        scored = version.model.score(self._panel.where(falls_on(TIME_COLUMN, days)))
-        return scored.withColumn("model_version", F.lit(version.artifact.version))
+            return champion, _Retraining(reason, old.mse, new.mse, gate.ALERT)
+        self._keep(challenger, metrics={"test": new.asDict()})
+        return challenger, _Retraining(reason, old.mse, new.mse, gate.PROMOTE)
 
     def _store_forecasts(self, served_by: dict[date, _Version]) -> None:
-        terms = (self._scored(version, list(days)) for version, days in groupby(served_by, served_by.get))
-        store_forecasts(self._warehouse, reduce(DataFrame.unionByName, terms), served_by, F.col("model_version"), self._now)
+        terms = [
+            self._scored(version, self._panel.where(falls_on(TIME_COLUMN, days)))
+            for version, days in groupby(served_by, served_by.get)
+        ]
+        forecasts = reduce(DataFrame.unionByName, terms)
+        store_forecasts(self._warehouse, forecasts, served_by, F.col("model_version"), self._now)
+
+    @staticmethod
+    def _scored(version: _Version, rows: DataFrame) -> DataFrame:
+        return version.model.score(rows).withColumn("model_version", F.lit(version.artifact.version))

@@ -27,6 +27,7 @@ from sitecast.sources.schemas import (
     PREDICTIONS,
     TableSpec,
 )
+from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
 
@@ -89,25 +90,22 @@ def morning_load(
     batches = [day for day in staged_days(staging) if batch_date in (None, day)]
     new = sorted(set(batches) - set(distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")))
 
-    def load(feed: Feed) -> Counter:
-        """Store one feed's new batches and count their rows by day and validity."""
-        if not new:
-            return Counter()
+    def load(feed: Feed) -> tuple[Counter[date], Counter[date]]:
+        """Store one feed's new batches, and count each batch's loaded and rejected rows."""
         staged = staging.read_days(feed.staged, new)
         stamps = {"created_at": timestamp_literal(now), LOAD_BATCH: F.col("batch_date")}
         warehouse.table(feed.target).put(feed.valid_rows(staged).withColumns(stamps))
         warehouse.table(feed.rejects).put(feed.rejected_rows(staged))
-        counts = staged.groupBy("batch_date", feed.failed_column().isNull()).count()
-        return Counter({(day, is_valid): rows for day, is_valid, rows in counts.collect()})
+        counts = staged.groupBy("batch_date").agg(F.count("*"), F.count(feed.failed_column())).collect()
+        return Counter({day: rows - bad for day, rows, bad in counts}), Counter({day: bad for day, _, bad in counts})
 
-    parcels, attempts = in_parallel(warehouse.spark, load, FEEDS)
-    both = parcels + attempts
-    log_success(warehouse, MORNING, {day: both[day, True] for day in new}, now, notes)
-    report = [
-        (day, "LOADED" if day in new else "SKIPPED", parcels[day, True], attempts[day, True], both[day, False], both[day, True])
-        for day in batches
-    ]
-    return small_frame(warehouse.spark, report, _MORNING_REPORT)
+    report = {day: (day, "SKIPPED", 0, 0, 0, 0) for day in batches}
+    if new:
+        (parcels, bad_parcels), (attempts, bad_attempts) = in_parallel(warehouse.spark, load, FEEDS)
+        added, rejected = parcels + attempts, bad_parcels + bad_attempts
+        log_success(warehouse, MORNING, {day: added[day] for day in new}, now, notes)
+        report |= {day: (day, "LOADED", parcels[day], attempts[day], rejected[day], added[day]) for day in new}
+    return small_frame(warehouse.spark, report.values(), _MORNING_REPORT)
 
 
 def rollback_batches(warehouse: Warehouse, *, confirm: bool = False) -> DataFrame:
@@ -124,11 +122,15 @@ def rollback_batches(warehouse: Warehouse, *, confirm: bool = False) -> DataFram
     facts = [warehouse.table(spec) for spec in (PARCELS, ATTEMPTS, OCCUPANCY)]
     predictions, ingest_log = warehouse.table(PREDICTIONS), warehouse.table(INGEST_LOG)
     tables = [*facts, predictions, ingest_log]
-    before = in_parallel(spark, lambda table: table.read().count(), tables)
+    before = in_parallel(spark, _size_and_last_day, tables)
     if days := distinct_days(ingest_log.read(), "batch_date"):
         in_parallel(spark, lambda table: table.clear_days(days), facts)
         predictions.truncate()
         ingest_log.truncate()
-    after = in_parallel(spark, lambda table: table.read().agg(F.count("*"), F.max(table.spec.date_column)).first(), tables)
-    report = [(table.spec.name, rows, *left) for table, rows, left in zip(tables, before, after, strict=True)]
+    after = in_parallel(spark, _size_and_last_day, tables)
+    report = [(table.spec.name, rows, *left) for table, (rows, _), left in zip(tables, before, after, strict=True)]
     return small_frame(spark, report, _ROLLBACK_REPORT)
+
+
+def _size_and_last_day(table: StoredTable) -> tuple[int, date | None]:
+    return table.read().agg(F.count("*"), F.max(table.spec.date_column)).first()

@@ -42,10 +42,12 @@ def write_quality_report(delivery: Tables, report: Warehouse) -> DataFrame:
     Raises:
         SchemaError: A table lacks a declared column or holds it with another type.
     """
-    spark = delivery.spark
-    in_parallel(spark, delivery.check_schema, CORE_TABLES)
-    stored = in_parallel(spark, lambda name: report.save_report(name, QUALITY_SECTIONS[name](delivery)), QUALITY_SECTIONS)
-    sections = dict(zip(QUALITY_SECTIONS, stored, strict=True))
+
+    def store(name: str) -> tuple[str, DataFrame]:
+        return name, report.save_report(name, QUALITY_SECTIONS[name](delivery))
+
+    in_parallel(delivery.spark, delivery.check_schema, CORE_TABLES)
+    sections = dict(in_parallel(delivery.spark, store, QUALITY_SECTIONS))
     for table in sections["overview"].where(F.col("row_count") == 0).collect():
         log.warning("Table %s is empty", table.table_name)
     for table_name, sample_row in sections["samples"].collect():

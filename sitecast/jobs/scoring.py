@@ -100,7 +100,7 @@ def write_predictions(warehouse: Warehouse, scores: DataFrame, score_column: str
     if score_column not in scores.columns:
         raise SchemaError(f"The scores have no column {score_column}, only {', '.join(scores.columns)}")
     latest = greatest_per_key(scores.dropna(subset=[score_column]), PREDICTIONS.key, ["scored_at", score_column])
-    records = as_records(latest.withColumnsRenamed({score_column: SCORE, "scored_at": "prediction_timestamp"}))
+    records = as_records(latest.withColumn(SCORE, F.col(score_column)), F.col("scored_at"))
     table, days = warehouse.table(PREDICTIONS), distinct_days(scores, "prediction_date")
     new = checkpoint(_not_among(records, table.read_days(days)))
     table.append(new)
@@ -111,19 +111,23 @@ def store_forecasts(
     warehouse: Warehouse, scored: DataFrame, days: Collection[date], version: Column, now: datetime
 ) -> None:
     """Add scored feature rows to the predictions, all or none, so that no day is ever left half-scored."""
-    stamps = {"prediction_date": F.col(TIME_COLUMN), "model_version": version, "prediction_timestamp": timestamp_literal(now)}
+    scores = scored.withColumns({"prediction_date": F.col(TIME_COLUMN), "model_version": version})
     table = warehouse.table(PREDICTIONS)
     stored = table.read_days(days)
-    table.rewrite(stored.unionByName(_not_among(as_records(scored.withColumns(stamps)), stored)))
+    table.rewrite(stored.unionByName(_not_among(as_records(scores, timestamp_literal(now)), stored)))
 
 
-def as_records(scores: DataFrame) -> DataFrame:
+def as_records(scores: DataFrame, scored_at: Column) -> DataFrame:
     """Complete scores to the columns of the predictions table, with an id and no outcome yet."""
     # The site is mixed in without hashing, so ids cannot collide within a day and version, however many sites.
     prediction_id = F.xxhash64("prediction_date", "model_version").bitwiseXOR(F.col("site_id"))
-    unknown = F.lit(None).cast("double")
-    completed = scores.withColumns({"prediction_id": prediction_id, "actual_fill_rate": unknown, "prediction_error": unknown})
-    return completed.select(*PREDICTIONS.columns)
+    added = {
+        "prediction_id": prediction_id,
+        "prediction_timestamp": scored_at,
+        "actual_fill_rate": F.lit(None).cast("double"),
+        "prediction_error": F.lit(None).cast("double"),
+    }
+    return scores.withColumns(added).select(*PREDICTIONS.columns)
 
 
 def no_records(warehouse: Warehouse) -> DataFrame:

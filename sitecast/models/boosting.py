@@ -69,9 +69,12 @@ class FillRateModel:
     def load(cls, registry: Registry, artifact: Artifact) -> Self:
         saved = registry.require(artifact)
         ensemble = GBTRegressionModel.load(f"{registry.folder(artifact)}/{saved['ensemble']}")
-        return cls(saved["feature_set"], saved["features"], saved["mean_label"], Boosting(**saved["boosting"]), ensemble)
+        boosting = Boosting(**saved["boosting"])
+        return cls(saved["feature_set"], saved["features"], saved["mean_label"], boosting, ensemble)
 
-    def save(self, registry: Registry, artifact: Artifact, built_from: Sequence[Artifact] = (), **facts: object) -> None:
+    def save(
+        self, registry: Registry, artifact: Artifact, built_from: Sequence[Artifact] = (), **facts: object
+    ) -> None:
         """Store the model as a new version, with its lineage and any further facts such as metrics."""
         if registry.manifest(artifact) is not None:
             raise VersionError(f"The {artifact} exists already")

@@ -7,7 +7,8 @@ from sitecast.operators.asof import asof_join
 from sitecast.operators.joins import lookup_join
 from sitecast.session import checkpoint
 
-_PREDICTION = ("site_id", "prediction_date", "model_version", "prediction_timestamp")
+_MOMENT = ("site_id", "prediction_date", "prediction_timestamp")
+_KNOWN_DAY = ("site_id", "known_date")
 
 
 def compare_known_with_final(predictions: DataFrame, occupancy: DataFrame) -> DataFrame:
@@ -16,22 +17,22 @@ def compare_known_with_final(predictions: DataFrame, occupancy: DataFrame) -> Da
     A report is known if it was loaded by the prediction's timestamp; a missing time on either side never is.
     Mostly the final report was already known, and only the other predictions need a search back in time.
     """
+    scored = predictions.select("site_id", "prediction_date", "model_version", "prediction_timestamp")
     reports = occupancy.select("site_id", "occupancy_date", "created_at", "fill_rate")
     final_reports = reports.toDF("site_id", "final_date", "final_loaded_at", "final_fill_rate")
-    with_final = checkpoint(
-        asof_join(
-            predictions.select(*_PREDICTION), final_reports, ["site_id"], "prediction_date", "final_date", strict=True
-        )
-    )
+    with_final = checkpoint(asof_join(scored, final_reports, ["site_id"], "prediction_date", "final_date", strict=True))
+
     knew_final = F.coalesce(F.col("final_loaded_at") <= F.col("prediction_timestamp"), F.lit(False))
     in_time = with_final.where(knew_final).withColumns(
         {"known_date": F.col("final_date"), "known_fill_rate": F.col("final_fill_rate")}
     )
-    too_early = _with_known_report(with_final.where(~knew_final), reports).select(*in_time.columns)
+    too_early = with_final.where(~knew_final)
+    known = _known_reports(too_early.select(*_MOMENT).dropna().distinct(), reports)
+
     same_date = F.col("known_date").eqNullSafe(F.col("final_date"))
     same_rate = F.col("known_fill_rate").eqNullSafe(F.col("final_fill_rate"))
-    return in_time.unionByName(too_early).select(
-        *_PREDICTION,
+    return in_time.unionByName(lookup_join(too_early, known, _MOMENT, "left")).select(
+        *scored.columns,
         "known_date",
         "known_fill_rate",
         "final_date",
@@ -40,7 +41,7 @@ def compare_known_with_final(predictions: DataFrame, occupancy: DataFrame) -> Da
     )
 
 
-def _with_known_report(predictions: DataFrame, reports: DataFrame) -> DataFrame:
+def _known_reports(moments: DataFrame, reports: DataFrame) -> DataFrame:
     """Search the two time axes in turn: the latest day of which anything was known, then its revision."""
     # One entry per reported day, so the calendar bounds the list however many revisions a site has sent.
     calendars = (
@@ -49,20 +50,14 @@ def _with_known_report(predictions: DataFrame, reports: DataFrame) -> DataFrame:
         .groupBy("site_id")
         .agg(F.collect_list(F.struct("occupancy_date", "first_loaded_at")).alias("calendar"))
     )
-    known_days = F.filter(
-        "calendar",
-        lambda day: (day["occupancy_date"] < F.col("prediction_date"))
-        & (day["first_loaded_at"] <= F.col("prediction_timestamp")),
-    )
-    dated = lookup_join(predictions, calendars, ["site_id"], "left").select(
-        *predictions.columns, F.array_max(known_days["occupancy_date"]).alias("known_date")
-    )
-    dated = checkpoint(dated)
-    known_day = ["site_id", "known_date"]
-    revisions = lookup_join(
-        reports.toDF(*known_day, "known_loaded_at", "known_fill_rate"),
-        dated.select(*known_day).distinct(),
-        known_day,
-        "left_semi",
+    today, now = F.col("prediction_date"), F.col("prediction_timestamp")
+    known_days = F.filter("calendar", lambda day: (day.occupancy_date < today) & (day.first_loaded_at <= now))
+    dated = checkpoint(
+        lookup_join(moments, calendars, ["site_id"]).select(
+            *_MOMENT, F.array_max(known_days.occupancy_date).alias("known_date")
+        )
     )
-    return asof_join(dated, revisions, known_day, "prediction_timestamp", "known_loaded_at", slice_by="minute")
+    revisions = reports.toDF(*_KNOWN_DAY, "known_loaded_at", "known_fill_rate")
+    needed = lookup_join(revisions, dated.select(*_KNOWN_DAY).distinct(), _KNOWN_DAY, "left_semi")
+    known = asof_join(dated, needed, _KNOWN_DAY, "prediction_timestamp", "known_loaded_at", slice_by="minute")
+    return known.drop("known_loaded_at")

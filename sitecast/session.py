@@ -46,7 +46,7 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings that suit small data on one machine."""
     return {
         "spark.master": f"local[{cores}]",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Listing a local disk directly is quicker than starting a job to do it.

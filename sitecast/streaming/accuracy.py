@@ -15,7 +15,12 @@ SETTLED_REPORTS = daily_table("settled_reports", OCCUPANCY.schema, OCCUPANCY.key
 LIVE_ACCURACY = daily_table(
     "live_accuracy",
     columns(
-        prediction_date=DATE, model_version=STRING, predictions_evaluated=BIGINT, mae=DOUBLE, rmse=DOUBLE, mean_error=DOUBLE
+        prediction_date=DATE,
+        model_version=STRING,
+        predictions_evaluated=BIGINT,
+        mae=DOUBLE,
+        rmse=DOUBLE,
+        mean_error=DOUBLE,
     ),
     key=DAY_AND_VERSION,
     date_column="prediction_date",

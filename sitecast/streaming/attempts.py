@@ -45,7 +45,9 @@ DELIVERIES_BY_MINUTE = daily_table(
 )
 CAPACITY_ALERTS = daily_table(
     "capacity_alerts",
-    columns(site_id=BIGINT, alert_date=DATE, alert_time=STRING, full_time=STRING, daily_deliveries=BIGINT, capacity=BIGINT),
+    columns(
+        site_id=BIGINT, alert_date=DATE, alert_time=STRING, full_time=STRING, daily_deliveries=BIGINT, capacity=BIGINT
+    ),
     key=("site_id", "alert_date"),
     date_column="alert_date",
 )

@@ -47,21 +47,29 @@ class Stream:
         return warehouse.table(self.target).read()
 
 
-def accumulate(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> list[date]:
+def accumulate(
+    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> list[date]:
     """Fold a batch into a table that has one row per key, and return the days that the batch falls on.
 
     ``combine`` reduces rows to one per key. It gets the batch first and then its own result together with the
     stored rows, so it must not matter in which order or grouping it sees them. The table records the batch
     along with the change, and skips it if it comes again.
     """
-    spec, merged_through = table.spec, table.last_batch_id
+    merged_through = table.last_batch_id
     if merged_through is not None and batch_id < merged_through:
         raise UnsafeWriteError(f"{table.path} is ahead of its stream's checkpoint; going on would count rows twice")
     changes = checkpoint(combine(rows))
-    days = distinct_days(changes, spec.date_column)
+    days = distinct_days(changes, table.spec.date_column)
     if batch_id != merged_through:
-        # Unless the day is part of the key, a key's stored row may lie on any day and move to another.
-        can_move = spec.date_column not in spec.key
-        left = distinct_days(table.read().join(changes, list(spec.key), "left_semi"), spec.date_column) if can_move else []
-        table.rewrite(combine(table.read_days(days + left).unionByName(changes)), left, batch_id)
+        former_days = _days_that_rows_may_leave(table, changes)
+        table.rewrite(combine(table.read_days(days + former_days).unionByName(changes)), former_days, batch_id)
     return days
+
+
+def _days_that_rows_may_leave(table: StoredTable, changes: DataFrame) -> list[date]:
+    """Unless the day is part of the key, a key's stored row may lie on any day and move to another."""
+    spec = table.spec
+    if spec.date_column in spec.key:
+        return []
+    return distinct_days(table.read().join(changes, list(spec.key), "left_semi"), spec.date_column)

@@ -123,7 +123,7 @@ class _Draw(Random):
         )
 
     def catalogue(self):
-        names = [("model", "capacity_model"), ("model", "trial"), ("dataset", "d"), ("feature_view", "f"), ("Model", "m")]
+        names = [("model", "capacity_model"), ("model", "m"), ("dataset", "d"), ("feature_view", "f"), ("Model", "m")]
         keys = [(*name, version) for name in names for version in ("1.9", "1.09", "1.9.1", "1.10", "2.0\n", "draft")]
         fields = ("artifact_kind", "artifact_name", "version_name")
         entries = [None, *(dict(zip(fields, key, strict=True)) for key in [*keys, ("dataset", "d", None)])]

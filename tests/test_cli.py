@@ -11,13 +11,14 @@ def delivery(tmp_path):
     def day_of_attempts(on):
         return [attempt(f"P{on}", on, site_id) for site_id in (1, 2, 3) for _ in range(3 * site_id)]
 
+    score = dict(site_id=1, prediction_date=day(14), model_version="ext", output_score=0.95, scored_at=at(13))
     return write_tables(
         tmp_path / "delivery",
         sites=[site(1), site(2), site(3)],
         parcels=[parcel(f"P{on}", on) for on in range(1, 11)],
         delivery_attempts=[row for on in range(1, 11) for row in day_of_attempts(on)],
         staged_attempts=staged({on: day_of_attempts(on) for on in (11, 12, 13)}),
-        staged_scores=[dict(site_id=1, prediction_date=day(14), model_version="ext", output_score=0.95, scored_at=at(13))],
+        staged_scores=[score],
     )
 
 

@@ -71,7 +71,10 @@ def test_ratings_change_exactly_at_their_limits(spark):
 
 @pytest.mark.parametrize(
     ("horizon", "expected"),
-    [(0, ["07-30", "09-28", "09-28", "10-13", "10-13", "10-28"]), (1, ["07-27", "09-25", "09-26", "10-11", "10-12", "10-27"])],
+    [
+        (0, ["07-30", "09-28", "09-28", "10-13", "10-13", "10-28"]),
+        (1, ["07-27", "09-25", "09-26", "10-11", "10-12", "10-27"]),
+    ],
 )
 def test_splits_share_a_date_only_without_a_horizon(horizon, expected):
     periods = SplitDays(60, 15, 15, horizon).periods.values()

@@ -33,7 +33,9 @@ from tests.support.tables import (
 
 def test_a_full_load_replaces_everything_and_stamps_the_load_time(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path / "old", parcels=[parcel("old", 9)], occupancy=[report(1, 9, 0.5)])
-    delivery = write_tables(tmp_path / "new", sites=[site(1)], parcels=[parcel("A")], delivery_attempts=[attempt("A", 2, 1)])
+    delivery = write_tables(
+        tmp_path / "new", sites=[site(1)], parcels=[parcel("A")], delivery_attempts=[attempt("A", 2, 1)]
+    )
     loading.full_load(Tables(spark, delivery), warehouse, NOW)
     assert rows_of(warehouse.parcels, "tracking_number", "created_at") == [("A", NOW)]
     assert rows_of(warehouse.occupancy) == [(1, day(2), 1, 0.1, NOW)]

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.catalogue.versions import trace_predictions
 from sitecast.errors import VersionError
 from sitecast.features.views import FeatureSet
-from sitecast.functions.dates import CALENDAR_FEATURES
+from sitecast.functions.dates import CALENDAR_FEATURES, each_day
 from sitecast.jobs import scoring, training
 from sitecast.jobs.drift_retraining import RetrainingPolicy, retrain_on_drift
 from sitecast.models.boosting import Boosting, FillRateModel
@@ -85,7 +86,8 @@ def test_the_promoted_model_beats_the_mean_on_every_split(results, labels):
     ages = {"train": (90, 30), "validation": (30, 15), "test": (15, 0)}
     bounds = {name: tuple(map(labels.ago, days)) for name, days in ages.items()}
     splits = rows_of(results[queries.train_and_promote])
-    assert [row[:4] for row in splits] == sorted((name, *days, len(labels.between(*days))) for name, days in bounds.items())
+    expected = sorted((name, *days, len(labels.between(*days))) for name, days in bounds.items())
+    assert [row[:4] for row in splits] == expected
     for name, *_, error, baseline, decision in splits:
         assert baseline == pytest.approx(labels.baseline_error(bounds["train"], bounds[name]))
         assert error <= 0.75 * baseline and decision == "promote_model"
@@ -112,7 +114,7 @@ def test_the_earliest_pending_day_is_scored_for_every_site_and_beats_the_mean(re
 
 def test_weekly_retraining_beats_the_mean_in_every_week(results, labels):
     weeks = rows_of(results[queries.scheduled_retraining])
-    assert [week[0] for week in weeks] == [day(92 + 7 * week) for week in range((labels.latest - day(92)).days // 7 + 1)]
+    assert [week[0] for week in weeks] == each_day(day(92), labels.latest)[::7]
     for monday, train_rows, test_rows, error, baseline in weeks:
         trained_on, tested_on = (monday - timedelta(91), monday - timedelta(1)), (monday, monday + timedelta(6))
         assert (train_rows, test_rows) == (len(labels.between(*trained_on)), len(labels.between(*tested_on)))
@@ -191,6 +193,10 @@ def test_the_loop_retrains_after_a_jump_and_serves_the_better_model(spark, tmp_p
     assert rows_of(warehouse.predictions, "prediction_date", "model_version") == sorted(served * 12)
     assert Registry(warehouse).resolve(MODEL, MODEL_NAME).version == days[-1].model_version != days[0].model_version
 
+    with patch.object(FillRateModel, "fit", side_effect=AssertionError("A second run has nothing to fit")):
+        retrain_on_drift(warehouse, policy, boosting=TINY)
+    assert rows_of(warehouse.predictions, "prediction_date", "model_version") == sorted(served * 12)
+
 
 def test_the_loop_keeps_its_model_when_the_challenger_fails_the_gate(spark, tmp_path):
     warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(17, 22))

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitecast.functions.geo import EARTH_RADIUS_METRES, FlatGrid, Point, SphereGrid
+from sitecast.operators import matching
 from sitecast.operators.aggregates import greatest_per_key, number_within
 from sitecast.operators.asof import asof_join
 from sitecast.operators.graph import reachable
@@ -59,10 +61,13 @@ def scatter(draw, degrees):
     ],
 )
 def test_radius_join_equals_comparing_everything(spark, grid, measure, degrees):
+    def numbered(locations):
+        rows = [(number, *location) for number, location in enumerate([*locations, (999.0, 999.0)])]
+        return small_frame(spark, rows, "i int, lat double, lon double")
+
     draw = Random(7)
     points, centres = scatter(draw, degrees), scatter(draw, degrees)
-    left = small_frame(spark, [(i, *p) for i, p in enumerate([*points, (999.0, 999.0)])], "i int, lat double, lon double")
-    right = small_frame(spark, [(j, *c) for j, c in enumerate([*centres, (999.0, 999.0)])], left.schema).toDF("j", *CENTRE)
+    left, right = numbered(points), numbered(centres).toDF("j", *CENTRE)
     expected = [(i, j) for i, p in enumerate(points) for j, c in enumerate(centres) if measure(p, c) <= grid.radius]
     assert len(expected) > len(points)
     assert rows_of(radius_join(left, POINT, right, CENTRE, grid, "distance"), "i", "j") == expected
@@ -130,18 +135,14 @@ def test_reachable_finds_shortest_depths_through_cycles(spark):
     assert rows_of(reachable(starts, links)) == expected
 
 
-@pytest.mark.parametrize("most_room", [3, 40])
-def test_fill_by_preference_respects_room_and_preferences(spark, most_room):
-    draw = Random(most_room)
-    need = {claimant: draw.choice([1, 1, 2, 9]) for claimant in range(60)}
-    room = {target: draw.randint(1, most_room) for target in range(12)}
-    lists = {claimant: draw.sample(sorted(room), draw.randint(1, 6)) for claimant in need}
+def assert_filled_by_preference(spark, need, room, lists):
+    """Share out the room among claimants with those lists of targets, and check the rules."""
     rows = [
-        (claimant, target, rank, draw.random(), need[claimant], room[target])
+        (claimant, target, rank, (7 * claimant + target) % 5, need[claimant], room[target])
         for claimant, targets in lists.items()
         for rank, target in enumerate(targets)
     ]
-    options = small_frame(spark, rows, "claimant int, target int, rank int, luck double, need bigint, room bigint")
+    options = small_frame(spark, rows, "claimant int, target int, rank int, luck int, need bigint, room bigint")
     grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("rank"), F.asc("luck"))
     granted = rows_of(grants, "claimant", "target", "granted")
     for claimant, target, places in granted:
@@ -153,3 +154,26 @@ def test_fill_by_preference_respects_room_and_preferences(spark, most_room):
         assert all(room[better] == 0 for better in lists[claimant][: lists[claimant].index(target)])
     for claimant in (claimant for claimant, left in need.items() if left):
         assert all(room[target] == 0 for target in lists[claimant])
+
+
+@pytest.mark.parametrize("most_room", [3, 40])
+def test_fill_by_preference_respects_room_and_preferences(spark, most_room):
+    draw = Random(most_room)
+    need = {claimant: draw.choice([1, 1, 2, 9]) for claimant in range(60)}
+    room = {target: draw.randint(1, most_room) for target in range(12)}
+    lists = {claimant: draw.sample(sorted(room), draw.randint(1, 6)) for claimant in need}
+    assert_filled_by_preference(spark, need, room, lists)
+
+
+@pytest.mark.parametrize("claimants", [100, 900])
+def test_a_crowd_with_nearly_the_same_preferences_does_not_take_a_pass_per_target(spark, claimants):
+    draw = Random(claimants)
+    need, room = dict.fromkeys(range(claimants), 1), dict.fromkeys(range(80), 2)
+    lists = {claimant: sorted(room, key=lambda target: target + 2 * draw.random()) for claimant in need}
+    with (
+        patch.object(matching, "CROWD_OPTIONS", 20_000),
+        patch.object(matching, "checkpoint", wraps=matching.checkpoint) as checkpoints,
+    ):
+        assert_filled_by_preference(spark, need, room, lists)
+    passes = checkpoints.call_count // 2
+    assert passes <= 6

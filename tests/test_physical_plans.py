@@ -13,6 +13,7 @@ from sitecast.network.destinations import sites_near_parcels
 from sitecast.network.occupancy import occupancy_as_of
 from sitecast.plans.discovery import all_queries
 from sitecast.session import in_parallel
+from sitecast.sources.schemas import DESTINATION, SITE_LOCATION
 
 
 def plan_of(rows):
@@ -79,9 +80,9 @@ def point_in_time_join(rows):
 
 def spatial_join(rows):
     place = F.col("site_id") / 20
-    parcels = rows.select("rate", "day", place, place)
-    sites = rows.select("site_id", place, place).distinct().toDF("site_id", "latitude", "longitude")
-    return sites_near_parcels(parcels.toDF("tracking_number", "created_date", "destination_lat", "destination_lon"), sites)
+    parcels = rows.select("rate", "day", place, place).toDF("tracking_number", "created_date", *DESTINATION)
+    sites = rows.select("site_id", place, place).distinct().toDF("site_id", *SITE_LOCATION)
+    return sites_near_parcels(parcels, sites)
 
 
 @pytest.mark.parametrize("join", [outcome_join, point_in_time_join, spatial_join])
