@@ -46,12 +46,6 @@ def attach_latest_features(spine: DataFrame, view: FeatureView, rows: DataFrame,
 def build_dataset(
     spine: DataFrame, tables: Tables, feature_set: FeatureSet, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """The spine's rows from ``first`` to ``last``, with features computed from the tables as they are now.
-
-    The range is applied to every view as well. Spark pushes it down to the scan where a feature needs only
-    its own day, and leaves it above the windows where a feature needs history.
-    """
-    in_range = falls_between(TIME_COLUMN, first, last)
-    return attach_features(
-        spine.where(in_range), feature_set, lambda view: view.compute(tables, through=last).where(in_range)
-    )
+    """The spine's rows from ``first`` to ``last``, with features computed from the tables as they are now."""
+    wanted = spine.where(falls_between(TIME_COLUMN, first, last))
+    return attach_features(wanted, feature_set, lambda view: view.compute(tables, first, last))

@@ -4,12 +4,12 @@ Every window here runs over settled reports, so a site brings at most one row pe
 however often its reports were sent.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitecast.functions.dates import calendar_features, date_literal
+from sitecast.functions.dates import calendar_features, date_literal, falls_between
 from sitecast.functions.metrics import flag
 from sitecast.network.occupancy import settled_occupancy
 from sitecast.operators.periods import latest_day
@@ -19,7 +19,8 @@ from sitecast.settings import HISTORY_START
 HIGH_FILL_RATE = 0.8
 FULL_FILL_RATE = 1.0
 
-_WEEK, _MONTH = 7, 30
+SHORT_WINDOW = 7
+LONG_WINDOW = 30
 
 
 def historical_features(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
@@ -66,32 +67,47 @@ def weekday_profile(occupancy: DataFrame, start: date = HISTORY_START) -> DataFr
 
 
 def leak_free_features(
-    occupancy: DataFrame, sites: DataFrame, through: date | None = None, start: date = HISTORY_START
+    occupancy: DataFrame,
+    sites: DataFrame,
+    first: date | None = None,
+    last: date | None = None,
+    start: date = HISTORY_START,
 ) -> DataFrame:
     """History features for every site and calendar day, from earlier days only.
 
     They exist on the morning of the day and are the same in training and in scoring. A day without a report
-    counts as empty. The days run to ``through``, by default the day after the latest report.
+    counts as empty. Rows run from ``first``, by default the start of history, to ``last``, by default the day
+    after the latest report.
     """
-    last = F.date_add(latest_day(occupancy, "occupancy_date"), 1) if through is None else date_literal(through)
-    by_day = Window.partitionBy("site_id").orderBy("feature_date")
-    earlier_weekdays = (
-        Window.partitionBy("site_id", "weekday").orderBy("feature_date").rowsBetween(Window.unboundedPreceding, -1)
+    tomorrow = F.date_add(latest_day(occupancy, "occupancy_date"), 1)
+    days = _every_day(
+        _reports_since(occupancy, start), sites, date_literal(start), tomorrow if last is None else date_literal(last)
     )
-    trends = _every_day(_reports_since(occupancy, start), sites, date_literal(start), last).select(
-        "site_id",
-        "feature_date",
-        F.lag("daily_deliveries").over(by_day).alias("prev_deliveries"),
-        *_trend_features(rows_back=1),
-        F.dayofweek("feature_date").alias("weekday"),
-        "fill_rate",
+    same_weekday = Window.partitionBy("site_id", F.dayofweek("feature_date")).orderBy("feature_date")
+    earlier = same_weekday.rowsBetween(Window.unboundedPreceding, -1)
+    profile = {
+        "avg_fill_rate_by_dow": F.avg("fill_rate").over(earlier),
+        "stddev_fill_rate_by_dow": F.stddev_samp("fill_rate").over(earlier),
+    }
+    # Both kinds of window share this shuffle. Only the weekday profile needs all history; the costlier sliding
+    # windows see just the days wanted and the month before them.
+    return (
+        days.repartition("site_id")
+        .withColumns(profile)
+        .where(falls_between("feature_date", first and first - timedelta(LONG_WINDOW), None))
+        .select(
+            "site_id",
+            "feature_date",
+            F.lag("daily_deliveries").over(_by_day()).alias("prev_deliveries"),
+            *_trend_features(rows_back=1),
+            *profile,
+        )
+        .where(falls_between("feature_date", first, None))
     )
-    return trends.withColumns(
-        {
-            "avg_fill_rate_by_dow": F.avg("fill_rate").over(earlier_weekdays),
-            "stddev_fill_rate_by_dow": F.stddev_samp("fill_rate").over(earlier_weekdays),
-        }
-    ).drop("weekday", "fill_rate")
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("site_id").orderBy("feature_date")
 
 
 def _reports_since(occupancy: DataFrame, start: date) -> DataFrame:
@@ -101,9 +117,9 @@ def _reports_since(occupancy: DataFrame, start: date) -> DataFrame:
 
 def _trend_features(rows_back: int) -> list[Column]:
     """Averages and changes that end ``rows_back`` rows before this one, and flags for the row before it."""
-    by_day = Window.partitionBy("site_id").orderBy("feature_date")
-    week = by_day.rowsBetween(1 - _WEEK - rows_back, -rows_back)
-    month = by_day.rowsBetween(1 - _MONTH - rows_back, -rows_back)
+    by_day = _by_day()
+    week = by_day.rowsBetween(1 - SHORT_WINDOW - rows_back, -rows_back)
+    month = by_day.rowsBetween(1 - LONG_WINDOW - rows_back, -rows_back)
 
     def rate(rows_ago: int) -> Column:
         return F.lag("fill_rate", rows_ago).over(by_day) if rows_ago else F.col("fill_rate")
@@ -113,7 +129,7 @@ def _trend_features(rows_back: int) -> list[Column]:
         F.avg("fill_rate").over(month).alias("fill_rate_30d_avg"),
         F.stddev_samp("fill_rate").over(week).alias("fill_rate_7d_stddev"),
         (rate(rows_back) - rate(rows_back + 1)).alias("fill_rate_1d_change"),
-        (rate(rows_back) - rate(rows_back + _WEEK)).alias("fill_rate_7d_change"),
+        (rate(rows_back) - rate(rows_back + SHORT_WINDOW)).alias("fill_rate_7d_change"),
         flag(rate(1) >= HIGH_FILL_RATE).alias("is_high_capacity"),
         flag(rate(1) >= FULL_FILL_RATE).alias("is_over_capacity"),
     ]

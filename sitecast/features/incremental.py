@@ -3,44 +3,71 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.features.history import historical_features
+from sitecast.features.history import LONG_WINDOW, historical_features
 from sitecast.features.views import HISTORICAL, TIME_COLUMN, VIEW_KEY
 from sitecast.functions.dates import date_literal
-from sitecast.operators.joins import lookup_join
+from sitecast.operators.joins import broadcast_if_small
 from sitecast.operators.periods import distinct_days
 from sitecast.session import checkpoint
 from sitecast.settings import HISTORY_START
 from sitecast.sources.stored import StoredTable
 
+# Windows count reports. This many days fill the longest one for a site that reports on half of all days.
+_USUAL_LOOKBACK_DAYS = 2 * LONG_WINDOW
+
 
 def merge_fresh_reports(view: StoredTable, occupancy: DataFrame, is_fresh: Column) -> DataFrame:
     """Make a stored historical view, built without the fresh rows of ``occupancy``, reflect all its rows.
 
-    A report can only change its own site's features from its own day on. Only such sites are recomputed, and
-    only the days on which a value really changed are rewritten.
+    A report can only change its own site's features from its own day on. Only those are recomputed, from just
+    enough history, and only the days on which a value really changed are rewritten.
 
     Returns:
         The view's rows from each touched site's first touched day on, with ``change_type`` INSERT or UPDATE.
     """
-    touched = checkpoint(
-        occupancy.where(is_fresh & (F.col("occupancy_date") >= date_literal(HISTORY_START)))
-        .groupBy("site_id")
-        .agg(F.min("occupancy_date").alias("first_touched"))
-    )
-    recomputed = (
-        historical_features(lookup_join(occupancy, touched, ["site_id"], "left_semi"))
-        .join(touched, "site_id")
-        .where(F.col(TIME_COLUMN) >= F.col("first_touched"))
-    )
+    stored = view.read()
+    touched = _touched_sites(stored, occupancy.where(is_fresh))
+    per_site = broadcast_if_small(touched)
+    needed = occupancy.join(per_site, "site_id").where(F.col("occupancy_date") >= F.col("needed_from"))
+    recomputed = historical_features(needed).join(per_site, "site_id").where(f"{TIME_COLUMN} >= first_touched")
     features = F.struct(*HISTORICAL.features)
-    stored = view.read().where(F.col(TIME_COLUMN) >= touched.agg(F.min("first_touched")).scalar())
+    before = _since_earliest(stored, touched, "first_touched").select(*VIEW_KEY, features.alias("before"))
     merged = checkpoint(
-        recomputed.join(stored.select(*VIEW_KEY, features.alias("stored")), list(VIEW_KEY), "left").select(
+        recomputed.join(before, list(VIEW_KEY), "left").select(
             *view.spec.columns,
-            F.when(F.col("stored").isNull(), "INSERT").otherwise("UPDATE").alias("change_type"),
-            features.eqNullSafe(F.col("stored")).alias("is_unchanged"),
+            F.when(F.col("before").isNull(), "INSERT").otherwise("UPDATE").alias("change_type"),
+            features.eqNullSafe(F.col("before")).alias("is_unchanged"),
         )
     )
     view.upsert(merged.where(~F.col("is_unchanged")))
     refreshed = view.read_days(distinct_days(merged, TIME_COLUMN)).select(*VIEW_KEY, *HISTORICAL.features)
     return merged.select(*VIEW_KEY, "change_type").join(refreshed, list(VIEW_KEY))
+
+
+def _touched_sites(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each site's ``first_touched`` day, and the day its history is ``needed_from`` to fill the windows there.
+
+    A site that has too few reports within the usual lookback needs all of its history.
+    """
+    touched = checkpoint(
+        fresh.where(F.col("occupancy_date") >= date_literal(HISTORY_START))
+        .groupBy("site_id")
+        .agg(F.min("occupancy_date").alias("first_touched"))
+        .withColumn("lookback_from", F.date_sub("first_touched", _USUAL_LOOKBACK_DAYS))
+    )
+    reports_in_lookback = (
+        _since_earliest(stored, touched, "lookback_from")
+        .join(touched, "site_id")
+        .where(F.col(TIME_COLUMN).between(F.col("lookback_from"), F.date_sub("first_touched", 1)))
+        .groupBy("site_id")
+        .count()
+    )
+    is_enough = F.col("count") >= LONG_WINDOW - 1
+    needed_from = F.when(is_enough, F.col("lookback_from")).otherwise(date_literal(HISTORY_START))
+    planned = touched.join(reports_in_lookback, "site_id", "left")
+    return checkpoint(planned.select("site_id", "first_touched", needed_from.alias("needed_from")))
+
+
+def _since_earliest(stored: DataFrame, touched: DataFrame, day: str) -> DataFrame:
+    """A bound that holds for all sites, and so spares the folders of older days from being read."""
+    return stored.where(F.col(TIME_COLUMN) >= touched.agg(F.min(day)).scalar())

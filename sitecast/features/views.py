@@ -1,13 +1,13 @@
 """Feature views: named groups of features that share a definition and are published together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from sitecast.features import history, surroundings
-from sitecast.functions.dates import CALENDAR_FEATURES
+from sitecast.functions.dates import CALENDAR_FEATURES, falls_between
 from sitecast.sources.schemas import ATTEMPTS, OCCUPANCY, PARCELS, SITES, TableSpec
 from sitecast.sources.tables import Tables
 
@@ -24,18 +24,21 @@ class FeatureView:
         build: Takes the ``sources`` as DataFrames, in their order.
         sources: The tables that the features depend on.
         features: The columns of the result that a model may use.
-        reaches_ahead: Whether ``build`` takes ``through``, to give rows for days that have no data yet.
+        takes_range: Whether ``build`` also takes the first and last day wanted, which may have no data yet.
     """
 
     name: str
     build: Callable[..., DataFrame]
     sources: tuple[TableSpec, ...]
     features: tuple[str, ...]
-    reaches_ahead: bool = False
+    takes_range: bool = False
 
-    def compute(self, tables: Tables, through: date | None = None) -> DataFrame:
+    def compute(self, tables: Tables, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The view's rows in a range of days, which Spark pushes into the scans unless history is needed."""
         inputs = [tables.read(spec) for spec in self.sources]
-        return self.build(*inputs, through=through) if self.reaches_ahead else self.build(*inputs)
+        if self.takes_range:
+            return self.build(*inputs, first, last)
+        return self.build(*inputs).where(falls_between(TIME_COLUMN, first, last))
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,6 @@ class FeatureSet:
         return from_views + (CALENDAR_FEATURES if self.adds_calendar else ())
 
 
-def by_name(items: Iterable[FeatureView | FeatureSet]) -> dict:
-    return {item.name: item for item in items}
-
-
 _TRENDS = (
     "fill_rate_7d_avg",
     "fill_rate_30d_avg",
@@ -84,7 +83,7 @@ LEAK_FREE = FeatureView(
     history.leak_free_features,
     (OCCUPANCY, SITES),
     ("prev_deliveries", *_TRENDS, *_WEEKDAY_PROFILE),
-    reaches_ahead=True,
+    takes_range=True,
 )
 DELIVERY_SUCCESS = FeatureView(
     "delivery_success_features",
@@ -99,5 +98,5 @@ SAME_DAY = FeatureSet("occupancy", (HISTORICAL, TEMPORAL, GEOSPATIAL))
 FORECAST = FeatureSet("forecast", (LEAK_FREE, GEOSPATIAL), adds_calendar=True)
 """Twenty features that are all known on the morning of the day."""
 
-VIEWS = by_name([HISTORICAL, TEMPORAL, GEOSPATIAL, LEAK_FREE, DELIVERY_SUCCESS])
-FEATURE_SETS = by_name([SAME_DAY, FORECAST])
+VIEWS = {view.name: view for view in (HISTORICAL, TEMPORAL, GEOSPATIAL, LEAK_FREE, DELIVERY_SUCCESS)}
+FEATURE_SETS = {feature_set.name: feature_set for feature_set in (SAME_DAY, FORECAST)}

@@ -1,5 +1,6 @@
 """Gradient-boosted trees for the fill rate, fitted and applied by MLlib across the cluster."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -21,6 +22,9 @@ SCORE = "predicted_fill_rate"
 # MLlib takes no nulls. A value far below any real one lets a tree give missing features their own branch.
 _MISSING = -1e9
 
+# Each task sends a full set of histograms per tree level, which is not worth doing for fewer rows.
+_MIN_ROWS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -49,8 +53,8 @@ class FillRateModel:
     @classmethod
     def fit(cls, rows: DataFrame, feature_set: FeatureSet, boosting: Boosting = DEFAULT_BOOSTING) -> Self:
         """Fit on all ``rows`` with squared loss. They are read several times, so they should be stored."""
-        mean_label = rows.agg(F.avg(LABEL)).first()[0]
-        if mean_label is None:
+        row_count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
+        if not row_count:
             raise NoDataError("There are no labelled rows to train on")
         regressor = GBTRegressor(
             featuresCol="_features",
@@ -62,7 +66,8 @@ class FillRateModel:
             minInstancesPerNode=boosting.min_rows_per_leaf,
             seed=boosting.seed,
         )
-        ensemble = regressor.fit(_with_vector(rows, feature_set.features))
+        tasks = math.ceil(row_count / _MIN_ROWS_PER_TASK)
+        ensemble = regressor.fit(_with_vector(rows.coalesce(tasks), feature_set.features))
         return cls(feature_set.name, feature_set.features, mean_label, boosting, ensemble)
 
     @classmethod

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.operators.asof import asof_join
-from sitecast.operators.joins import lookup_join
+from sitecast.operators.joins import broadcast_if_small, lookup_join
 from sitecast.session import checkpoint
 
 _MOMENT = ("site_id", "prediction_date", "prediction_timestamp")
@@ -58,6 +58,6 @@ def _known_reports(moments: DataFrame, reports: DataFrame) -> DataFrame:
         )
     )
     revisions = reports.toDF(*_KNOWN_DAY, "known_loaded_at", "known_fill_rate")
-    needed = lookup_join(revisions, dated.select(*_KNOWN_DAY).distinct(), _KNOWN_DAY, "left_semi")
+    needed = lookup_join(revisions, broadcast_if_small(dated.select(*_KNOWN_DAY).distinct()), _KNOWN_DAY, "left_semi")
     known = asof_join(dated, needed, _KNOWN_DAY, "prediction_timestamp", "known_loaded_at", slice_by="minute")
     return known.drop("known_loaded_at")

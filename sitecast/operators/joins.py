@@ -1,19 +1,35 @@
-"""An equi-join whose hot keys Spark can split."""
+"""Equi-joins whose hot keys Spark can split, and a broadcast that first checks its size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that was just aggregated by the same ``keys``.
 
     Adaptive execution spreads a hot key over many tasks only if both sides of the join come straight from a
     shuffle. A plain join would run in the same stage as the lookup's aggregation, and the hot key would
-    stay in one task. One more join column, derived from the keys, gives the lookup a shuffle of its own.
-    Spark still broadcasts the lookup when it measures it to be small.
+    stay in one task. One more join key, derived from the others, gives the lookup a shuffle of its own.
+    Spark still broadcasts a small lookup, and ``rows`` are shuffled once for a whole chain of these joins.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_types = (F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys)
+    condition = [*(F.col(key) == F.col(renamed[key]) for key in keys), F.xxhash64(*keys) == F.xxhash64(*same_types)]
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark checkpointed rows of flat columns for broadcast if they measure small; otherwise they are shuffled.
+
+    Spark takes a checkpoint to be as large as the tables that it came from, and would shuffle the other side of
+    the join before finding out that it is not.
     """
-    route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

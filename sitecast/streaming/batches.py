@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.errors import UnsafeWriteError
+from sitecast.operators.joins import broadcast_if_small
 from sitecast.operators.periods import distinct_days
 from sitecast.session import checkpoint
 from sitecast.sources.schemas import TableSpec
@@ -72,4 +73,5 @@ def _days_that_rows_may_leave(table: StoredTable, changes: DataFrame) -> list[da
     spec = table.spec
     if spec.date_column in spec.key:
         return []
-    return distinct_days(table.read().join(changes, list(spec.key), "left_semi"), spec.date_column)
+    changed_keys = broadcast_if_small(changes.select(*spec.key))
+    return distinct_days(table.read().join(changed_keys, list(spec.key), "left_semi"), spec.date_column)

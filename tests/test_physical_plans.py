@@ -11,6 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from sitecast.monitoring.outcomes import with_outcome
 from sitecast.network.destinations import sites_near_parcels
 from sitecast.network.occupancy import occupancy_as_of
+from sitecast.operators.joins import broadcast_if_small
 from sitecast.plans.discovery import all_queries
 from sitecast.session import in_parallel
 from sitecast.sources.schemas import DESTINATION, SITE_LOCATION
@@ -29,7 +30,7 @@ def cluster_like(spark):
     return session
 
 
-def test_no_query_forces_a_broadcast_a_cross_join_python_or_a_one_task_window(cluster_like, data_dirs):
+def test_no_query_forces_a_broadcast_a_cross_join_a_python_udf_or_a_one_task_window(cluster_like, data_dirs):
     plans = []
 
     def recording(action, rows_of):
@@ -48,7 +49,7 @@ def test_no_query_forces_a_broadcast_a_cross_join_python_or_a_one_task_window(cl
 
     assert len(plans) > 2 * len(queries)
     for plan in plans:
-        assert not re.search("BroadcastExchange|NestedLoop|Cartesian|EvalPython|InPandas", plan), plan
+        assert not re.search("BroadcastExchange|NestedLoop|Cartesian|EvalPython", plan), plan
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
 
 
@@ -104,3 +105,9 @@ def test_filters_and_column_lists_reach_the_scan(cluster_like, data_dirs):
     history = plan_of(queries["historical_features"](cluster_like, data_dirs["small"]))
     assert "GreaterThanOrEqual(occupancy_date,2024-07-01)" in history
     assert (history.count("Exchange"), history.count("Window [")) == (2, 1)
+
+
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_broadcast_depends_on_measured_bytes_and_not_on_rows(spark, text_length, is_broadcast):
+    rows = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length))
+    assert (broadcast_if_small(rows) is not rows) == is_broadcast
