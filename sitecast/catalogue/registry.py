@@ -17,6 +17,8 @@ from sitecast.settings import EXPIRY_DAYS
 from sitecast.sources.schemas import ARTIFACT_VERSIONS, MODEL
 from sitecast.sources.warehouse import Warehouse
 
+LATEST = "latest"
+
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -96,15 +98,19 @@ class Registry:
     def resolve(self, kind: str, name: str, pinned: str | None = None, *, fallback: bool = True) -> Artifact | None:
         """The version to use: the pinned one, else the catalogue's choice, else None.
 
+        The pin "latest" stands for the newest version, promoted or not.
+
         Raises:
             VersionError: The pinned version is not stored, or no model is promoted and ``fallback`` is off.
         """
-        if pinned is not None:
+        if pinned not in (None, LATEST):
             self.require(artifact := Artifact(kind, name, pinned))
             return artifact
         choice = choose_versions(self._catalogue.read().where(is_named(kind, name))).first()
         if choice is None:
             return None
+        if pinned == LATEST:
+            return Artifact(kind, name, choice.newest_version)
         if kind == MODEL and choice.chosen_by != "PROMOTED" and not fallback:
             raise VersionError(f"No version of model {name} is promoted, and falling back to the newest is off")
         return Artifact(kind, name, choice.chosen_version)

@@ -25,7 +25,7 @@ from sitecast.monitoring.ingest import loading_status
 from sitecast.plans.discovery import all_queries
 from sitecast.session import build_session
 from sitecast.settings import ENVIRONMENTS, EXPIRY_DAYS, Environment, SplitDays
-from sitecast.sources.schemas import STAGED_SCORES
+from sitecast.sources.schemas import CORE_TABLES, INGEST_LOG, PREDICTIONS, STAGED_SCORES
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
 from sitecast.streaming import accuracy, attempts, demand
@@ -74,7 +74,7 @@ _OPTIONS = {
     "--trees": dict(type=int, default=Boosting.trees),
     "--max-depth": dict(type=int, default=Boosting.max_depth),
     "--learning-rate": dict(type=float, default=Boosting.learning_rate),
-    "--model-version": dict(help="pin the model; by default the promoted one is used"),
+    "--model-version": dict(help='pin the model, or say "latest"; by default the promoted one is used'),
     "--no-fallback": dict(action="store_true", help="fail if no model is promoted, and do not use the newest"),
     "--score-column": dict(default="output_score"),
     "--expiry-days": dict(type=int, default=EXPIRY_DAYS),
@@ -115,6 +115,10 @@ class Run:
     def split_days(self) -> SplitDays:
         return SplitDays(*self.args.split_days) if self.args.split_days else self.environment.split_days
 
+    @property
+    def view_pins(self) -> dict[str, str]:
+        return {**self.environment.view_pins, **dict(self.args.pin)}
+
     @property
     def boosting(self) -> Boosting:
         return Boosting(self.args.trees, self.args.max_depth, self.args.learning_rate)
@@ -144,6 +148,14 @@ def _full_load(run: Run) -> DataFrame:
     return loading.full_load(run.input, run.warehouse, run.args.now)
 
 
+@_command("import", *_IN_WAREHOUSE, "--input")
+def _import(run: Run) -> str:
+    """Take over a running network's tables as they are, with reported occupancy, predictions and the log."""
+    specs = (*CORE_TABLES, PREDICTIONS, INGEST_LOG)
+    run.warehouse.copy_from(run.input, specs)
+    return f"Imported {', '.join(spec.name for spec in specs)}"
+
+
 @_command("morning-load", *_IN_WAREHOUSE, "--input", "--date")
 def _morning_load(run: Run) -> DataFrame:
     """Append the staged batches that are not loaded yet."""
@@ -203,7 +215,7 @@ def _prepare_datasets(run: Run) -> str:
         FEATURE_SETS[run.args.feature_set],
         run.split_days,
         version=run.args.dataset_version,
-        view_pins=dict(run.args.pin),
+        view_pins=run.view_pins,
         now=run.args.now,
     )
     return "\n".join(f"{name}: {snapshot.artifact}" for name, snapshot in snapshots.items())
@@ -217,7 +229,7 @@ def _train(run: Run) -> DataFrame:
         split_days=run.split_days,
         max_test_mse=run.environment.max_test_mse if run.args.max_test_mse is None else run.args.max_test_mse,
         dataset_version=run.args.dataset_version,
-        view_pins=dict(run.args.pin),
+        view_pins=run.view_pins,
         feature_set=FEATURE_SETS[run.args.feature_set],
         boosting=run.boosting,
         now=run.args.now,

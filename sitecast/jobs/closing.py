@@ -1,10 +1,9 @@
 """The evening close: a day's attempts become its occupancy, and its predictions get their outcomes."""
 
 from collections import Counter
-from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.errors import NoDataError
@@ -15,7 +14,7 @@ from sitecast.monitoring.ingest import logged_days, open_days
 from sitecast.network.occupancy import count_occupancy
 from sitecast.operators.periods import distinct_days, last_day
 from sitecast.session import small_frame
-from sitecast.sources.schemas import ATTEMPTS, EVENING, MORNING, OCCUPANCY, PREDICTIONS, TableSpec
+from sitecast.sources.schemas import ATTEMPTS, EVENING, MORNING, OCCUPANCY, PREDICTIONS
 from sitecast.sources.warehouse import Warehouse
 
 _CLOSE_REPORT = (
@@ -48,10 +47,11 @@ def close_open_days(warehouse: Warehouse, now: datetime | None = None) -> DataFr
     days = distinct_days(warehouse.read_days(ATTEMPTS, unclosed), "attempt_date")
     if not days:
         return small_frame(warehouse.spark, [], _CLOSE_REPORT)
-    replaced = _per_day(warehouse, OCCUPANCY, days, F.count("*"))
+    occupancy = warehouse.table(OCCUPANCY)
+    replaced = occupancy.total_per_day(days, F.count("*"))
     written = _close(warehouse, days, now or utc_now())
-    deliveries = _per_day(warehouse, OCCUPANCY, days, F.sum("daily_deliveries"))
-    with_actual = _per_day(warehouse, PREDICTIONS, days, F.count("actual_fill_rate"))
+    deliveries = occupancy.total_per_day(days, F.sum("daily_deliveries"))
+    with_actual = warehouse.table(PREDICTIONS).total_per_day(days, F.count("actual_fill_rate"))
     report = [(day, replaced[day], written[day], deliveries[day], with_actual[day]) for day in days]
     return small_frame(warehouse.spark, report, _CLOSE_REPORT)
 
@@ -65,10 +65,6 @@ def _close(warehouse: Warehouse, days: list[date], now: datetime) -> Counter[dat
     rows = counted.join(load_times, counted.columns, "left")
     table.rewrite(rows.withColumn("created_at", F.coalesce("created_at", timestamp_literal(now))), days)
     store_actuals(warehouse, table.read_days(days), days, overwrite=False)
-    written = _per_day(warehouse, OCCUPANCY, days, F.count("*"))
+    written = table.total_per_day(days, F.count("*"))
     log_success(warehouse, EVENING, {day: written[day] for day in days}, now)
     return written
-
-
-def _per_day(warehouse: Warehouse, spec: TableSpec, days: Collection[date], total: Column) -> Counter[date]:
-    return Counter(dict(warehouse.read_days(spec, days).groupBy(spec.date_column).agg(total).collect()))

@@ -46,16 +46,16 @@ class RetrainingPolicy:
             whole week keeps quiet Sundays from looking like drift.
         max_mae: The trailing mean absolute error from which retraining is due.
         max_psi: The stability index, against the model's own training days, above which it is due.
-        holdout_one_in: One site in this many is kept out of a challenger's most recent training days, so that
-            both models are compared on rows that neither has seen.
-        max_test_mse: The quality gate's limit on those rows.
+        test_days: The latest days, which a challenger is not fitted on, so that both models are compared on
+            days that neither has seen.
+        max_test_mse: The quality gate's limit on those days.
     """
 
     training_days: int = 91
     watch_days: int = 7
     max_mae: float = GOOD_MAE
     max_psi: float = DRIFT_LIMIT
-    holdout_one_in: int = 4
+    test_days: int = 1
     max_test_mse: float = BASE.max_test_mse
 
     def reason_to_retrain(self, health: Row) -> str | None:
@@ -80,9 +80,9 @@ def retrain_on_drift(
     """Run the loop over the logged mornings, from the first that has recent labels to train on.
 
     Each evening the serving model's trailing error and the drift of fill rates and demand are checked. If a
-    limit is passed, a challenger is fitted on the labels up to that day. It is promoted, and serves from the
-    next morning, only if it passes the quality gate and is no worse than the serving model. No step uses a
-    label from a later day.
+    limit is passed, a challenger is fitted on earlier labels and tested on that day's. It is promoted, and serves
+    from the next morning, only if it passes the quality gate and is no worse than the serving model. No step uses
+    a label from a later day.
 
     Versions are named after their last training day. A later run loads those that it finds and adds only the
     forecasts that are missing, so the job can be resumed after a stop or run every morning.
@@ -136,7 +136,7 @@ class _Loop:
         if not days:
             return []
         last_retrained = days[0] - timedelta(1)
-        champion = self._fit_or_load(self._labelled, last_retrained)
+        champion = self._fit_or_load(last_retrained)
         self._keep(champion)
         health = self._watch(champion, days)
         report, served_by = [], {}
@@ -160,13 +160,13 @@ class _Loop:
                 return self._mornings[position:]
         return []
 
-    def _fit_or_load(self, labelled: DataFrame, last: date) -> _Version:
+    def _fit_or_load(self, last: date) -> _Version:
         artifact = Artifact(MODEL, MODEL_NAME, f"through_{last:%Y%m%d}")
         trained_on = _days_up_to(last, self._policy.training_days)
         if self._registry.manifest(artifact):
             return _Version(artifact, FillRateModel.load(self._registry, artifact), trained_on)
-        model = FillRateModel.fit(labelled.where(falls_between(TIME_COLUMN, *trained_on)), FORECAST, self._boosting)
-        return _Version(artifact, model, trained_on)
+        rows = self._labelled.where(falls_between(TIME_COLUMN, *trained_on))
+        return _Version(artifact, FillRateModel.fit(rows, FORECAST, self._boosting), trained_on)
 
     def _keep(self, version: _Version, **facts: object) -> None:
         if not self._registry.manifest(version.artifact):
@@ -182,13 +182,11 @@ class _Loop:
 
     def _challenge(self, champion: _Version, day: date, reason: str) -> tuple[_Version, _Retraining]:
         """Fit a challenger on the evening of ``day``, and return the version that serves from then on."""
-        is_recent = falls_between(TIME_COLUMN, *_days_up_to(day, self._policy.watch_days))
-        is_held_out = is_recent & (F.pmod(F.xxhash64("site_id"), F.lit(self._policy.holdout_one_in)) == 0)
         try:
-            challenger = self._fit_or_load(self._labelled.where(~is_held_out), day)
+            challenger = self._fit_or_load(day - timedelta(self._policy.test_days))
         except NoDataError:
             return champion, _Retraining(reason, decision=gate.ALERT)
-        held_out = self._labelled.where(is_held_out)
+        held_out = self._labelled.where(falls_between(TIME_COLUMN, *_days_up_to(day, self._policy.test_days)))
         old, new = (version.model.measure(held_out).first() for version in (champion, challenger))
         limit = self._policy.max_test_mse if old.mse is None else min(old.mse, self._policy.max_test_mse)
         if new.mse is None or new.mse > limit:

@@ -25,6 +25,7 @@ from sitecast.sources.schemas import (
     OCCUPANCY,
     PARCELS,
     PREDICTIONS,
+    SITES,
     TableSpec,
 )
 from sitecast.sources.stored import StoredTable
@@ -60,8 +61,9 @@ def full_load(delivery: Tables, warehouse: Warehouse, now: datetime | None = Non
             log.error("Sent %d rows to %s but read back %d", expected, spec.name, loaded)
         return spec.name, expected, loaded, first, last, loaded == expected
 
-    if warehouse.files.is_same(delivery.path(PARCELS), warehouse.table(PARCELS).path):
-        raise UnsafeWriteError("A full load cannot replace the tables that it reads")
+    warehouse.check_apart_from(delivery, CORE_TABLES)
+    # A missing table or column must come to light before anything is replaced.
+    in_parallel(delivery.spark, lambda spec: delivery.check_schema(spec, ["created_at"]), (SITES, PARCELS, ATTEMPTS))
     return small_frame(warehouse.spark, in_parallel(warehouse.spark, load, CORE_TABLES), _FULL_LOAD_REPORT)
 
 
@@ -91,13 +93,13 @@ def morning_load(
     new = sorted(set(batches) - set(distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")))
 
     def load(feed: Feed) -> tuple[Counter[date], Counter[date]]:
-        """Store one feed's new batches, and count each batch's loaded and rejected rows."""
+        """Store one feed's new batches, and read back how many rows each has loaded and rejected."""
         staged = staging.read_days(feed.staged, new)
         stamps = {"created_at": timestamp_literal(now), LOAD_BATCH: F.col("batch_date")}
-        warehouse.table(feed.target).put(feed.valid_rows(staged).withColumns(stamps))
-        warehouse.table(feed.rejects).put(feed.rejected_rows(staged))
-        counts = staged.groupBy("batch_date").agg(F.count("*"), F.count(feed.failed_column())).collect()
-        return Counter({day: rows - bad for day, rows, bad in counts}), Counter({day: bad for day, _, bad in counts})
+        target, rejects = warehouse.table(feed.target), warehouse.table(feed.rejects)
+        target.put(feed.valid_rows(staged).withColumns(stamps))
+        rejects.put(feed.rejected_rows(staged))
+        return target.rows_per_batch(new), rejects.total_per_day(new, F.count("*"))
 
     report = {day: (day, "SKIPPED", 0, 0, 0, 0) for day in batches}
     if new:

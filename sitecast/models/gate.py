@@ -24,7 +24,8 @@ GATE_ALERTS = TableSpec(
 
 def reported(mse: Column) -> Column:
     """An error to the four decimals at which it is reported and judged."""
-    return F.round(mse, 4)
+    # Dropping the last digits first keeps the order of summing from deciding a value that lies halfway.
+    return F.round(F.round(mse, 12), 4)
 
 
 def gate_decision(test_mse: Column, threshold: Column | float) -> Column:

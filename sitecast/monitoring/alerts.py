@@ -35,7 +35,7 @@ def open_alerts(predictions: DataFrame, sites: DataFrame, threshold: float = ALE
             "model_version",
             "prediction_timestamp",
         )
-        .orderBy(*_urgency())
+        .transform(_most_urgent_first)
     )
 
 
@@ -55,7 +55,7 @@ def current_alerts(predictions: DataFrame, sites: DataFrame, threshold: float =
             "capacity",
             "predicted_occupancy",
         )
-        .orderBy(*_urgency())
+        .transform(_most_urgent_first)
     )
 
 
@@ -132,5 +132,10 @@ def _with_site(predictions: DataFrame, sites: DataFrame) -> DataFrame:
     return predictions.join(sites, "site_id").withColumn("predicted_occupancy", parcels_expected)
 
 
+def _most_urgent_first(alerts: DataFrame) -> DataFrame:
+    # Equal sort keys go to one task, so copies of an alert are told apart by where they came from.
+    return alerts.orderBy(*_urgency(), F.spark_partition_id())
+
+
 def _urgency() -> list[Column]:
     return [F.desc("predicted_fill_rate"), F.asc("site_id"), F.asc("model_version")]

@@ -1,7 +1,7 @@
 WITH versions AS (
     SELECT model_version,
-        round(max(mse) FILTER (split_name = 'validation'), 4) AS val_mean_squared,
-        round(max(mse) FILTER (split_name = 'test'), 4) AS test_mean_squared
+        round(max(mse::DECIMAL(38, 12)) FILTER (split_name = 'validation'), 4)::DOUBLE AS val_mean_squared,
+        round(max(mse::DECIMAL(38, 12)) FILTER (split_name = 'test'), 4)::DOUBLE AS test_mean_squared
     FROM $regression_metrics
     GROUP BY model_version
 )

@@ -75,12 +75,16 @@ class Deployment:
 
 @dataclass(frozen=True)
 class Environment:
-    """Everything that differs between development, staging and production."""
+    """Everything that differs between development, staging and production.
+
+    ``view_pins`` are the versions that datasets use, so a deployment can publish a newer one without effect.
+    """
 
     split_days: SplitDays = SplitDays()
     max_test_mse: float = 0.7
     alert_threshold: float = ALERT_THRESHOLD
     deployment: Deployment = field(default_factory=Deployment)
+    view_pins: Mapping[str, str] = field(default_factory=dict)
 
 
 BASE = Environment()
@@ -95,10 +99,12 @@ ENVIRONMENTS = {
             disabled=frozenset({"temporal_features"}),
             allow_overwrite=True,
         ),
+        view_pins={"historical_features": "1.2"},
     ),
     "staging": Environment(
         split_days=SplitDays(75, 20, 20),
         deployment=Deployment(versions={"historical_features": "1.1"}),
+        view_pins={"historical_features": "1.0"},
     ),
     "prod": Environment(split_days=SplitDays(90, 20, 20), max_test_mse=0.65, alert_threshold=0.80),
 }

@@ -4,10 +4,12 @@ The table is ordinary partitioned Parquet that any tool can read. Rows are only
 own overwrite, and only in tables that this module created. One job at a time may use a table.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from sitecast.errors import SchemaError, UnsafeWriteError
 from sitecast.functions.dates import falls_on
@@ -46,6 +48,16 @@ class StoredTable:
             return self.read().where(falls_on(self.spec.date_column, days))
         return self._read([self._day_path(day) for day in sorted(set(days))], basePath=self.path)
 
+    def rows_per_batch(self, batch_dates: Collection[date]) -> Counter[date]:
+        """How many rows are stored for each of some morning loads, on whichever days they lie."""
+        stored = self._spark.read.schema(f"{LOAD_BATCH} string, {self.spec.schema.toDDL()}").parquet(self.path)
+        counts = stored.where(F.col(LOAD_BATCH).isin(list(map(str, batch_dates)))).groupBy(LOAD_BATCH).count()
+        return Counter({date.fromisoformat(batch): rows for batch, rows in counts.collect()})
+
+    def total_per_day(self, days: Collection[date], total: Column) -> Counter[date]:
+        """A count or sum for each of some days; 0 for one without rows."""
+        return Counter(dict(self.read_days(days).groupBy(self.spec.date_column).agg(total).collect()))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)

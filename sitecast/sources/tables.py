@@ -44,14 +44,16 @@ class Tables:
         path = f"{self.folder}/{{{spec.name}}}.parquet" if is_lone_file else self.path(spec)
         return reader.parquet(path).select(*spec.columns)
 
-    def check_schema(self, spec: TableSpec) -> None:
+    def check_schema(self, spec: TableSpec, ignore: Collection[str] = ()) -> None:
         """Raise ``SchemaError`` unless the files hold every declared column with its declared type."""
-        found = dict(self.read_undeclared(spec).dtypes)
+        stored = self.read_undeclared(spec).dtypes
+        # Whether a timestamp shows up with a zone depends on the session, and both kinds read as declared.
+        found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in stored}
         declared = {field.name: field.dataType.simpleString() for field in spec.schema}
         problems = [
             f"{name} is {found.get(name, 'missing')} but should be {data_type}"
             for name, data_type in declared.items()
-            if found.get(name) != data_type
+            if found.get(name) != data_type and name not in ignore
         ]
         if problems:
             raise SchemaError(f"Table {spec.name}: {'; '.join(problems)}")

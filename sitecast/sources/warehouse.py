@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitecast.errors import UnsafeWriteError
 from sitecast.session import in_parallel, scratch_folder
 from sitecast.sources.schemas import CORE_TABLES, INGEST_LOG, TableSpec, daily_table
 from sitecast.sources.stored import StoredTable
@@ -31,6 +32,17 @@ class Warehouse(Tables):
     def read_days(self, spec: TableSpec, days: Collection[date]) -> DataFrame:
         return self.table(spec).read_days(days)
 
+    def copy_from(self, source: Tables, specs: Collection[TableSpec]) -> None:
+        """Replace some tables with those of another folder, exactly as they are there."""
+        self.check_apart_from(source, specs)
+        opened = {spec: source.read(spec) for spec in specs}
+        in_parallel(self.spark, lambda spec: self.table(spec).overwrite(opened[spec]), specs)
+
+    def check_apart_from(self, source: Tables, specs: Collection[TableSpec]) -> None:
+        for spec in specs:
+            if self.files.is_same(source.path(spec), self.table(spec).path):
+                raise UnsafeWriteError(f"Table {spec.name} cannot be replaced from itself")
+
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as a table, in place of its previous edition, and read it back."""
         table = self.table(TableSpec(name, rows.schema))
@@ -52,7 +64,7 @@ class WorkingCopy(Warehouse):
     def __init__(self, spark: SparkSession, source_folder: str, copies: Collection[TableSpec] = ()) -> None:
         super().__init__(spark, scratch_folder(spark))
         self.source = Tables(spark, source_folder)
-        in_parallel(spark, lambda spec: self.table(spec).overwrite(self.source.read(spec)), copies)
+        self.copy_from(self.source, copies)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.source.read(spec) if self._is_borrowed(spec) else super().read(spec)

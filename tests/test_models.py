@@ -182,7 +182,7 @@ def test_only_a_model_that_passes_the_gate_is_registered_and_used(spark, tmp_pat
 
 def test_the_loop_retrains_after_a_jump_and_serves_the_better_model(spark, tmp_path):
     warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(13, 23))
-    policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=0.5, max_psi=99.0, holdout_one_in=3)
+    policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=0.5, max_psi=99.0)
     days = retrain_on_drift(warehouse, policy, boosting=TINY, now=NOW).collect()
 
     assert [(row.prediction_date, row.retrain_reason, row.decision) for row in days if row.decision] == [
