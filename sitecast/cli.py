@@ -99,6 +99,11 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse, self.args.core)
 
+    @property
+    def tables(self) -> Tables:
+        """The warehouse for commands that only look at it."""
+        return Warehouse(self.spark, self.args.warehouse, self.args.core, recover=False)
+
     @property
     def input(self) -> Tables:
         return Tables(self.spark, self.args.input)
@@ -189,7 +194,7 @@ def _rollback(run: Run) -> DataFrame:
 @_command("export-csv", *_IN_WAREHOUSE, "--output")
 def _export_csv(run: Run) -> DataFrame:
     """Write the core tables as CSV."""
-    return reporting.export_csv(run.warehouse, run.args.output)
+    return reporting.export_csv(run.tables, run.args.output)
 
 
 @_command("publish-features", *_IN_WAREHOUSE)
@@ -317,19 +322,19 @@ def _error_alerts(run: Run) -> DataFrame:
 @_command("status", *_IN_WAREHOUSE)
 def _status(run: Run) -> DataFrame:
     """Show how far daily loading and scoring have come."""
-    return loading_status(run.warehouse.ingest_log, run.warehouse.parcels, run.warehouse.predictions)
+    return loading_status(run.tables.ingest_log, run.tables.parcels, run.tables.predictions)
 
 
 @_command("alerts", *_IN_WAREHOUSE, "--threshold", "--limit")
 def _alerts(run: Run) -> DataFrame:
     """Show the sites most likely to run full."""
-    return top_alerts(run.warehouse.predictions, run.warehouse.sites, run.args.limit, run.threshold)
+    return top_alerts(run.tables.predictions, run.tables.sites, run.args.limit, run.threshold)
 
 
 @_command("summary", *_IN_WAREHOUSE)
 def _summary(run: Run) -> DataFrame:
     """Show recent and overall accuracy."""
-    return summarise_metrics(run.warehouse.predictions)
+    return summarise_metrics(run.tables.predictions)
 
 
 @_command("stream", "table", *_IN_WAREHOUSE, "--input", "--interval")

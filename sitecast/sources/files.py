@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +17,7 @@ class Files:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
+        self._checksummed = get_java_class(self._hadoop.ChecksumFileSystem)
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -51,9 +52,7 @@ class Files:
             stream.write(json.dumps(document, indent=2, default=str).encode())
         finally:
             stream.close()
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(draft, location, options)
+        self._rename_over(system, draft, location)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -64,6 +63,17 @@ class Files:
         yield folder
         system.delete(location, True)
 
+    def _rename_over(self, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+        """A local disk replaces the target in one step by itself; other stores have to be asked to."""
+        if system.getUri().getScheme() == "file" and system.rename(source, target):
+            return
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(source, target, options)
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
-        return location.getFileSystem(self._conf), location
+        system = location.getFileSystem(self._conf)
+        # A checksum file beside a local file could not be replaced in the same step as the file.
+        keeps_checksum_files = self._checksummed.isInstance(system)
+        return system.getRawFileSystem() if keeps_checksum_files else system, location

@@ -4,6 +4,7 @@ The table is ordinary partitioned Parquet that any tool can read. Rows are only
 own overwrite, and only in tables that this module created. One job at a time may use a table.
 """
 
+import secrets
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
@@ -22,16 +23,17 @@ _INITIAL_BATCH = "initial"
 
 
 class StoredTable:
-    """One writable table in a folder. Opening it completes a rewrite that an earlier run left unfinished."""
+    """One writable table. Unless ``recover`` is off, opening it completes a rewrite that was left unfinished."""
 
-    def __init__(self, home: Tables, spec: TableSpec) -> None:
+    def __init__(self, home: Tables, spec: TableSpec, *, recover: bool = True) -> None:
         self.spec = spec
         self.path = home.path(spec)
         self._spark = home.spark
         self._files = home.files
         self._state_path = f"{home.folder}/_state/{spec.name}.json"
         self._staging_path = f"{home.folder}/_staging/{spec.name}"
-        self._finish_rewrite()
+        if recover:
+            self._finish_rewrite()
 
     @property
     def last_batch_id(self) -> int | None:
@@ -63,7 +65,9 @@ class StoredTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # Jobs with the same attempt id share a work folder, and this one would commit a killed job's files too.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**own_attempt).mode("append").parquet(self.path)
 
     def put(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. Doing it again after a stop gives the same table."""
@@ -100,7 +104,7 @@ class StoredTable:
             staged = f"{folder}/rows"
             self._conform(rows).write.parquet(staged)
             filled = distinct_days(self._read_staged(staged), self.spec.date_column) if days else []
-            pending = {"rows": staged, "empty_days": sorted(set(days) - set(filled))}
+            pending = {"rows": staged.removeprefix(self._staging_path), "empty_days": sorted(set(days) - set(filled))}
             merged = self.last_batch_id if batch_id is None else batch_id
             self._files.write_json(self._state_path, {"batch_id": merged, "pending": pending})
             self._finish_rewrite()
@@ -114,7 +118,7 @@ class StoredTable:
     def _finish_rewrite(self) -> None:
         state = self._state()
         if pending := state.pop("pending", None):
-            self.put(self._read_staged(pending["rows"]))
+            self.put(self._read_staged(self._staging_path + pending["rows"]))
             if pending["empty_days"]:
                 self.clear_days([date.fromisoformat(day) for day in pending["empty_days"]])
             self._files.write_json(self._state_path, state)

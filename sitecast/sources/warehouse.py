@@ -16,15 +16,17 @@ class Warehouse(Tables):
     """A folder of writable tables, with the feature views, datasets and models built from them.
 
     Several environments can each have their own ``folder`` for predictions, features and models while they
-    share the core tables and the ingest log in one ``core_folder``.
+    share the core tables and the ingest log in one ``core_folder``. With ``recover`` off, reading never
+    completes an unfinished rewrite, so it is safe while another job is writing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, core_folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, core_folder: str | None = None, recover: bool = True) -> None:
         super().__init__(spark, folder)
+        self._recover = recover
         self._core = self if core_folder is None else Tables(spark, core_folder)
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self._core if spec in (*CORE_TABLES, INGEST_LOG) else self, spec)
+        return StoredTable(self._core if spec in (*CORE_TABLES, INGEST_LOG) else self, spec, recover=self._recover)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -1,5 +1,6 @@
 """Stored tables, CSV and the shared folder."""
 
+import shutil
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
@@ -60,10 +61,28 @@ def test_a_rewrite_that_died_after_dropping_the_old_rows_is_completed_on_opening
     table = warehouse.table(COUNTS)
     with patch.object(StoredTable, "put", drop_and_die), pytest.raises(StoppedError):
         table.rewrite(table.read_days([day(2)]).selectExpr("key", "on", "total + 100 AS total"))
-    assert rows_of(table.read(), "total") == [(10,), (30,)]
+    onlooker = Warehouse(warehouse.spark, warehouse.folder, recover=False)
+    assert rows_of(onlooker.read(COUNTS), "total") == [(10,), (30,)]
     assert rows_of(warehouse.read(COUNTS), "total") == [(10,), (30,), (120,), (121,)]
 
 
+def test_an_append_ignores_the_finished_tasks_of_an_append_that_was_killed(spark, warehouse):
+    # This imitates what Hadoop's output committer leaves behind when a job dies before its commit.
+    leftover = Path(warehouse.path(COUNTS), "_temporary", "0", "task_202407010000_0001_m_000000", f"on={day(4)}")
+    leftover.mkdir(parents=True)
+    shutil.copy(files_of(warehouse, 1)[0], leftover)
+    warehouse.table(COUNTS).append(counts(spark, (1, 4, 10)))
+    assert rows_of(warehouse.read_days(COUNTS, [day(4)])) == [(1, day(4), 10)]
+
+
+def test_a_warehouse_works_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", tmp_path.as_uri())
+    table = Warehouse(spark, "viewfs://tests/data/warehouse").table(COUNTS)
+    table.overwrite(counts(spark, (1, 1, 10), (1, 2, 20), (1, 3, 30)))
+    table.rewrite(counts(spark, (1, 2, 22)), days=[day(1)], batch_id=7)
+    assert (rows_of(table.read(), "total"), table.last_batch_id) == ([(22,), (30,)], 7)
+
+
 def test_rows_are_matched_to_the_table_by_name_and_given_its_types(spark, warehouse):
     table = warehouse.table(COUNTS)
     table.overwrite(small_frame(spark, [(7, "x", "2024-07-01", 1)], "total int, other string, on string, key int"))
