@@ -28,7 +28,7 @@ from sitecast.settings import ENVIRONMENTS, EXPIRY_DAYS, Environment, SplitDays
 from sitecast.sources.schemas import CORE_TABLES, INGEST_LOG, PREDICTIONS, STAGED_SCORES
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
-from sitecast.streaming import accuracy, attempts, demand
+from sitecast.streaming import accuracy, attempts, demand, status
 
 log = logging.getLogger("sitecast")
 
@@ -37,7 +37,7 @@ _STREAMS = {
     for stream in (
         attempts.EVENT_STREAM,
         attempts.OCCUPANCY_STREAM,
-        attempts.STATUS_STREAM,
+        status.STATUS_STREAM,
         attempts.ALERT_STREAM,
         demand.DEMAND_STREAM,
         accuracy.ACCURACY_STREAM,

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.features.views import TIME_COLUMN
-from sitecast.operators.periods import in_periods, latest_day
+from sitecast.operators.periods import in_periods, last_day_subquery
 from sitecast.settings import SplitDays
 
 
 def split_by_time(labels: DataFrame, split_days: SplitDays) -> DataFrame:
     """Each label with the ``split_name`` of every split that holds its day; other labels drop out."""
-    return in_periods(labels, TIME_COLUMN, latest_day(labels, TIME_COLUMN), split_days.periods, "split_name")
+    return in_periods(labels, TIME_COLUMN, last_day_subquery(labels, TIME_COLUMN), split_days.periods, "split_name")
 
 
 def describe_splits(labels: DataFrame, presets: Mapping[str, SplitDays], horizons: Sequence[int]) -> DataFrame:
@@ -27,7 +27,7 @@ def describe_splits(labels: DataFrame, presets: Mapping[str, SplitDays], horizon
     daily = labels.groupBy(TIME_COLUMN).count()
     in_split = F.col(TIME_COLUMN).between(F.col("start_date"), F.col("end_date"))
     return (
-        daily.withColumn("latest", latest_day(daily, TIME_COLUMN))
+        daily.withColumn("latest", last_day_subquery(daily, TIME_COLUMN))
         .select("*", F.inline(F.array(*splits)).alias("preset", "horizon", "split_name", "oldest", "newest"))
         .withColumns({"start_date": F.date_sub("latest", "oldest"), "end_date": F.date_sub("latest", "newest")})
         .groupBy("preset", "horizon", "split_name", "start_date", "end_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitecast.functions.dates import calendar_features, date_literal, falls_between
 from sitecast.functions.metrics import flag
 from sitecast.network.occupancy import settled_occupancy
-from sitecast.operators.periods import latest_day
+from sitecast.operators.periods import last_day_subquery
 from sitecast.settings import HISTORY_START
 
 # The fill rates from which a site counts as highly used, and as over capacity.
@@ -79,7 +79,7 @@ def leak_free_features(
     counts as empty. Rows run from ``first``, by default the start of history, to ``last``, by default the day
     after the latest report.
     """
-    tomorrow = F.date_add(latest_day(occupancy, "occupancy_date"), 1)
+    tomorrow = F.date_add(last_day_subquery(occupancy, "occupancy_date"), 1)
     days = _every_day(
         _reports_since(occupancy, start), sites, date_literal(start), tomorrow if last is None else date_literal(last)
     )

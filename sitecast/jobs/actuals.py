@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sitecast.errors import NoDataError
 from sitecast.functions.dates import falls_on
 from sitecast.monitoring.accuracy import daily_evaluation
-from sitecast.monitoring.outcomes import evaluable, with_outcome
-from sitecast.operators.periods import distinct_days, last_day
+from sitecast.monitoring.outcomes import evaluable, latest_evaluable_day, with_outcome
+from sitecast.operators.periods import distinct_days
 from sitecast.session import checkpoint
 from sitecast.settings import ALERT_THRESHOLD
 from sitecast.sources.schemas import OCCUPANCY, PREDICTIONS
@@ -83,7 +83,7 @@ def evaluate_day(warehouse: Warehouse, day: date | None = None, threshold: float
     Raises:
         NoDataError: No prediction of that day has an outcome.
     """
-    day = day or last_day(evaluable(warehouse.predictions, warehouse.occupancy), "prediction_date")
+    day = day or latest_evaluable_day(warehouse.predictions, warehouse.occupancy)
     if day is None:
         raise NoDataError("No prediction has an outcome yet")
     occupancy = warehouse.read_days(OCCUPANCY, [day])

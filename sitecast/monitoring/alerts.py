@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sitecast.functions import metrics
 from sitecast.monitoring.ingest import logged_days
-from sitecast.monitoring.outcomes import evaluable, with_outcome
+from sitecast.monitoring.outcomes import latest_evaluable_day, with_outcome
 from sitecast.operators.aggregates import with_totals
-from sitecast.operators.periods import latest_day
+from sitecast.operators.periods import last_day_subquery
 from sitecast.settings import ALERT_THRESHOLD
 from sitecast.sources.schemas import EVENING
 
@@ -42,7 +42,7 @@ def open_alerts(predictions: DataFrame, sites: DataFrame, threshold: float = ALE
 def current_alerts(predictions: DataFrame, sites: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """High-risk forecasts of the latest day that has any, evaluated or not, highest first."""
     risky = predictions.where(is_high_risk(threshold))
-    newest = risky.where(F.col("prediction_date") == latest_day(risky, "prediction_date"))
+    newest = risky.where(F.col("prediction_date") == last_day_subquery(risky, "prediction_date"))
     return (
         _with_site(newest, sites)
         .select(
@@ -74,13 +74,11 @@ def error_alerts(
     predictions: DataFrame, occupancy: DataFrame, sites: DataFrame, max_mae: float = metrics.GOOD_MAE
 ) -> DataFrame:
     """Sites and versions whose mean absolute error reached ``max_mae`` in the latest evaluated week."""
-    week_ending = latest_day(evaluable(predictions, occupancy), "prediction_date")
-    recent = predictions.withColumn("week_ending", week_ending).where(
-        F.col("prediction_date") > F.date_sub("week_ending", 7)
-    )
+    week_ending = F.lit(latest_evaluable_day(predictions, occupancy)).cast("date")
+    recent = predictions.where(F.col("prediction_date") > F.date_sub(week_ending, 7))
     errors = (
         with_outcome(recent, occupancy)
-        .groupBy("week_ending", "site_id", "model_version")
+        .groupBy("site_id", "model_version")
         .agg(
             F.count("*").alias("predictions_evaluated"),
             metrics.mean_absolute(F.col("error")).alias("mae"),
@@ -91,7 +89,7 @@ def error_alerts(
         errors.where(metrics.without_noise(F.col("mae")) >= max_mae)
         .join(sites, "site_id")
         .select(
-            "week_ending",
+            week_ending.alias("week_ending"),
             "site_id",
             "model_version",
             "site_name",

@@ -10,7 +10,7 @@ from sitecast.models.gate import gate_decision, reported
 from sitecast.monitoring.outcomes import SITE_DAY, during_predictions, with_outcome
 from sitecast.network.occupancy import settled_occupancy
 from sitecast.operators.aggregates import greatest_per_key
-from sitecast.operators.periods import in_periods, latest_day
+from sitecast.operators.periods import in_periods, last_day_subquery
 from sitecast.settings import BASE, SplitDays
 from sitecast.sources.schemas import PREDICTIONS
 
@@ -24,7 +24,7 @@ def held_out_metrics(
 ) -> DataFrame:
     """Squared error, absolute error and explained variance per version on the validation and test periods."""
     held_out = {name: period for name, period in split_days.periods.items() if name != "train"}
-    latest = latest_day(occupancy, "occupancy_date")
+    latest = last_day_subquery(occupancy, "occupancy_date")
     rows = in_periods(with_outcome(predictions, occupancy), "prediction_date", latest, held_out, "split_name")
     measures = metrics.regression_measures(F.col("error"), F.col("fill_rate"))
     return rows.groupBy("model_version", "split_name").agg(*measures)

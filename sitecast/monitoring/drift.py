@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitecast.features.surroundings import parcel_demand
 from sitecast.functions import metrics
 from sitecast.network.occupancy import settled_occupancy
-from sitecast.operators.periods import in_periods, latest_day
+from sitecast.operators.periods import in_periods, last_day_subquery
 from sitecast.settings import BASE, Period, SplitDays
 
 DRIFT_LIMIT = 0.2
@@ -27,7 +27,7 @@ def feature_drift(
     occupancy: DataFrame, parcels: DataFrame, sites: DataFrame, split_days: SplitDays = BASE.split_days
 ) -> DataFrame:
     """How far fill rates, deliveries and demand have shifted between the training and the test period."""
-    latest, periods = latest_day(occupancy, "occupancy_date"), _compared_periods(split_days)
+    latest, periods = last_day_subquery(occupancy, "occupancy_date"), _compared_periods(split_days)
     reports = in_periods(settled_occupancy(occupancy), "occupancy_date", latest, periods, "period_name")
     demand = in_periods(parcel_demand(parcels, sites), "feature_date", latest, periods, "period_name")
     return (
@@ -39,7 +39,7 @@ def feature_drift(
 
 def concept_drift(occupancy: DataFrame, sites: DataFrame, split_days: SplitDays = BASE.split_days) -> DataFrame:
     """The line from a site's fill rate a week ago to today's, per site type, then and now."""
-    latest, periods = latest_day(occupancy, "occupancy_date"), _compared_periods(split_days)
+    latest, periods = last_day_subquery(occupancy, "occupancy_date"), _compared_periods(split_days)
     needed = occupancy.where(F.col("occupancy_date") >= F.date_sub(latest, periods["baseline"].oldest + 7))
     week_ago = Window.partitionBy("site_id").orderBy(F.unix_date("occupancy_date")).rangeBetween(-7, -7)
     x, y = F.col("previous"), F.col("fill_rate")

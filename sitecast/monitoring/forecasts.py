@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.monitoring.alerts import is_high_risk
-from sitecast.operators.periods import latest_day
+from sitecast.operators.periods import last_day_subquery
 from sitecast.settings import ALERT_THRESHOLD
 
 
@@ -16,7 +16,7 @@ def run_statistics(predictions: DataFrame, threshold: float = ALERT_THRESHOLD) -
 
 
 def latest_run(predictions: DataFrame) -> DataFrame:
-    return predictions.where(F.col("prediction_date") == latest_day(predictions, "prediction_date"))
+    return predictions.where(F.col("prediction_date") == last_day_subquery(predictions, "prediction_date"))
 
 
 def daily_distribution(predictions: DataFrame) -> DataFrame:

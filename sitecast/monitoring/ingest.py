@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import date_literal
 from sitecast.operators.aggregates import greatest_per_key, with_totals
-from sitecast.operators.periods import latest_day
+from sitecast.operators.periods import last_day_subquery
 from sitecast.sources.schemas import EVENING, INGEST_LOG, MORNING
 
 FIRST_DAY = date(2024, 1, 1)
@@ -51,7 +51,7 @@ def loading_status(ingest_log: DataFrame, parcels: DataFrame, predictions: DataF
         last(MORNING).alias("last_morning_date"),
         last(EVENING).alias("last_evening_date"),
     )
-    loaded_through = F.coalesce(latest_day(parcels, "created_date"), F.col("last_morning_date"))
+    loaded_through = F.coalesce(last_day_subquery(parcels, "created_date"), F.col("last_morning_date"))
     next_date = F.coalesce(F.date_add(loaded_through, 1), date_literal(FIRST_DAY))
     backlog = unscored_days(ingest_log, predictions).agg(
         F.count("*").alias("pending_days"), F.min("batch_date").alias("first_pending_date")

@@ -1,10 +1,13 @@
 """Pairing predictions with what really happened."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.operators.aggregates import greatest_per_key
 from sitecast.operators.joins import lookup_join
+from sitecast.operators.periods import last_day, last_day_subquery
 from sitecast.sources.schemas import OCCUPANCY
 
 SITE_DAY = ("site_id", "prediction_date")
@@ -35,3 +38,13 @@ def evaluable(predictions: DataFrame, occupancy: DataFrame) -> DataFrame:
     """The sites and days that have both a prediction and a report. Only their two columns are read."""
     reported = during_predictions(occupancy, predictions).select(*OCCUPANCY.key).toDF(*SITE_DAY).distinct()
     return predictions.select(*SITE_DAY).distinct().join(reported, list(SITE_DAY), "left_semi")
+
+
+def latest_evaluable_day(predictions: DataFrame, occupancy: DataFrame) -> date | None:
+    """The latest day on which any prediction has an outcome.
+
+    That is nearly always the last day that both tables reach, which is tried before all history is joined.
+    """
+    ends = last_day_subquery(predictions, "prediction_date"), last_day_subquery(occupancy, "occupancy_date")
+    on_that_day = evaluable(predictions.where(F.col("prediction_date") == F.least(*ends)), occupancy)
+    return last_day(on_that_day, "prediction_date") or last_day(evaluable(predictions, occupancy), "prediction_date")

@@ -22,14 +22,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure stored rows of flat columns against the limit. Nothing fits where broadcasts are switched off."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark checkpointed rows of flat columns for broadcast if they measure small; otherwise they are shuffled.
+    """Mark checkpointed rows for broadcast if they fit; otherwise they are shuffled as usual.
 
     Spark takes a checkpoint to be as large as the tables that it came from, and would shuffle the other side of
     the join before finding out that it is not.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -19,7 +19,7 @@ def last_day(rows: DataFrame, column: str) -> date | None:
     return rows.agg(F.max(column)).first()[0]
 
 
-def latest_day(rows: DataFrame, column: str) -> Column:
+def last_day_subquery(rows: DataFrame, column: str) -> Column:
     """The latest day as a scalar subquery, which Spark evaluates first and then pushes into scans."""
     return rows.agg(F.max(column)).scalar()
 

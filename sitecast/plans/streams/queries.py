@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.sources.schemas import PREDICTIONS, TableSpec
 from sitecast.sources.warehouse import WorkingCopy
-from sitecast.streaming import accuracy, attempts, demand
+from sitecast.streaming import accuracy, attempts, demand, status
 from sitecast.streaming.batches import Stream
 
 
@@ -22,7 +22,7 @@ def stream_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parcel_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's latest delivery status, from attempts that arrive late and out of order."""
-    return _run(attempts.STATUS_STREAM, spark, data_dir)
+    return _run(status.STATUS_STREAM, spark, data_dir)
 
 
 def stream_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

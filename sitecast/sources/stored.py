@@ -151,7 +151,7 @@ class StoredTable:
         if not self.spec.partition_by:
             return rows.write
         # Rebalancing gives a quiet day one file and spreads a peak day over many tasks.
-        return rows.hint("rebalance", self.spec.date_column).write.partitionBy(*self.spec.partition_by)
+        return rows.hint("rebalance", self.spec.partition_by[0]).write.partitionBy(*self.spec.partition_by)
 
     def _read(self, paths: list[str], **options: str) -> DataFrame:
         present = [path for path in paths if self._files.exists(path)]

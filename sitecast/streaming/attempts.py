@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecast.network.occupancy import site_deliveries, with_capacity, with_fill_rate
+from sitecast.operators.joins import fits_broadcast
 from sitecast.operators.periods import distinct_days
 from sitecast.settings import ALERT_THRESHOLD
 from sitecast.sources.schemas import ATTEMPTS, BIGINT, DATE, DOUBLE, OCCUPANCY, STRING, columns, daily_table
@@ -23,20 +24,6 @@ LIVE_OCCUPANCY = daily_table(
     key=OCCUPANCY.key,
     date_column="occupancy_date",
 )
-PARCEL_STATUS = daily_table(
-    "parcel_status",
-    columns(
-        tracking_number=STRING,
-        attempt_date=DATE,
-        attempt_number=BIGINT,
-        delivery_status=STRING,
-        site_id=BIGINT,
-        rows_seen=BIGINT,
-        first_attempt_date=DATE,
-    ),
-    key=("tracking_number",),
-    date_column="first_attempt_date",
-)
 DELIVERIES_BY_MINUTE = daily_table(
     "deliveries_by_minute",
     columns(site_id=BIGINT, occupancy_date=DATE, attempt_time=STRING, deliveries=BIGINT),
@@ -61,6 +48,10 @@ def land_new_events(warehouse: Warehouse, attempts: DataFrame, _batch_id: int) -
     table = warehouse.table(ATTEMPT_EVENTS)
     events = attempts.select(*ATTEMPT_EVENTS.key).distinct()
     stored = table.read_days(distinct_days(attempts, "attempt_date"))
+    id_hashes = attempts.select(F.xxhash64("attempt_id").alias("id_hash"))
+    if fits_broadcast(id_hashes):
+        # One late row brings in a whole stored day, which this keeps out of the shuffle.
+        stored = stored.join(F.broadcast(id_hashes), F.xxhash64("attempt_id") == F.col("id_hash"), "left_semi")
     is_same = [events[name].eqNullSafe(stored[name]) for name in ATTEMPT_EVENTS.key]
     table.append(events.join(stored, is_same, "left_anti"))
 
@@ -80,25 +71,6 @@ def update_occupancy(warehouse: Warehouse, attempts: DataFrame, batch_id: int) -
     accumulate(warehouse.table(LIVE_OCCUPANCY), deliveries, combine, batch_id)
 
 
-def update_parcel_status(warehouse: Warehouse, attempts: DataFrame, batch_id: int) -> None:
-    """Keep each tracking number's latest attempt; an older one that arrives later does not replace it.
-
-    The table is partitioned by the day of the first attempt, so a batch of recent attempts rewrites only
-    recent days. Finding those days reads the key column of the rest.
-    """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        per_parcel = rows.groupBy("tracking_number").agg(
-            F.max(F.struct("attempt_date", "attempt_number", "delivery_status", "site_id")).alias("latest"),
-            F.sum("rows_seen").alias("rows_seen"),
-            F.min("first_attempt_date").alias("first_attempt_date"),
-        )
-        return per_parcel.select("tracking_number", "latest.*", "rows_seen", "first_attempt_date")
-
-    statuses = attempts.withColumns({"rows_seen": F.lit(1), "first_attempt_date": F.col("attempt_date")})
-    accumulate(warehouse.table(PARCEL_STATUS), statuses, combine, batch_id)
-
-
 def update_capacity_alerts(
     warehouse: Warehouse, attempts: DataFrame, batch_id: int, threshold: float = ALERT_THRESHOLD
 ) -> None:
@@ -130,5 +102,4 @@ def update_capacity_alerts(
 
 EVENT_STREAM = Stream(ATTEMPTS, ATTEMPT_EVENTS, land_new_events)
 OCCUPANCY_STREAM = Stream(ATTEMPTS, LIVE_OCCUPANCY, update_occupancy)
-STATUS_STREAM = Stream(ATTEMPTS, PARCEL_STATUS, update_parcel_status)
 ALERT_STREAM = Stream(ATTEMPTS, CAPACITY_ALERTS, update_capacity_alerts)

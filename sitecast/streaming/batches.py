@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.errors import UnsafeWriteError
-from sitecast.operators.joins import broadcast_if_small
 from sitecast.operators.periods import distinct_days
 from sitecast.session import checkpoint
 from sitecast.sources.schemas import TableSpec
@@ -23,12 +22,14 @@ MAX_FILES_PER_BATCH = 1000
 class Stream:
     """A table to read as a stream, the table to keep current, and what to do with each batch.
 
-    Spark repeats the last batch after a stop, so ``apply_batch`` has to tolerate that.
+    Spark repeats the last batch after a stop, so ``apply_batch`` has to tolerate that. ``read_result`` is for a
+    stream whose target table alone does not tell the latest state.
     """
 
     source: TableSpec
     target: TableSpec
     apply_batch: Callable[[Warehouse, DataFrame, int], None]
+    read_result: Callable[[Warehouse], DataFrame] | None = None
 
     def start(
         self, inbox: Tables, warehouse: Warehouse, *, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
@@ -43,9 +44,12 @@ class Stream:
         return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: Tables, warehouse: Warehouse, *, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """Process every file that has arrived, and return the target table."""
+        """Process every file that has arrived, and return the result."""
         self.start(inbox, warehouse, max_files=max_files).awaitTermination()
-        return warehouse.table(self.target).read()
+        return self.result(warehouse)
+
+    def result(self, warehouse: Warehouse) -> DataFrame:
+        return self.read_result(warehouse) if self.read_result else warehouse.table(self.target).read()
 
 
 def accumulate(
@@ -57,21 +61,25 @@ def accumulate(
     stored rows, so it must not matter in which order or grouping it sees them. The table records the batch
     along with the change, and skips it if it comes again.
     """
-    merged_through = table.last_batch_id
-    if merged_through is not None and batch_id < merged_through:
-        raise UnsafeWriteError(f"{table.path} is ahead of its stream's checkpoint; going on would count rows twice")
     changes = checkpoint(combine(rows))
     days = distinct_days(changes, table.spec.date_column)
-    if batch_id != merged_through:
+    if is_new_batch(table, batch_id):
         former_days = _days_that_rows_may_leave(table, changes)
         table.rewrite(combine(table.read_days(days + former_days).unionByName(changes)), former_days, batch_id)
     return days
 
 
+def is_new_batch(table: StoredTable, batch_id: int) -> bool:
+    """False for the repeat of the batch that was merged last. An even older one means a lost checkpoint."""
+    merged_through = table.last_batch_id
+    if merged_through is not None and batch_id < merged_through:
+        raise UnsafeWriteError(f"{table.path} is ahead of its stream's checkpoint; going on would count rows twice")
+    return batch_id != merged_through
+
+
 def _days_that_rows_may_leave(table: StoredTable, changes: DataFrame) -> list[date]:
     """Unless the day is part of the key, a key's stored row may lie on any day and move to another."""
     spec = table.spec
     if spec.date_column in spec.key:
         return []
-    changed_keys = broadcast_if_small(changes.select(*spec.key))
-    return distinct_days(table.read().join(changed_keys, list(spec.key), "left_semi"), spec.date_column)
+    return distinct_days(table.read().join(changes, list(spec.key), "left_semi"), spec.date_column)

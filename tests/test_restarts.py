@@ -12,7 +12,8 @@ from sitecast.session import in_parallel
 from sitecast.sources.schemas import ATTEMPTS, INGEST_LOG, OCCUPANCY, PARCELS, PREDICTIONS
 from sitecast.sources.warehouse import WorkingCopy
 from sitecast.streaming.accuracy import ACCURACY_STREAM
-from sitecast.streaming.attempts import ALERT_STREAM, STATUS_STREAM
+from sitecast.streaming.attempts import ALERT_STREAM
+from sitecast.streaming.status import STATUS_STREAM
 from tests.support.compare import rows_of
 from tests.support.stops import StoppedError, stopping
 from tests.support.tables import NOW, attempt, logged, parcel, prediction, report, site, staged, write_tables

@@ -11,8 +11,9 @@ from sitecast.sources.schemas import PREDICTIONS
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import WorkingCopy
 from sitecast.streaming.accuracy import ACCURACY_STREAM
-from sitecast.streaming.attempts import ALERT_STREAM, EVENT_STREAM, OCCUPANCY_STREAM, STATUS_STREAM
+from sitecast.streaming.attempts import ALERT_STREAM, EVENT_STREAM, OCCUPANCY_STREAM
 from sitecast.streaming.demand import DEMAND_STREAM
+from sitecast.streaming.status import PARCEL_STATUS, STATUS_STREAM
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.tables import at, attempt, day, prediction, report, site, warehouse_of, write_rows, write_tables
@@ -28,10 +29,10 @@ STREAMS = {
 
 
 def deliver(stream, warehouse, batch_id, *rows):
-    """Hand a batch to a stream directly, and return its table."""
+    """Hand a batch to a stream directly, and return its result."""
     values = [[row.get(name) for name in stream.source.columns] for row in rows]
     stream.apply_batch(warehouse, small_frame(warehouse.spark, values, stream.source.schema), batch_id)
-    return warehouse.table(stream.target).read()
+    return stream.result(warehouse)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -74,6 +75,15 @@ def test_a_parcel_whose_first_attempt_arrives_last_keeps_one_row_and_its_newer_s
         deliver(STATUS_STREAM, warehouse, 0, attempt("A", 1))
 
 
+def test_small_status_batches_show_at_once_but_are_upserted_together(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    deliver(STATUS_STREAM, warehouse, 0, *(attempt(f"P{number}") for number in range(25)))
+    for batch_id, stored_rows_seen in [(1, 1), (1, 1), (2, 1), (3, 4), (3, 4), (4, 4)]:
+        statuses = deliver(STATUS_STREAM, warehouse, batch_id, attempt("P0", batch_id))
+        assert rows_of(statuses, "tracking_number", "rows_seen")[:2] == [("P0", 1 + batch_id), ("P1", 1)]
+        assert max(rows_of(warehouse.read(PARCEL_STATUS), "rows_seen")) == (stored_rows_seen,)
+
+
 def test_a_correction_restates_the_stored_actual_and_an_outdated_report_does_not(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, predictions=[prediction(1, 1, 1.0, actual_fill_rate=0.1)])
     reports = [report(1, 1, 0.5, created_at=at(2)), report(1, 1, 0.25, created_at=at(3)), report(1, 1, 0.9)]
