@@ -15,6 +15,7 @@ from sitecast.functions.dates import timestamp_literal
 from sitecast.session import checkpoint, small_frame
 from sitecast.settings import EXPIRY_DAYS
 from sitecast.sources.schemas import ARTIFACT_VERSIONS, MODEL
+from sitecast.sources.stored import StoredTable
 from sitecast.sources.warehouse import Warehouse
 
 LATEST = "latest"
@@ -46,7 +47,6 @@ class Registry:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self._files = warehouse.files
-        self._catalogue = warehouse.table(ARTIFACT_VERSIONS)
 
     def folder(self, artifact: Artifact) -> str:
         if not all(_FOLDER_NAME.fullmatch(part) for part in artifact):
@@ -126,5 +126,9 @@ class Registry:
             self._catalogue.rewrite(catalogue.join(expired, "artifact_id", "left_anti"))
         return expired
 
+    @property
+    def _catalogue(self) -> StoredTable:
+        return self.warehouse.table(ARTIFACT_VERSIONS)
+
     def _manifest_path(self, artifact: Artifact) -> str:
         return f"{self.folder(artifact)}/manifest.json"

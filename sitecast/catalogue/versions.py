@@ -47,9 +47,11 @@ def expired_versions(catalogue: DataFrame, now: Column, expiry_days: int = EXPIR
     is_old = F.col("created_on") < now - F.make_dt_interval(days=F.lit(expiry_days))
     is_expired_model = (kind == MODEL) & is_old & ~F.col("is_default")
     artifacts = catalogue.withColumn("node", _node())
+    candidates = artifacts.where(is_expired_model | ((kind == DATASET) & is_old))
+    if candidates.isEmpty():
+        return catalogue.limit(0)
     survivors = artifacts.where((kind == MODEL) & ~is_expired_model).select("node")
     in_use = reachable(survivors, _links(catalogue).where(F.col("next_node.artifact_kind") == DATASET))
-    candidates = artifacts.where(is_expired_model | ((kind == DATASET) & is_old))
     return candidates.join(in_use, "node", "left_anti").select(*catalogue.columns)
 
 

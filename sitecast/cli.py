@@ -60,8 +60,9 @@ _OPTIONS = {
     "--input": dict(required=True, help="folder of the delivered or staged tables"),
     "--output": dict(required=True, help="folder to write to"),
     "--date": dict(type=date.fromisoformat, help="the day to work on; by default the job finds it"),
-    "--first": dict(type=date.fromisoformat, required=True, help="the first day to score"),
-    "--last": dict(type=date.fromisoformat, required=True, help="the last day to score"),
+    "--first": dict(type=date.fromisoformat, required=True, help="the first day of the range"),
+    "--last": dict(type=date.fromisoformat, required=True, help="the last day of the range"),
+    "--promote": dict(action="store_true", help="make the new version the default"),
     "--confirm": dict(action="store_true", help="really remove the rows"),
     "--threshold": dict(type=float, help="the fill rate above which to alert, in place of the preset"),
     "--limit": dict(type=int, default=20, help="how many alerts to list"),
@@ -241,6 +242,16 @@ def _train(run: Run) -> DataFrame:
     )
 
 
+@_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote")
+def _train_on_range(run: Run) -> str:
+    """Train and register a model on all labels of a range of days, without the quality gate."""
+    args = run.args
+    model = training.train_on_range(
+        run.warehouse, args.first, args.last, promote=args.promote, boosting=run.boosting, now=args.now
+    )
+    return f"Saved {model}"
+
+
 @_command("replay-weekly-retraining", *_IN_WAREHOUSE, *_BOOSTING)
 def _replay_weekly_retraining(run: Run) -> DataFrame:
     """Show what retraining every Monday would have achieved."""

@@ -175,7 +175,10 @@ class _Loop:
 
     def _watch(self, version: _Version, days: Sequence[date]) -> dict[date, Row]:
         """What would be seen on each of the days if this version served all of them."""
-        scored = self._scored(version, self._panel)
+        if not days:
+            return {}
+        first_seen, _ = _days_up_to(days[0], self._policy.watch_days)
+        scored = self._scored(version, self._panel.where(falls_between(TIME_COLUMN, first_seen, None)))
         served = scored.withColumn(SCORE, F.when(falls_on(TIME_COLUMN, days), F.col(SCORE)))
         training = self._panel.where(falls_between(TIME_COLUMN, *version.trained_on))
         return {row.prediction_date: row for row in daily_health(served, training, self._policy.watch_days).collect()}
