@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.functions import metrics
+from sitecast.functions.dates import falls_on
 from sitecast.monitoring.ingest import logged_days
 from sitecast.monitoring.outcomes import latest_evaluable_day, with_outcome
 from sitecast.operators.aggregates import with_totals
-from sitecast.operators.periods import last_day_subquery
+from sitecast.operators.periods import distinct_days, last_day_subquery
 from sitecast.settings import ALERT_THRESHOLD
 from sitecast.sources.schemas import EVENING
 
@@ -108,8 +109,8 @@ def review_thresholds(
 
     Once a day is closed, a site without a report had no deliveries, so an alert for it was false.
     """
-    closed_days = logged_days(ingest_log, EVENING).toDF("prediction_date")
-    closed = with_outcome(predictions, occupancy, "left").join(closed_days, "prediction_date", "left_semi")
+    closed_days = distinct_days(logged_days(ingest_log, EVENING), "batch_date")
+    closed = with_outcome(predictions.where(falls_on("prediction_date", closed_days)), occupancy, "left")
     cases = closed.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
     alerted = F.col("predicted_fill_rate") > F.col("threshold")
     ran_full = F.coalesce("fill_rate", F.lit(0.0)) > F.col("threshold")

@@ -1,6 +1,7 @@
 """Properties of plans that decide whether they still work on large, skewed tables."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from sitecast.datasets.assembly import attach_features
+from sitecast.features.views import HISTORICAL, TEMPORAL, FeatureSet
 from sitecast.monitoring.outcomes import with_outcome
 from sitecast.network.destinations import sites_near_parcels
 from sitecast.network.occupancy import occupancy_as_of
@@ -86,15 +89,23 @@ def spatial_join(rows):
     return sites_near_parcels(parcels, sites)
 
 
-@pytest.mark.parametrize("join", [outcome_join, point_in_time_join, spatial_join])
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(cluster_like, join):
+def feature_joins(rows):
+    views = FeatureSet("history", (HISTORICAL, TEMPORAL))
+    spine = rows.withColumnRenamed("day", "feature_date")
+    return attach_features(spine, views, lambda view: view.build(as_reports(rows), start=date.min))
+
+
+@pytest.mark.parametrize(
+    ("join", "splits"), [(outcome_join, 1), (point_in_time_join, 1), (spatial_join, 1), (feature_joins, 2)]
+)
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(cluster_like, join, splits):
     # Kilobytes stand in for gigabytes here.
     cluster_like.conf.set("spark.sql.shuffle.partitions", "32")
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     joined = join(skewed_days(cluster_like))
     assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(joined)
+    assert plan_of(joined).count("skew=true") == splits
 
 
 def test_filters_and_column_lists_reach_the_scan(cluster_like, data_dirs):
