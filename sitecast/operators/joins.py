@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_EIGHT_BYTES_AT_MOST = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that was just aggregated by the same ``keys``.
@@ -22,13 +24,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows of flat columns against the limit. Nothing fits where broadcasts are switched off."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+def may_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether that many such rows are certain to fit the limit. None do where broadcasts are switched off."""
+    is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_fixed_width = all(kind in _EIGHT_BYTES_AT_MOST for _, kind in rows.dtypes)
+    return is_allowed and is_fixed_width and row_count * 8 * (len(rows.columns) + 1) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -37,4 +37,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark takes a checkpoint to be as large as the tables that it came from, and would shuffle the other side of
     the join before finding out that it is not.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if may_broadcast(rows, rows.count()) else rows

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.geo import Grid, Point, is_on_earth
-from sitecast.operators.joins import lookup_join
+from sitecast.operators.joins import lookup_join, may_broadcast
+
+# With more centres than this in reach of a cell, comparing a point costs more than shuffling it.
+_CROWDED_CELL = 200
 
 
 def radius_join(
@@ -18,15 +21,7 @@ def radius_join(
     table belongs in ``points``. The two sides share no column name. Both reach the join straight from a
     shuffle, which lets adaptive execution split crowded cells.
     """
-    if grid.radius <= 0:
-        raise ValueError(f"The radius must be positive, not {grid.radius}")
-    placed = points.where(is_on_earth(point)).withColumn("_cell", grid.cell(point))
-    reaching = centres.where(is_on_earth(centre)).withColumn("_cell", F.explode(grid.cells_in_reach(centre)))
-    return (
-        placed.join(reaching, "_cell")
-        .select(*points.columns, *centres.columns, grid.distance(point, centre).alias(distance))
-        .where(F.col(distance) <= grid.radius)
-    )
+    return _pairs(points, point, _in_reach(centres, centre, grid), centre, grid, distance)
 
 
 def sum_within_radius(
@@ -42,16 +37,35 @@ def sum_within_radius(
 ) -> DataFrame:
     """Add to each centre the ``sums`` over all points in range, with one row per value of the ``by`` columns.
 
-    Distances are taken between distinct locations, not between rows, so a million points at one address and
-    a thousand centres at another cost one comparison. ``how="left"`` keeps centres with nothing in range.
+    Centres that share a location are searched for once. If they measure few and well spread, they are broadcast
+    and the points are summed where they lie. Otherwise the points are summed per location first, so that a
+    million at one address cost no more than one. ``how="left"`` keeps centres with nothing in range.
     """
     spot = Point("_lat", "_lon")
-    per_spot = points.groupBy(F.col(point.lat).alias(spot.lat), F.col(point.lon).alias(spot.lon), *by).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items())
-    )
-    per_location = (
-        radius_join(per_spot, spot, centres.select(*centre).distinct(), centre, grid, "_distance")
-        .groupBy(*centre, *by)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
+    totals = [F.sum(name).alias(name) for name in sums]
+    values = points.select(*point, *by, *sums.values()).toDF(*spot, *by, *sums)
+    reaching = _in_reach(centres.select(*centre).distinct(), centre, grid)
+    # A table that is summed around itself has to be shuffled by location anyway, so measuring it gains nothing.
+    if points is not centres and _is_small_and_spread(reaching):
+        reaching = F.broadcast(reaching)
+    else:
+        values = values.groupBy(*spot, *by).agg(*totals)
+    per_location = _pairs(values, spot, reaching, centre, grid, "_distance").groupBy(*centre, *by).agg(*totals)
     return lookup_join(centres, per_location, centre, how)
+
+
+def _in_reach(centres: DataFrame, centre: Point, grid: Grid) -> DataFrame:
+    if grid.radius <= 0:
+        raise ValueError(f"The radius must be positive, not {grid.radius}")
+    return centres.where(is_on_earth(centre)).withColumn("_cell", F.explode(grid.cells_in_reach(centre)))
+
+
+def _pairs(points: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, distance: str) -> DataFrame:
+    placed = points.where(is_on_earth(point)).withColumn("_cell", grid.cell(point))
+    candidates = placed.join(reaching, "_cell").drop("_cell")
+    return candidates.withColumn(distance, grid.distance(point, centre)).where(F.col(distance) <= grid.radius)
+
+
+def _is_small_and_spread(reaching: DataFrame) -> bool:
+    rows, fullest_cell = reaching.groupBy("_cell").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    return fullest_cell <= _CROWDED_CELL and may_broadcast(reaching, rows)

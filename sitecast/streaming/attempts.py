@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecast.network.occupancy import site_deliveries, with_capacity, with_fill_rate
-from sitecast.operators.joins import fits_broadcast
+from sitecast.operators.joins import may_broadcast
 from sitecast.operators.periods import distinct_days
 from sitecast.settings import ALERT_THRESHOLD
 from sitecast.sources.schemas import ATTEMPTS, BIGINT, DATE, DOUBLE, OCCUPANCY, STRING, columns, daily_table
@@ -49,7 +49,7 @@ def land_new_events(warehouse: Warehouse, attempts: DataFrame, _batch_id: int) -
     events = attempts.select(*ATTEMPT_EVENTS.key).distinct()
     stored = table.read_days(distinct_days(attempts, "attempt_date"))
     id_hashes = attempts.select(F.xxhash64("attempt_id").alias("id_hash"))
-    if fits_broadcast(id_hashes):
+    if may_broadcast(id_hashes, attempts.count()):
         # One late row brings in a whole stored day, which this keeps out of the shuffle.
         stored = stored.join(F.broadcast(id_hashes), F.xxhash64("attempt_id") == F.col("id_hash"), "left_semi")
     is_same = [events[name].eqNullSafe(stored[name]) for name in ATTEMPT_EVENTS.key]

@@ -81,6 +81,14 @@ def test_sums_in_range_do_not_pair_up_rows_that_share_a_location(spark):
     assert rows_of(sums.groupBy("total").count()) == [(1_000_000, 100_000)]
 
 
+def test_sums_in_range_collapse_a_hot_point_among_crowded_centres(spark):
+    """Pairing these would take a hundred billion comparisons too."""
+    points = spark.range(5_000_000).select(F.lit(10.0).alias("lat"), F.lit(10.0).alias("lon"))
+    centres = spark.range(20_000).select((10 + F.col("id") / 1e7).alias("centre_lat"), F.lit(10.0).alias("centre_lon"))
+    sums = sum_within_radius(points, POINT, centres, CENTRE, SphereGrid(1000), {"total": F.lit(1)})
+    assert rows_of(sums.groupBy("total").count()) == [(5_000_000, 20_000)]
+
+
 KEYS = st.none() | st.integers(1, 2)
 MOMENTS = st.none() | st.integers(0, 12).map(lambda step: datetime(2024, 7, 1) + timedelta(minutes=25 * step))
 

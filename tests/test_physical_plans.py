@@ -118,7 +118,15 @@ def test_filters_and_column_lists_reach_the_scan(cluster_like, data_dirs):
     assert (history.count("Exchange"), history.count("Window [")) == (2, 1)
 
 
-@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (100_000, False)])
-def test_a_broadcast_depends_on_measured_bytes_and_not_on_rows(spark, text_length, is_broadcast):
-    rows = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length))
+@pytest.mark.parametrize(
+    ("row_count", "kind", "is_broadcast"), [(1000, "bigint", True), (10**7, "bigint", False), (1000, "string", False)]
+)
+def test_only_rows_of_a_proven_size_are_broadcast(spark, row_count, kind, is_broadcast):
+    rows = spark.range(row_count).select(F.col("id").cast(kind))
     assert (broadcast_if_small(rows) is not rows) == is_broadcast
+
+
+def test_parcels_are_not_shuffled_for_demand_while_sites_fit_a_broadcast(spark, cluster_like, data_dirs):
+    demand = all_queries()["daily_parcel_demand"]
+    assert "hashpartitioning(_lat" in plan_of(demand(cluster_like, data_dirs["small"]))
+    assert not re.search(r"hashpartitioning\((_lat|_cell)", plan_of(demand(spark, data_dirs["small"])))
