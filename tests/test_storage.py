@@ -149,3 +149,11 @@ def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
     configured.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
     with pytest.raises(SitecastError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", None))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path):
+    session = session_on("local[2]", None)
+    with patch("tempfile.tempdir", str(tmp_path)):
+        folder = shared_folder(session)
+    assert Path(folder).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
