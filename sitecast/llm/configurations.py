@@ -8,6 +8,7 @@ pieces, so it is solved in one place however large the corpus is.
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,15 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 _PASSES = 4
-_PHASES = 2
+# The share of a length's count that one step may cover.
+_STEP_SHARE = 0.5
 # Covering all of a length multiplies its weight by exp(-rate).
-_COVER_RATE = 0.001
+_COVER_RATE = 0.002
 # Slightly convex starting weights spend long pieces first and keep the short ones, which fit anywhere.
-_CONVEXITY = 1.01
-# The knapsack table is renewed after so many lengths, or sooner if it promises too much by this factor.
-_LENGTHS_PER_TABLE = 64
-_STALENESS = 1.01
+_CONVEXITY = 1.002
+# The knapsack table is renewed after so many steps, or sooner if it promises too much by this factor.
+_STEPS_PER_TABLE = 96
+_STALENESS = 1.005
 # A solution within this factor of the lower bound is not improved further.
 _TOLERANCE = 1.001
 _EPSILON = 1e-4
@@ -74,7 +76,7 @@ def solve_relaxation(counts: np.ndarray) -> Relaxation:
         amounts = _cover(counts, weights)
         if not best or sum(amounts.values()) < sum(best.values()):
             best = amounts
-        if sum(best.values()) <= math.ceil(bound * _TOLERANCE):
+        if sum(best.values()) <= bound * _TOLERANCE:
             break
         growth = np.zeros(len(counts))
         for configuration, amount in amounts.items():
@@ -92,33 +94,43 @@ def knapsack_values(prices: np.ndarray) -> np.ndarray:
 
 
 def _cover(counts: np.ndarray, weights: np.ndarray) -> dict[Configuration, float]:
-    """Raise the cover of every length phase by phase, each time with the most valuable configuration that holds it.
+    """Add a step of the most valuable configuration that holds each open length in turn, until all are covered.
 
     Prices only fall, so a knapsack table stays an upper bound and serves until its configurations fall short of it.
     """
     prices, uncovered = weights.copy(), counts.astype(float)
     amounts: dict[Configuration, float] = defaultdict(float)
-    for phases_left in reversed(range(_PHASES)):
-        for number, anchor in enumerate(length for length in np.flatnonzero(prices)[::-1].tolist() if prices[length]):
-            if number % _LENGTHS_PER_TABLE == 0:
-                values = knapsack_values(prices)
-            while uncovered[anchor] > counts[anchor] * phases_left / _PHASES + _EPSILON:
-                configuration = _fill(anchor, prices, values, counts)
-                if prices[list(configuration)].sum() * _STALENESS < prices[anchor] + values[-1 - anchor]:
-                    room = len(prices) - anchor
-                    values[:room] = knapsack_values(prices[:room])
-                    configuration = _fill(anchor, prices, values, counts)
-                copies = Counter(configuration)
-                # Steps finer than one sequence would only be lost in rounding.
-                step = min(min(max(counts[n] / k / _PHASES, 1), uncovered[n] / k) for n, k in copies.items())
-                amounts[configuration] += step
-                for length, k in copies.items():
-                    uncovered[length] -= step * k
-                    is_open = uncovered[length] > _EPSILON
-                    prices[length] *= math.exp(-_COVER_RATE * step * k / counts[length]) if is_open else 0
+    for number, anchor in enumerate(_open_lengths(prices)):
+        if number % _STEPS_PER_TABLE == 0:
+            values = knapsack_values(prices)
+        configuration = _fill(anchor, prices, values, counts)
+        if prices[list(configuration)].sum() * _STALENESS < prices[anchor] + values[-1 - anchor]:
+            values[:-anchor] = knapsack_values(prices[:-anchor])
+            configuration = _fill(anchor, prices, values, counts)
+        copies = Counter(configuration)
+        # Steps finer than one sequence would only be lost in rounding.
+        step = min(min(max(_STEP_SHARE * counts[n] / k, 1), uncovered[n] / k) for n, k in copies.items())
+        amounts[configuration] += step
+        for length, k in copies.items():
+            uncovered[length] -= step * k
+            is_open = uncovered[length] > _EPSILON
+            prices[length] *= math.exp(-_COVER_RATE * step * k / counts[length]) if is_open else 0
     return amounts
 
 
+def _open_lengths(prices: np.ndarray) -> Iterator[int]:
+    """Sweep the lengths that still have a price, longest first, while there are any.
+
+    One over half the capacity needs its sequences whatever else happens, so it is finished before its fillers go.
+    """
+    while prices.any():
+        for length in np.flatnonzero(prices)[::-1].tolist():
+            while prices[length]:
+                yield length
+                if 2 * length < len(prices):
+                    break
+
+
 def _fill(anchor: int, prices: np.ndarray, values: np.ndarray, counts: np.ndarray) -> Configuration:
     """Trace the knapsack table back from the room beside ``anchor``, using no length more often than it occurs."""
     offered = np.where(prices > 0, prices, -np.inf)
