@@ -17,11 +17,13 @@ The Parquet table ``index`` says where each piece of each document lies.
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.llm.batches import ids_and_texts, offsets_of, ship_library, text_slices
@@ -55,25 +57,26 @@ def write_token_shards(
     id_type = np.dtype("<u2" if max(FileTokenizer(tokenizer_path).largest_id, end_id) < 2**16 else "<u4")
     tokenizer = spark.sparkContext.broadcast(FileTokenizer(tokenizer_path))
 
-    def write_shard(gathered: list[Pieces]) -> pa.RecordBatch:
+    def write_shard(gathered: list[Pieces], label: str) -> pa.RecordBatch:
         pieces = pa.concat_batches([part.rows for part in gathered])
         lengths = pieces["length"].to_numpy()
         rows, offsets = best_fit_decreasing(lengths, sequence_length)
         ids = np.concatenate([part.ids for part in gathered], dtype=id_type)
-        name = Shard.assemble(ids, lengths, rows, offsets, sequence_length, end_id).write(root)
+        name = Shard.assemble(ids, lengths, rows, offsets, sequence_length, end_id).write(root, label)
         places = {"shard": pa.repeat(name, len(pieces)), "row": rows, "offset": offsets}
         return pa.record_batch([*pieces.columns, *places.values()], [*pieces.schema.names, *places])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = (f"{TaskContext.get().partitionId():05}-{number:03}" for number in count())
         gathered, size = [], 0
         for batch in text_slices(batches):
             gathered.append(cut_into_pieces(batch, tokenizer.value, end_id, sequence_length))
             size += len(gathered[-1].ids)
             if size >= shard_tokens:
-                yield write_shard(gathered)
+                yield write_shard(gathered, next(labels))
                 gathered, size = [], 0
         if gathered:
-            yield write_shard(gathered)
+            yield write_shard(gathered, next(labels))
 
     return commit_index(ids_and_texts(docs, id_column, text_column).mapInArrow(write, _INDEX_SCHEMA), root)
 
@@ -126,15 +129,16 @@ class Shard:
             np.load(io.BytesIO(zstandard.decompress(content("position_ids.npy.zst")))),
         )
 
-    def write(self, root: str) -> str:
-        """Store the shard under a name made from its content, and return that name."""
-        digest = xxhash.xxh3_128(self.input_ids)
+    def write(self, root: str, label: str) -> str:
+        """Store the shard and return its name. That holds a digest, so a retry with other rows gets other files."""
+        digest = xxhash.xxh3_64(self.input_ids)
         digest.update(self.position_ids)
-        folder = f"{root}/shards/{digest.hexdigest()}"
+        name = f"{label}-{digest.hexdigest()}"
+        folder = f"{root}/shards/{name}"
         write_file(f"{folder}/input_ids.npy", [_as_npy(self.input_ids)])
         write_file(f"{folder}/cu_seqlens.npy", [_as_npy(self.cu_seqlens)])
         write_file(f"{folder}/position_ids.npy.zst", [zstandard.compress(_as_npy(self.position_ids))])
-        return digest.hexdigest()
+        return name
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
