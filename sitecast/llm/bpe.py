@@ -64,6 +64,19 @@ class BpeCodec:
 
         return F.arrow_udf(in_slices, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and of what they are ``decoded`` to.
+
+        Chaining the two functions gives the same, but needs two Python workers a task, each with its own cache.
+        """
+        vocabulary = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, vocabulary.value.decode(ids)], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: string>")
+
 
 class ByteBpe(WordEncoder):
     """One vocabulary. The automaton and the caches are built by the task that first needs them."""

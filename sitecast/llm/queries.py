@@ -45,12 +45,12 @@ def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = BpeCodec(spark, tokenizer_file(BYTE_VOCABULARY))
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, sf_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return coded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

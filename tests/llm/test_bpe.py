@@ -43,6 +43,8 @@ def test_columns_encode_like_the_library_and_decode_to_the_text(spark, library):
     result = encoded.withColumn("decoded", codec.decode("ids")).toArrow().sort_by("doc_id")
     assert result["ids"].to_pylist() == ids_by(library, texts)
     assert result["decoded"].to_pylist() == [text or "" for text in texts]
+    at_once = documents(spark, ODD_TEXTS).select("doc_id", codec.round_trip("text").alias("trip"))
+    assert at_once.select("doc_id", "trip.*").toArrow().sort_by("doc_id") == result[: len(ODD_TEXTS)]
     assert documents(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 
