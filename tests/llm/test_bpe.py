@@ -25,7 +25,8 @@ def library():
 
 
 @pytest.fixture(
-    scope="module", params=[(ByteBpe, BYTE_VOCABULARY), (FileTokenizer, BYTE_VOCABULARY), (FileTokenizer, WORD_VOCABULARY)]
+    scope="module",
+    params=[(ByteBpe, BYTE_VOCABULARY), (FileTokenizer, BYTE_VOCABULARY), (FileTokenizer, WORD_VOCABULARY)],
 )
 def encoder_and_library(request):
     kind, name = request.param

@@ -61,7 +61,8 @@ def tangled_corpus(seed):
 @pytest.mark.parametrize("weighting, block_weight", [("log", 2**16), ("binary", 700), ("count", 300)])
 def test_classes_are_those_of_all_pairs(spark, weighting, block_weight):
     texts = tangled_corpus(block_weight) + ODD_TEXTS
-    classes = near_duplicate_classes(documents(spark, texts), Similarity(weighting=weighting), block_weight=block_weight)
+    similarity = Similarity(weighting=weighting)
+    classes = near_duplicate_classes(documents(spark, texts), similarity, block_weight=block_weight)
     assert dict(classes.collect()) == brute_force(texts, weighting)
 
 

@@ -73,4 +73,5 @@ def test_the_bounds_spare_most_pairs_and_lose_none_across_tiles(monkeypatch):
     assert len(survivors) < 0.02 * 20 * 3000
     found = neighbors._search_block(queries, candidates, 10, True).to_pylist()
     rows = list(enumerate(vectors.tolist()))
-    assert {(row["query_id"], row["vec_id"]) for row in found} == {row[:3:2] for row in brute_force(rows[:20], rows, 10)}
+    expected = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(rows[:20], rows, 10)}
+    assert {(row["query_id"], row["vec_id"]) for row in found} == expected

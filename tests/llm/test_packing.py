@@ -58,7 +58,8 @@ def test_an_empty_table_and_pieces_that_cannot_fit(spark):
 def test_a_plan_holds_every_piece_and_is_close_to_the_lower_bound(seed):
     rng, capacity = np.random.default_rng(seed), 100
     low = rng.integers(1, 30)
-    counts = np.bincount(rng.integers(low, rng.integers(low + 20, 101), 400), minlength=capacity + 1) * 10 ** (seed % 10)
+    drawn = rng.integers(low, rng.integers(low + 20, 101), 400)
+    counts = np.bincount(drawn, minlength=capacity + 1) * 10 ** (seed % 10)
     plan, placed = plan_sequences(counts), np.zeros_like(counts)
     for lengths, amount in plan.items():
         assert sum(lengths) <= capacity

@@ -75,7 +75,7 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
         'api_key = "0a1b2c3d4e5f60718293a4b5"': 'api_key = "<CREDENTIAL>"',
         'commit = "0a1b2c3d4e5f60718293a4b5"': None,
     }
-    assert [redacted for _, redacted in examined(spark, list(expected))] == [new or old for old, new in expected.items()]
+    assert [text for _, text in examined(spark, list(expected))] == [new or old for old, new in expected.items()]
 
 
 def test_context_words_move_the_score(spark):

@@ -14,7 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
     clean = [prose(rng, 150) for _ in range(20)]
     # The address is made up for the test.
-    special = [None, "", "12345 !!!", clean[0], f"{clean[1]} there", f"{prose(rng, 50)} jo@example.org", prose(rng, 3000)]
+    personal = f"{prose(rng, 50)} jo@example.org"
+    special = [None, "", "12345 !!!", clean[0], f"{clean[1]} there", personal, prose(rng, 3000)]
     rows = [(number, text, "en" if number % 5 else None, None, None) for number, text in enumerate(clean + special)]
     source = small_frame(spark, [*rows, rows[2], (99, "日本語のテキスト", None, "web", 8)], DOCUMENTS)
     docs = source = source.selectExpr("*", "'extra' AS row", "map('a', 1) AS class_id", "0.5 AS score")

@@ -50,7 +50,7 @@ def test_odd_ids_and_urls(spark, tmp_path):
 
 def test_a_bundle_is_an_ordinary_compressed_warc_file(spark, tmp_path):
     moment = datetime(2024, 5, 6, tzinfo=UTC)
-    (entry,) = write_warc(pages(spark, [(1, "http://example.com/", "abc")]), str(tmp_path), captured_at=moment).collect()
+    entry = write_warc(pages(spark, [(1, "http://example.com/", "abc")]), str(tmp_path), captured_at=moment).first()
     stream = io.BytesIO((tmp_path / "bundles" / entry.bundle).read_bytes())
     assert zstandard.ZstdDecompressor().stream_reader(stream, read_across_frames=True).read().decode() == (
         f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {entry.record_id}\r\nWARC-Date: 2024-05-06T00:00:00Z\r\n"
