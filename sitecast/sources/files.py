@@ -32,6 +32,11 @@ class Files:
         qualified = [system.makeQualified(location) for system, location in map(self._locate, (first, second))]
         return qualified[0].equals(qualified[1])
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder; none if it does not exist."""
+        system, location = self._locate(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
     def read_json(self, path: str) -> dict | None:
         """The document at ``path``, or None without one."""
         system, location = self._locate(path)

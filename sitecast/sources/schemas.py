@@ -47,16 +47,23 @@ DESTINATION = Point("destination_lat", "destination_lon")
 LOAD_BATCH = "load_batch"
 """A folder level below the day that names the load a row came with. It is not a column of the table."""
 
+KEY_BUCKET = "key_bucket"
+"""A folder level below the day that a hash of a row's key picks. It is not a column of the table either."""
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, columns and declared key, the column that dates a row, and its folder levels."""
+    """A table's name, columns and declared key, the column that dates a row, and its folder levels.
+
+    ``buckets`` is the number of folders at the ``KEY_BUCKET`` level, and must not change once rows are stored.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     date_column: str | None = None
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -67,9 +74,9 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def daily_table(name: str, schema: StructType, key: tuple[str, ...], date_column: str) -> TableSpec:
-    """A table that is stored with one folder per day."""
-    return TableSpec(name, schema, key, date_column, partition_by=(date_column,))
+def daily_table(name: str, schema: StructType, key: tuple[str, ...], date_column: str, buckets: int = 0) -> TableSpec:
+    """A table that is stored with one folder per day, and perhaps some buckets of keys within each."""
+    return TableSpec(name, schema, key, date_column, (date_column, KEY_BUCKET) if buckets else (date_column,), buckets)
 
 
 SITES = TableSpec(

@@ -6,7 +6,7 @@ own overwrite, and only in tables that this module created. One job at a time ma
 
 import secrets
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -16,11 +16,14 @@ from sitecast.errors import SchemaError, UnsafeWriteError
 from sitecast.functions.dates import falls_on
 from sitecast.operators.periods import distinct_days
 from sitecast.session import in_parallel, small_frame
-from sitecast.sources.schemas import LOAD_BATCH, TableSpec
+from sitecast.sources.schemas import KEY_BUCKET, LOAD_BATCH, TableSpec
 from sitecast.sources.tables import Tables
 
 _INITIAL_BATCH = "initial"
 
+Part = tuple[date] | tuple[date, int]
+"""The unit in which rows are rewritten: a day, or one bucket of a day."""
+
 
 class StoredTable:
     """One writable table. Unless ``recover`` is off, opening it completes a rewrite that was left unfinished."""
@@ -48,22 +51,52 @@ class StoredTable:
         """The rows of some days. If each day has a folder, those of other days are not even listed."""
         if not (self.spec.partition_by and self._is_own()):
             return self.read().where(falls_on(self.spec.date_column, days))
-        return self._read([self._day_path(day) for day in sorted(set(days))], basePath=self.path)
+        return self.read_parts([(day,) for day in days])
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        return self._read([self.path + self._folder(part) for part in sorted(set(parts))], basePath=self.path)
+
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """Where these rows belong. The calendar and the number of buckets bound the list."""
+        levels = [self.spec.date_column, self._bucket()] if self.spec.buckets else [self.spec.date_column]
+        return sorted(map(tuple, rows.select(*levels).dropna().distinct().collect()))
+
+    def days(self) -> list[date]:
+        """The days that have a folder, though it may have been emptied, oldest first."""
+        prefix = f"{self.spec.date_column}="
+        names = (name for name in self._files.names_in(self.path) if name.startswith(prefix))
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
+
+    def last_day(self) -> date | None:
+        """The latest day with rows, from the listing alone."""
+        return next(filter(self.has_rows_on, reversed(self.days())), None)
+
+    def has_rows_on(self, day: date) -> bool:
+        return any(name[0] not in "._" for name in self._files.names_in(self.path + self._folder((day,))))
 
-    def rows_per_batch(self, batch_dates: Collection[date]) -> Counter[date]:
-        """How many rows are stored for each of some morning loads, on whichever days they lie."""
-        stored = self._spark.read.schema(f"{LOAD_BATCH} string, {self.spec.schema.toDDL()}").parquet(self.path)
-        counts = stored.where(F.col(LOAD_BATCH).isin(list(map(str, batch_dates)))).groupBy(LOAD_BATCH).count()
-        return Counter({date.fromisoformat(batch): rows for batch, rows in counts.collect()})
+    def rows_per_batch(self, batch_dates: Collection[date], days: Collection[date]) -> Counter[date]:
+        """How many rows of each of some morning loads are stored on the given days."""
+        folders = (self.path + self._folder((day, batch)) for day in days for batch in batch_dates)
+        if not (present := list(filter(self._files.exists, folders))):
+            return Counter()
+        reader = self._spark.read.schema(f"{LOAD_BATCH} date, {self.spec.schema.toDDL()}").option("basePath", self.path)
+        return Counter(dict(reader.parquet(*present).groupBy(LOAD_BATCH).count().collect()))
 
     def total_per_day(self, days: Collection[date], total: Column) -> Counter[date]:
         """A count or sum for each of some days; 0 for one without rows."""
         return Counter(dict(self.read_days(days).groupBy(self.spec.date_column).agg(total).collect()))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that come from elsewhere."""
+        """Write the whole table from rows that come from elsewhere. A stop loses what it held; see :meth:`replace`."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, but after a stop the table has either its old rows or the new ones."""
+        if self._files.exists(self.path):
+            self._stage_and_apply(rows, lambda _: {"whole": True})
+        else:
+            self.overwrite(rows)
+
     def append(self, rows: DataFrame) -> None:
         # Jobs with the same attempt id share a work folder, and this one would commit a killed job's files too.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
@@ -78,15 +111,7 @@ class StoredTable:
 
     def clear_days(self, days: Collection[date]) -> None:
         """Empty some days without reading or rewriting any other."""
-        self._claim()
-        no_rows = self._no_rows()
-
-        def clear(path: str) -> None:
-            # Asking for partitions keeps Spark from leaving an empty data file at the wrong folder level.
-            writer = no_rows.write.partitionBy(self.spec.date_column).mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(path)
-
-        in_parallel(self._spark, clear, filter(self._files.exists, map(self._day_path, days)))
+        self._clear([self._folder((day,)) for day in days])
 
     def rewrite(self, rows: DataFrame, days: Collection[date] = (), batch_id: int | None = None) -> None:
         """Like :meth:`put`, as one change that is either not begun or certain to be completed.
@@ -99,30 +124,55 @@ class StoredTable:
             days: Days that must end up empty unless ``rows`` has something for them.
             batch_id: A stream batch to record as part of the same change.
         """
+        self.rewrite_parts(rows, [(day,) for day in days], batch_id)
+
+    def rewrite_parts(self, rows: DataFrame, parts: Collection[Part], batch_id: int | None = None) -> None:
+        """:meth:`rewrite`, where what must end up empty may be single buckets."""
+
+        def emptied(staged: DataFrame) -> dict:
+            filled = self.parts_of(staged) if parts else []
+            return {"empty": sorted(map(self._folder, set(parts) - set(filled) - {part[:1] for part in filled}))}
+
+        self._stage_and_apply(rows, emptied, batch_id)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace stored rows that have the same key and add the others, rewriting only the days touched."""
+        stored = self.read_days(distinct_days(rows, self.spec.date_column))
+        untouched = stored.join(rows, list(self.spec.key), "left_anti")
+        self.rewrite(untouched.unionByName(rows.select(*self.spec.columns)))
+
+    def _stage_and_apply(
+        self, rows: DataFrame, intent: Callable[[DataFrame], dict], batch_id: int | None = None
+    ) -> None:
         self._claim()
         with self._files.staging_folder(self._staging_path) as folder:
             staged = f"{folder}/rows"
             self._conform(rows).write.parquet(staged)
-            filled = distinct_days(self._read_staged(staged), self.spec.date_column) if days else []
-            pending = {"rows": staged.removeprefix(self._staging_path), "empty_days": sorted(set(days) - set(filled))}
+            pending = {"rows": staged.removeprefix(self._staging_path), **intent(self._read_staged(staged))}
             merged = self.last_batch_id if batch_id is None else batch_id
             self._files.write_json(self._state_path, {"batch_id": merged, "pending": pending})
             self._finish_rewrite()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace stored rows that have the same key and add the others, rewriting only the days touched."""
-        stored = self.read_days(distinct_days(rows, self.spec.date_column))
-        untouched = stored.join(rows, list(self.spec.key), "left_anti")
-        self.rewrite(untouched.unionByName(rows.select(*self.spec.columns)))
-
     def _finish_rewrite(self) -> None:
         state = self._state()
         if pending := state.pop("pending", None):
-            self.put(self._read_staged(self._staging_path + pending["rows"]))
-            if pending["empty_days"]:
-                self.clear_days([date.fromisoformat(day) for day in pending["empty_days"]])
+            write = self.overwrite if pending.get("whole") else self.put
+            write(self._read_staged(self._staging_path + pending["rows"]))
+            if pending.get("empty"):
+                self._clear(pending["empty"])
             self._files.write_json(self._state_path, state)
 
+    def _clear(self, folders: Collection[str]) -> None:
+        self._claim()
+        no_rows = self._no_rows()
+
+        def clear(path: str) -> None:
+            # Asking for partitions keeps Spark from leaving an empty data file at the wrong folder level.
+            writer = no_rows.write.partitionBy(self.spec.date_column).mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(path)
+
+        in_parallel(self._spark, clear, filter(self._files.exists, (self.path + folder for folder in folders)))
+
     def _state(self) -> dict:
         return self._files.read_json(self._state_path) or {}
 
@@ -150,6 +200,8 @@ class StoredTable:
         rows = self._conform(rows)
         if not self.spec.partition_by:
             return rows.write
+        if self.spec.buckets:
+            rows = rows.withColumn(KEY_BUCKET, self._bucket())
         # Rebalancing gives a quiet day one file and spreads a peak day over many tasks.
         return rows.hint("rebalance", self.spec.partition_by[0]).write.partitionBy(*self.spec.partition_by)
 
@@ -166,5 +218,9 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return small_frame(self._spark, [], self.spec.schema)
 
-    def _day_path(self, day: date) -> str:
-        return f"{self.path}/{self.spec.partition_by[0]}={day.isoformat()}"
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets))
+
+    def _folder(self, values: tuple) -> str:
+        """The path below the table of the folder with these values at its first levels."""
+        return "".join(f"/{level}={value}" for level, value in zip(self.spec.partition_by, values, strict=False))

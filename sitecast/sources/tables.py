@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecast.errors import SchemaError
 from sitecast.functions.dates import falls_on
@@ -11,6 +12,9 @@ from sitecast.sources import schemas
 from sitecast.sources.files import Files
 from sitecast.sources.schemas import TableSpec
 
+# By default Spark skips, without an error, a file that is over a week older than the newest one it has seen.
+_ANY_FILE_AGE = "1000000d"
+
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, which may be one file or a directory.
@@ -37,13 +41,26 @@ class Tables:
         return self.spark.read.parquet(self.path(spec))
 
     def read_stream(self, spec: TableSpec, max_files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that it has and will get."""
-        reader = self.spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        """The table as a stream of the files that it has and will get, however old their timestamps are."""
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        reader = self.spark.readStream.schema(spec.schema).options(**options)
         # A file source takes a directory or a pattern, so a lone file is named by a pattern of one choice.
         is_lone_file = self.files.is_file(self.path(spec))
         path = f"{self.folder}/{{{spec.name}}}.parquet" if is_lone_file else self.path(spec)
         return reader.parquet(path).select(*spec.columns)
 
+    def file_digests(self, spec: TableSpec) -> dict[str, int]:
+        """A number for each day's folder that changes whenever its files do; other files count under the empty name.
+
+        Only names, sizes and times are looked at, and no row is read.
+        """
+        if not self.files.exists(self.path(spec)):
+            return {}
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(spec))
+        day = F.regexp_extract("path", f"/{spec.name}.parquet/{spec.date_column}=([0-9-]+)/", 1)
+        digest = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+        return dict(listed.groupBy(day).agg(F.bit_xor(digest)).collect())
+
     def check_schema(self, spec: TableSpec, ignore: Collection[str] = ()) -> None:
         """Raise ``SchemaError`` unless the files hold every declared column with its declared type."""
         stored = self.read_undeclared(spec).dtypes

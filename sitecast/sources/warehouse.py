@@ -1,5 +1,6 @@
 """The folder that jobs write to, and throwaway copies of it for trial runs."""
 
+import uuid
 from collections.abc import Collection
 from datetime import date
 
@@ -26,7 +27,7 @@ class Warehouse(Tables):
         self._core = self if core_folder is None else Tables(spark, core_folder)
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self._core if spec in (*CORE_TABLES, INGEST_LOG) else self, spec, recover=self._recover)
+        return StoredTable(self._home_of(spec), spec, recover=self._recover)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -34,11 +35,26 @@ class Warehouse(Tables):
     def read_days(self, spec: TableSpec, days: Collection[date]) -> DataFrame:
         return self.table(spec).read_days(days)
 
+    def file_digests(self, spec: TableSpec) -> dict[str, int]:
+        # Opening the table first completes a rewrite that would change its files.
+        self.table(spec)
+        return Tables.file_digests(self._home_of(spec), spec)
+
+    @property
+    def history_id(self) -> str | None:
+        """Changes when loaded rows are taken back, which outdates what any environment has kept of them."""
+        return (self.files.read_json(self._history_path) or {}).get("id")
+
+    def start_new_history(self) -> None:
+        self.files.write_json(self._history_path, {"id": uuid.uuid4().hex})
+
     def copy_from(self, source: Tables, specs: Collection[TableSpec]) -> None:
         """Replace some tables with those of another folder, exactly as they are there."""
         self.check_apart_from(source, specs)
         opened = {spec: source.read(spec) for spec in specs}
-        in_parallel(self.spark, lambda spec: self.table(spec).overwrite(opened[spec]), specs)
+        in_parallel(self.spark, lambda spec: self.table(spec).replace(opened[spec]), specs)
+        if set(specs) & set(CORE_TABLES):
+            self.start_new_history()
 
     def check_apart_from(self, source: Tables, specs: Collection[TableSpec]) -> None:
         for spec in specs:
@@ -55,6 +71,13 @@ class Warehouse(Tables):
         """Store a report's rows in place of those of the same days, and keep all other days."""
         self.table(daily_table(name, rows.schema, (), date_column)).put(rows)
 
+    def _home_of(self, spec: TableSpec) -> Tables:
+        return self._core if spec in (*CORE_TABLES, INGEST_LOG) else self
+
+    @property
+    def _history_path(self) -> str:
+        return f"{self._core.folder}/_state/_history.json"
+
 
 class WorkingCopy(Warehouse):
     """A scratch warehouse for trying a job on tables that must stay as they are.
@@ -74,5 +97,8 @@ class WorkingCopy(Warehouse):
     def read_days(self, spec: TableSpec, days: Collection[date]) -> DataFrame:
         return self.source.read_days(spec, days) if self._is_borrowed(spec) else super().read_days(spec, days)
 
+    def file_digests(self, spec: TableSpec) -> dict[str, int]:
+        return self.source.file_digests(spec) if self._is_borrowed(spec) else super().file_digests(spec)
+
     def _is_borrowed(self, spec: TableSpec) -> bool:
         return not self.files.exists(self.path(spec)) and self.files.exists(self.source.path(spec))

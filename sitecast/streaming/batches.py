@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.errors import UnsafeWriteError
-from sitecast.operators.periods import distinct_days
+from sitecast.operators.joins import broadcast_if_small
 from sitecast.session import checkpoint
 from sitecast.sources.schemas import TableSpec
-from sitecast.sources.stored import StoredTable
+from sitecast.sources.stored import Part, StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
 
@@ -22,14 +23,12 @@ MAX_FILES_PER_BATCH = 1000
 class Stream:
     """A table to read as a stream, the table to keep current, and what to do with each batch.
 
-    Spark repeats the last batch after a stop, so ``apply_batch`` has to tolerate that. ``read_result`` is for a
-    stream whose target table alone does not tell the latest state.
+    Spark repeats the last batch after a stop, so ``apply_batch`` has to tolerate that.
     """
 
     source: TableSpec
     target: TableSpec
     apply_batch: Callable[[Warehouse, DataFrame, int], None]
-    read_result: Callable[[Warehouse], DataFrame] | None = None
 
     def start(
         self, inbox: Tables, warehouse: Warehouse, *, interval: str | None = None, max_files: int = MAX_FILES_PER_BATCH
@@ -49,7 +48,7 @@ class Stream:
         return self.result(warehouse)
 
     def result(self, warehouse: Warehouse) -> DataFrame:
-        return self.read_result(warehouse) if self.read_result else warehouse.table(self.target).read()
+        return warehouse.table(self.target).read()
 
 
 def accumulate(
@@ -62,14 +61,14 @@ def accumulate(
     along with the change, and skips it if it comes again.
     """
     changes = checkpoint(combine(rows))
-    days = distinct_days(changes, table.spec.date_column)
-    if is_new_batch(table, batch_id):
-        former_days = _days_that_rows_may_leave(table, changes)
-        table.rewrite(combine(table.read_days(days + former_days).unionByName(changes)), former_days, batch_id)
-    return days
+    parts = table.parts_of(changes)
+    if _is_new_batch(table, batch_id):
+        former = _parts_that_rows_may_leave(table, changes, parts)
+        table.rewrite_parts(combine(table.read_parts(parts + former).unionByName(changes)), former, batch_id)
+    return sorted({day for day, *_ in parts})
 
 
-def is_new_batch(table: StoredTable, batch_id: int) -> bool:
+def _is_new_batch(table: StoredTable, batch_id: int) -> bool:
     """False for the repeat of the batch that was merged last. An even older one means a lost checkpoint."""
     merged_through = table.last_batch_id
     if merged_through is not None and batch_id < merged_through:
@@ -77,9 +76,14 @@ def is_new_batch(table: StoredTable, batch_id: int) -> bool:
     return batch_id != merged_through
 
 
-def _days_that_rows_may_leave(table: StoredTable, changes: DataFrame) -> list[date]:
-    """Unless the day is part of the key, a key's stored row may lie on any day and move to another."""
+def _parts_that_rows_may_leave(table: StoredTable, changes: DataFrame, parts: list[Part]) -> list[Part]:
+    """Unless the day is part of the key, a key's stored row may lie in its bucket of any day and move to another.
+
+    Only the keys of those buckets are read, and they are not shuffled while the batch's hashes fit a broadcast.
+    """
     spec = table.spec
-    if spec.date_column in spec.key:
+    if spec.date_column in spec.key or not (days := table.days()):
         return []
-    return distinct_days(table.read().join(changes, list(spec.key), "left_semi"), spec.date_column)
+    stored = table.read_parts([(day, *bucket) for bucket in {part[1:] for part in parts} for day in days])
+    hashes = broadcast_if_small(changes.select(F.xxhash64(*spec.key).alias("key_hash")))
+    return table.parts_of(stored.join(hashes, F.xxhash64(*spec.key) == F.col("key_hash"), "left_semi"))

@@ -1,58 +1,37 @@
 """Each parcel's latest delivery status, from attempts that arrive late and out of order.
 
-This table has a row for every parcel there has ever been, and reused tracking numbers make any batch touch days
-all over it. Upserting a small batch would rewrite most of the table. Small batches therefore wait in a side
-table, which readers take into account, until together they are worth an upsert.
+The table has a row for every parcel there has ever been, filed under its first day. Most of a batch falls on the last
+few days. Each day is divided into buckets, so that a straggler or a reused number rewrites just one bucket of its day.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.sources.schemas import ATTEMPTS, BIGINT, DATE, STRING, TableSpec, columns, daily_table
+from sitecast.sources.schemas import ATTEMPTS, BIGINT, DATE, STRING, columns, daily_table
 from sitecast.sources.warehouse import Warehouse
-from sitecast.streaming.batches import Stream, accumulate, is_new_batch
-
-_STATUS_COLUMNS = {
-    "tracking_number": STRING,
-    "attempt_date": DATE,
-    "attempt_number": BIGINT,
-    "delivery_status": STRING,
-    "site_id": BIGINT,
-    "rows_seen": BIGINT,
-    "first_attempt_date": DATE,
-}
-PARCEL_STATUS = daily_table("parcel_status", columns(**_STATUS_COLUMNS), ("tracking_number",), "first_attempt_date")
-WAITING_STATUS = TableSpec("waiting_status", columns(**_STATUS_COLUMNS, batch_id=BIGINT), partition_by=("batch_id",))
-
-# Rows wait until they are this share of the table, so an upsert rewrites at most ten rows for each new one.
-_UPSERT_SHARE = 0.1
+from sitecast.streaming.batches import Stream, accumulate
+
+PARCEL_STATUS = daily_table(
+    "parcel_status",
+    columns(
+        tracking_number=STRING,
+        attempt_date=DATE,
+        attempt_number=BIGINT,
+        delivery_status=STRING,
+        site_id=BIGINT,
+        rows_seen=BIGINT,
+        first_attempt_date=DATE,
+    ),
+    key=("tracking_number",),
+    date_column="first_attempt_date",
+    buckets=8,
+)
 
 
 def update_parcel_status(warehouse: Warehouse, attempts: DataFrame, batch_id: int) -> None:
-    """Upsert the batch and whatever is waiting by tracking number, or let it wait too."""
-    table, side_table = warehouse.table(PARCEL_STATUS), warehouse.table(WAITING_STATUS)
-    if not is_new_batch(table, batch_id):
-        return
+    """Upsert the batch by tracking number."""
     one_each = attempts.withColumns({"rows_seen": F.lit(1), "first_attempt_date": F.col("attempt_date")})
-    statuses = one_each.select(*PARCEL_STATUS.columns)
-    earlier = _waiting(warehouse).where(F.col("batch_id") < batch_id)
-    changes = statuses.unionByName(earlier.drop("batch_id"))
-    if changes.count() < _UPSERT_SHARE * table.read().count():
-        side_table.put(_latest(statuses).withColumn("batch_id", F.lit(batch_id)))
-    else:
-        accumulate(table, changes, _latest, batch_id)
-        side_table.truncate()
-
-
-def current_status(warehouse: Warehouse) -> DataFrame:
-    """One row per tracking number, as of the last batch. A filter on the number reaches the scans."""
-    stored, waiting = warehouse.table(PARCEL_STATUS).read(), _waiting(warehouse).drop("batch_id")
-    return stored if waiting.isEmpty() else _latest(stored.unionByName(waiting))
-
-
-def _waiting(warehouse: Warehouse) -> DataFrame:
-    merged_through = warehouse.table(PARCEL_STATUS).last_batch_id
-    return warehouse.table(WAITING_STATUS).read().where(F.col("batch_id") > merged_through)
+    accumulate(warehouse.table(PARCEL_STATUS), one_each, _latest, batch_id)
 
 
 def _latest(statuses: DataFrame) -> DataFrame:
@@ -65,4 +44,4 @@ def _latest(statuses: DataFrame) -> DataFrame:
     return per_parcel.select("tracking_number", "latest.*", "rows_seen", "first_attempt_date")
 
 
-STATUS_STREAM = Stream(ATTEMPTS, PARCEL_STATUS, update_parcel_status, read_result=current_status)
+STATUS_STREAM = Stream(ATTEMPTS, PARCEL_STATUS, update_parcel_status)

@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is ordered, cut into batches or interrupted."""
 
+import os
+import time
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -36,7 +39,7 @@ def deliver(stream, warehouse, batch_id, *rows):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_over_two_runs_and_a_repeated_batch_give_the_batch_answer(spark, tmp_path, name):
+def test_shuffled_files_an_old_file_after_a_restart_and_a_repeated_batch_give_the_batch_answer(spark, tmp_path, name):
     stream, tables = STREAMS[name], awkward_rows(seed=3)
     data_dir = write_tables(tmp_path / "all", **tables)
     expected = run_sql(data_dir, plain_sql(name))
@@ -49,6 +52,8 @@ def test_shuffled_files_over_two_runs_and_a_repeated_batch_give_the_batch_answer
         for part in run:
             path = tmp_path / "inbox" / f"{stream.source.name}.parquet" / f"{part}.parquet"
             write_rows(path, stream.source, rows[part::3])
+            if part == 2:
+                os.utime(path, (time.time() - 60 * 86_400,) * 2)
         result = stream.catch_up(inbox, warehouse, max_files=1)
     assert_same(result, expected)
     assert_same(deliver(stream, warehouse, 2, *rows[2::3]), expected)
@@ -57,8 +62,8 @@ def test_shuffled_files_over_two_runs_and_a_repeated_batch_give_the_batch_answer
 def test_an_alert_is_raised_when_the_threshold_is_passed_and_revised_by_late_rows(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, sites=[site(1, capacity=20)])
 
-    def alerts(batch_id, count, time):
-        table = deliver(ALERT_STREAM, warehouse, batch_id, *[attempt("A", 1, 1, attempt_time=time)] * count)
+    def alerts(batch_id, count, clock):
+        table = deliver(ALERT_STREAM, warehouse, batch_id, *[attempt("A", 1, 1, attempt_time=clock)] * count)
         return rows_of(table, "alert_time", "full_time", "daily_deliveries")
 
     assert alerts(0, 17, "10:00") == []
@@ -75,13 +80,16 @@ def test_a_parcel_whose_first_attempt_arrives_last_keeps_one_row_and_its_newer_s
         deliver(STATUS_STREAM, warehouse, 0, attempt("A", 1))
 
 
-def test_small_status_batches_show_at_once_but_are_upserted_together(spark, tmp_path):
+def test_a_one_row_batch_is_upserted_at_once_and_rewrites_one_bucket(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path)
-    deliver(STATUS_STREAM, warehouse, 0, *(attempt(f"P{number}") for number in range(25)))
-    for batch_id, stored_rows_seen in [(1, 1), (1, 1), (2, 1), (3, 4), (3, 4), (4, 4)]:
-        statuses = deliver(STATUS_STREAM, warehouse, batch_id, attempt("P0", batch_id))
-        assert rows_of(statuses, "tracking_number", "rows_seen")[:2] == [("P0", 1 + batch_id), ("P1", 1)]
-        assert max(rows_of(warehouse.read(PARCEL_STATUS), "rows_seen")) == (stored_rows_seen,)
+    stored = Path(warehouse.path(PARCEL_STATUS))
+    deliver(STATUS_STREAM, warehouse, 0, *(attempt(f"P{number}") for number in range(100)))
+    before = set(stored.rglob("*.parquet"))
+    for batch_id in (1, 1, 2):
+        deliver(STATUS_STREAM, warehouse, batch_id, attempt("P0", 1 + batch_id))
+        statuses = rows_of(spark.read.parquet(str(stored)), "tracking_number", "attempt_date", "rows_seen")
+        assert statuses[:2] == [("P0", day(1 + batch_id), 1 + batch_id), ("P1", day(1), 1)] and len(statuses) == 100
+    assert (len(before), len(before - set(stored.rglob("*.parquet")))) == (PARCEL_STATUS.buckets, 1)
 
 
 def test_a_correction_restates_the_stored_actual_and_an_outdated_report_does_not(spark, tmp_path):
