@@ -13,15 +13,21 @@ _CROWDED_CELL = 200
 
 
 def radius_join(
-    points: DataFrame, point: Point, centres: DataFrame, centre: Point, grid: Grid, distance: str
+    points: DataFrame,
+    point: Point,
+    centres: DataFrame,
+    centre: Point,
+    grid: Grid,
+    distance: str,
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """Every pair of a point and a centre at most ``grid.radius`` apart, once, with its ``distance``.
 
     Each point stays in its own cell and each centre is copied to the cells that it can reach, so the larger
-    table belongs in ``points``. The two sides share no column name. Both reach the join straight from a
-    shuffle, which lets adaptive execution split crowded cells.
+    table belongs in ``points``. The two sides share no column name but those in ``on``, in which a pair must
+    also agree. Both reach the join straight from a shuffle, which lets adaptive execution split crowded cells.
     """
-    return _pairs(points, point, _in_reach(centres, centre, grid), centre, grid, distance)
+    return _pairs(points, point, _in_reach(centres, centre, grid), centre, grid, distance, on)
 
 
 def sum_within_radius(
@@ -50,7 +56,7 @@ def sum_within_radius(
         reaching = F.broadcast(reaching)
     else:
         values = values.groupBy(*spot, *by).agg(*totals)
-    per_location = _pairs(values, spot, reaching, centre, grid, "_distance").groupBy(*centre, *by).agg(*totals)
+    per_location = _pairs(values, spot, reaching, centre, grid, "_distance", ()).groupBy(*centre, *by).agg(*totals)
     return lookup_join(centres, per_location, centre, how)
 
 
@@ -60,9 +66,11 @@ def _in_reach(centres: DataFrame, centre: Point, grid: Grid) -> DataFrame:
     return centres.where(is_on_earth(centre)).withColumn("_cell", F.explode(grid.cells_in_reach(centre)))
 
 
-def _pairs(points: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, distance: str) -> DataFrame:
+def _pairs(
+    points: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, distance: str, on: Sequence[str]
+) -> DataFrame:
     placed = points.where(is_on_earth(point)).withColumn("_cell", grid.cell(point))
-    candidates = placed.join(reaching, "_cell").drop("_cell")
+    candidates = placed.join(reaching, ["_cell", *on]).drop("_cell")
     return candidates.withColumn(distance, grid.distance(point, centre)).where(F.col(distance) <= grid.radius)
 
 

@@ -151,7 +151,7 @@ def assert_filled_by_preference(spark, need, room, lists):
         for rank, target in enumerate(targets)
     ]
     options = small_frame(spark, rows, "claimant int, target int, rank int, luck int, need bigint, room bigint")
-    grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("rank"), F.asc("luck"))
+    grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("rank"), F.col("luck"))
     granted = rows_of(grants, "claimant", "target", "granted")
     for claimant, target, places in granted:
         need[claimant] -= places
@@ -178,10 +178,15 @@ def test_a_crowd_with_nearly_the_same_preferences_does_not_take_a_pass_per_targe
     draw = Random(claimants)
     need, room = dict.fromkeys(range(claimants), 1), dict.fromkeys(range(80), 2)
     lists = {claimant: sorted(room, key=lambda target: target + 2 * draw.random()) for claimant in need}
-    with (
-        patch.object(matching, "CROWD_OPTIONS", 20_000),
-        patch.object(matching, "checkpoint", wraps=matching.checkpoint) as checkpoints,
-    ):
+    with patch.object(matching, "checkpoint", wraps=matching.checkpoint) as checkpoints:
         assert_filled_by_preference(spark, need, room, lists)
     passes = checkpoints.call_count // 2
     assert passes <= 6
+
+
+def test_contested_places_go_by_priority_and_not_by_key(spark):
+    priorities = Random(1).sample(range(40), 40)
+    rows = [(claimant, target, priorities[claimant], 1, 3) for claimant in range(40) for target in range(8)]
+    options = small_frame(spark, rows, "claimant int, target int, priority int, need bigint, room bigint")
+    grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("target"), F.col("priority"))
+    assert rows_of(grants, "priority", "target") == [(priority, priority // 3) for priority in range(24)]
