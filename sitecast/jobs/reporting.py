@@ -11,8 +11,8 @@ from sitecast.functions.metrics import GOOD_MAE
 from sitecast.models import gate
 from sitecast.monitoring import accuracy, alerts, comparison
 from sitecast.monitoring.outcomes import with_outcome
-from sitecast.quality import profiles
 from sitecast.quality.columns import for_each_table, value_profile
+from sitecast.quality.profiles import Profile
 from sitecast.session import checkpoint, in_parallel
 from sitecast.sources.csv import read_csv, write_csv
 from sitecast.sources.schemas import CORE_TABLES
@@ -22,15 +22,15 @@ from sitecast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 QUALITY_SECTIONS = {
-    "overview": profiles.overview,
-    "samples": profiles.samples,
-    "profile_columns": profiles.columns,
-    "profile_sites": profiles.sites,
-    "profile_parcels": profiles.parcels,
-    "profile_attempts": profiles.attempts,
-    "final_outcomes": profiles.final_outcomes,
-    "site_redirections": profiles.redirections,
-    "profile_occupancy": profiles.occupancy,
+    "overview": Profile.overview,
+    "samples": Profile.samples,
+    "profile_columns": Profile.columns,
+    "profile_sites": Profile.sites,
+    "profile_parcels": Profile.parcels,
+    "profile_attempts": Profile.attempts,
+    "final_outcomes": Profile.final_outcomes,
+    "site_redirections": Profile.redirections,
+    "profile_occupancy": Profile.occupancy,
 }
 
 
@@ -42,11 +42,12 @@ def write_quality_report(delivery: Tables, report: Warehouse) -> DataFrame:
     Raises:
         SchemaError: A table lacks a declared column or holds it with another type.
     """
+    in_parallel(delivery.spark, delivery.check_schema, CORE_TABLES)
+    profile = Profile(delivery).stored()
 
     def store(name: str) -> tuple[str, DataFrame]:
-        return name, report.save_report(name, QUALITY_SECTIONS[name](delivery))
+        return name, report.save_report(name, QUALITY_SECTIONS[name](profile))
 
-    in_parallel(delivery.spark, delivery.check_schema, CORE_TABLES)
     sections = dict(in_parallel(delivery.spark, store, QUALITY_SECTIONS))
     for table in sections["overview"].where(F.col("row_count") == 0).collect():
         log.warning("Table %s is empty", table.table_name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.jobs import reporting
-from sitecast.quality import constraints, profiles
+from sitecast.quality import constraints, labels, profiles
 from sitecast.quality.staging import ATTEMPT_FEED, PARCEL_FEED, Feed
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import WorkingCopy
@@ -30,39 +30,45 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_constraints(Tables(spark, data_dir))
 
 
+def reconcile_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sites reported beside the carrier's own deliveries, to find missing and implausibly low reports."""
+    tables = Tables(spark, data_dir)
+    return labels.audit_reports(tables.occupancy, tables.attempts, tables.sites, tables.ingest_log)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the four core tables with its type and null count."""
-    return profiles.columns(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).columns()
 
 
 def profile_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites per type and the range of capacities."""
-    return profiles.sites(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).sites()
 
 
 def profile_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels' size mix, distinct tracking numbers, date range and weights."""
-    return profiles.parcels(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).parcels()
 
 
 def profile_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of statuses and attempt numbers, attempts per parcel, and failures for lack of room."""
-    return profiles.attempts(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).attempts()
 
 
 def final_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each parcel's delivery ended, as the share of each outcome."""
-    return profiles.final_outcomes(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).final_outcomes()
 
 
 def site_redirections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts routed to each site, and its share of all redirections."""
-    return profiles.redirections(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).redirections()
 
 
 def profile_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and mean of the stored fill rates and daily deliveries."""
-    return profiles.occupancy(Tables(spark, data_dir))
+    return profiles.Profile(Tables(spark, data_dir)).occupancy()
 
 
 def approx_distinct_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

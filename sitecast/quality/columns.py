@@ -1,11 +1,11 @@
 """Descriptions that apply to any table, each from a single aggregation over it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sitecast.sources.schemas import TableSpec
 
@@ -22,18 +22,33 @@ def date_span(spec: TableSpec) -> list[Column]:
     return [F.min(day).alias("first_date"), F.max(day).alias("last_date")]
 
 
-def null_profile(rows: DataFrame) -> DataFrame:
-    """Each column's position, type and number of nulls."""
+def tally(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``row_count``, the date span and each column's ``nulls_in_<name>``, from which totals follow."""
+    nulls = (null_count(column).alias(f"nulls_in_{column}") for column in spec.columns)
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), *date_span(spec), *nulls)
+
+
+def total(count: Column | str) -> Column:
+    """The sum of a count over the groups of a tally; 0 without any."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def total_span() -> list[Column]:
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+
+
+def null_profile(tallied: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each column's position, type and number of nulls, from a table's tally."""
 
     def measures(field: StructField) -> list[Column]:
         return [
-            F.lit(rows.columns.index(field.name) + 1).alias("column_position"),
+            F.lit(spec.columns.index(field.name) + 1).alias("column_position"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            null_count(field.name).alias("null_count"),
+            total("row_count").alias("row_count"),
+            total(f"nulls_in_{field.name}").alias("null_count"),
         ]
 
-    return _per_column(rows, measures)
+    return _per_column(tallied, spec.schema, measures)
 
 
 def value_profile(rows: DataFrame) -> DataFrame:
@@ -49,13 +64,13 @@ def value_profile(rows: DataFrame) -> DataFrame:
             characters.cast("bigint").alias("total_chars"),
         ]
 
-    return _per_column(rows, measures)
+    return _per_column(rows, rows.schema, measures)
 
 
 def null_count(column: str) -> Column:
     return F.count("*") - F.count(column)
 
 
-def _per_column(rows: DataFrame, measures: Callable[[StructField], list[Column]]) -> DataFrame:
-    entries = (F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in rows.schema)
+def _per_column(rows: DataFrame, schema: StructType, measures: Callable[[StructField], list[Column]]) -> DataFrame:
+    entries = (F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in schema)
     return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))

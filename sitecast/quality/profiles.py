@@ -1,117 +1,143 @@
-"""The sections of the data quality report. Each takes the tables and returns a small frame."""
+"""The sections of the data quality report."""
+
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.metrics import flag, percent
 from sitecast.operators.aggregates import greatest_per_key, with_totals
-from sitecast.quality.columns import date_span, for_each_table, null_count, null_profile
+from sitecast.quality.columns import date_span, for_each_table, null_profile, tally, total, total_span
+from sitecast.session import checkpoint, in_parallel
 from sitecast.sources.schemas import ATTEMPTS, CORE_TABLES, FAILED_NO_CAPACITY, PARCELS, TableSpec
 from sitecast.sources.tables import Tables
 
 SAMPLE_ROWS = 5
 
-
-def overview(tables: Tables) -> DataFrame:
-    """Shape, nulls, distinct parcels or sites, and date range of each core table."""
-
-    def describe(spec: TableSpec) -> DataFrame:
-        entity = "tracking_number" if "tracking_number" in spec.columns else "site_id"
-        return tables.read(spec).agg(
-            F.count("*").alias("row_count"),
-            F.lit(len(spec.columns)).alias("column_count"),
-            sum(null_count(column) for column in spec.columns).alias("null_cells"),
-            sum(flag(null_count(column) > 0) for column in spec.columns).alias("columns_with_nulls"),
-            F.count_distinct(entity).alias("distinct_entities"),
-            *date_span(spec),
-        )
-
-    # Folding the four rows into one and back adds their total without reading the tables again.
-    described = for_each_table(CORE_TABLES, describe).agg(
-        F.collect_list(F.struct("*")).alias("tables"), F.sum("row_count").alias("total_rows")
-    )
-    return described.select(F.inline("tables"), "total_rows")
-
-
-def samples(tables: Tables) -> DataFrame:
-    """A few rows of each core table as JSON, for a reader to look at."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample_row")
-    return for_each_table(CORE_TABLES, lambda spec: tables.read(spec).limit(SAMPLE_ROWS).select(as_json))
+_TALLIED_BY = {ATTEMPTS: ("delivery_status", "attempt_number", "site_id"), PARCELS: ("parcel_size",)}
 
 
-def columns(tables: Tables) -> DataFrame:
-    """Type and null count of every column of the core tables."""
-    return for_each_table(CORE_TABLES, lambda spec: null_profile(tables.read(spec)))
+class Profile:
+    """Descriptions of the core tables, each a small frame.
 
+    Most follow from two summaries of a table: its tally by a few categories, and the count of its distinct parcels or
+    sites. Once these are :meth:`stored`, all sections together read the attempts twice, and once more for a sample.
+    """
 
-def sites(tables: Tables) -> DataFrame:
-    """Sites per type, and the range of capacities in the whole network."""
-    network = tables.sites.agg(
-        F.count_distinct("site_id").alias("distinct_sites"), *_range_and_mean("capacity")
-    )
-    return with_totals(tables.sites.groupBy("site_type").agg(F.count("*").alias("site_count")), network)
-
-
-def parcels(tables: Tables) -> DataFrame:
-    """The mix of sizes, with the distinct parcels, date range and weights of the whole table."""
-    sizes = tables.parcels.groupBy("parcel_size").agg(F.count("*").alias("row_count"))
-    whole = tables.parcels.agg(
-        F.count("*").alias("all_rows"),
-        F.count_distinct("tracking_number").alias("distinct_parcels"),
-        *date_span(PARCELS),
-        *_range_and_mean("weight_kg"),
-    )
-    return _shares_of(sizes, "row_count", whole)
-
-
-def attempts(tables: Tables) -> DataFrame:
-    """The mix of statuses and of attempt numbers, with figures for the whole table."""
-    combinations = tables.attempts.groupBy("delivery_status", "attempt_number").count()
-    categories = (
-        combinations.select("count", F.col("delivery_status").alias("status"), F.col("attempt_number").cast("string"))
-        .unpivot("count", ["status", "attempt_number"], "breakdown", "category")
-        .groupBy("breakdown", "category")
-        .agg(F.sum("count").alias("row_count"))
-    )
-    distinct_parcels = F.count_distinct("tracking_number")
-    whole = tables.attempts.agg(
-        F.count("*").alias("all_rows"),
-        distinct_parcels.alias("distinct_parcels"),
-        F.try_divide(F.count("*"), distinct_parcels).alias("attempts_per_parcel"),
-        *date_span(ATTEMPTS),
-        F.count_if(F.col("delivery_status") == FAILED_NO_CAPACITY).alias("no_capacity_rows"),
-    )
-    return _shares_of(categories, "row_count", whole)
-
-
-def final_outcomes(tables: Tables) -> DataFrame:
-    """How many parcels ended in each status. A reused tracking number counts once, with its latest parcel."""
-    last_attempts = greatest_per_key(
-        tables.attempts, ["tracking_number"], ["attempt_date", "attempt_number", "delivery_status"]
-    )
-    outcomes = last_attempts.groupBy(F.col("delivery_status").alias("final_status")).agg(
-        F.count("*").alias("parcel_count")
-    )
-    return _shares_of(outcomes, "parcel_count", outcomes.agg(F.sum("parcel_count").alias("all_rows")))
-
-
-def redirections(tables: Tables) -> DataFrame:
-    """The attempts that name each site, whatever their status, and that site's share of all of them."""
-    per_site = (
-        tables.attempts.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(F.count("*").alias("redirections"))
-    )
-    counted = with_totals(per_site, per_site.agg(F.sum("redirections").alias("total_redirections")))
-    return counted.withColumn("share_pct", percent(F.col("redirections"), F.col("total_redirections")))
-
+    def __init__(self, tables: Tables) -> None:
+        self._tables = tables
+        self._tallies: dict[TableSpec, DataFrame] = {}
+        self._entity_counts: dict[TableSpec, DataFrame] = {}
+
+    def stored(self) -> Self:
+        """Compute the summaries now, for use by several sections."""
+        summaries = [summarise(spec) for spec in CORE_TABLES for summarise in (self._tally, self._entities)]
+        summaries = in_parallel(self._tables.spark, checkpoint, summaries)
+        self._tallies = dict(zip(CORE_TABLES, summaries[::2], strict=True))
+        self._entity_counts = dict(zip(CORE_TABLES, summaries[1::2], strict=True))
+        return self
+
+    def overview(self) -> DataFrame:
+        """Shape, nulls, distinct parcels or sites, and date range of each core table."""
+
+        def describe(spec: TableSpec) -> DataFrame:
+            nulls = [total(f"nulls_in_{column}") for column in spec.columns]
+            return self._summaries(spec).agg(
+                total("row_count").alias("row_count"),
+                F.lit(len(spec.columns)).alias("column_count"),
+                sum(nulls).alias("null_cells"),
+                sum(flag(count > 0) for count in nulls).alias("columns_with_nulls"),
+                total("entities").alias("distinct_entities"),
+                *total_span(),
+            )
+
+        # Folding the four rows into one and back adds their total without reading the tables again.
+        described = for_each_table(CORE_TABLES, describe).agg(
+            F.collect_list(F.struct("*")).alias("tables"), F.sum("row_count").alias("total_rows")
+        )
+        return described.select(F.inline("tables"), "total_rows")
+
+    def samples(self) -> DataFrame:
+        """A few rows of each core table as JSON, for a reader to look at."""
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample_row")
+        return for_each_table(CORE_TABLES, lambda spec: self._tables.read(spec).limit(SAMPLE_ROWS).select(as_json))
+
+    def columns(self) -> DataFrame:
+        """Type and null count of every column of the core tables."""
+        return for_each_table(CORE_TABLES, lambda spec: null_profile(self._tally(spec), spec))
+
+    def sites(self) -> DataFrame:
+        """Sites per type, and the range of capacities in the whole network."""
+        sites = self._tables.sites
+        network = sites.agg(F.count_distinct("site_id").alias("distinct_sites"), *_range_and_mean("capacity"))
+        return with_totals(sites.groupBy("site_type").agg(F.count("*").alias("site_count")), network)
+
+    def parcels(self) -> DataFrame:
+        """The mix of sizes, with the distinct parcels, date range and weights of the whole table."""
+        whole = self._tables.parcels.agg(
+            F.count("*").alias("all_rows"),
+            self._entities(PARCELS).scalar().alias("distinct_parcels"),
+            *date_span(PARCELS),
+            *_range_and_mean("weight_kg"),
+        )
+        return _shares_of(self._tally(PARCELS).select("parcel_size", "row_count"), "row_count", whole)
+
+    def attempts(self) -> DataFrame:
+        """The mix of statuses and of attempt numbers, with figures for the whole table."""
+        categories = (
+            self._tally(ATTEMPTS)
+            .select("row_count", F.col("delivery_status").alias("status"), F.col("attempt_number").cast("string"))
+            .unpivot("row_count", ["status", "attempt_number"], "breakdown", "category")
+            .groupBy("breakdown", "category")
+            .agg(F.sum("row_count").alias("row_count"))
+        )
+        whole = self._summaries(ATTEMPTS).agg(
+            total("row_count").alias("all_rows"),
+            total("entities").alias("distinct_parcels"),
+            F.try_divide(total("row_count"), total("entities")).alias("attempts_per_parcel"),
+            *total_span(),
+            total(F.when(F.col("delivery_status") == FAILED_NO_CAPACITY, F.col("row_count"))).alias("no_capacity_rows"),
+        )
+        return _shares_of(categories, "row_count", whole)
+
+    def final_outcomes(self) -> DataFrame:
+        """How many parcels ended in each status. A reused tracking number counts once, with its latest parcel."""
+        outcomes = self._entities(ATTEMPTS).withColumnRenamed("entities", "parcel_count")
+        return _shares_of(outcomes, "parcel_count", outcomes.agg(F.sum("parcel_count").alias("all_rows")))
+
+    def redirections(self) -> DataFrame:
+        """The attempts that name each site, whatever their status, and that site's share of all of them."""
+        with_site = self._tally(ATTEMPTS).where(F.col("site_id").isNotNull())
+        per_site = with_site.groupBy("site_id").agg(F.sum("row_count").alias("redirections"))
+        counted = with_totals(per_site, per_site.agg(F.sum("redirections").alias("total_redirections")))
+        return counted.withColumn("share_pct", percent(F.col("redirections"), F.col("total_redirections")))
+
+    def occupancy(self) -> DataFrame:
+        """One row with the range and mean of the stored labels, copies and superseded reports included."""
+        return self._tables.occupancy.agg(
+            F.count("*").alias("row_count"),
+            *_range_and_mean("fill_rate"),
+            F.avg("daily_deliveries").alias("avg_daily_deliveries"),
+            F.max("daily_deliveries").alias("max_daily_deliveries"),
+        )
 
-def occupancy(tables: Tables) -> DataFrame:
-    """One row with the range and mean of the stored labels, copies and superseded reports included."""
-    return tables.occupancy.agg(
-        F.count("*").alias("row_count"),
-        *_range_and_mean("fill_rate"),
-        F.avg("daily_deliveries").alias("avg_daily_deliveries"),
-        F.max("daily_deliveries").alias("max_daily_deliveries"),
-    )
+    def _tally(self, spec: TableSpec) -> DataFrame:
+        if spec in self._tallies:
+            return self._tallies[spec]
+        return tally(self._tables.read(spec), spec, _TALLIED_BY.get(spec, ()))
+
+    def _entities(self, spec: TableSpec) -> DataFrame:
+        """The number of distinct parcels or sites; for attempts, one number per ``final_status``."""
+        if spec in self._entity_counts:
+            return self._entity_counts[spec]
+        rows = self._tables.read(spec)
+        if spec is ATTEMPTS:
+            last = greatest_per_key(rows, ["tracking_number"], ["attempt_date", "attempt_number", "delivery_status"])
+            return last.groupBy(F.col("delivery_status").alias("final_status")).agg(F.count("*").alias("entities"))
+        return rows.agg(F.count_distinct("tracking_number" if spec is PARCELS else "site_id").alias("entities"))
+
+    def _summaries(self, spec: TableSpec) -> DataFrame:
+        return self._tally(spec).unionByName(self._entities(spec), allowMissingColumns=True)
 
 
 def estimated_parcels(tables: Tables) -> DataFrame:
