@@ -4,6 +4,7 @@ Parquet cannot update a row, so each job finds the days on which something chang
 with every row and model version that they hold.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,28 @@ from pyspark.sql import functions as F
 
 from sitecast.errors import NoDataError
 from sitecast.functions.dates import falls_on
-from sitecast.monitoring.accuracy import daily_evaluation
-from sitecast.monitoring.outcomes import evaluable, latest_evaluable_day, with_outcome
-from sitecast.operators.periods import distinct_days
+from sitecast.functions.metrics import mean_absolute
+from sitecast.monitoring.accuracy import DAY_AND_VERSION, daily_evaluation
+from sitecast.monitoring.alerts import is_high_risk
+from sitecast.monitoring.ingest import logged_days
+from sitecast.monitoring.outcomes import SITE_DAY, count_closed_as_empty, evaluable, latest_evaluable_day, with_outcome
+from sitecast.operators.periods import distinct_days, last_day
 from sitecast.session import checkpoint
 from sitecast.settings import ALERT_THRESHOLD
-from sitecast.sources.schemas import OCCUPANCY, PREDICTIONS
+from sitecast.sources.schemas import EVENING, OCCUPANCY, PREDICTIONS
 from sitecast.sources.warehouse import Warehouse
 
 
-def with_actuals(predictions: DataFrame, occupancy: DataFrame, *, overwrite: bool) -> DataFrame:
+def with_actuals(
+    predictions: DataFrame, occupancy: DataFrame, *, overwrite: bool, closed_days: Collection[date] = ()
+) -> DataFrame:
     """Set actual and error on predictions that have an outcome; unless ``overwrite``, only where it is missing.
 
     Adds ``old_actual_fill_rate``, and ``is_changed`` for rows on which either value differs now.
     """
     outcome, actual, error = F.col("fill_rate"), F.col("actual_fill_rate"), F.col("prediction_error")
     applies = outcome.isNotNull() if overwrite else outcome.isNotNull() & actual.isNull()
-    return with_outcome(predictions, occupancy, "left").withColumns(
+    return with_outcome(predictions, occupancy, "left", closed_days).withColumns(
         {
             "old_actual_fill_rate": actual,
             "is_changed": applies & ~(actual.eqNullSafe(outcome) & error.eqNullSafe(F.col("error"))),
@@ -37,29 +43,65 @@ def with_actuals(predictions: DataFrame, occupancy: DataFrame, *, overwrite: boo
     )
 
 
-def store_actuals(warehouse: Warehouse, occupancy: DataFrame, days: list[date], *, overwrite: bool) -> None:
-    """Rewrite the predictions of some days with the outcomes in ``occupancy``."""
+def store_actuals(
+    warehouse: Warehouse, occupancy: DataFrame, days: list[date], *, overwrite: bool, closed_days: Collection[date] = ()
+) -> None:
+    """Rewrite the predictions of some days with the outcomes in ``occupancy``, or 0 on one of ``closed_days``."""
     if days:
         table = warehouse.table(PREDICTIONS)
         reports = occupancy.where(falls_on("occupancy_date", days))
-        table.rewrite(with_actuals(table.read_days(days), reports, overwrite=overwrite))
+        table.rewrite(with_actuals(table.read_days(days), reports, overwrite=overwrite, closed_days=closed_days))
 
 
-def backfill_actuals(warehouse: Warehouse) -> DataFrame:
+def backfill_actuals(warehouse: Warehouse, *, closed_as_empty: bool = False) -> DataFrame:
     """Fill in outcomes that arrived late, on all days. An actual that is already there is never touched.
 
+    With ``closed_as_empty``, a site without a report on a day whose evening is logged gets an actual of 0.
+
     Returns:
         Per day, the number of predictions and how many of them now have an actual.
     """
-    occupancy = warehouse.occupancy
-    waiting = warehouse.predictions.where(F.col("actual_fill_rate").isNull())
-    days = distinct_days(evaluable(waiting, occupancy), "prediction_date")
-    store_actuals(warehouse, occupancy, days, overwrite=False)
+    occupancy, closed_days = warehouse.occupancy, _closed_days(warehouse) if closed_as_empty else []
+    waiting = warehouse.predictions.where(F.col("actual_fill_rate").isNull()).select(*SITE_DAY)
+    fillable = evaluable(waiting, occupancy).unionByName(waiting.where(falls_on("prediction_date", closed_days)))
+    days = distinct_days(fillable, "prediction_date")
+    store_actuals(warehouse, occupancy, days, overwrite=False, closed_days=closed_days)
     return warehouse.predictions.groupBy("prediction_date").agg(
         F.count("*").alias("predictions"), F.count("actual_fill_rate").alias("predictions_with_actual")
     )
 
 
+def settle_closed_days(warehouse: Warehouse, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Backfill with closed days counted as empty, so that alerts for sites that took no parcel do not stay open.
+
+    Returns:
+        Per day and version: how the missing actuals were filled, what became of the alerts that were open, and the
+        mean absolute error of all predictions that now have an actual.
+    """
+    occupancy, closed_days = warehouse.occupancy, _closed_days(warehouse)
+    reported = with_outcome(warehouse.predictions, occupancy, "left").withColumn("has_report", F.isnotnull("fill_rate"))
+    known_sites = warehouse.sites.select("site_id", F.lit(True).alias("is_known"))
+    outcome, was_waiting = F.col("fill_rate"), F.col("actual_fill_rate").isNull()
+    was_open_alert = was_waiting & is_high_risk(threshold) & F.col("is_known")
+    report = checkpoint(
+        count_closed_as_empty(reported, closed_days)
+        .join(known_sites, "site_id", "left")
+        .groupBy(*DAY_AND_VERSION)
+        .agg(
+            F.count_if(was_waiting & F.col("has_report")).alias("filled_from_report"),
+            F.count_if(was_waiting & ~F.col("has_report") & outcome.isNotNull()).alias("filled_as_empty"),
+            F.count_if(was_waiting & outcome.isNull()).alias("still_missing"),
+            F.count_if(was_open_alert & (outcome > threshold)).alias("alerts_confirmed"),
+            F.count_if(was_open_alert & (outcome <= threshold)).alias("alerts_dismissed"),
+            F.count_if(was_open_alert & outcome.isNull()).alias("alerts_still_open"),
+            mean_absolute(F.col("predicted_fill_rate") - F.coalesce("actual_fill_rate", outcome)).alias("mae"),
+        )
+    )
+    days = distinct_days(report.where(F.col("filled_from_report") + F.col("filled_as_empty") > 0), "prediction_date")
+    store_actuals(warehouse, occupancy, days, overwrite=False, closed_days=closed_days)
+    return report
+
+
 def overwrite_actuals(warehouse: Warehouse) -> DataFrame:
     """Restate actual and error on every prediction that has an outcome, as is needed after corrections.
 
@@ -74,23 +116,38 @@ def overwrite_actuals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def evaluate_day(warehouse: Warehouse, day: date | None = None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def evaluate_day(
+    warehouse: Warehouse, day: date | None = None, threshold: float = ALERT_THRESHOLD, *, closed_as_empty: bool = False
+) -> DataFrame:
     """Evaluate one day, by default the latest with any outcome, and store the outcomes on its predictions.
 
+    With ``closed_as_empty``, a site without a report on a day whose evening is logged has an outcome of 0.
+
     Returns:
         One row with the day's errors, alert precision and rating, which is also kept in ``evaluations``.
 
     Raises:
         NoDataError: No prediction of that day has an outcome.
     """
-    day = day or latest_evaluable_day(warehouse.predictions, warehouse.occupancy)
+    closed_days = _closed_days(warehouse) if closed_as_empty else []
+    day = day or _latest_day_with_outcomes(warehouse, closed_days)
     if day is None:
         raise NoDataError("No prediction has an outcome yet")
     occupancy = warehouse.read_days(OCCUPANCY, [day])
-    evaluated = with_outcome(warehouse.read_days(PREDICTIONS, [day]), occupancy)
+    evaluated = with_outcome(warehouse.read_days(PREDICTIONS, [day]), occupancy, closed_days=closed_days)
     evaluation = checkpoint(daily_evaluation(evaluated, threshold))
     if evaluation.isEmpty():
         raise NoDataError(f"No prediction for {day} has an outcome")
-    store_actuals(warehouse, occupancy, [day], overwrite=True)
+    store_actuals(warehouse, occupancy, [day], overwrite=True, closed_days=closed_days)
     warehouse.save_daily_report("evaluations", evaluation, "prediction_date")
     return evaluation
+
+
+def _closed_days(warehouse: Warehouse) -> list[date]:
+    return distinct_days(logged_days(warehouse.ingest_log, EVENING), "batch_date")
+
+
+def _latest_day_with_outcomes(warehouse: Warehouse, closed_days: list[date]) -> date | None:
+    reported = latest_evaluable_day(warehouse.predictions, warehouse.occupancy)
+    closed = last_day(warehouse.read_days(PREDICTIONS, closed_days), "prediction_date") if closed_days else None
+    return max(filter(None, (reported, closed)), default=None)

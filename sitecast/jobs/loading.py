@@ -15,7 +15,7 @@ from sitecast.network.occupancy import count_occupancy
 from sitecast.operators.periods import distinct_days
 from sitecast.quality.columns import date_span
 from sitecast.quality.staging import FEEDS, Feed
-from sitecast.session import in_parallel, small_frame
+from sitecast.session import checkpoint, in_parallel, small_frame
 from sitecast.sources.schemas import (
     ATTEMPTS,
     CORE_TABLES,
@@ -47,6 +47,8 @@ _ROLLBACK_REPORT = "table_name string, rows_before bigint, rows_after bigint, la
 def full_load(delivery: Tables, warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Replace the core tables with a delivery's sites, parcels and attempts, and the occupancy they imply.
 
+    If the job stops, each table holds either its old rows or its new ones.
+
     Returns:
         One row per table, comparing the rows sent with the rows read back.
     """
@@ -55,7 +57,7 @@ def full_load(delivery: Tables, warehouse: Warehouse, now: datetime | None = Non
     def load(spec: TableSpec) -> tuple:
         rows = count_occupancy(delivery.attempts, delivery.sites) if spec is OCCUPANCY else delivery.read(spec)
         expected, table = rows.count(), warehouse.table(spec)
-        table.overwrite(rows.withColumn("created_at", loaded_at))
+        table.replace(rows.withColumn("created_at", loaded_at))
         loaded, first, last = table.read().agg(F.count("*"), *date_span(spec)).first()
         if loaded != expected:
             log.error("Sent %d rows to %s but read back %d", expected, spec.name, loaded)
@@ -64,11 +66,19 @@ def full_load(delivery: Tables, warehouse: Warehouse, now: datetime | None = Non
     warehouse.check_apart_from(delivery, CORE_TABLES)
     # A missing table or column must come to light before anything is replaced.
     in_parallel(delivery.spark, lambda spec: delivery.check_schema(spec, ["created_at"]), (SITES, PARCELS, ATTEMPTS))
-    return small_frame(warehouse.spark, in_parallel(warehouse.spark, load, CORE_TABLES), _FULL_LOAD_REPORT)
+    report = in_parallel(warehouse.spark, load, CORE_TABLES)
+    warehouse.start_new_history()
+    return small_frame(warehouse.spark, report, _FULL_LOAD_REPORT)
 
 
 def staged_days(staging: Tables) -> list[date]:
-    """The mornings that have a batch waiting, oldest first."""
+    """The mornings that have a batch waiting, oldest first.
+
+    Raises:
+        SchemaError: A staged table lacks a column or holds it with another type. Read as declared, a missing column
+            would be all nulls, and the morning would be logged as loaded without it.
+    """
+    in_parallel(staging.spark, lambda feed: staging.check_schema(feed.staged), FEEDS)
     parcels, attempts = (staging.read(feed.staged).select("batch_date") for feed in FEEDS)
     return distinct_days(parcels.union(attempts), "batch_date")
 
@@ -87,6 +97,9 @@ def morning_load(
 
     Returns:
         One row per batch, LOADED or SKIPPED, with its counts.
+
+    Raises:
+        SchemaError: A staged table does not have its declared columns. Nothing is written or logged then.
     """
     now = now or utc_now()
     batches = [day for day in staged_days(staging) if batch_date in (None, day)]
@@ -97,9 +110,11 @@ def morning_load(
         staged = staging.read_days(feed.staged, new)
         stamps = {"created_at": timestamp_literal(now), LOAD_BATCH: F.col("batch_date")}
         target, rejects = warehouse.table(feed.target), warehouse.table(feed.rejects)
-        target.put(feed.valid_rows(staged).withColumns(stamps))
+        valid = checkpoint(feed.valid_rows(staged).withColumns(stamps))
+        target.put(valid)
         rejects.put(feed.rejected_rows(staged))
-        return target.rows_per_batch(new), rejects.total_per_day(new, F.count("*"))
+        loaded = target.rows_per_batch(new, distinct_days(valid, feed.target.date_column))
+        return loaded, rejects.total_per_day(new, F.count("*"))
 
     report = {day: (day, "SKIPPED", 0, 0, 0, 0) for day in batches}
     if new:
@@ -113,7 +128,8 @@ def morning_load(
 def rollback_batches(warehouse: Warehouse, *, confirm: bool = False) -> DataFrame:
     """Undo all daily loads: empty the logged days of the fact tables, then the predictions, then the log.
 
-    The log goes last because it says what is left to undo. If it is empty, nothing changes.
+    Scoring snapshots taken so far are no longer reused, since they may hold the removed rows. The log goes last
+    because it says what is left to undo. If it is empty, nothing changes.
 
     Returns:
         One row per table with its rows before and after, and the latest day that remains.
@@ -127,6 +143,7 @@ def rollback_batches(warehouse: Warehouse, *, confirm: bool = False) -> DataFram
     before = in_parallel(spark, _size_and_last_day, tables)
     if days := distinct_days(ingest_log.read(), "batch_date"):
         in_parallel(spark, lambda table: table.clear_days(days), facts)
+        warehouse.start_new_history()
         predictions.truncate()
         ingest_log.truncate()
     after = in_parallel(spark, _size_and_last_day, tables)

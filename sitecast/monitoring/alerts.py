@@ -110,10 +110,10 @@ def review_thresholds(
     Once a day is closed, a site without a report had no deliveries, so an alert for it was false.
     """
     closed_days = distinct_days(logged_days(ingest_log, EVENING), "batch_date")
-    closed = with_outcome(predictions.where(falls_on("prediction_date", closed_days)), occupancy, "left")
+    closed = with_outcome(predictions.where(falls_on("prediction_date", closed_days)), occupancy, "left", closed_days)
     cases = closed.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
     alerted = F.col("predicted_fill_rate") > F.col("threshold")
-    ran_full = F.coalesce("fill_rate", F.lit(0.0)) > F.col("threshold")
+    ran_full = F.col("fill_rate") > F.col("threshold")
     correct = F.count_if(alerted & ran_full)
     threshold_pct = F.round(100 * F.col("threshold")).cast("int").alias("threshold_pct")
     return cases.groupBy("model_version", threshold_pct).agg(

@@ -1,10 +1,12 @@
 """Pairing predictions with what really happened."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.functions.dates import falls_on
 from sitecast.operators.aggregates import greatest_per_key
 from sitecast.operators.joins import lookup_join
 from sitecast.operators.periods import last_day, last_day_subquery
@@ -19,12 +21,17 @@ def during_predictions(occupancy: DataFrame, predictions: DataFrame, days_before
     return occupancy.where(F.col("occupancy_date") >= first_day)
 
 
-def with_outcome(predictions: DataFrame, occupancy: DataFrame, how: str = "inner") -> DataFrame:
+def with_outcome(
+    predictions: DataFrame, occupancy: DataFrame, how: str = "inner", closed_days: Collection[date] = ()
+) -> DataFrame:
     """Add the settled ``fill_rate`` of each prediction's site and day, and ``error``: predicted minus that.
 
     Stored actuals play no part. A site without deliveries sends no report, so its prediction has no outcome;
-    ``how="left"`` keeps it with nulls.
+    ``how="left"`` keeps it with nulls. On ``closed_days`` no report is awaited any more, and that outcome is 0.
     """
+    if closed_days:
+        settled = count_closed_as_empty(with_outcome(predictions, occupancy, "left"), closed_days)
+        return settled if how == "left" else settled.where(F.col("fill_rate").isNotNull())
     reports = during_predictions(occupancy, predictions)
     outcomes = greatest_per_key(reports, OCCUPANCY.key, ["created_at", "fill_rate"]).select(
         "site_id", F.col("occupancy_date").alias("prediction_date"), "fill_rate"
@@ -34,6 +41,12 @@ def with_outcome(predictions: DataFrame, occupancy: DataFrame, how: str = "inner
     )
 
 
+def count_closed_as_empty(outcomes: DataFrame, closed_days: Collection[date]) -> DataFrame:
+    """Give the rows of :func:`with_outcome` that lack one on these days a fill rate of 0, and the error to match."""
+    fill_rate = F.coalesce("fill_rate", F.when(falls_on("prediction_date", closed_days), 0.0))
+    return outcomes.withColumns({"fill_rate": fill_rate, "error": F.col("predicted_fill_rate") - fill_rate})
+
+
 def evaluable(predictions: DataFrame, occupancy: DataFrame) -> DataFrame:
     """The sites and days that have both a prediction and a report. Only their two columns are read."""
     reported = during_predictions(occupancy, predictions).select(*OCCUPANCY.key).toDF(*SITE_DAY).distinct()

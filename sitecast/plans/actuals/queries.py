@@ -29,6 +29,11 @@ def backfill_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.predictions.drop("prediction_timestamp")
 
 
+def settle_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle waiting forecasts, counting a closed day without a report as empty, and tell what became of the alerts."""
+    return actuals.settle_closed_days(WorkingCopy(spark, data_dir, [PREDICTIONS]))
+
+
 def overwrite_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate all outcomes after corrections, and return the predictions whose actual changed."""
     return actuals.overwrite_actuals(WorkingCopy(spark, data_dir, [PREDICTIONS]))

@@ -1,20 +1,34 @@
 """What the loading, closing, evaluating and reporting jobs leave in storage, and what they refuse to do."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from sitecast.errors import NoDataError, SchemaError, UnsafeWriteError
 from sitecast.jobs import actuals, closing, cycle, loading, reporting, scoring
 from sitecast.models.gate import GATE_ALERTS
+from sitecast.monitoring.alerts import open_alerts
 from sitecast.plans.models.queries import write_predictions
 from sitecast.plans.monitoring import queries as monitoring
 from sitecast.plans.plain_sql import plain_sql
 from sitecast.quality.staging import PARCEL_FEED
-from sitecast.sources.schemas import PREDICTIONS, SITES, STAGED_SCORES, STRING, TableSpec, columns
+from sitecast.sources.schemas import (
+    PREDICTIONS,
+    SITES,
+    STAGED_ATTEMPTS,
+    STAGED_PARCELS,
+    STAGED_SCORES,
+    STRING,
+    TableSpec,
+    columns,
+)
+from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse, WorkingCopy
 from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.stops import StoppedError, stopping
 from tests.support.tables import (
     NOW,
     attempt,
@@ -43,6 +57,33 @@ def test_a_full_load_replaces_everything_and_stamps_the_load_time(spark, tmp_pat
         loading.full_load(Tables(spark, f"file:{warehouse.folder}"), warehouse)
 
 
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_a_stopped_full_load_leaves_the_old_or_the_new_rows(spark, tmp_path, is_staged):
+    warehouse = warehouse_of(spark, tmp_path / "old", parcels=[parcel("old", 9)])
+    delivery = Tables(spark, write_tables(tmp_path / "new", parcels=[parcel("new")]))
+
+    def empty_the_table_and_die(table, rows, overwrite=StoredTable.overwrite):
+        overwrite(table, rows.limit(0))
+        raise StoppedError
+
+    while_applying = patch.object(StoredTable, "overwrite", empty_the_table_and_die)
+    with while_applying if is_staged else stopping({warehouse.folder: 0}), pytest.raises(StoppedError):
+        loading.full_load(delivery, warehouse)
+    assert rows_of(warehouse.parcels, "tracking_number") == [("new" if is_staged else "old",)]
+
+
+@pytest.mark.parametrize(("spec", "column"), [(STAGED_PARCELS, "weight_kg"), (STAGED_ATTEMPTS, "site_id")])
+def test_a_batch_without_a_column_is_refused_and_loads_once_corrected(spark, tmp_path, spec, column):
+    batches = dict(staged_parcels=staged({2: [parcel("A", 2)]}), staged_attempts=staged({2: [attempt("A", 2, 1)]}))
+    warehouse, path = warehouse_of(spark, tmp_path, **batches), tmp_path / f"{spec.name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    for job in (loading.morning_load, cycle.run_days):
+        with stopping({warehouse.folder: 0}), pytest.raises(SchemaError, match=f"{column} is missing"):
+            job(warehouse.source, warehouse)
+    write_rows(path, spec, batches[spec.name])
+    assert rows_of(loading.morning_load(warehouse.source, warehouse)) == [(day(2), "LOADED", 1, 1, 0, 2)]
+
+
 def test_a_morning_load_of_one_batch_keeps_rejects_aside_and_logs_it(spark, tmp_path):
     # The weight with a unit is made up for the test.
     batches = {2: [parcel("A", 2), parcel("late", 1), parcel("bad", 2, weight_kg="2 kg")], 3: [parcel("B", 3)]}
@@ -153,6 +194,37 @@ def test_evaluating_a_day_restates_that_day_alone(spark, forecasts):
         actuals.evaluate_day(forecasts, day(3))
 
 
+@pytest.fixture
+def quiet_day(spark, tmp_path):
+    """Day 1 is closed and only site 1 reported; day 2 is still open. Site 9 is unknown."""
+    return warehouse_of(
+        spark,
+        tmp_path,
+        sites=[site(1), site(2)],
+        occupancy=[report(1, 1, 1.0)],
+        predictions=[prediction(1, 1, 0.9), prediction(2, 1, 0.9), prediction(2, 2, 0.9), prediction(9, 1, 0.95)],
+        ingest_log=logged((1, "morning"), (1, "evening"), (2, "morning")),
+    )
+
+
+def test_settling_closes_the_alerts_of_closed_days_only(quiet_day):
+    closed, still_open = rows_of(actuals.settle_closed_days(quiet_day))
+    assert closed == (day(1), "v1", 1, 2, 0, 1, 1, 0, pytest.approx(0.65))
+    assert still_open == (day(2), "v1", 0, 0, 1, 0, 0, 1, None)
+    assert rows_of(open_alerts(quiet_day.predictions, quiet_day.sites), "prediction_date") == [(day(2),)]
+    files = sorted(quiet_day.predictions.inputFiles())
+    actuals.settle_closed_days(quiet_day)
+    assert stored_actuals(quiet_day) == [1.0, 0.0, None, 0.0] and sorted(quiet_day.predictions.inputFiles()) == files
+
+
+@pytest.mark.parametrize("job", [actuals.backfill_actuals, actuals.evaluate_day])
+def test_closed_days_count_as_empty_only_on_request(quiet_day, job):
+    job(quiet_day)
+    assert stored_actuals(quiet_day) == [1.0, None, None, None]
+    job(quiet_day, closed_as_empty=True)
+    assert stored_actuals(quiet_day) == [1.0, 0.0, None, 0.0]
+
+
 def test_error_alerts_take_a_limit_and_are_kept_for_review(spark, forecasts):
     assert rows_of(reporting.record_error_alerts(forecasts, max_mae=0.05), "site_id") == [(1,), (2,)]
     assert rows_of(reporting.record_error_alerts(forecasts, max_mae=0.3), "site_id") == [(2,)]
