@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitecast.catalogue.versions import choose_versions, expired_versions, is_named
 from sitecast.errors import VersionError
 from sitecast.functions.dates import timestamp_literal
-from sitecast.session import checkpoint, small_frame
+from sitecast.session import small_frame
 from sitecast.settings import EXPIRY_DAYS
 from sitecast.sources.schemas import ARTIFACT_VERSIONS, MODEL
 from sitecast.sources.stored import StoredTable
@@ -33,6 +33,9 @@ class Artifact(NamedTuple):
     def __str__(self) -> str:
         return f"{self.kind} {self.name} at version {self.version}"
 
+    def is_storable(self) -> bool:
+        return all(_FOLDER_NAME.fullmatch(part) for part in self)
+
     def is_row(self) -> Column:
         return is_named(self.kind, self.name) & (F.col("version_name") == self.version)
 
@@ -42,34 +45,34 @@ def version_at(moment: datetime) -> str:
 
 
 class Registry:
-    """Each version has a folder with a ``manifest.json``, and exists only once that says it is complete."""
+    """Each version has a folder. It exists from when its ``manifest.json`` is written until that marks it expired."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self._files = warehouse.files
 
     def folder(self, artifact: Artifact) -> str:
-        if not all(_FOLDER_NAME.fullmatch(part) for part in artifact):
+        if not artifact.is_storable():
             raise VersionError(f"Names and versions may hold only letters, digits and . _ -, unlike {artifact}")
         return f"{self.warehouse.folder}/{artifact.kind}s/{artifact.name}/{artifact.version}"
 
     def manifest(self, artifact: Artifact) -> dict | None:
-        """What was recorded about a version; None if it is missing or half-written."""
+        """What was recorded about a version; None if it is missing, half-written or expired."""
         manifest = self._files.read_json(self._manifest_path(artifact))
-        return manifest if manifest and manifest["complete"] else None
+        return manifest if manifest and "expired_on" not in manifest else None
 
     def require(self, artifact: Artifact) -> dict:
-        if (manifest := self.manifest(artifact)) is None:
-            raise VersionError(f"{self.warehouse.folder} has no {artifact}")
-        return manifest
+        if (manifest := self.manifest(artifact)) is not None:
+            return manifest
+        if self._files.exists(self._manifest_path(artifact)):
+            raise VersionError(f"The {artifact} has expired")
+        raise VersionError(f"{self.warehouse.folder} has no {artifact}")
 
     @contextmanager
     def writing(self, artifact: Artifact, built_from: Sequence[Artifact] = (), **facts: object) -> Iterator[str]:
-        """Yield the version's folder. The version is hidden until the block has succeeded."""
-        folder, manifest_path = self.folder(artifact), self._manifest_path(artifact)
-        self._files.write_json(manifest_path, {"complete": False})
-        yield folder
-        self._files.write_json(manifest_path, {"complete": True, "built_from": built_from, **facts})
+        """Yield the version's folder, and put the manifest there, over any earlier one, if the block succeeds."""
+        yield self.folder(artifact)
+        self._files.write_json(self._manifest_path(artifact), {"built_from": built_from, **facts})
 
     def amend(self, artifact: Artifact, **facts: object) -> None:
         self._files.write_json(self._manifest_path(artifact), self.require(artifact) | facts)
@@ -115,16 +118,26 @@ class Registry:
             raise VersionError(f"No version of model {name} is promoted, and falling back to the newest is off")
         return Artifact(kind, name, choice.chosen_version)
 
+    def promoted(self, name: str) -> Artifact | None:
+        """The default version of a model, if it has one."""
+        choice = choose_versions(self._catalogue.read().where(is_named(MODEL, name) & F.col("is_default"))).first()
+        return choice and Artifact(MODEL, name, choice.chosen_version)
+
     def expire(self, now: datetime, expiry_days: int = EXPIRY_DAYS) -> DataFrame:
-        """Take expired versions out of the catalogue and return their rows.
+        """Make expired versions unusable, take them out of the catalogue, and return their rows.
 
-        Their folders stay where they are, for the owner of the storage to reclaim.
+        They can no longer be loaded, pinned or reused. Their folders stay, for the owner of the storage to reclaim.
         """
         catalogue = self._catalogue.read()
-        expired = checkpoint(expired_versions(catalogue, timestamp_literal(now), expiry_days))
-        if not expired.isEmpty():
-            self._catalogue.rewrite(catalogue.join(expired, "artifact_id", "left_anti"))
-        return expired
+        # The catalogue has a row per version and does not grow with the data.
+        expired = expired_versions(catalogue, timestamp_literal(now), expiry_days).collect()
+        for artifact in (Artifact(row.artifact_kind, row.artifact_name, row.version_name) for row in expired):
+            if artifact.is_storable() and self.manifest(artifact):
+                self.amend(artifact, expired_on=now)
+        if expired:
+            self._catalogue.rewrite(catalogue.where(~F.col("artifact_id").isin([row.artifact_id for row in expired])))
+        rows = (row.asDict(recursive=True).values() for row in expired)
+        return small_frame(self.warehouse.spark, rows, ARTIFACT_VERSIONS.schema)
 
     @property
     def _catalogue(self) -> StoredTable:

@@ -1,9 +1,10 @@
 """The command line: one subcommand per job, for whatever scheduler a team already runs."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from sitecast.features.store import FeatureStore
 from sitecast.features.views import FEATURE_SETS, FORECAST, VIEWS
 from sitecast.functions.dates import utc_now
 from sitecast.functions.metrics import GOOD_MAE
-from sitecast.jobs import actuals, closing, cycle, loading, reporting, scoring, training
+from sitecast.jobs import actuals, closing, cycle, loading, reporting, rollout, scoring, training
 from sitecast.jobs.drift_retraining import RetrainingPolicy, retrain_on_drift
 from sitecast.jobs.weekly_retraining import replay_weekly_retraining
 from sitecast.models.boosting import Boosting
@@ -24,7 +25,7 @@ from sitecast.monitoring.alerts import top_alerts
 from sitecast.monitoring.ingest import loading_status
 from sitecast.plans.discovery import all_queries
 from sitecast.session import build_session
-from sitecast.settings import ENVIRONMENTS, EXPIRY_DAYS, Environment, SplitDays
+from sitecast.settings import ENVIRONMENTS, EXPIRY_DAYS, Deployment, Environment, SplitDays
 from sitecast.sources.schemas import CORE_TABLES, INGEST_LOG, PREDICTIONS, STAGED_SCORES
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
@@ -50,12 +51,25 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _view_pair(text: str) -> tuple[str, str]:
+    name, value = _pair(text)
+    if name not in VIEWS:
+        raise argparse.ArgumentTypeError(f"{name} is not one of {', '.join(VIEWS)}")
+    return name, value
+
+
+def _view_parameters(text: str) -> tuple[str, dict]:
+    name, parameters = _view_pair(text)
+    return name, dict(json.loads(parameters))
+
+
+_MANY = dict(action="append", default=[])
 _OPTIONS = {
     "--warehouse": dict(required=True, help="folder of the stored tables, features and models"),
     "--core": dict(help="folder of the core tables and the ingest log, if environments share them"),
     "--env": dict(choices=ENVIRONMENTS, default="base", help="which presets to use"),
     "--now": dict(type=datetime.fromisoformat, help="the UTC time to record in place of the present"),
-    "--conf": dict(type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
+    "--conf": dict(type=_pair, **_MANY, metavar="KEY=VALUE", help="a Spark setting"),
     "--show": dict(type=int, default=50, help="how many rows of the result to print"),
     "--input": dict(required=True, help="folder of the delivered or staged tables"),
     "--output": dict(required=True, help="folder to write to"),
@@ -71,7 +85,14 @@ _OPTIONS = {
     "--split-days": dict(type=int, nargs=4, metavar=("TRAIN", "VALIDATION", "TEST", "HORIZON")),
     "--feature-set": dict(choices=FEATURE_SETS, default=FORECAST.name),
     "--dataset-version": dict(help="pin the dataset; by default it is named after the latest load"),
-    "--pin": dict(type=_pair, action="append", default=[], metavar="VIEW=VERSION", help="pin a feature view"),
+    "--pin": dict(type=_view_pair, **_MANY, metavar="VIEW=VERSION", help="read this version of a feature view"),
+    "--version": dict(type=_view_pair, **_MANY, metavar="VIEW=VERSION", help="publish a view under this version"),
+    "--define": dict(type=_view_parameters, **_MANY, metavar="VIEW=JSON", help="publish it with these parameters"),
+    "--enable": dict(choices=VIEWS, **_MANY, metavar="VIEW", help="use a view that the preset disables"),
+    "--disable": dict(choices=VIEWS, **_MANY, metavar="VIEW", help="neither publish nor use a view"),
+    "--overwrite": dict(action=argparse.BooleanOptionalAction, help="whether an existing version may be replaced"),
+    "--name": dict(required=True, help="the version to give the new model"),
+    "--closed-as-empty": dict(action="store_true", help="count a closed day without a report as a fill rate of 0"),
     "--trees": dict(type=int, default=Boosting.trees),
     "--max-depth": dict(type=int, default=Boosting.max_depth),
     "--learning-rate": dict(type=float, default=Boosting.learning_rate),
@@ -86,6 +107,7 @@ _OPTIONS = {
 _ALWAYS = ("--conf", "--show")
 _IN_WAREHOUSE = ("--warehouse", "--core", "--env", "--now")
 _DATASET = ("--feature-set", "--split-days", "--dataset-version", "--pin")
+_PUBLISHING = ("--version", "--define", "--enable", "--disable", "--overwrite")
 _BOOSTING = ("--trees", "--max-depth", "--learning-rate")
 
 
@@ -122,8 +144,17 @@ class Run:
         return SplitDays(*self.args.split_days) if self.args.split_days else self.environment.split_days
 
     @property
-    def view_pins(self) -> dict[str, str]:
-        return {**self.environment.view_pins, **dict(self.args.pin)}
+    def deployment(self) -> Deployment:
+        """The environment's deployment, changed by whichever of its options the command has."""
+        preset, given = self.environment.deployment, vars(self.args)
+        return replace(
+            preset,
+            versions={**preset.versions, **dict(given.get("version", ()))},
+            parameters={**preset.parameters, **dict(given.get("define", ()))},
+            pins={**preset.pins, **dict(given.get("pin", ()))},
+            disabled=preset.disabled.difference(given.get("enable", ())).union(given.get("disable", ())),
+            allow_overwrite=preset.allow_overwrite if given.get("overwrite") is None else given["overwrite"],
+        )
 
     @property
     def boosting(self) -> Boosting:
@@ -198,10 +229,10 @@ def _export_csv(run: Run) -> DataFrame:
     return reporting.export_csv(run.tables, run.args.output)
 
 
-@_command("publish-features", *_IN_WAREHOUSE)
+@_command("publish-features", *_IN_WAREHOUSE, *_PUBLISHING)
 def _publish_features(run: Run) -> str:
-    """Publish the feature views under the environment's versions and overwrite policy."""
-    outcomes = FeatureStore(run.warehouse).publish(VIEWS.values(), run.environment.deployment, run.args.now)
+    """Publish the feature views under the given or else the environment's versions and overwrite policy."""
+    outcomes = FeatureStore(run.warehouse).publish(VIEWS.values(), run.deployment, run.args.now)
     return "\n".join(f"{view.name}: {outcome}" for view, outcome in outcomes.items())
 
 
@@ -221,7 +252,7 @@ def _prepare_datasets(run: Run) -> str:
         FEATURE_SETS[run.args.feature_set],
         run.split_days,
         version=run.args.dataset_version,
-        view_pins=run.view_pins,
+        deployment=run.deployment,
         now=run.args.now,
     )
     return "\n".join(f"{name}: {snapshot.artifact}" for name, snapshot in snapshots.items())
@@ -235,43 +266,59 @@ def _train(run: Run) -> DataFrame:
         split_days=run.split_days,
         max_test_mse=run.environment.max_test_mse if run.args.max_test_mse is None else run.args.max_test_mse,
         dataset_version=run.args.dataset_version,
-        view_pins=run.view_pins,
+        deployment=run.deployment,
         feature_set=FEATURE_SETS[run.args.feature_set],
         boosting=run.boosting,
         now=run.args.now,
     )
 
 
-@_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote")
+@_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote", "--pin")
 def _train_on_range(run: Run) -> str:
     """Train and register a model on all labels of a range of days, without the quality gate."""
     args = run.args
     model = training.train_on_range(
-        run.warehouse, args.first, args.last, promote=args.promote, boosting=run.boosting, now=args.now
+        run.warehouse,
+        args.first,
+        args.last,
+        promote=args.promote,
+        deployment=run.deployment,
+        boosting=run.boosting,
+        now=args.now,
     )
     return f"Saved {model}"
 
 
+@_command("roll-out", *_IN_WAREHOUSE, *_PUBLISHING, *_BOOSTING, "--name", "--pin", "--split-days")
+def _roll_out(run: Run) -> DataFrame:
+    """Publish changed feature views, train a candidate model on them, and store its forecasts for comparison."""
+    deployments = {run.args.name: run.deployment}
+    scored = rollout.roll_out(
+        run.warehouse, deployments, split_days=run.split_days, boosting=run.boosting, now=run.args.now
+    )
+    return scored.drop(*FORECAST.features)
+
+
 @_command("replay-weekly-retraining", *_IN_WAREHOUSE, *_BOOSTING)
 def _replay_weekly_retraining(run: Run) -> DataFrame:
     """Show what retraining every Monday would have achieved."""
-    return replay_weekly_retraining(run.warehouse, boosting=run.boosting, now=run.args.now)
+    return replay_weekly_retraining(run.warehouse, deployment=run.deployment, boosting=run.boosting, now=run.args.now)
 
 
 @_command("retrain-on-drift", *_IN_WAREHOUSE, *_BOOSTING, "--max-mae")
 def _retrain_on_drift(run: Run) -> DataFrame:
-    """Score the logged days in turn, retraining whenever errors or drift pass their limits."""
+    """Score the newly logged days in turn, retraining whenever errors or drift pass their limits."""
     policy = RetrainingPolicy(max_mae=run.args.max_mae, max_test_mse=run.environment.max_test_mse)
-    return retrain_on_drift(run.warehouse, policy, boosting=run.boosting, now=run.args.now)
+    return retrain_on_drift(run.warehouse, policy, deployment=run.deployment, boosting=run.boosting, now=run.args.now)
 
 
 @_command("expire-versions", *_IN_WAREHOUSE, "--expiry-days")
 def _expire_versions(run: Run) -> DataFrame:
-    """Drop old, unused models and datasets from the catalogue."""
+    """Take old, unused models and datasets out of use."""
     return Registry(run.warehouse).expire(run.args.now or utc_now(), run.args.expiry_days).drop("built_from")
 
 
-@_command("score", *_IN_WAREHOUSE, "--date", "--threshold", "--model-version", "--no-fallback")
+@_command("score", *_IN_WAREHOUSE, "--date", "--threshold", "--model-version", "--no-fallback", "--pin")
 def _score(run: Run) -> DataFrame:
     """Score every site for the earliest day without predictions."""
     return scoring.score_pending(
@@ -280,17 +327,25 @@ def _score(run: Run) -> DataFrame:
         threshold=run.threshold,
         model_version=run.args.model_version,
         fallback=not run.args.no_fallback,
+        deployment=run.deployment,
+        view_pins=dict(run.args.pin),
         now=run.args.now,
     )
 
 
-@_command("score-range", *_IN_WAREHOUSE, "--first", "--last", "--threshold", "--model-version")
+@_command("score-range", *_IN_WAREHOUSE, "--first", "--last", "--threshold", "--model-version", "--pin")
 def _score_range(run: Run) -> DataFrame:
     """Score every site over a range of days with one model version."""
-    args = run.args
     return scoring.score_range(
-        run.warehouse, args.first, args.last, threshold=run.threshold, model_version=args.model_version, now=args.now
-    )
+        run.warehouse,
+        run.args.first,
+        run.args.last,
+        threshold=run.threshold,
+        model_version=run.args.model_version,
+        deployment=run.deployment,
+        view_pins=dict(run.args.pin),
+        now=run.args.now,
+    ).records
 
 
 @_command("score-backlog", *_IN_WAREHOUSE, "--threshold")
@@ -305,16 +360,22 @@ def _write_predictions(run: Run) -> DataFrame:
     return scoring.write_predictions(run.warehouse, run.input.read_undeclared(STAGED_SCORES), run.args.score_column)
 
 
-@_command("evaluate", *_IN_WAREHOUSE, "--date", "--threshold")
+@_command("evaluate", *_IN_WAREHOUSE, "--date", "--threshold", "--closed-as-empty")
 def _evaluate(run: Run) -> DataFrame:
     """Evaluate the latest day that has outcomes."""
-    return actuals.evaluate_day(run.warehouse, run.args.date, run.threshold)
+    return actuals.evaluate_day(run.warehouse, run.args.date, run.threshold, closed_as_empty=run.args.closed_as_empty)
 
 
-@_command("backfill-actuals", *_IN_WAREHOUSE)
+@_command("backfill-actuals", *_IN_WAREHOUSE, "--closed-as-empty")
 def _backfill_actuals(run: Run) -> DataFrame:
     """Fill in outcomes that arrived late."""
-    return actuals.backfill_actuals(run.warehouse)
+    return actuals.backfill_actuals(run.warehouse, closed_as_empty=run.args.closed_as_empty)
+
+
+@_command("settle-closed-days", *_IN_WAREHOUSE, "--threshold")
+def _settle_closed_days(run: Run) -> DataFrame:
+    """Give every waiting forecast of a closed day an outcome, and show what became of the open alerts."""
+    return actuals.settle_closed_days(run.warehouse, run.threshold)
 
 
 @_command("overwrite-actuals", *_IN_WAREHOUSE)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,17 @@ def scoring_spine(sites: DataFrame, days: Collection[date]) -> DataFrame:
 def attach_features(
     spine: DataFrame, feature_set: FeatureSet, rows_of: Callable[[FeatureView], DataFrame]
 ) -> DataFrame:
-    """Add each view's features of the same site and day, or nulls. No row is added or lost."""
+    """Add each view's features of the same site and day, or nulls. No row is added or lost.
+
+    The views, which have one row per key, are put side by side first. The spine then takes part in a single join, in
+    which adaptive execution can split a hot key; in a chain of joins it would not.
+    """
     dataset = spine
-    for view in feature_set.views:
-        dataset = lookup_join(dataset, rows_of(view).select(*VIEW_KEY, *view.features), VIEW_KEY, "left")
+    if feature_set.views:
+        each_view = (rows_of(view).select(*VIEW_KEY, *view.features) for view in feature_set.views)
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), each_view)
+        features = (F.max(feature).alias(feature) for view in feature_set.views for feature in view.features)
+        dataset = lookup_join(spine, stacked.groupBy(*VIEW_KEY).agg(*features), VIEW_KEY, "left")
     if feature_set.adds_calendar:
         dataset = dataset.withColumns(calendar_features(F.col(TIME_COLUMN)))
     return dataset.select(*spine.columns, *feature_set.features)

@@ -4,12 +4,13 @@ Every window here runs over settled reports, so a site brings at most one row pe
 however often its reports were sent.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitecast.functions.dates import calendar_features, date_literal, falls_between
+from sitecast.functions.dates import calendar_features, date_literal, falls_between, is_weekday_of
 from sitecast.functions.metrics import flag
 from sitecast.network.occupancy import settled_occupancy
 from sitecast.operators.periods import last_day_subquery
@@ -41,12 +42,13 @@ def historical_features(occupancy: DataFrame, start: date = HISTORY_START) -> Da
 def temporal_features(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Calendar features, and the site's usual fill rate on that weekday over its whole history."""
     calendar = calendar_features(F.col("feature_date"))
-    same_weekday = Window.partitionBy("site_id", calendar["day_of_week"])
-    return _reports_since(occupancy, start).select(
+    same_weekday = Window.partitionBy("site_id", "day_of_week")
+    reports = _reports_since(occupancy, start).withColumns(calendar)
+    return reports.select(
         "site_id",
         "feature_date",
         F.col("feature_date").alias("updated_at"),
-        *(feature.alias(name) for name, feature in calendar.items()),
+        *calendar,
         F.avg("fill_rate").over(same_weekday).alias("avg_fill_rate_by_dow"),
         F.stddev_samp("fill_rate").over(same_weekday).alias("stddev_fill_rate_by_dow"),
     )
@@ -78,23 +80,29 @@ def leak_free_features(
     They exist on the morning of the day and are the same in training and in scoring. A day without a report
     counts as empty. Rows run from ``first``, by default the start of history, to ``last``, by default the day
     after the latest report.
+
+    Only the days wanted and the month before them are laid out and sorted. Older reports matter to the weekday
+    profile alone, so they are read for the weekdays wanted and reduced to one row per site and weekday.
     """
     tomorrow = F.date_add(last_day_subquery(occupancy, "occupancy_date"), 1)
+    since = max(start, first - timedelta(LONG_WINDOW)) if first else start
     days = _every_day(
-        _reports_since(occupancy, start), sites, date_literal(start), tomorrow if last is None else date_literal(last)
-    )
-    same_weekday = Window.partitionBy("site_id", F.dayofweek("feature_date")).orderBy("feature_date")
+        _reports_since(occupancy, since), sites, date_literal(since), tomorrow if last is None else date_literal(last)
+    ).withColumn("day_of_week", F.dayofweek("feature_date"))
+    same_weekday = Window.partitionBy("site_id", "day_of_week").orderBy("feature_date")
     earlier = same_weekday.rowsBetween(Window.unboundedPreceding, -1)
-    profile = {
-        "avg_fill_rate_by_dow": F.avg("fill_rate").over(earlier),
-        "stddev_fill_rate_by_dow": F.stddev_samp("fill_rate").over(earlier),
-    }
-    # Both kinds of window share this shuffle. Only the weekday profile needs all history; the costlier sliding
-    # windows see just the days wanted and the month before them.
+    mean, deviation = F.avg("fill_rate").over(earlier), F.stddev_samp("fill_rate").over(earlier)
+    if since > start:
+        is_older = F.col("occupancy_date") < date_literal(since)
+        older = occupancy.where(is_older & is_weekday_of(F.dayofweek("occupancy_date"), first, last))
+        days = days.join(_weekday_moments(_reports_since(older, start)), ["site_id", "day_of_week"], "left")
+        weeks = F.floor(F.datediff("feature_date", date_literal(start)) / 7)
+        mean, deviation = _pooled(F.col("older"), _moments(lambda measure: measure.over(earlier)), weeks)
+    profile = {"avg_fill_rate_by_dow": mean, "stddev_fill_rate_by_dow": deviation}
+    # Both kinds of window share this shuffle.
     return (
         days.repartition("site_id")
         .withColumns(profile)
-        .where(falls_between("feature_date", first and first - timedelta(LONG_WINDOW), None))
         .select(
             "site_id",
             "feature_date",
@@ -135,6 +143,28 @@ def _trend_features(rows_back: int) -> list[Column]:
     ]
 
 
+def _moments(evaluate: Callable[[Column], Column]) -> dict[str, Column]:
+    measures = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.min, "most": F.max}
+    return {name: evaluate(measure("fill_rate")) for name, measure in measures.items()}
+
+
+def _weekday_moments(reports: DataFrame) -> DataFrame:
+    moments = (value.alias(name) for name, value in _moments(lambda measure: measure).items())
+    weekday = F.dayofweek("feature_date").alias("day_of_week")
+    return reports.groupBy("site_id", weekday).agg(F.struct(*moments).alias("older"))
+
+
+def _pooled(older: Column, newer: dict[str, Column], days: Column) -> tuple[Column, Column]:
+    """The mean and sample deviation of so many days, given the moments of two groups of them; the rest are 0."""
+    groups = [[F.coalesce(group[name], F.lit(0)) for name in ("count", "mean", "variance")] for group in (older, newer)]
+    empty_days = days - sum(count for count, _, _ in groups)
+    mean = sum(count * own for count, own, _ in groups) / days
+    squares = sum(count * (variance + (own - mean) ** 2) for count, own, variance in groups) + empty_days * mean**2
+    zero = F.when(empty_days > 0, 0.0)
+    varies = F.least(older["least"], newer["least"], zero) < F.greatest(older["most"], newer["most"], zero)
+    return F.when(days > 0, mean), F.when(days > 1, F.when(varies, F.sqrt(squares / (days - 1))).otherwise(0.0))
+
+
 def _every_day(reports: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:
     """One row per known site and day from ``first`` to ``last``, with zeros where there is no report."""
     days = (

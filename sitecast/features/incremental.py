@@ -1,21 +1,40 @@
-"""Updating the stored historical features after new, late and corrected reports."""
+"""Updating stored feature views after new, late, corrected and removed rows, without rebuilding them."""
+
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.features.history import LONG_WINDOW, historical_features
-from sitecast.features.views import HISTORICAL, TIME_COLUMN, VIEW_KEY
-from sitecast.functions.dates import date_literal
+from sitecast.features.views import HISTORICAL, TIME_COLUMN, VIEW_KEY, FeatureView, Reach
+from sitecast.functions.dates import date_literal, falls_on
 from sitecast.operators.joins import broadcast_if_small
-from sitecast.operators.periods import distinct_days
+from sitecast.operators.periods import distinct_days, last_day
 from sitecast.session import checkpoint
 from sitecast.settings import HISTORY_START
+from sitecast.sources.schemas import OCCUPANCY
 from sitecast.sources.stored import StoredTable
+from sitecast.sources.tables import Tables
 
 # Windows count reports. This many days fill the longest one for a site that reports on half of all days.
 _USUAL_LOOKBACK_DAYS = 2 * LONG_WINDOW
 
 
+def update_days(
+    view: FeatureView, table: StoredTable, tables: Tables, changed: Sequence[date], parameters: Mapping[str, object]
+) -> None:
+    """Make a stored view equal to a rebuild, given the days, oldest first, on which its sources have changed."""
+    if view.reach is Reach.OWN_DAY:
+        table.rewrite(view.compute(tables, **parameters).where(falls_on(TIME_COLUMN, changed)), changed)
+    elif view is HISTORICAL and not parameters and not _has_lost_reports(table, tables, changed):
+        merge_fresh_reports(table, tables.occupancy, falls_on("occupancy_date", changed))
+    else:
+        first = _first_forecast_day_affected(table, tables, changed[0]) if view.takes_range else changed[0]
+        outdated = [day for day in table.days() if first is None or day >= first]
+        table.rewrite(view.compute(tables, first, None, **parameters), outdated)
+
+
 def merge_fresh_reports(view: StoredTable, occupancy: DataFrame, is_fresh: Column) -> DataFrame:
     """Make a stored historical view, built without the fresh rows of ``occupancy``, reflect all its rows.
 
@@ -44,6 +63,20 @@ def merge_fresh_reports(view: StoredTable, occupancy: DataFrame, is_fresh: Colum
     return merged.select(*VIEW_KEY, "change_type").join(refreshed, list(VIEW_KEY))
 
 
+def _has_lost_reports(table: StoredTable, tables: Tables, days: Sequence[date]) -> bool:
+    reported = tables.read_days(OCCUPANCY, days).select(*OCCUPANCY.key).toDF(*VIEW_KEY).distinct()
+    return not table.read_days(days).join(reported, list(VIEW_KEY), "left_anti").isEmpty()
+
+
+def _first_forecast_day_affected(table: StoredTable, tables: Tables, first_changed: date) -> date | None:
+    """For a view of earlier days only. It ends the day after the latest report, which may have moved either way."""
+    stored_through = table.last_day()
+    latest = last_day(tables.occupancy, "occupancy_date")
+    if stored_through is None or latest is None:
+        return None
+    return min(first_changed, stored_through, latest + timedelta(1)) + timedelta(1)
+
+
 def _touched_sites(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each site's ``first_touched`` day, and the day its history is ``needed_from`` to fill the windows there.
 

@@ -1,28 +1,30 @@
 """Feature views stored under versions.
 
-A version stands for a definition. Publishing never touches an existing one unless that is allowed, while
-refreshing keeps its rows in step with the source tables.
+A version stands for a definition: a view and the parameters that it was published with. Publishing never touches an
+existing version unless that is allowed, while refreshing keeps its rows in step with the source tables.
 """
 
+import uuid
 from collections.abc import Collection, Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecast.catalogue.registry import Artifact, Registry
-from sitecast.features.incremental import merge_fresh_reports
-from sitecast.features.views import HISTORICAL, TIME_COLUMN, VIEW_KEY, FeatureView
-from sitecast.functions.dates import utc_now
-from sitecast.operators.periods import distinct_days
+from sitecast.errors import VersionError
+from sitecast.features.incremental import update_days
+from sitecast.features.views import TIME_COLUMN, VIEW_KEY, FeatureView, Reach
+from sitecast.functions.dates import each_day, falls_between, utc_now
 from sitecast.session import in_parallel
 from sitecast.settings import Deployment
-from sitecast.sources.schemas import FEATURE_VIEW, OCCUPANCY, TableSpec, daily_table
+from sitecast.sources.schemas import FEATURE_VIEW, TableSpec, daily_table
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
 
+Digests = Mapping[str, Mapping[str, int]]
+
 
 def view_artifact(view: FeatureView, version: str) -> Artifact:
     return Artifact(FEATURE_VIEW, view.name, version)
@@ -32,6 +34,11 @@ def view_table_spec(name: str, schema: StructType) -> TableSpec:
     return daily_table(name, schema, VIEW_KEY, TIME_COLUMN)
 
 
+def require_enabled(views: Iterable[FeatureView], deployment: Deployment) -> None:
+    if disabled := [view.name for view in views if view.name in deployment.disabled]:
+        raise VersionError(f"This needs {', '.join(disabled)}, which the deployment has disabled")
+
+
 class FeatureStore:
     """The published feature views of one warehouse."""
 
@@ -47,18 +54,41 @@ class FeatureStore:
         outcomes = {view: self._outcome(view, deployment) for view in views}
         versions = {view: deployment.version_of(view.name) for view in views if outcomes[view] != "DISABLED"}
         to_write = [view for view in versions if outcomes[view] != "KEPT"]
-        sources = self._describe_sources(to_write)
-        in_parallel(self._spark, lambda view: self._write(view, versions[view], sources), to_write)
+        sources = self._source_digests(to_write)
+
+        def write(view: FeatureView) -> None:
+            self._write(view, versions[view], deployment.parameters.get(view.name, {}), sources)
+
+        in_parallel(self._spark, write, to_write)
         self._registry.register([view_artifact(*entry) for entry in versions.items()], now or utc_now())
         return outcomes
 
-    def read(self, view: FeatureView, version: str) -> DataFrame:
-        """The rows of a pinned version. Raises ``VersionError`` if it was never published."""
-        return self._open(view_artifact(view, version)).read()
+    def read(self, view: FeatureView, version: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows of a pinned version, of all days or of a range. Raises ``VersionError`` if it was never published.
+
+        A view that has rows for days without data is stored up to tomorrow. Days beyond that are computed by the
+        version's own definition.
+        """
+        artifact = view_artifact(view, version)
+        manifest = self._registry.require(artifact)
+        table = self._table(artifact, manifest)
+        if first and last:
+            rows = table.read_days(each_day(first, last))
+        else:
+            rows = table.read().where(falls_between(TIME_COLUMN, first, last))
+        if view.takes_range and last and not table.has_rows_on(last):
+            stored_through = table.last_day()
+            if stored_through is None or stored_through < last:
+                beyond = max(filter(None, (first, stored_through and stored_through + timedelta(1))), default=None)
+                rows = rows.unionByName(view.compute(self._warehouse, beyond, last, **manifest["parameters"]))
+        return rows
 
     def refresh(self, versions: Mapping[FeatureView, str]) -> dict[FeatureView, str]:
-        """Catch up with the source tables, and tell for each view whether it was CURRENT, MERGED or REBUILT."""
-        sources = self._describe_sources(versions)
+        """Catch up with the source tables, and tell for each view whether it was CURRENT, MERGED or REBUILT.
+
+        Changes are noticed from the listing of the tables' files. A merge rewrites only the days that they can affect.
+        """
+        sources = self._source_digests(versions)
         outcomes = in_parallel(self._spark, lambda view: self._refresh(view, versions[view], sources), versions)
         return dict(zip(versions, outcomes, strict=True))
 
@@ -68,16 +98,19 @@ class FeatureStore:
         return {view: artifact.version for view, artifact in resolved.items() if artifact is not None}
 
     def make_current(
-        self, views: Collection[FeatureView], pins: Mapping[str, str], now: datetime
+        self, views: Collection[FeatureView], deployment: Deployment, now: datetime
     ) -> dict[FeatureView, str]:
-        """An up-to-date version of every view. One that was never published gets its first version."""
-        versions = self.published(views, pins)
+        """An up-to-date version of every view. One that was never published is published as the deployment says.
+
+        Raises:
+            VersionError: A view is disabled, or pinned to a version that does not exist.
+        """
+        require_enabled(views, deployment)
+        versions = self.published(views, deployment.pins)
         self.refresh(versions)
         if unpublished := [view for view in views if view not in versions]:
-            first = Deployment()
-            self.publish(unpublished, first, now)
-            versions |= {view: first.version_of(view.name) for view in unpublished}
-        return versions
+            self.publish(unpublished, deployment, now)
+        return {view: versions.get(view) or deployment.version_of(view.name) for view in views}
 
     def _outcome(self, view: FeatureView, deployment: Deployment) -> str:
         if view.name in deployment.disabled:
@@ -86,54 +119,42 @@ class FeatureStore:
             return "CREATED"
         return "OVERWRITTEN" if deployment.allow_overwrite else "KEPT"
 
-    def _write(self, view: FeatureView, version: str, sources: Mapping[str, dict]) -> None:
-        rows = view.compute(self._warehouse)
-        with self._registry.writing(
-            view_artifact(view, version),
-            entity_keys=VIEW_KEY,
-            time_column=TIME_COLUMN,
-            features=view.features,
-            schema=rows.schema.jsonValue(),
-            sources={spec.name: sources[spec.name] for spec in view.sources},
-        ) as folder:
-            self._table(folder, rows.schema).overwrite(rows)
-
-    def _refresh(self, view: FeatureView, version: str, sources: Mapping[str, dict]) -> str:
+    def _write(self, view: FeatureView, version: str, parameters: Mapping[str, object], sources: Digests) -> None:
+        artifact, rows = view_artifact(view, version), view.compute(self._warehouse, **parameters)
+        facts = {
+            # Rows go to a new table, so an overwritten version stays readable until its manifest points there.
+            "table": f"rows-{uuid.uuid4().hex}",
+            "schema": rows.schema.jsonValue(),
+            "entity_keys": VIEW_KEY,
+            "time_column": TIME_COLUMN,
+            "features": view.features,
+            "parameters": dict(parameters),
+            "sources": {spec.name: sources[spec.name] for spec in view.sources},
+        }
+        with self._registry.writing(artifact, **facts):
+            self._table(artifact, facts).overwrite(rows)
+
+    def _refresh(self, view: FeatureView, version: str, sources: Digests) -> str:
         artifact = view_artifact(view, version)
-        built_on = self._registry.require(artifact)["sources"]
-        present = {name: sources[name] for name in built_on}
-        if present == built_on:
+        manifest = self._registry.require(artifact)
+        before, present = manifest["sources"], {spec.name: sources[spec.name] for spec in view.sources}
+        changed = {day for name in present for day, _ in before[name].items() ^ present[name].items()}
+        if not changed:
             return "CURRENT"
-        table = self._open(artifact)
-        is_merged = view is HISTORICAL and self._merge(table, built_on[OCCUPANCY.name], present[OCCUPANCY.name])
-        if not is_merged:
-            table.rewrite(view.compute(self._warehouse), distinct_days(table.read(), TIME_COLUMN))
+        table, parameters = self._table(artifact, manifest), manifest["parameters"]
+        # A change to a table without days, such as the sites, may affect every row.
+        is_merged = "" not in changed and view.reach is not Reach.ALL_DAYS
+        if is_merged:
+            update_days(view, table, self._warehouse, sorted(map(date.fromisoformat, changed)), parameters)
+        else:
+            table.replace(view.compute(self._warehouse, **parameters))
         self._registry.amend(artifact, sources=present)
         return "MERGED" if is_merged else "REBUILT"
 
-    def _merge(self, table: StoredTable, before: dict, after: dict) -> bool:
-        """Merge the reports loaded since ``before``, provided that they are all that has changed."""
-        occupancy = self._warehouse.occupancy
-        is_fresh = F.col("created_at") > F.lit(before["last_loaded_at"]).cast("timestamp_ntz")
-        only_additions = occupancy.where(is_fresh).count() == after["rows"] - before["rows"]
-        if only_additions:
-            merge_fresh_reports(table, occupancy, is_fresh)
-        return only_additions
-
-    def _describe_sources(self, views: Iterable[FeatureView]) -> dict[str, dict]:
-        """Each source table's row count and latest load time; any load or rollback changes one of them."""
-
-        def describe(spec: TableSpec) -> tuple[str, dict]:
-            state = self._warehouse.read(spec).agg(
-                F.count("*").alias("rows"), F.max("created_at").cast("string").alias("last_loaded_at")
-            )
-            return spec.name, state.first().asDict()
-
-        return dict(in_parallel(self._spark, describe, {spec for view in views for spec in view.sources}))
-
-    def _open(self, artifact: Artifact) -> StoredTable:
-        schema = StructType.fromJson(self._registry.require(artifact)["schema"])
-        return self._table(self._registry.folder(artifact), schema)
+    def _source_digests(self, views: Iterable[FeatureView]) -> Digests:
+        specs = {spec for view in views for spec in view.sources}
+        return dict(in_parallel(self._spark, lambda spec: (spec.name, self._warehouse.file_digests(spec)), specs))
 
-    def _table(self, folder: str, schema: StructType) -> StoredTable:
-        return StoredTable(Tables(self._spark, folder), view_table_spec("rows", schema))
+    def _table(self, artifact: Artifact, manifest: Mapping) -> StoredTable:
+        spec = view_table_spec(manifest["table"], StructType.fromJson(manifest["schema"]))
+        return StoredTable(Tables(self._spark, self._registry.folder(artifact)), spec)

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitecast.features import history, surroundings
-from sitecast.functions.dates import CALENDAR_FEATURES, falls_between
+from sitecast.functions.dates import CALENDAR_FEATURES, falls_between, is_weekday_of
 from sitecast.sources.schemas import ATTEMPTS, OCCUPANCY, PARCELS, SITES, TableSpec
 from sitecast.sources.tables import Tables
 
@@ -15,16 +17,25 @@ TIME_COLUMN = "feature_date"
 VIEW_KEY = ("site_id", TIME_COLUMN)
 
 
+class Reach(Enum):
+    """Which days of a view a change to one day of its sources can affect."""
+
+    OWN_DAY = auto()
+    FROM_THEN_ON = auto()
+    ALL_DAYS = auto()
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """How to compute some features, with at most one row per site and day.
 
     Attributes:
         name: The name under which versions are published.
-        build: Takes the ``sources`` as DataFrames, in their order.
+        build: Takes the ``sources`` as DataFrames, in their order, and any parameters by name.
         sources: The tables that the features depend on.
         features: The columns of the result that a model may use.
         takes_range: Whether ``build`` also takes the first and last day wanted, which may have no data yet.
+        reach: What has to be recomputed when a day of the sources changes.
     """
 
     name: str
@@ -32,13 +43,18 @@ class FeatureView:
     sources: tuple[TableSpec, ...]
     features: tuple[str, ...]
     takes_range: bool = False
+    reach: Reach = Reach.FROM_THEN_ON
 
-    def compute(self, tables: Tables, first: date | None = None, last: date | None = None) -> DataFrame:
+    def compute(
+        self, tables: Tables, first: date | None = None, last: date | None = None, **parameters: object
+    ) -> DataFrame:
         """The view's rows in a range of days, which Spark pushes into the scans unless history is needed."""
         inputs = [tables.read(spec) for spec in self.sources]
         if self.takes_range:
-            return self.build(*inputs, first, last)
-        return self.build(*inputs).where(falls_between(TIME_COLUMN, first, last))
+            return self.build(*inputs, first, last, **parameters)
+        rows = self.build(*inputs, **parameters).where(falls_between(TIME_COLUMN, first, last))
+        # A view that looks at the whole history of each weekday can still skip the other weekdays.
+        return rows.where(is_weekday_of(F.col("day_of_week"), first, last)) if "day_of_week" in self.features else rows
 
 
 @dataclass(frozen=True)
@@ -70,13 +86,18 @@ HISTORICAL = FeatureView(
     "historical_features", history.historical_features, (OCCUPANCY,), ("daily_deliveries", *_TRENDS)
 )
 TEMPORAL = FeatureView(
-    "temporal_features", history.temporal_features, (OCCUPANCY,), (*CALENDAR_FEATURES, *_WEEKDAY_PROFILE)
+    "temporal_features",
+    history.temporal_features,
+    (OCCUPANCY,),
+    (*CALENDAR_FEATURES, *_WEEKDAY_PROFILE),
+    reach=Reach.ALL_DAYS,
 )
 GEOSPATIAL = FeatureView(
     "geospatial_features",
     surroundings.geospatial_features,
     (PARCELS, SITES),
     ("num_nearby_competing_sites", "total_nearby_site_capacity", "daily_parcel_demand", "demand_capacity_ratio"),
+    reach=Reach.OWN_DAY,
 )
 LEAK_FREE = FeatureView(
     "leak_free_features",

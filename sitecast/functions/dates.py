@@ -46,6 +46,13 @@ def falls_between(column: str, first: date | None, last: date | None) -> Column:
     return from_first if last is None else from_first & (F.col(column) <= date_literal(last))
 
 
+def is_weekday_of(day_of_week: Column, first: date | None, last: date | None) -> Column:
+    """Whether a range of days holds that weekday, numbered from Sunday, 1. An open range holds them all."""
+    if first is None or last is None or (last - first).days >= 6:
+        return F.lit(True)
+    return day_of_week.isin([day.isoweekday() % 7 + 1 for day in each_day(first, last)])
+
+
 def calendar_features(day: Column) -> dict[str, Column]:
     """The calendar features of ``day`` by name. Weekdays run from Sunday, 1, to Saturday, 7."""
     return {

@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitecast.catalogue.registry import Artifact, Registry
-from sitecast.datasets.assembly import LABEL, build_dataset, scoring_spine
-from sitecast.errors import NoDataError
+from sitecast.datasets.assembly import LABEL, scoring_spine
+from sitecast.datasets.snapshots import run_snapshot
+from sitecast.errors import NoDataError, VersionError
 from sitecast.features.views import FORECAST, TIME_COLUMN, VIEW_KEY
 from sitecast.functions.dates import each_day, falls_between, falls_on, utc_now
 from sitecast.functions.metrics import GOOD_MAE
-from sitecast.jobs.scoring import store_forecasts
+from sitecast.jobs.scoring import as_trained, store_forecasts
 from sitecast.models import gate
 from sitecast.models.boosting import DEFAULT_BOOSTING, SCORE, Boosting, FillRateModel
 from sitecast.monitoring.drift import DRIFT_LIMIT
@@ -24,15 +23,30 @@ from sitecast.monitoring.health import DRIFT_MEASURES, daily_health
 from sitecast.monitoring.ingest import logged_days
 from sitecast.network.occupancy import settled_occupancy
 from sitecast.operators.periods import distinct_days
-from sitecast.session import checkpoint, small_frame
-from sitecast.settings import BASE, MODEL_NAME
-from sitecast.sources.schemas import MODEL, MORNING, OCCUPANCY
+from sitecast.session import small_frame
+from sitecast.settings import BASE, MODEL_NAME, Deployment
+from sitecast.sources import schemas
+from sitecast.sources.schemas import BIGINT, DATE, DOUBLE, MODEL, MORNING, OCCUPANCY, PREDICTIONS, STRING
 from sitecast.sources.warehouse import Warehouse
 
-_REPORT = (
-    "prediction_date date, model_version string, sites_scored bigint, predictions_evaluated bigint, mae double, "
-    "trailing_mae double, fill_rate_psi double, demand_psi double, retrain_reason string, "
-    "champion_mse double, challenger_mse double, decision string"
+MODEL_HEALTH = schemas.daily_table(
+    "model_health",
+    schemas.columns(
+        prediction_date=DATE,
+        model_version=STRING,
+        sites_scored=BIGINT,
+        predictions_evaluated=BIGINT,
+        mae=DOUBLE,
+        trailing_mae=DOUBLE,
+        fill_rate_psi=DOUBLE,
+        demand_psi=DOUBLE,
+        retrain_reason=STRING,
+        champion_mse=DOUBLE,
+        challenger_mse=DOUBLE,
+        decision=STRING,
+    ),
+    key=("prediction_date",),
+    date_column="prediction_date",
 )
 
 
@@ -74,26 +88,41 @@ def retrain_on_drift(
     warehouse: Warehouse,
     policy: RetrainingPolicy = DEFAULT_POLICY,
     *,
+    deployment: Deployment = BASE.deployment,
     boosting: Boosting = DEFAULT_BOOSTING,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Run the loop over the logged mornings, from the first that has recent labels to train on.
+    """Serve the logged mornings that no earlier run has finished, with the promoted model and then its successors.
 
     Each evening the serving model's trailing error and the drift of fill rates and demand are checked. If a
     limit is passed, a challenger is fitted on earlier labels and tested on that day's. It is promoted, and serves
-    from the next morning, only if it passes the quality gate and is no worse than the serving model. No step uses
-    a label from a later day.
+    from the next morning, only if it passes the quality gate and is no worse than the serving model. Without a
+    promoted model, nothing is served until a first one has passed the gate. No step uses a label from a later day,
+    so mornings that the promoted model has learned from are left out. Successors keep its feature view versions.
 
-    Versions are named after their last training day. A later run loads those that it finds and adds only the
-    forecasts that are missing, so the job can be resumed after a stop or run every morning.
+    A day is finished once it or a later one has outcomes, so the job can be run at any time and resumed after a stop.
 
     Returns:
-        One row per day with the serving version, its errors and drift, and any retraining decided that evening.
-        It is also stored as ``model_health``.
+        One row per day served, with the version, its errors and drift, and any retraining decided that evening.
+        The rows of all runs are kept in ``model_health``.
     """
+    registry, now = Registry(warehouse), now or utc_now()
+    finished = sorted(warehouse.table(MODEL_HEALTH).read().collect())
+    while finished and not (finished[-1].predictions_evaluated or finished[-1].decision == gate.PROMOTE):
+        finished.pop()
+    promoted = registry.promoted(MODEL_NAME)
+    if finished and finished[-1].decision == gate.PROMOTE and finished[-1].model_version == promoted.version:
+        # The last run stopped between recording this decision and carrying it out.
+        promoted = _challenger_of(finished[-1].prediction_date, policy)
+        registry.promote(promoted, now)
+    champion = promoted and _Version.load(registry, promoted)
+
+    served_through = max(finished[-1][0] if finished else date.min, champion.trained_on[1] if champion else date.min)
     mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
-    report = _Loop(warehouse, mornings, policy, boosting, now or utc_now()).run() if mornings else []
-    return warehouse.save_report("model_health", small_frame(warehouse.spark, report, _REPORT).coalesce(1))
+    if days := [day for day in mornings if day > served_through]:
+        pinned = as_trained(warehouse, promoted, deployment) if promoted else deployment
+        _Loop(warehouse, days, champion, policy, pinned, boosting, now).run(_last_retrained(finished))
+    return warehouse.table(MODEL_HEALTH).read_days(days)
 
 
 class _Version(NamedTuple):
@@ -101,7 +130,15 @@ class _Version(NamedTuple):
 
     artifact: Artifact
     model: FillRateModel
-    trained_on: tuple[date, date]
+    trained_on: tuple[date | None, date]
+
+    @classmethod
+    def load(cls, registry: Registry, artifact: Artifact) -> "_Version":
+        model = FillRateModel.load(registry, artifact)
+        if model.feature_set_name != FORECAST.name:
+            raise VersionError(f"The {artifact} uses same-day features and cannot forecast")
+        first, last = (day and date.fromisoformat(day) for day in registry.require(artifact)["trained_on"])
+        return cls(artifact, model, (first, last))
 
 
 class _Retraining(NamedTuple):
@@ -117,95 +154,123 @@ def _days_up_to(last: date, length: int) -> tuple[date, date]:
     return last - timedelta(length - 1), last
 
 
+def _challenger_of(evening: date, policy: RetrainingPolicy) -> Artifact:
+    """Versions are named after their last training day."""
+    return Artifact(MODEL, MODEL_NAME, f"through_{evening - timedelta(policy.test_days):%Y%m%d}")
+
+
+def _last_retrained(finished: Sequence[Row]) -> date | None:
+    """The last evening on which a challenger was tried, or else the one before the loop began."""
+    if not finished:
+        return None
+    tried = (row.prediction_date for row in finished if row.decision)
+    return max(tried, default=finished[0].prediction_date - timedelta(1))
+
+
 class _Loop:
     """One run of the loop. A model is watched over all remaining days in one query, not in one query per day."""
 
     def __init__(
-        self, warehouse: Warehouse, mornings: list[date], policy: RetrainingPolicy, boosting: Boosting, now: datetime
+        self,
+        warehouse: Warehouse,
+        mornings: list[date],
+        champion: _Version | None,
+        policy: RetrainingPolicy,
+        deployment: Deployment,
+        boosting: Boosting,
+        now: datetime,
     ) -> None:
         self._warehouse, self._registry = warehouse, Registry(warehouse)
-        self._mornings, self._policy, self._boosting, self._now = mornings, policy, boosting, now
-        days = sorted({day for last in mornings for day in each_day(last - timedelta(policy.training_days), last)})
-        labels = settled_occupancy(warehouse.occupancy).select(*OCCUPANCY.key, LABEL).toDF(*VIEW_KEY, LABEL)
+        self._mornings, self._champion = mornings, champion
+        self._policy, self._boosting, self._now = policy, boosting, now
+        span = max(policy.training_days + policy.test_days, policy.watch_days) + 1
+        ends = [*mornings, champion.trained_on[1]] if champion else mornings
+        days = sorted({day for last in ends for day in each_day(*_days_up_to(last, span))})
+        reports = settled_occupancy(warehouse.read_days(OCCUPANCY, days))
+        labels = reports.select(*OCCUPANCY.key, LABEL).toDF(*VIEW_KEY, LABEL)
         spine = scoring_spine(warehouse.sites, days).join(labels, list(VIEW_KEY), "left")
-        self._panel = checkpoint(build_dataset(spine, warehouse, FORECAST, days[0], days[-1]))
+        self._dataset = run_snapshot(warehouse, FORECAST, spine, days[0], days[-1], deployment, now)
+        self._panel = self._dataset.rows
         self._labelled = self._panel.where(F.col(LABEL).isNotNull())
 
-    def run(self) -> list[tuple]:
-        days = self._days_with_a_model()
-        if not days:
-            return []
-        last_retrained = days[0] - timedelta(1)
-        champion = self._fit_or_load(last_retrained)
-        self._keep(champion)
-        health = self._watch(champion, days)
-        report, served_by = [], {}
-        for position, day in enumerate(days):
-            today, served_by[day], retraining = health[day], champion, _Retraining()
-            has_rested = (day - last_retrained).days >= self._policy.watch_days
-            if has_rested and (reason := self._policy.reason_to_retrain(today)):
-                last_retrained = day
-                champion, retraining = self._challenge(champion, day, reason)
-            if retraining.decision == gate.PROMOTE:
-                health = self._watch(champion, days[position + 1 :])
-            report.append((*today, *retraining))
-        self._store_forecasts(served_by)
-        self._registry.promote(champion.artifact, self._now)
-        return report
-
-    def _days_with_a_model(self) -> list[date]:
-        labelled = set(distinct_days(self._labelled, TIME_COLUMN))
+    def run(self, last_retrained: date | None) -> None:
+        champion, days = (self._champion, self._mornings) if self._champion else self._first_model()
+        while days:
+            last_retrained = last_retrained or days[0] - timedelta(1)
+            health, term, successor = self._watch(champion, days), [], None
+            for day in days:
+                retraining = _Retraining()
+                has_rested = (day - last_retrained).days >= self._policy.watch_days
+                if has_rested and (reason := self._policy.reason_to_retrain(health[day])):
+                    last_retrained = day
+                    successor, retraining = self._challenge(champion, day, reason)
+                term.append((*health[day], *retraining))
+                if successor:
+                    break
+            self._record(champion, days[: len(term)], term)
+            if successor:
+                self._registry.promote(successor.artifact, self._now)
+            champion, days = successor, days[len(term) :]
+
+    def _first_model(self) -> tuple[_Version | None, list[date]]:
+        """The first model to pass the gate on the evening before a morning, and the mornings from then on."""
+        rests_until = date.min
         for position, day in enumerate(self._mornings):
-            if labelled.intersection(each_day(*_days_up_to(day - timedelta(1), self._policy.training_days))):
-                return self._mornings[position:]
-        return []
-
-    def _fit_or_load(self, last: date) -> _Version:
-        artifact = Artifact(MODEL, MODEL_NAME, f"through_{last:%Y%m%d}")
-        trained_on = _days_up_to(last, self._policy.training_days)
-        if self._registry.manifest(artifact):
-            return _Version(artifact, FillRateModel.load(self._registry, artifact), trained_on)
-        rows = self._labelled.where(falls_between(TIME_COLUMN, *trained_on))
-        return _Version(artifact, FillRateModel.fit(rows, FORECAST, self._boosting), trained_on)
-
-    def _keep(self, version: _Version, **facts: object) -> None:
-        if not self._registry.manifest(version.artifact):
-            version.model.save(self._registry, version.artifact, trained_on=version.trained_on, **facts)
-        self._registry.register([version.artifact], self._now)
+            if day >= rests_until:
+                model, tried = self._challenge(None, day - timedelta(1), "no model")
+                if model:
+                    self._registry.promote(model.artifact, self._now)
+                    return model, self._mornings[position:]
+                if tried.challenger_mse is not None:
+                    rests_until = day + timedelta(self._policy.watch_days)
+        return None, []
 
     def _watch(self, version: _Version, days: Sequence[date]) -> dict[date, Row]:
-        """What would be seen on each of the days if this version served all of them."""
-        if not days:
-            return {}
-        first_seen, _ = _days_up_to(days[0], self._policy.watch_days)
-        scored = self._scored(version, self._panel.where(falls_between(TIME_COLUMN, first_seen, None)))
-        served = scored.withColumn(SCORE, F.when(falls_on(TIME_COLUMN, days), F.col(SCORE)))
-        training = self._panel.where(falls_between(TIME_COLUMN, *version.trained_on))
-        return {row.prediction_date: row for row in daily_health(served, training, self._policy.watch_days).collect()}
-
-    def _challenge(self, champion: _Version, day: date, reason: str) -> tuple[_Version, _Retraining]:
-        """Fit a challenger on the evening of ``day``, and return the version that serves from then on."""
+        """What would be seen on each of the days if this version served all of them, after what it served before."""
+        name, (first_seen, _) = version.artifact.version, _days_up_to(days[0], self._policy.watch_days)
+        stored = self._warehouse.table(PREDICTIONS).read_days(each_day(first_seen, days[0] - timedelta(1)))
+        earlier = stored.where(F.col("model_version") == name).select("site_id", "prediction_date", SCORE)
+        seen = self._panel.where(falls_between(TIME_COLUMN, first_seen, None))
+        is_new = falls_on(TIME_COLUMN, days)
+        served = version.model.score(seen.where(is_new)).unionByName(
+            seen.where(~is_new).join(earlier.toDF(*VIEW_KEY, SCORE), list(VIEW_KEY), "left")
+        )
+        # Drift is measured against the days that the model learned from, or the latest of them if they are many.
+        latest_learned = _days_up_to(version.trained_on[1], self._policy.training_days)
+        is_learned = falls_between(TIME_COLUMN, *version.trained_on) & falls_between(TIME_COLUMN, *latest_learned)
+        named, training = served.withColumn("model_version", F.lit(name)), self._panel.where(is_learned)
+        return {row.prediction_date: row for row in daily_health(named, training, self._policy.watch_days).collect()}
+
+    def _challenge(self, champion: _Version | None, day: date, reason: str) -> tuple[_Version | None, _Retraining]:
+        """Fit a challenger on the evening of ``day``. If it wins, it is saved and returned."""
+        held_out = self._labelled.where(falls_between(TIME_COLUMN, *_days_up_to(day, self._policy.test_days)))
+        if held_out.isEmpty():
+            return None, _Retraining(reason, decision=gate.ALERT)
         try:
-            challenger = self._fit_or_load(day - timedelta(self._policy.test_days))
+            challenger = self._fit_or_load(day)
         except NoDataError:
-            return champion, _Retraining(reason, decision=gate.ALERT)
-        held_out = self._labelled.where(falls_between(TIME_COLUMN, *_days_up_to(day, self._policy.test_days)))
-        old, new = (version.model.measure(held_out).first() for version in (champion, challenger))
-        limit = self._policy.max_test_mse if old.mse is None else min(old.mse, self._policy.max_test_mse)
-        if new.mse is None or new.mse > limit:
+            return None, _Retraining(reason, decision=gate.ALERT)
+        new = challenger.model.measure(held_out).first()
+        old_mse = champion.model.measure(held_out).first().mse if champion else None
+        limit = min(old_mse, self._policy.max_test_mse) if champion else self._policy.max_test_mse
+        if new.mse > limit:
             gate.record_failure(self._warehouse, challenger.artifact.version, new.mse, limit)
-            return champion, _Retraining(reason, old.mse, new.mse, gate.ALERT)
-        self._keep(challenger, metrics={"test": new.asDict()})
-        return challenger, _Retraining(reason, old.mse, new.mse, gate.PROMOTE)
-
-    def _store_forecasts(self, served_by: dict[date, _Version]) -> None:
-        terms = [
-            self._scored(version, self._panel.where(falls_on(TIME_COLUMN, days)))
-            for version, days in groupby(served_by, served_by.get)
-        ]
-        forecasts = reduce(DataFrame.unionByName, terms)
-        store_forecasts(self._warehouse, forecasts, served_by, F.col("model_version"), self._now)
-
-    @staticmethod
-    def _scored(version: _Version, rows: DataFrame) -> DataFrame:
-        return version.model.score(rows).withColumn("model_version", F.lit(version.artifact.version))
+            return None, _Retraining(reason, old_mse, new.mse, gate.ALERT)
+        if not self._registry.manifest(challenger.artifact):
+            facts = {"trained_on": challenger.trained_on, "metrics": {"test": new.asDict()}}
+            challenger.model.save(self._registry, challenger.artifact, self._dataset, **facts)
+        return challenger, _Retraining(reason, old_mse, new.mse, gate.PROMOTE)
+
+    def _fit_or_load(self, evening: date) -> _Version:
+        artifact = _challenger_of(evening, self._policy)
+        if self._registry.manifest(artifact):
+            return _Version.load(self._registry, artifact)
+        trained_on = _days_up_to(evening - timedelta(self._policy.test_days), self._policy.training_days)
+        rows = self._labelled.where(falls_between(TIME_COLUMN, *trained_on))
+        return _Version(artifact, FillRateModel.fit(rows, FORECAST, self._boosting), trained_on)
+
+    def _record(self, version: _Version, days: Sequence[date], report: Sequence[tuple]) -> None:
+        """Store the forecasts of one version's days, and then the report that marks them as served."""
+        forecasts = version.model.score(self._panel.where(falls_on(TIME_COLUMN, days)))
+        store_forecasts(self._warehouse, forecasts, days, F.lit(version.artifact.version), self._now)
+        self._warehouse.table(MODEL_HEALTH).rewrite(small_frame(self._warehouse.spark, report, MODEL_HEALTH.schema))

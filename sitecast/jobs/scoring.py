@@ -1,15 +1,16 @@
 """Making forecasts and storing them as prediction records."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.catalogue.registry import Registry
-from sitecast.datasets.assembly import build_dataset, scoring_spine
-from sitecast.datasets.snapshots import scoring_snapshot
+from sitecast.catalogue.registry import Artifact, Registry
+from sitecast.datasets.snapshots import Snapshot, scoring_snapshot
 from sitecast.errors import SchemaError, VersionError
 from sitecast.features.views import FEATURE_SETS, TIME_COLUMN
 from sitecast.functions.dates import each_day, timestamp_literal, utc_now
@@ -21,7 +22,7 @@ from sitecast.monitoring.ingest import unscored_days
 from sitecast.operators.aggregates import greatest_per_key
 from sitecast.operators.periods import distinct_days
 from sitecast.session import checkpoint
-from sitecast.settings import ALERT_THRESHOLD, MODEL_NAME
+from sitecast.settings import ALERT_THRESHOLD, BASE, MODEL_NAME, Deployment
 from sitecast.sources.schemas import MODEL, PREDICTIONS
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
@@ -29,6 +30,13 @@ from sitecast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class ScoringRun(NamedTuple):
+    """A model version's stored records of some days, with ``is_alert``, and the features that it was given."""
+
+    records: DataFrame
+    snapshot: Snapshot
+
+
 def pending_days(tables: Tables) -> list[date]:
     """The days that wait for predictions, oldest first."""
     return distinct_days(unscored_days(tables.ingest_log, tables.predictions), "batch_date")
@@ -41,25 +49,26 @@ def score_pending(
     threshold: float = ALERT_THRESHOLD,
     model_version: str | None = None,
     fallback: bool = True,
+    deployment: Deployment = BASE.deployment,
+    view_pins: Mapping[str, str] | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
     """Score every site for one day, by default the earliest pending one. Does nothing if none is pending.
 
-    The model is the pinned version, else the promoted one, else, if ``fallback`` allows, the newest. The day's
-    features are kept as a snapshot, so the forecast can be reproduced after late rows have changed history.
+    The model is the pinned version, else the promoted one, else, if ``fallback`` allows, the newest. Its features
+    come from the view versions that it was trained on, unless ``view_pins`` names others. They are kept as a snapshot,
+    so the forecast can be reproduced after late rows have changed history.
 
     Returns:
         The day's stored records of that version, with ``is_alert``.
     """
-    now = now or utc_now()
     day = day or next(iter(pending_days(warehouse)), None)
     if day is None:
         log.info("No day is waiting for predictions")
         return no_records(warehouse)
-    version, model = _load_model(warehouse, model_version, fallback)
-    snapshot = scoring_snapshot(warehouse, FEATURE_SETS[model.feature_set_name], day, now)
-    store_forecasts(warehouse, model.score(snapshot.rows), [day], F.lit(version), now)
-    return _report(warehouse, [day], version, threshold)
+    model = _resolve_model(warehouse, model_version, fallback)
+    pinned = as_trained(warehouse, model, deployment, view_pins)
+    return _score(warehouse, model, day, None, pinned, threshold, now).records
 
 
 def score_range(
@@ -69,15 +78,20 @@ def score_range(
     *,
     threshold: float = ALERT_THRESHOLD,
     model_version: str | None = None,
+    deployment: Deployment = BASE.deployment,
+    view_pins: Mapping[str, str] | None = None,
     now: datetime | None = None,
-) -> DataFrame:
-    """Score every site on each day of a range with one saved version, and return that version's records."""
-    days = each_day(first, last)
-    version, model = _load_model(warehouse, model_version, fallback=True)
-    spine = scoring_spine(warehouse.sites, days)
-    rows = build_dataset(spine, warehouse, FEATURE_SETS[model.feature_set_name], first, last)
-    store_forecasts(warehouse, model.score(rows), days, F.lit(version), now or utc_now())
-    return _report(warehouse, days, version, threshold)
+) -> ScoringRun:
+    """Score every site on each day of a range with one saved version, as :func:`score_pending` does for one day."""
+    model = _resolve_model(warehouse, model_version, fallback=True)
+    return _score(warehouse, model, first, last, as_trained(warehouse, model, deployment, view_pins), threshold, now)
+
+
+def as_trained(
+    warehouse: Warehouse, model: Artifact, deployment: Deployment, view_pins: Mapping[str, str] | None = None
+) -> Deployment:
+    """The deployment, pinned to the view versions that a model was trained on, apart from any ``view_pins``."""
+    return replace(deployment, pins={**Registry(warehouse).require(model)["views"], **(view_pins or {})})
 
 
 def score_backlog(
@@ -139,12 +153,28 @@ def _not_among(records: DataFrame, stored: DataFrame) -> DataFrame:
     return records.join(stored.select(*PREDICTIONS.key).distinct(), list(PREDICTIONS.key), "left_anti")
 
 
-def _load_model(warehouse: Warehouse, pinned: str | None, fallback: bool) -> tuple[str, FillRateModel]:
-    registry = Registry(warehouse)
-    artifact = registry.resolve(MODEL, MODEL_NAME, pinned, fallback=fallback)
+def _resolve_model(warehouse: Warehouse, pinned: str | None, fallback: bool) -> Artifact:
+    artifact = Registry(warehouse).resolve(MODEL, MODEL_NAME, pinned, fallback=fallback)
     if artifact is None:
         raise VersionError(f"Model {MODEL_NAME} has no version yet; train one first")
-    return artifact.version, FillRateModel.load(registry, artifact)
+    return artifact
+
+
+def _score(
+    warehouse: Warehouse,
+    artifact: Artifact,
+    day: date,
+    through: date | None,
+    deployment: Deployment,
+    threshold: float,
+    now: datetime | None,
+) -> ScoringRun:
+    model, now = FillRateModel.load(Registry(warehouse), artifact), now or utc_now()
+    feature_set = FEATURE_SETS[model.feature_set_name]
+    snapshot = scoring_snapshot(warehouse, feature_set, day, through, deployment=deployment, now=now)
+    days = each_day(*snapshot.bounds)
+    store_forecasts(warehouse, model.score(snapshot.rows), days, F.lit(artifact.version), now)
+    return ScoringRun(_report(warehouse, days, artifact.version, threshold), snapshot)
 
 
 def _report(warehouse: Warehouse, days: Collection[date], version: str, threshold: float) -> DataFrame:

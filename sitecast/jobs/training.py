@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitecast.catalogue.registry import Artifact, Registry, version_at
-from sitecast.datasets.assembly import build_dataset, label_spine
-from sitecast.datasets.snapshots import training_snapshots
+from sitecast.datasets.assembly import label_spine
+from sitecast.datasets.snapshots import run_snapshot, training_snapshots
 from sitecast.errors import NoDataError
 from sitecast.features.views import FORECAST, TIME_COLUMN, FeatureSet
 from sitecast.functions.dates import falls_between, utc_now
 from sitecast.models import gate
 from sitecast.models.boosting import DEFAULT_BOOSTING, Boosting, FillRateModel
 from sitecast.operators.periods import last_day
-from sitecast.session import checkpoint, small_frame
-from sitecast.settings import BASE, MODEL_NAME, SplitDays
+from sitecast.session import small_frame
+from sitecast.settings import BASE, MODEL_NAME, Deployment, SplitDays
 from sitecast.sources.schemas import MODEL
 from sitecast.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def train_and_promote(
     split_days: SplitDays = BASE.split_days,
     max_test_mse: float = BASE.max_test_mse,
     dataset_version: str | None = None,
-    view_pins: Mapping[str, str] | None = None,
+    deployment: Deployment = BASE.deployment,
     feature_set: FeatureSet = FORECAST,
     boosting: Boosting = DEFAULT_BOOSTING,
     now: datetime | None = None,
@@ -45,6 +45,7 @@ def train_and_promote(
 
     A model that passes is saved with its metrics and lineage and becomes the default. One that fails never
     reaches storage, so it leaves an alert and no files. Expired versions are cleared whatever happens.
+    ``dataset_version`` pins the dataset, and ``deployment.pins`` the feature views.
 
     Returns:
         One row per split that has labels, with its bounds, the model's error, a baseline and the decision.
@@ -55,16 +56,17 @@ def train_and_promote(
     registry, now = Registry(warehouse), now or utc_now()
     try:
         snapshots = training_snapshots(
-            warehouse, feature_set, split_days, version=dataset_version, view_pins=view_pins, now=now
+            warehouse, feature_set, split_days, version=dataset_version, deployment=deployment, now=now
         )
         splits = {name: snapshots[name] for name in split_days.periods}
-        model = FillRateModel.fit(splits["train"].rows, feature_set, boosting)
+        train = splits["train"]
+        model = FillRateModel.fit(train.rows, feature_set, boosting)
         measured = _measure_splits(model, {name: split.rows for name, split in splits.items()}, max_test_mse)
         artifact = Artifact(MODEL, MODEL_NAME, version_at(now))
         test = measured.get("test")
         decision = test.decision if test else gate.ALERT
         if decision == gate.PROMOTE:
-            model.save(registry, artifact, [splits["train"].artifact], metrics=_as_metrics(measured))
+            model.save(registry, artifact, train, trained_on=train.bounds, metrics=_as_metrics(measured))
             registry.promote(artifact, now)
             log.info("Promoted %s", artifact)
         else:
@@ -84,7 +86,9 @@ def train_on_range(
     first: date | None,
     last: date,
     *,
+    version: str | None = None,
     promote: bool = False,
+    deployment: Deployment = BASE.deployment,
     boosting: Boosting = DEFAULT_BOOSTING,
     now: datetime | None = None,
 ) -> Artifact:
@@ -96,9 +100,9 @@ def train_on_range(
         NoDataError: The range has no labels.
     """
     registry, now = Registry(warehouse), now or utc_now()
-    rows = checkpoint(build_dataset(label_spine(warehouse.occupancy), warehouse, FORECAST, first, last))
-    artifact = Artifact(MODEL, MODEL_NAME, version_at(now))
-    FillRateModel.fit(rows, FORECAST, boosting).save(registry, artifact, trained_on=(first, last))
+    dataset = run_snapshot(warehouse, FORECAST, label_spine(warehouse.occupancy), first, last, deployment, now)
+    artifact = Artifact(MODEL, MODEL_NAME, version or version_at(now))
+    FillRateModel.fit(dataset.rows, FORECAST, boosting).save(registry, artifact, dataset, trained_on=(first, last))
     if promote:
         registry.promote(artifact, now)
     else:
@@ -111,6 +115,7 @@ def try_feature_set(
     feature_set: FeatureSet,
     *,
     split_days: SplitDays = BASE.split_days,
+    deployment: Deployment = BASE.deployment,
     boosting: Boosting = DEFAULT_BOOSTING,
     now: datetime | None = None,
 ) -> DataFrame:
@@ -122,17 +127,20 @@ def try_feature_set(
     Raises:
         NoDataError: The train split has no labels.
     """
+    registry, now = Registry(warehouse), now or utc_now()
     latest = last_day(warehouse.occupancy, "occupancy_date")
     if latest is None:
         raise NoDataError("There is no occupancy to train on")
     bounds = {name: period.dates(latest) for name, period in split_days.periods.items()}
-    rows = checkpoint(build_dataset(label_spine(warehouse.occupancy), warehouse, feature_set, bounds["train"][0]))
-    splits = {name: rows.where(falls_between(TIME_COLUMN, *days)) for name, days in bounds.items()}
+    labels = label_spine(warehouse.occupancy)
+    dataset = run_snapshot(warehouse, feature_set, labels, bounds["train"][0], latest, deployment, now)
+    splits = {name: dataset.rows.where(falls_between(TIME_COLUMN, *days)) for name, days in bounds.items()}
     model = FillRateModel.fit(splits.pop("train"), feature_set, boosting)
     metrics = _as_metrics(_measure_splits(model, splits, BASE.max_test_mse))
     log.info("Errors with the %s features: %s", feature_set.name, metrics)
-    artifact = Artifact(MODEL, f"{feature_set.name}_trial", version_at(now or utc_now()))
-    model.save(Registry(warehouse), artifact, trained_on=bounds["train"], metrics=metrics)
+    artifact = Artifact(MODEL, f"{feature_set.name}_trial", version_at(now))
+    model.save(registry, artifact, dataset, trained_on=bounds["train"], metrics=metrics)
+    registry.register([artifact], now)
     return model.score(splits["test"])
 
 

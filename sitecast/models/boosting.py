@@ -1,6 +1,5 @@
 """Gradient-boosted trees for the fill rate, fitted and applied by MLlib across the cluster."""
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.datasets.assembly import LABEL
+from sitecast.datasets.snapshots import Snapshot
 from sitecast.errors import NoDataError, VersionError
 from sitecast.features.views import FeatureSet
 from sitecast.functions import metrics
@@ -22,9 +22,6 @@ SCORE = "predicted_fill_rate"
 # MLlib takes no nulls. A value far below any real one lets a tree give missing features their own branch.
 _MISSING = -1e9
 
-# Each task sends a full set of histograms per tree level, which is not worth doing for fewer rows.
-_MIN_ROWS_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -66,8 +63,7 @@ class FillRateModel:
             minInstancesPerNode=boosting.min_rows_per_leaf,
             seed=boosting.seed,
         )
-        tasks = math.ceil(row_count / _MIN_ROWS_PER_TASK)
-        ensemble = regressor.fit(_with_vector(rows.coalesce(tasks), feature_set.features))
+        ensemble = regressor.fit(_with_vector(rows, feature_set.features))
         return cls(feature_set.name, feature_set.features, mean_label, boosting, ensemble)
 
     @classmethod
@@ -77,17 +73,19 @@ class FillRateModel:
         boosting = Boosting(**saved["boosting"])
         return cls(saved["feature_set"], saved["features"], saved["mean_label"], boosting, ensemble)
 
-    def save(
-        self, registry: Registry, artifact: Artifact, built_from: Sequence[Artifact] = (), **facts: object
-    ) -> None:
-        """Store the model as a new version, with its lineage and any further facts such as metrics."""
+    def save(self, registry: Registry, artifact: Artifact, dataset: Snapshot | None = None, **facts: object) -> None:
+        """Store the model as a new version, with any further facts such as metrics.
+
+        The dataset that it learned from is its lineage, and that dataset's view versions are the ones to score it from.
+        """
         if registry.manifest(artifact) is not None:
             raise VersionError(f"The {artifact} exists already")
         # A fresh name for each try means that a half-written earlier one is never in the way.
         ensemble = f"ensemble-{uuid.uuid4().hex}"
         with registry.writing(
             artifact,
-            built_from,
+            [dataset.artifact] if dataset else [],
+            views=dict(dataset.view_versions) if dataset else {},
             ensemble=ensemble,
             feature_set=self.feature_set_name,
             features=self.features,

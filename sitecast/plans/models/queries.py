@@ -5,20 +5,27 @@ from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecast.datasets.assembly import LABEL
 from sitecast.errors import NoDataError
-from sitecast.features.views import SAME_DAY, VIEW_KEY
-from sitecast.jobs import drift_retraining, scoring, training, weekly_retraining
+from sitecast.features.views import GEOSPATIAL, SAME_DAY, VIEW_KEY
+from sitecast.jobs import drift_retraining, rollout, scoring, training, weekly_retraining
 from sitecast.models.boosting import SCORE
 from sitecast.operators.periods import last_day
 from sitecast.session import small_frame
-from sitecast.settings import BASE
+from sitecast.settings import BASE, Deployment
 from sitecast.sources.schemas import PREDICTIONS, STAGED_SCORES
 from sitecast.sources.warehouse import WorkingCopy
 
 log = logging.getLogger(__name__)
 
+_WIDER_SURROUNDINGS = Deployment({GEOSPATIAL.name: "1.1"}, parameters={GEOSPATIAL.name: {"metres": 2000.0}})
+_ROLL_OUT_REPORT = (
+    "model_version string, site_id bigint, prediction_date date, geospatial_version string, fill_rate_7d_avg double, "
+    f"daily_parcel_demand bigint, num_nearby_competing_sites bigint, {SCORE} double"
+)
+
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on the twenty same-day features and score the test rows. This is not a forecast."""
@@ -47,7 +54,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(NoDataError):
             model = training.train_on_range(warehouse, *periods["train"].dates(latest))
             first, _ = periods["test"].dates(latest)
-            records = scoring.score_range(warehouse, first, latest + timedelta(1), model_version=model.version)
+            records = scoring.score_range(warehouse, first, latest + timedelta(1), model_version=model.version).records
     return records.select("site_id", "prediction_date", SCORE, "model_version")
 
 
@@ -82,3 +89,15 @@ def scheduled_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each logged day, retrain when errors or drift pass a limit, and switch to each promoted model."""
     return drift_retraining.retrain_on_drift(WorkingCopy(spark, data_dir))
+
+
+def roll_out_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the geospatial view for two kilometres beside that for one, and score a model trained on each."""
+    report = small_frame(spark, [], _ROLL_OUT_REPORT)
+    deployments = {"current": Deployment(), "candidate": _WIDER_SURROUNDINGS}
+    try:
+        scored = rollout.roll_out(WorkingCopy(spark, data_dir), deployments)
+    except NoDataError as reason:
+        log.error("%s", reason)
+        return report
+    return scored.withColumn("geospatial_version", F.col("view_versions")[GEOSPATIAL.name]).select(*report.columns)

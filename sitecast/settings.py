@@ -63,11 +63,21 @@ class SplitDays:
 
 @dataclass(frozen=True)
 class Deployment:
-    """Which feature views to publish, under which versions, and whether a version may be replaced."""
+    """Which feature views to publish and to use. All mappings are by the view's name.
+
+    Attributes:
+        versions: The version to publish.
+        disabled: Views that are neither published nor used.
+        allow_overwrite: Whether publishing may replace an existing version.
+        parameters: Arguments that set a version's definition apart, such as the radius in ``metres``.
+        pins: The versions that datasets use, so that a newer one can be published without effect.
+    """
 
     versions: Mapping[str, str] = field(default_factory=dict)
     disabled: frozenset[str] = frozenset()
     allow_overwrite: bool = False
+    parameters: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+    pins: Mapping[str, str] = field(default_factory=dict)
 
     def version_of(self, view_name: str) -> str:
         return self.versions.get(view_name, FIRST_VIEW_VERSION)
@@ -75,16 +85,12 @@ class Deployment:
 
 @dataclass(frozen=True)
 class Environment:
-    """Everything that differs between development, staging and production.
-
-    ``view_pins`` are the versions that datasets use, so a deployment can publish a newer one without effect.
-    """
+    """Everything that differs between development, staging and production."""
 
     split_days: SplitDays = SplitDays()
     max_test_mse: float = 0.7
     alert_threshold: float = ALERT_THRESHOLD
     deployment: Deployment = field(default_factory=Deployment)
-    view_pins: Mapping[str, str] = field(default_factory=dict)
 
 
 BASE = Environment()
@@ -98,13 +104,12 @@ ENVIRONMENTS = {
             versions={"historical_features": "1.2"},
             disabled=frozenset({"temporal_features"}),
             allow_overwrite=True,
+            pins={"historical_features": "1.2"},
         ),
-        view_pins={"historical_features": "1.2"},
     ),
     "staging": Environment(
         split_days=SplitDays(75, 20, 20),
-        deployment=Deployment(versions={"historical_features": "1.1"}),
-        view_pins={"historical_features": "1.0"},
+        deployment=Deployment(versions={"historical_features": "1.1"}, pins={"historical_features": "1.0"}),
     ),
     "prod": Environment(split_days=SplitDays(90, 20, 20), max_test_mse=0.65, alert_threshold=0.80),
 }

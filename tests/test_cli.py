@@ -31,11 +31,16 @@ def test_from_a_delivery_to_evaluated_forecasts_and_back(spark, delivery, tmp_pa
     assert "|delivery_attempts|180|" in run(f"quality-report --input {delivery} --output {tmp_path}/report")
     assert "|occupancy|30|30|" in run(f"full-load --input {delivery}")
     assert "temporal_features:DISABLED" in run("publish-features --env dev")
+    run("prepare-datasets --env dev --feature-set occupancy", status=1)
+    changes = "--no-overwrite --enable temporal_features --version temporal_features=2"
+    published = run(f"publish-features --env dev {changes}")
+    assert "historical_features:KEPT" in published and "temporal_features:CREATED" in published
     assert "_train_5-1-1h1" in run("prepare-datasets --split-days 5 1 1 1")
     assert "promote_model" in run("train --split-days 5 1 1 1 --trees 1 --now 2024-07-11T02:00")
 
     assert "|2024-07-11|LOADED|0|18|" in run(f"morning-load --input {delivery} --date 2024-07-11")
     assert "|1|2024-07-11|" in run("status")
+    run("score --pin geospatial_features=9.9", status=1)
     assert run("score --no-fallback").count("v20240711_020000") == 3
     run("evaluate", status=1)
     assert "Closed2024-07-11" in run("close-day")
@@ -53,6 +58,9 @@ def test_from_a_delivery_to_evaluated_forecasts_and_back(spark, delivery, tmp_pa
     assert "|1|1|Site1|2024-07-14|ext|0.95|10|10|1|" in run("alerts --limit 1")
     assert "|log_key|6|0|true|" in run(f"query validate_constraints --input {tmp_path}/warehouse")
     assert "uptodate" in run(f"stream live_occupancy --input {delivery}")
+    wider = '--version geospatial_features=1.1 --define geospatial_features={"metres":2000}'
+    assert run(f"roll-out --name wider {wider} --split-days 5 1 1 1 --trees 1").count("geospatial_features->1.1") == 12
+    assert "|2024-07-13|wider|3|0|0|" in run("settle-closed-days")
 
     run("rollback", status=1)
     assert "|occupancy|39|30|2024-07-10|" in run("rollback --confirm")

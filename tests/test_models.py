@@ -5,29 +5,35 @@ from pathlib import Path
 from statistics import fmean
 from unittest.mock import patch
 
+import pyarrow.compute as pc
 import pytest
 
 from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.catalogue.versions import trace_predictions
 from sitecast.errors import VersionError
-from sitecast.features.views import FeatureSet
+from sitecast.features.store import FeatureStore
+from sitecast.features.views import GEOSPATIAL, LEAK_FREE, FeatureSet
 from sitecast.functions.dates import CALENDAR_FEATURES, each_day
 from sitecast.jobs import scoring, training
-from sitecast.jobs.drift_retraining import RetrainingPolicy, retrain_on_drift
+from sitecast.jobs.drift_retraining import MODEL_HEALTH, RetrainingPolicy, retrain_on_drift
+from sitecast.jobs.logbook import log_success
 from sitecast.models.boosting import Boosting, FillRateModel
 from sitecast.models.gate import GATE_ALERTS
 from sitecast.plans.models import queries
 from sitecast.plans.plain_sql import plain_sql
 from sitecast.session import in_parallel, small_frame
-from sitecast.settings import MODEL_NAME, SplitDays
+from sitecast.settings import MODEL_NAME, Deployment, SplitDays
 from sitecast.sources.schemas import MODEL
+from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse, WorkingCopy
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.stops import StoppedError
 from tests.support.tables import NOW, day, logged, report, site, write_tables
 
 QUERIES = [
     queries.scheduled_retraining,
     queries.retrain_on_drift,
+    queries.roll_out_feature_version,
     queries.train_and_promote,
     queries.score_pending,
     queries.batch_score,
@@ -101,6 +107,22 @@ def test_batch_scores_cover_every_site_and_day_and_beat_the_mean(results, labels
     assert labels.error_of(scored, "prediction_date") <= 0.75 * baseline
 
 
+def test_each_rolled_out_model_is_scored_from_its_own_view_version(spark, results, labels, data_dirs):
+    scored, tables = results[queries.roll_out_feature_version], Tables(spark, data_dirs["medium"])
+    baseline = labels.baseline_error((labels.ago(90), labels.ago(30)), (labels.ago(15), labels.latest))
+    keys = [(site_id, labels.ago(days)) for site_id in labels.sites for days in range(15, -2, -1)]
+    nearby = ("daily_parcel_demand", "num_nearby_competing_sites")
+    trends = rows_of(LEAK_FREE.compute(tables), "site_id", "feature_date", "fill_rate_7d_avg")
+    for model, version, metres in [("current", "1.0", 1000), ("candidate", "1.1", 2000)]:
+        own = scored.filter(pc.field("model_version") == model)
+        view = rows_of(GEOSPATIAL.compute(tables, metres=metres), "site_id", "feature_date", *nearby)
+        stored = {row[:2]: row[2:] for row in view}
+        expected = [(*key, version, *stored.get(key, (None, None))) for key in keys]
+        assert rows_of(own, "site_id", "prediction_date", "geospatial_version", *nearby) == expected
+        assert set(rows_of(own, "site_id", "prediction_date", "fill_rate_7d_avg")) <= set(trends)
+        assert labels.error_of(own, "prediction_date") <= 0.75 * baseline
+
+
 def test_the_earliest_pending_day_is_scored_for_every_site_and_beats_the_mean(results, labels, data_dirs):
     scored = results[queries.score_pending]
     pending = rows_of(run_sql(data_dirs["medium"], plain_sql("pending_dates")))[0][0]
@@ -183,7 +205,7 @@ def test_only_a_model_that_passes_the_gate_is_registered_and_used(spark, tmp_pat
 def test_the_loop_retrains_after_a_jump_and_serves_the_better_model(spark, tmp_path):
     warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(13, 23))
     policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=0.5, max_psi=99.0)
-    days = retrain_on_drift(warehouse, policy, boosting=TINY, now=NOW).collect()
+    days = sorted(retrain_on_drift(warehouse, policy, boosting=TINY, now=NOW).collect())
 
     assert [(row.prediction_date, row.retrain_reason, row.decision) for row in days if row.decision] == [
         (day(20), "error", "promote_model")
@@ -198,9 +220,48 @@ def test_the_loop_retrains_after_a_jump_and_serves_the_better_model(spark, tmp_p
     assert rows_of(warehouse.predictions, "prediction_date", "model_version") == sorted(served * 12)
 
 
-def test_the_loop_keeps_its_model_when_the_challenger_fails_the_gate(spark, tmp_path):
-    warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(17, 22))
+def test_the_loop_resumes_with_the_new_days_and_ends_as_one_run_would(spark, tmp_path):
+    def jumping(folder, mornings):
+        return network(spark, tmp_path / folder, lambda _, on: 0.1 if on < 18 else 0.9, mornings)
+
+    def run(warehouse):
+        policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=0.5, max_psi=99.0)
+        return [row[0] for row in rows_of(retrain_on_drift(warehouse, policy, boosting=TINY, now=NOW))]
+
+    at_once, in_steps = jumping("at once", range(13, 23)), jumping("in steps", range(13, 20))
+    in_parallel(spark, run, [at_once, in_steps])
+    log_success(in_steps, "morning", {day(on): 1 for on in (20, 21, 22)}, NOW)
+    with patch.object(Registry, "promote", side_effect=StoppedError), pytest.raises(StoppedError):
+        run(in_steps)
+    with patch.object(FillRateModel, "fit", side_effect=AssertionError("The challenger is saved already")):
+        assert run(in_steps) == [day(21), day(22)]
+    assert_same(in_steps.read(MODEL_HEALTH), at_once.read(MODEL_HEALTH))
+    assert_same(in_steps.predictions, at_once.predictions)
+    lineage = trace_predictions(in_steps.predictions, in_steps.artifact_versions)
+    views = lineage.where("artifact_kind = 'feature_view'")
+    assert rows_of(views, "model_version") == [("through_20240711",)] * 2 + [("through_20240719",)] * 2
+
+
+def test_the_loop_promotes_nothing_that_fails_the_gate(spark, tmp_path):
+    warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(15, 22))
     policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=9.0, max_test_mse=-1.0)
-    days = retrain_on_drift(warehouse, policy, boosting=TINY).collect()
+    assert retrain_on_drift(warehouse, policy, boosting=TINY).isEmpty()
+    assert Registry(warehouse).resolve(MODEL, MODEL_NAME) is None and warehouse.read(GATE_ALERTS).count() == 2
+
+    promoted = training.train_on_range(warehouse, None, day(16), promote=True, boosting=TINY)
+    days = sorted(retrain_on_drift(warehouse, policy, boosting=TINY).collect())
+    assert [row[:2] for row in days] == [(day(on), promoted.version) for on in range(17, 22)]
     assert [(row.retrain_reason, row.decision) for row in days if row.decision] == [("drift", "send_alert")]
-    assert len({row.model_version for row in days}) == 1 and warehouse.read(GATE_ALERTS).count() == 1
+    assert Registry(warehouse).promoted(MODEL_NAME) == promoted and warehouse.read(GATE_ALERTS).count() == 3
+
+
+def test_scoring_reads_the_view_versions_that_the_model_was_trained_on(spark, tmp_path):
+    warehouse = network(spark, tmp_path, lambda number, _: number / 20, mornings=[])
+    training.train_on_range(warehouse, None, day(24), boosting=TINY)
+    wider = Deployment({GEOSPATIAL.name: "1.1"}, parameters={GEOSPATIAL.name: {"metres": 2000}})
+    FeatureStore(warehouse).publish([GEOSPATIAL], wider)
+    for pins, expected in [({}, "1.0"), ({GEOSPATIAL.name: "1.1"}, "1.1")]:
+        snapshot = scoring.score_range(warehouse, day(25), day(27), view_pins=pins).snapshot
+        assert snapshot.view_versions == {LEAK_FREE.name: "1.0", GEOSPATIAL.name: expected}
+        history = rows_of(snapshot.rows.where("site_id = 7"), "feature_date", "fill_rate_7d_avg")
+        assert [average for _, average in history] == pytest.approx([0.35, 0.3, 0.25])

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from sitecast.datasets.assembly import attach_features
-from sitecast.features.views import HISTORICAL, TEMPORAL, FeatureSet
+from sitecast.features.views import HISTORICAL, LEAK_FREE, TEMPORAL, FeatureSet
+from sitecast.jobs.reporting import QUALITY_SECTIONS
 from sitecast.monitoring.outcomes import with_outcome
 from sitecast.network.destinations import sites_near_parcels
 from sitecast.network.occupancy import occupancy_as_of
 from sitecast.operators.joins import broadcast_if_small
 from sitecast.plans.discovery import all_queries
+from sitecast.quality import profiles
 from sitecast.session import in_parallel
-from sitecast.sources.schemas import DESTINATION, SITE_LOCATION
+from sitecast.sources.schemas import DESTINATION, OCCUPANCY, SITE_LOCATION
+from sitecast.sources.tables import Tables
+from sitecast.sources.warehouse import WorkingCopy
 
 
 def plan_of(rows):
@@ -52,7 +56,7 @@ def test_no_query_forces_a_broadcast_a_cross_join_a_python_udf_or_a_one_task_win
 
     assert len(plans) > 2 * len(queries)
     for plan in plans:
-        assert not re.search("BroadcastExchange|NestedLoop|Cartesian|EvalPython", plan), plan
+        assert not re.search("BroadcastExchange|NestedLoop|Cartesian|EvalPython|InPandas|InArrow", plan), plan
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
 
 
@@ -95,17 +99,16 @@ def feature_joins(rows):
     return attach_features(spine, views, lambda view: view.build(as_reports(rows), start=date.min))
 
 
-@pytest.mark.parametrize(
-    ("join", "splits"), [(outcome_join, 1), (point_in_time_join, 1), (spatial_join, 1), (feature_joins, 2)]
-)
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(cluster_like, join, splits):
+@pytest.mark.parametrize("join", [outcome_join, point_in_time_join, spatial_join, feature_joins])
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(cluster_like, join):
+    cluster_like.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     # Kilobytes stand in for gigabytes here.
     cluster_like.conf.set("spark.sql.shuffle.partitions", "32")
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     joined = join(skewed_days(cluster_like))
     assert joined.toArrow().num_rows == 90_000
-    assert plan_of(joined).count("skew=true") == splits
+    assert plan_of(joined).count("skew=true") == 1
 
 
 def test_filters_and_column_lists_reach_the_scan(cluster_like, data_dirs):
@@ -118,6 +121,22 @@ def test_filters_and_column_lists_reach_the_scan(cluster_like, data_dirs):
     assert (history.count("Exchange"), history.count("Window [")) == (2, 1)
 
 
+def test_the_quality_report_reads_the_attempts_three_times(spark, data_dirs):
+    with patch.object(profiles, "checkpoint", wraps=profiles.checkpoint) as checkpoints:
+        profile = profiles.Profile(Tables(spark, data_dirs["small"])).stored()
+    frames = [call.args[0].select("*") for call in checkpoints.call_args_list]
+    frames += [build(profile) for build in QUALITY_SECTIONS.values()]
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*attempt_date", plan_of(rows))) for rows in frames) == 3
+
+
+@pytest.mark.parametrize("view", [LEAK_FREE, TEMPORAL], ids=lambda view: view.name)
+def test_one_day_of_features_reads_old_reports_of_its_weekday_only(cluster_like, data_dirs, view):
+    warehouse = WorkingCopy(cluster_like, data_dirs["small"], [OCCUPANCY])
+    plan = plan_of(view.compute(warehouse, date(2024, 11, 4), date(2024, 11, 4)))
+    scans = re.findall(r"occupancy.parquet\], PartitionFilters: \[(.*?)\], PushedFilters", plan)
+    assert scans and all(re.search(r"dayofweek\(.*\) = 2|>= 2024-10-05", filters) for filters in scans)
+
+
 @pytest.mark.parametrize(
     ("row_count", "kind", "is_broadcast"), [(1000, "bigint", True), (10**7, "bigint", False), (1000, "string", False)]
 )

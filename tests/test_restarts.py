@@ -1,12 +1,14 @@
 """A job that is stopped at any write and run again leaves the tables that one clean run leaves."""
 
 import math
+import shutil
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitecast.jobs import actuals, closing, cycle, loading, scoring
+from sitecast.jobs import actuals, closing, cycle, loading, scoring, training
+from sitecast.models.boosting import Boosting
 from sitecast.quality.staging import FEEDS
 from sitecast.session import in_parallel
 from sitecast.sources.schemas import ATTEMPTS, INGEST_LOG, OCCUPANCY, PARCELS, PREDICTIONS
@@ -16,7 +18,7 @@ from sitecast.streaming.attempts import ALERT_STREAM
 from sitecast.streaming.status import STATUS_STREAM
 from tests.support.compare import rows_of
 from tests.support.stops import StoppedError, stopping
-from tests.support.tables import NOW, attempt, logged, parcel, prediction, report, site, staged, write_tables
+from tests.support.tables import NOW, attempt, day, logged, parcel, prediction, report, site, staged, write_tables
 
 FACTS = (PARCELS, ATTEMPTS, OCCUPANCY, PREDICTIONS, INGEST_LOG)
 REJECTS = tuple(feed.rejects for feed in FEEDS)
@@ -33,6 +35,8 @@ JOBS = {
     "rollback": (lambda w: loading.rollback_batches(w, confirm=True), FACTS, ()),
     "score backlog": (lambda w: scoring.score_backlog(w, now=NOW), [PREDICTIONS], ()),
     "overwrite actuals": (actuals.overwrite_actuals, [PREDICTIONS], ()),
+    "settle closed days": (actuals.settle_closed_days, [PREDICTIONS], ()),
+    "score pending": (lambda w: scoring.score_pending(w, model_version="trained", now=NOW), [PREDICTIONS], ()),
     "status stream": (partial(run_stream, STATUS_STREAM), [], [STATUS_STREAM.target]),
     "alert stream": (partial(run_stream, ALERT_STREAM), [], [ALERT_STREAM.target]),
     "accuracy stream": (partial(run_stream, ACCURACY_STREAM), [PREDICTIONS], [ACCURACY_STREAM.target]),
@@ -54,10 +58,24 @@ def data_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def trained(spark, data_dir):
+    """A warehouse with a saved model and the feature views that it is pinned to."""
+    warehouse = WorkingCopy(spark, data_dir)
+    training.train_on_range(warehouse, None, day(2), version="trained", boosting=Boosting(trees=1))
+    return warehouse
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_restart_after_a_stop_at_any_write(spark, data_dir, name):
+def test_restart_after_a_stop_at_any_write(spark, data_dir, trained, name):
     job, copied, created = JOBS[name]
 
+    def new_warehouse(_=None):
+        warehouse = WorkingCopy(spark, data_dir, copied)
+        for artifacts in ("models", "feature_views"):
+            shutil.copytree(f"{trained.folder}/{artifacts}", f"{warehouse.folder}/{artifacts}")
+        return warehouse
+
     def contents(warehouse):
         return {spec.name: rows_of(warehouse.table(spec).read()) for spec in (*copied, *created)}
 
@@ -65,14 +83,14 @@ def test_restart_after_a_stop_at_any_write(spark, data_dir, name):
         with pytest.raises((StoppedError, StreamingQueryException)):
             job(warehouse)
 
-    clean = WorkingCopy(spark, data_dir, copied)
+    clean = new_warehouse()
     before = contents(clean)
     with stopping({clean.folder: math.inf}) as counters:
         job(clean)
     expected = contents(clean)
     assert expected != before
 
-    stopped = in_parallel(spark, lambda _: WorkingCopy(spark, data_dir, copied), range(next(counters[clean.folder])))
+    stopped = in_parallel(spark, new_warehouse, range(next(counters[clean.folder])))
     with stopping({warehouse.folder: writes for writes, warehouse in enumerate(stopped)}):
         in_parallel(spark, run_until_stopped, stopped)
     in_parallel(spark, job, [*stopped, clean])
