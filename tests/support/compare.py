@@ -7,14 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.tables import INPUT_TABLES
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with each table of the folder as a view."""
     with duckdb.connect() as connection:
-        for spec in INPUT_TABLES:
-            connection.sql(f"CREATE VIEW {spec.name} AS FROM '{Path(data_dir) / spec.name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
