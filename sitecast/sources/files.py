@@ -49,12 +49,16 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, document: dict) -> None:
-        """Write a document so that a reader sees either all of it or the one before. Dates become text."""
+        """Write a document as :meth:`write_bytes` does. Dates become text."""
+        self.write_bytes(path, json.dumps(document, indent=2, default=str).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a file so that a reader sees either all of it or the one before."""
         system, location = self._locate(path)
         draft = location.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft)
         try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename_over(system, draft, location)
