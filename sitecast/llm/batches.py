@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 import sitecast
 from sitecast.llm.expressions import text_or_empty
-from sitecast.llm.storage import qualified, write_file
+from sitecast.llm.storage import qualified
 from sitecast.session import scratch_folder
+from sitecast.sources.files import Files
 
 # Working arrays take some tens of bytes for each byte of text, so this much text keeps a task's memory small.
 SLICE_BYTES = 2**20
@@ -38,8 +39,8 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as files:
                 for module in sorted(package.rglob("*.py")):
                     files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            path = qualified(spark, f"{scratch_folder(spark)}/sitecast-tasks.zip")
-            write_file(path, [archive.getvalue()])
+            path = qualified(spark, f"{scratch_folder(spark)}.zip")
+            Files(spark).write_bytes(path, archive.getvalue())
             context.addPyFile(path)
         _shipped.add(context)
 
