@@ -175,8 +175,10 @@ def _peeled(cells: Column, width: Column) -> Column:
     def rounds(start: Column) -> Column:
         nothing = F.array().cast(_DIGESTS)
         state_type = f"struct<cells: {_CELLS}, removed: {_DIGESTS}, added: {_DIGESTS}, is_over: boolean>"
-        # A round that finds anything empties a cell, so one round for each cell is always enough.
-        return F.aggregate(start, state(start, nothing, nothing, F.lit(False)).cast(state_type), peel)
+        # Spark copies the state even in an idle round. Only a table at its very limit needs more rounds than these,
+        # and it then counts as too small.
+        enough = F.sequence(F.lit(0), (2 * F.log2(F.size(start) + 1)).cast("int"))
+        return F.aggregate(enough, state(start, nothing, nothing, F.lit(False)).cast(state_type), peel)
 
     return let(cells, rounds)
 

@@ -25,7 +25,7 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     rng = random.Random(1)
     pairs = [(old, new) for old in ODD_TEXTS for new in (None, old, f"{old}\nmore")]
     pairs += [(lines(0, rng.randrange(60)), lines(rng.randrange(30), rng.randrange(80))) for _ in range(60)]
-    pairs += [(lines(0, 4000), lines(2000, 6000)), ("a\nb\na", "b\r\n\n a")]
+    pairs += [(lines(0, 20_000), lines(10_000, 30_000)), ("a\nb\na", "b\r\n\n a")]
 
     def digests(text):
         return F.transform(paragraphs(text), paragraph_digest)
