@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from sitecast.llm.batches import expand, offsets_of, raw_bytes
 
-# About 200 MB in each Python worker.
-CACHED_WORDS = 1_200_000
+# About 90 MB in each Python worker.
+CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 32
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,12 +37,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder(ABC):
     """Base of encoders for which no token reaches from a word into the white space after it.
 
-    Texts are cut at those places, and only words that the cache does not hold are encoded. The cache is emptied when
-    it is full, which costs time and never changes an id.
+    Texts are cut at those places, and only words that the cache does not hold are encoded. A full cache forgets its
+    oldest words, which costs time and never changes an id.
     """
 
     def __init__(self) -> None:
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
@@ -51,14 +51,14 @@ class WordEncoder(ABC):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = raw_bytes(texts)
         cuts = _word_offsets(data, text_offsets)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) + len(distinct) > CACHED_WORDS:
+            self._known = dict(islice(self._known.items(), max(0, len(self._known) - CACHED_WORDS * 3 // 4), None))
         known = self._known
-        if len(known) + len(distinct) > CACHED_WORDS:
-            known.clear()
         new = [word for word in distinct if word not in known]
-        known.update(zip(new, self.encode_words(new), strict=True))
+        known.update(zip(new, self.encode_words([word.decode() for word in new]), strict=True))
         packed, id_offsets = raw_bytes(pa.array(map(known.get, distinct), pa.large_binary()).take(words.indices))
         for word in new:
             if len(word) > _LONGEST_CACHED_WORD:
