@@ -110,14 +110,14 @@ def retrain_on_drift(
     finished = sorted(warehouse.table(MODEL_HEALTH).read().collect())
     while finished and not (finished[-1].predictions_evaluated or finished[-1].decision == gate.PROMOTE):
         finished.pop()
-    promoted = registry.promoted(MODEL_NAME)
-    if finished and finished[-1].decision == gate.PROMOTE and finished[-1].model_version == promoted.version:
+    promoted, latest = registry.promoted(MODEL_NAME), finished[-1] if finished else None
+    if promoted and latest and latest.decision == gate.PROMOTE and latest.model_version == promoted.version:
         # The last run stopped between recording this decision and carrying it out.
-        promoted = _challenger_of(finished[-1].prediction_date, policy)
+        promoted = _challenger_of(latest.prediction_date, policy)
         registry.promote(promoted, now)
     champion = promoted and _Version.load(registry, promoted)
 
-    served_through = max(finished[-1][0] if finished else date.min, champion.trained_on[1] if champion else date.min)
+    served_through = max(latest.prediction_date if latest else date.min, champion.trained_on[1] if champion else date.min)
     mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
     if days := [day for day in mornings if day > served_through]:
         pinned = as_trained(warehouse, promoted, deployment) if promoted else deployment

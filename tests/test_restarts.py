@@ -51,7 +51,7 @@ def data_dir(tmp_path_factory):
         parcels=[parcel("A", 1), parcel("B", 2)],
         delivery_attempts=[attempt("A", 2, 1), attempt("B", 2, 1), attempt("C", 3)],
         occupancy=[report(1, 1, 0.9), report(2, 2, 0.3), report(2, 3, 0.4)],
-        predictions=[prediction(1, 2, 0.7), prediction(2, 2, 0.2, actual_fill_rate=0.1)],
+        predictions=[prediction(1, 1, 0.6), prediction(1, 2, 0.7), prediction(2, 2, 0.2, actual_fill_rate=0.1)],
         ingest_log=logged((2, "morning"), (3, "morning")),
         staged_parcels=staged({4: [parcel("D", 4), parcel("late", 2), parcel("bad", 4, weight_kg="heavy")]}),
         staged_attempts=staged({4: [attempt("D", 4, 1), attempt("D", 4, 1), attempt("late", 2, 2)]}),
