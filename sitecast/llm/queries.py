@@ -4,6 +4,8 @@ Each query takes a session and a folder that holds ``documents``, ``embeddings``
 ``<name>.parquet``. Files that an operator writes go to a new folder under ``spark.checkpoint.dir``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from sitecast.llm.tokenization import tokenizer_file
 from sitecast.llm.warc import read_warc, resolve_revisits, write_warc
 from sitecast.session import checkpoint, scratch_folder
 
+log = logging.getLogger(__name__)
+
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 BYTE_VOCABULARY_END_ID = 50256
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -102,8 +106,7 @@ def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_shard_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the documents as packed matrices of token ids, and list each piece with its place and its ``folder``."""
-    folder = scratch_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
-    index = write_token_shards(docs, tokenizer_file(BYTE_VOCABULARY), folder, BYTE_VOCABULARY_END_ID)
-    return index.withColumn("folder", F.lit(folder))
+    """Write the documents as packed matrices of token ids, and list each piece with its place in them."""
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    log.info("Writing token shards to %s", folder)
+    return write_token_shards(docs, tokenizer_file(BYTE_VOCABULARY), folder, BYTE_VOCABULARY_END_ID)
