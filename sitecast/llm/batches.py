@@ -22,12 +22,20 @@ from sitecast.sources.files import Files
 # Working arrays take some tens of bytes for each byte of text, so this much text keeps a task's memory small.
 SLICE_BYTES = 2**20
 
+# A batch is held in several buffers outside the executor's heap, which at Spark's default size adds up.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped = weakref.WeakSet()
 _shipping_lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import sitecast, whether or not it is installed there."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let the executors import sitecast, whether or not it is installed there, and keep their batches small.
+
+    The batch size is a setting of the session, and is left alone if it has been set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
     context = spark.sparkContext
     with _shipping_lock:
         if context in _shipped:

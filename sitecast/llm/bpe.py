@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sitecast.errors import SitecastError
-from sitecast.llm.batches import SLICE_BYTES, bounded_slices, map_texts, offsets_of, raw_bytes, ship_library
+from sitecast.llm.batches import SLICE_BYTES, bounded_slices, map_texts, offsets_of, prepare_tasks, raw_bytes
 from sitecast.llm.tokenization import WordEncoder
 
 # Vocabularies write these bytes as the character of the same number, and the others as characters from 256 on.
@@ -42,7 +42,7 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        ship_library(spark)
+        prepare_tasks(spark)
         self._vocabulary = spark.sparkContext.broadcast(ByteBpe(path))
 
     def encode(self, text: Column | str) -> Column:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitecast.llm.batches import SLICE_BYTES, map_texts, raw_bytes, ship_library, text_slices
+from sitecast.llm.batches import SLICE_BYTES, map_texts, prepare_tasks, raw_bytes, text_slices
 from sitecast.llm.expressions import text_or_empty
 from sitecast.operators.joins import lookup_join
 from sitecast.session import checkpoint
@@ -48,7 +48,7 @@ def count_contexts(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = docs.where(F.col(label_column).isNotNull()).select(
         F.col(label_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
     )
@@ -73,7 +73,7 @@ class LanguageIdentifier:
 
     def __init__(self, counts: DataFrame) -> None:
         spark = counts.sparkSession
-        ship_library(spark)
+        prepare_tasks(spark)
         table = counts.select("lang", "gram", "count").toArrow()
         trees = {}
         for language in sorted(table["lang"].unique().to_pylist()):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.batches import ids_and_texts, offsets_of, ship_library, text_slices
+from sitecast.llm.batches import ids_and_texts, offsets_of, prepare_tasks, text_slices
 from sitecast.llm.components import connected_components, with_roots
 from sitecast.llm.darts import WEIGHTINGS, WeightedSets, dart_signatures, mix, word_shingles
 from sitecast.operators.joins import broadcast_if_small, lookup_join
@@ -105,7 +105,7 @@ def drop_near_duplicates(
 
 def _link_documents(texts: DataFrame, similarity: Similarity, block_weight: int) -> tuple[DataFrame, DataFrame]:
     """The id of every row, and the components of the documents that have a duplicate."""
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     texts = texts.where(F.col("doc_id").isNotNull())
     sketches = checkpoint(
         texts.mapInArrow(

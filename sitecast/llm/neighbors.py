@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sitecast.llm.batches import expand, ship_library
+from sitecast.llm.batches import expand, prepare_tasks
 
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 4096
@@ -49,7 +49,7 @@ def nearest_neighbors(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
     # A query also takes the room of its heap, counted here as eight numbers an entry.
     query_blocks = _block_count(queries, F.col("dims") + 8 * k, block_components)

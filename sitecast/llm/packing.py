@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitecast.llm.batches import ids_and_texts, offsets_of, ship_library, text_slices
+from sitecast.llm.batches import ids_and_texts, offsets_of, prepare_tasks, text_slices
 from sitecast.llm.configurations import Configuration, plan_sequences
 from sitecast.llm.tokenization import PIECE_SCHEMA, FileTokenizer, cut_into_pieces
 from sitecast.session import checkpoint, small_frame
@@ -38,7 +38,7 @@ def pack_documents(
     null id. Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     tokenizer = spark.sparkContext.broadcast(FileTokenizer(tokenizer_path))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     not depend on the order of the input.
     """
     spark = pieces.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     stored = checkpoint(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

@@ -26,7 +26,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecast.llm.batches import ids_and_texts, offsets_of, ship_library, text_slices
+from sitecast.llm.batches import ids_and_texts, offsets_of, prepare_tasks, text_slices
 from sitecast.llm.storage import commit_index, open_file, qualified, read_index, write_file
 from sitecast.llm.tokenization import PIECE_SCHEMA, FileTokenizer, Pieces, cut_into_pieces
 
@@ -52,7 +52,7 @@ def write_token_shards(
     table gives an empty index and no shard.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     root = qualified(spark, folder)
     id_type = np.dtype("<u2" if max(FileTokenizer(tokenizer_path).largest_id, end_id) < 2**16 else "<u4")
     tokenizer = spark.sparkContext.broadcast(FileTokenizer(tokenizer_path))
@@ -83,7 +83,7 @@ def write_token_shards(
 
 def read_token_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The index with each piece's ``ids``, read from the shards. A task holds one shard at a time."""
-    ship_library(spark)
+    prepare_tasks(spark)
     root = qualified(spark, folder)
 
     def attach_ids(pieces: pa.Table) -> pa.Table:

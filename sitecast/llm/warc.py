@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sitecast.llm.batches import SLICE_BYTES, ship_library, text_slices
+from sitecast.llm.batches import SLICE_BYTES, prepare_tasks, text_slices
 from sitecast.llm.expressions import text_or_empty
 from sitecast.llm.seekable import CorruptArchiveError, SeekableReader, SeekableWriter
 from sitecast.llm.storage import commit_index, open_file, qualified, read_index, write_file
@@ -80,7 +80,7 @@ def write_warc(
     columns are ignored, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     root = qualified(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -105,7 +105,7 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 
     Raises ``CorruptArchiveError`` in the task that meets a damaged bundle.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     root = qualified(spark, folder)
     schema = _RECORD if with_payloads else _RECORD.remove(_RECORD.get_field_index("payload"))
 
@@ -131,7 +131,7 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
     A record comes once however often it is named, and unknown identifiers give nothing.
     """
     spark = wanted.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     root = qualified(spark, folder)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
