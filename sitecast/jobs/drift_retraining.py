@@ -117,9 +117,10 @@ def retrain_on_drift(
         registry.promote(promoted, now)
     champion = promoted and _Version.load(registry, promoted)
 
-    served_through = max(latest.prediction_date if latest else date.min, champion.trained_on[1] if champion else date.min)
+    served_through = latest.prediction_date if latest else date.min
+    learned_through = champion.trained_on[1] if champion else date.min
     mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
-    if days := [day for day in mornings if day > served_through]:
+    if days := [day for day in mornings if day > max(served_through, learned_through)]:
         pinned = as_trained(warehouse, promoted, deployment) if promoted else deployment
         _Loop(warehouse, days, champion, policy, pinned, boosting, now).run(_last_retrained(finished))
     return warehouse.table(MODEL_HEALTH).read_days(days)
