@@ -82,12 +82,12 @@ class ByteBpe(WordEncoder):
     """One vocabulary. The automaton and the caches are built by the task that first needs them."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
         self._ids: dict[str, int] = definition["model"]["vocab"]
         self._merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        super().__init__(self._special)
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
         # Which characters are letters depends on the Unicode version, so the format's own splitter decides it.

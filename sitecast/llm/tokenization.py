@@ -1,5 +1,6 @@
 """Token ids for batches of texts, encoding each distinct word once, and cutting them into pieces."""
 
+import json
 import os
 import zlib
 from abc import ABC, abstractmethod
@@ -19,14 +20,16 @@ from sitecast.llm.batches import expand, offsets_of, raw_bytes
 # About 90 MB in each Python worker.
 CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 32
+_EVICTIONS_PER_RESET = 32
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 # The second last UTF-8 byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_MARKS = b"!#$%&*,.:;?"
 _SEPARATOR = " ~"
 _WORDS_PER_CALL = 128
-_PROBE = "It's  one of the 12 345 New York tests ,\n\n  of\tspaces \nand lines. \n"
+_PROBE = "It's  one of the 12 345 New York tests ,\n\n  of\tspaces \nand lines. \nself.name, a*b#c? $d;e:f!g%h&i"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,14 +38,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder(ABC):
-    """Base of encoders for which no token reaches from a word into the white space after it.
+    """Base of encoders for which no token reaches from a word into the white space or punctuation after it.
 
-    Texts are cut at those places, and only words that the cache does not hold are encoded. A full cache forgets its
-    oldest words, which costs time and never changes an id.
+    Texts are cut at those places, but not within one of ``special_tokens``, and only words that the cache does not hold
+    are encoded. What it holds affects the time and never an id.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, special_tokens: Iterable[str]) -> None:
         self._known: dict[bytes, bytes] = {}
+        self._evictions = 0
+        self._is_mark = np.zeros(256, bool)
+        self._is_mark[list(set(_MARKS) - set("".join(special_tokens).encode()))] = True
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
@@ -50,12 +56,12 @@ class WordEncoder(ABC):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = raw_bytes(texts)
-        cuts = _word_offsets(data, text_offsets)
+        cuts = _word_offsets(data, text_offsets, self._is_mark)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(distinct) > CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), max(0, len(self._known) - CACHED_WORDS * 3 // 4), None))
+            self._evict()
         known = self._known
         new = [word for word in distinct if word not in known]
         known.update(zip(new, self.encode_words([word.decode() for word in new]), strict=True))
@@ -66,13 +72,21 @@ class WordEncoder(ABC):
         list_offsets = id_offsets[np.searchsorted(cuts, text_offsets)] // 4
         return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), packed.view(np.int32))
 
+    def _evict(self) -> None:
+        """Frequent words come early, so the newest go. Now and then all go, in case the texts have changed in kind."""
+        self._evictions += 1
+        kept = CACHED_WORDS * 3 // 4 if self._evictions % _EVICTIONS_PER_RESET else 0
+        self._known = dict(islice(self._known.items(), kept))
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where a text starts or ends, or a space or line feed follows a character that is surely not white space."""
+
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where a text starts or ends, a run of white space surely starts, or a mark follows an ASCII letter."""
     spaces = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)) + 2
     may_follow_space = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    after_letter = ((data[:-1] | 0x20) - ord("a")) < 26
+    marks = np.flatnonzero(after_letter & (data[1:] > 0x20) & (data[1:] <= max(_MARKS))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_follow_space]] = is_cut[text_offsets] = True
+    is_cut[spaces[~may_follow_space]] = is_cut[marks[is_mark[data[marks]]]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
@@ -83,8 +97,8 @@ class FileTokenizer(WordEncoder):
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
+        super().__init__(token["content"] for token in json.loads(self._definition)["added_tokens"])
 
     @cached_property
     def _library(self) -> Tokenizer:

@@ -14,6 +14,7 @@ ODD_TEXTS = [
     "a",
     "  leading and trailing  ",
     "It's we'll they'RE I'd 'tis",
+    "end. a.b,c!'s x?!\u0338 Y;'t e#\u0301 it's. www.example.com:80/a&b=c%20*$ <|endoftext|>.",
     "tabs\tand\r\nline\n\n\nbreaks \n end ",
     "no  break  wide　 next\u0085 line \n     end",
     "İstanbul ΟΔΟΣ Straße ǅ é ́x ﬁ",
