@@ -11,7 +11,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -30,7 +30,10 @@ from sitecast.llm.tokenization import WordEncoder
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _HIDDEN_BYTES = sorted(set(range(256)) - set(_VISIBLE_BYTES))
 _TO_LATIN_1 = {256 + number: byte for number, byte in enumerate(_HIDDEN_BYTES)}
+_SPACE = chr(256 + _HIDDEN_BYTES.index(ord(" ")))
 
+# Which characters are letters depends on the Unicode version, so the format's own splitter decides it.
+_SPLITTER = ByteLevel(add_prefix_space=False, use_regex=True)
 _CACHED_PAIRS = 2**18
 
 
@@ -90,18 +93,13 @@ class ByteBpe(WordEncoder):
         super().__init__(self._special)
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        # Which characters are letters depends on the Unicode version, so the format's own splitter decides it.
-        split = ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
-        around_special, encode_piece = self._special_pattern.split, self._table.encode
+        encode_piece = self._table.encode
         for word in words:
-            ids = array("i")
-            for number, part in enumerate(around_special(word)):
-                if number % 2:
-                    ids.append(self._special[part])
-                else:
-                    for piece, _ in split(part):
-                        ids.extend(encode_piece(piece))
-            yield ids.tobytes()
+            letters = word[1:]
+            if word[0] == " " and letters.isascii() and letters.isalpha():
+                yield array("i", encode_piece(_SPACE + letters)).tobytes()
+            else:
+                yield array("i", self._encode_any(word)).tobytes()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         unknown = len(self._token_bytes) - 1
@@ -110,6 +108,14 @@ class ByteBpe(WordEncoder):
         parts = np.split(data, token_offsets[offsets_of(_list_sizes(lists))[1:-1]])
         return pa.array([part.tobytes().decode(errors="replace") for part in parts], pa.string())
 
+    def _encode_any(self, word: str) -> Iterator[int]:
+        for number, part in enumerate(self._special_pattern.split(word)):
+            if number % 2:
+                yield self._special[part]
+            else:
+                for piece, _ in _SPLITTER.pre_tokenize_str(part):
+                    yield from self._table.encode(piece)
+
     @cached_property
     def _table(self) -> "PrefixEncoder":
         return PrefixEncoder(self._ids, self._merges)
@@ -149,18 +155,26 @@ class PrefixEncoder:
                 self._made_at[token], self._parts[token] = rank, pair
                 self._admit(left + right, token)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._compatible: dict[int, bool] = {}
 
     def encode(self, piece: str) -> list[int]:
-        compatible, lengths = self._compatible, self._lengths
+        compatible, lengths, size = self._compatible, self._lengths, len(self._lengths)
+        if len(compatible) > _CACHED_PAIRS:
+            compatible.clear()
         last_tokens: list[int] = []
         settled = -1
         for end, token in self._automaton.iter(piece):
-            if end > settled:
-                before = end - lengths[token]
-                if before < 0 or compatible(last_tokens[before], token):
-                    last_tokens.append(token)
-                    settled = end
+            if end == settled:
+                continue
+            if end >= lengths[token]:
+                previous = last_tokens[end - lengths[token]]
+                fits = compatible.get(pair := previous * size + token)
+                if fits is None:
+                    fits = compatible[pair] = self._stay_apart(previous, token)
+                if not fits:
+                    continue
+            last_tokens.append(token)
+            settled = end
         ids = []
         while settled >= 0:
             ids.append(last_tokens[settled])
