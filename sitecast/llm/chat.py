@@ -8,7 +8,6 @@ Only Spark's own functions are used. Until the rendering, only digests are shuff
 conversation, or all conversations with one beginning, in a single task.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +24,7 @@ _LAST_TURN = 2**63 - 1
 _DIGEST = ["digest_a", "digest_b"]
 _PREFIX = ["prefix_a", "prefix_b"]
 _MESSAGE = ["conv_id", "turn", *_DIGEST]
+_STRETCH = ["conv_id", "range"]
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def format_conversations(
     # Few messages lie beyond a first part, so this join seldom needs to shuffle the texts.
     continued = broadcast_if_small(checkpoint(parts.where(F.col("part") > 0)))
     placed = messages.join(continued, _MESSAGE, "left").fillna({"part": 0})
-    in_order = F.sort_array(F.collect_set(F.struct("turn", *_DIGEST, "role", "text")))
+    in_order = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable))
     gathered = placed.groupBy("conv_id", "part").agg(in_order.alias("messages")).join(kept_parts, ["conv_id", "part"])
     rendered = F.transform("messages", lambda message: _rendered(message, template))
     return gathered.select(
@@ -88,39 +88,48 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         text_or_empty("text").alias("text"),
     )
-    return messages.withColumns({half: F.xxhash64(F.lit(half), "role", "text") for half in _DIGEST})
+    return messages.select("*", *_digests(F.col("role"), F.col("text")))
+
+
+def _digests(role: Column, text: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(half), role, text).alias(half) for half in _DIGEST]
+
+
+def _sortable(message: Column) -> Column:
+    """The message behind its turn and digests. Hashing it again costs less than shuffling them with the text."""
+    turn, role, text = (message[name] for name in ("turn", "role", "text"))
+    return F.struct(turn.alias("turn"), *_digests(role, text), role.alias("role"), text.alias("text"))
 
 
 def _prefix_hashes(messages: DataFrame) -> DataFrame:
     """Each message with its ``position`` from 1, the hash of its conversation up to there, and ``is_last``.
 
-    The sorted messages are cut into ranges of equal size, wherever in a conversation that falls.
+    The sorted messages are cut into ranges of equal size, wherever in a conversation that falls. Positions and hashes
+    roll along each stretch of a conversation within a range. Only the conversations that were cut, at most one for each
+    range, have totals to carry from one stretch to the next.
     """
     ordered = messages.select(_MESSAGE).distinct().repartitionByRange(*_MESSAGE)
     ranged = checkpoint(ordered.withColumn("range", F.spark_partition_id()))
-    numbered = _accumulated(ranged, {"position": F.lit(1)}, F.sum, lambda a, b: a + b)
-    terms = {prefix: F.xxhash64("position", digest) for prefix, digest in zip(_PREFIX, _DIGEST, strict=True)}
-    hashed = _accumulated(checkpoint(numbered), terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    sized = lookup_join(hashed, ranged.groupBy("conv_id").count(), ["conv_id"])
-    return checkpoint(sized.withColumn("is_last", F.col("position") == F.col("count")).drop("range", "count"))
+    conversation, stretch = Window.partitionBy("conv_id"), Window.partitionBy(_STRETCH)
+    so_far = stretch.orderBy(_MESSAGE).rowsBetween(Window.unboundedPreceding, 0)
+    before = conversation.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
 
+    counts = ranged.groupBy(_STRETCH).count()
+    sizes = counts.withColumns({"earlier": F.sum("count").over(before), "length": F.sum("count").over(conversation)})
+    cut = broadcast_if_small(checkpoint(sizes.where(F.col("count") < F.col("length")).drop("count")))
 
-def _accumulated(
-    rows: DataFrame,
-    terms: Mapping[str, Column],
-    total: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Running totals along each conversation: that within a range, combined with those of the ranges before it."""
-    within = Window.partitionBy("conv_id", "range").orderBy(_MESSAGE).rowsBetween(Window.unboundedPreceding, 0)
-    across = Window.partitionBy("conv_id").orderBy("range")
-    subtotals = rows.groupBy("conv_id", "range").agg(*(total(term).alias(name) for name, term in terms.items()))
-    carried = subtotals.withColumns({name: total(name).over(across) for name in terms}).select(
-        "conv_id", "range", F.struct(*(F.lag(name, 1, 0).over(across).alias(name) for name in terms)).alias("carried")
-    )
-    local = rows.withColumns({name: total(term).over(within) for name, term in terms.items()})
-    combined = {name: combine(F.col(name), F.col(f"carried.{name}")) for name in terms}
-    return local.join(carried, ["conv_id", "range"]).withColumns(combined).drop("carried")
+    position = F.coalesce("earlier", F.lit(0)) + F.row_number().over(so_far)
+    terms = {prefix: F.xxhash64("position", digest) for prefix, digest in zip(_PREFIX, _DIGEST, strict=True)}
+    in_cut = ranged.join(cut, _STRETCH).withColumn("position", position)
+    subtotals = in_cut.groupBy(_STRETCH).agg(*(F.bit_xor(term).alias(prefix) for prefix, term in terms.items()))
+    carried = subtotals.withColumns({prefix: F.bit_xor(prefix).over(before) for prefix in _PREFIX})
+
+    numbered = ranged.join(cut, _STRETCH, "left").withColumn("position", position)
+    is_last = F.col("position") == F.coalesce("length", F.count("*").over(stretch))
+    own = F.struct(*(F.bit_xor(term).over(so_far).alias(prefix) for prefix, term in terms.items()))
+    rolled = numbered.withColumns({"own": own, "is_last": is_last}).join(carried, _STRETCH, "left")
+    hashes = (F.col("own")[prefix].bitwiseXOR(F.coalesce(prefix, F.lit(0))).alias(prefix) for prefix in _PREFIX)
+    return checkpoint(rolled.select(*_MESSAGE, "position", *hashes, "is_last"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
