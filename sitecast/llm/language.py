@@ -30,6 +30,8 @@ MAX_ORDER = 6
 # Stands for the bytes before the start of a text; UTF-8 never uses it.
 _START_BYTE = 0xFF
 _BUFFERED_COUNTS = 2**21
+# Counts are ranked by this many leading bits, which leaves a language fewer than 500 levels however large the corpus.
+_LEVEL_BITS = 4
 
 
 def count_contexts(
@@ -43,8 +45,8 @@ def count_contexts(
 
     The table can be stored and given to ``LanguageIdentifier`` later. Since that is broadcast, it holds at most
     ``max_entries`` rows: each language has an equal share and keeps its most frequent n-grams, as counted over all
-    documents. The rest are coded by escaping to shorter contexts. Rows with a null label or a null or empty text
-    teach nothing, and a repeated row counts each time.
+    documents; those of nearly equal count stay or go together. The rest are coded by escaping to shorter contexts.
+    Rows with a null label or a null or empty text teach nothing, and a repeated row counts each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -57,14 +59,20 @@ def count_contexts(
     every_order = longest.select("lang", F.explode(suffixes).alias("gram"), "count")
     counts = checkpoint(every_order.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
 
-    frequencies = checkpoint(counts.groupBy("lang", "count").agg(F.count("*").alias("grams")))
-    share = max_entries // max(1, frequencies.select("lang").distinct().count())
-    at_least_as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    fitting = frequencies.withColumn("grams", at_least_as_frequent).where(F.col("grams") <= share)
-    floors = fitting.groupBy("lang").agg(F.min("count").alias("floor"))
+    levels = checkpoint(counts.groupBy("lang", _level(F.col("count")).alias("level")).agg(F.count("*").alias("grams")))
+    share = max_entries // max(1, levels.select("lang").distinct().count())
+    at_least_as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
+    fitting = levels.withColumn("grams", at_least_as_frequent).where(F.col("grams") <= share)
+    floors = fitting.groupBy("lang").agg(F.min("level").alias("floor"))
     return lookup_join(counts, floors, ["lang"]).where(F.col("count") >= F.col("floor")).drop("floor")
 
 
+def _level(count: Column) -> Column:
+    """A count rounded down to its leading bits."""
+    spare_bits = F.greatest(F.length(F.bin(count)) - _LEVEL_BITS, F.lit(0))
+    return count - count % F.call_function("shiftleft", F.lit(1).cast("long"), spare_bits)
+
+
 class LanguageIdentifier:
     """Column functions that judge texts by the frozen counts of ``count_contexts``.
 

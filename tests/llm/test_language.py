@@ -80,6 +80,15 @@ def test_held_out_texts_are_identified_also_by_a_pruned_model(spark, training, c
         assert tuple(verdict[0] for verdict in verdicts(spark, LanguageIdentifier(model), texts)) == labels
 
 
+def test_pruning_keeps_the_most_frequent_grams_of_each_language_with_their_exact_counts(spark, training, counts):
+    whole, kept = set(counts.collect()), set(count_contexts(labelled(spark, training), max_entries=300).collect())
+    assert kept < whole
+    for lang in SYLLABLES:
+        stayed, went = ([row["count"] for row in rows if row.lang == lang] for rows in (kept, whole - kept))
+        assert 50 < len(stayed) <= 100
+        assert min(stayed) > max(went)
+
+
 def test_probabilities_add_up_and_windows_change_nothing(counts, monkeypatch):
     table = counts.where("lang = 'bb'").toArrow().sort_by("gram")
     tree = ContextTree.from_counts(table["gram"].to_numpy(), table["count"].to_numpy())
