@@ -24,11 +24,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def may_broadcast(rows: DataFrame, row_count: int) -> bool:
-    """Whether that many such rows are certain to fit the limit. None do where broadcasts are switched off."""
+def may_broadcast(rows: DataFrame, row_count: int, text_bytes: int | None = None) -> bool:
+    """Whether that many such rows are certain to fit the limit. None do where broadcasts are switched off.
+
+    Rows with text can fit only if its length in all is given.
+    """
     is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    is_fixed_width = all(kind in _EIGHT_BYTES_AT_MOST for _, kind in rows.dtypes)
-    return is_allowed and is_fixed_width and row_count * 8 * (len(rows.columns) + 1) <= MAX_BROADCAST_BYTES
+    known_kinds = _EIGHT_BYTES_AT_MOST if text_bytes is None else {*_EIGHT_BYTES_AT_MOST, "string"}
+    is_measured = all(kind in known_kinds for _, kind in rows.dtypes)
+    size = row_count * 8 * (len(rows.columns) + 1) + (text_bytes or 0)
+    return is_allowed and is_measured and size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -37,4 +42,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark takes a checkpoint to be as large as the tables that it came from, and would shuffle the other side of
     the join before finding out that it is not.
     """
-    return F.broadcast(rows) if may_broadcast(rows, rows.count()) else rows
+    padded = (F.coalesce(F.octet_length(name) + 7, F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    row_count, text_bytes = rows.agg(F.count("*"), F.sum(sum(padded, F.lit(0)))).first()
+    return F.broadcast(rows) if may_broadcast(rows, row_count, text_bytes or 0) else rows
