@@ -54,9 +54,13 @@ class WordEncoder(ABC):
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
         """The ids of each word, with the white space before it, as 32-bit integers."""
 
+    def word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """The places in the bytes of some texts that no token reaches across, with both ends of every text."""
+        return _word_offsets(data, text_offsets, self._is_mark)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = raw_bytes(texts)
-        cuts = _word_offsets(data, text_offsets, self._is_mark)
+        cuts = self.word_offsets(data, text_offsets)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
