@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from sitecast.llm.bpe import BpeCodec
 from sitecast.llm.chat import format_conversations
+from sitecast.llm.collocations import mine_collocations
 from sitecast.llm.language import LanguageIdentifier, count_contexts
 from sitecast.llm.near_duplicates import near_duplicate_classes
 from sitecast.llm.neighbors import nearest_neighbors
 from sitecast.llm.packing import pack_documents
 from sitecast.llm.pii import find_pii
+from sitecast.llm.sentence_pieces import SentencePieceCodec
 from sitecast.llm.token_shards import write_token_shards
 from sitecast.llm.tokenization import tokenizer_file
 from sitecast.llm.warc import read_warc, resolve_revisits, write_warc
@@ -26,6 +28,7 @@ log = logging.getLogger(__name__)
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 BYTE_VOCABULARY_END_ID = 50256
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
@@ -48,8 +51,17 @@ def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = BpeCodec(spark, tokenizer_file(BYTE_VOCABULARY))
-    coded = read_table(spark, sf_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return _round_trips(read_table(spark, sf_dir, "documents"), BpeCodec(spark, tokenizer_file(BYTE_VOCABULARY)))
+
+
+def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same as ``bpe_round_trip`` with a SentencePiece model."""
+    codec = SentencePieceCodec(spark, tokenizer_file(PIECE_VOCABULARY))
+    return _round_trips(read_table(spark, sf_dir, "documents"), codec)
+
+
+def _round_trips(docs: DataFrame, codec: BpeCodec | SentencePieceCodec) -> DataFrame:
+    coded = docs.select("doc_id", codec.round_trip("text").alias("trip"))
     return coded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -110,3 +122,8 @@ def token_shard_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     log.info("Writing token shards to %s", folder)
     return write_token_shards(docs, tokenizer_file(BYTE_VOCABULARY), folder, BYTE_VOCABULARY_END_ID)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 strongest collocations of two to five words that occur at least 100 times."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))

@@ -8,6 +8,7 @@ from statistics import fmean
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sitecast.llm import plain_sql, queries
@@ -15,7 +16,7 @@ from sitecast.llm.tokenization import tokenizer_file
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_pii import PLAIN_RULES, plain_spans
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import assert_same, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,21 @@ def test_bpe_round_trip(spark, folder, docs):
     assert rows_of(queries.bpe_round_trip(spark, folder)) == expected
 
 
+def test_sentence_piece_round_trip(spark, folder, docs):
+    library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_VOCABULARY))
+    expected = [
+        (doc["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for doc, ids in zip(docs, library.encode([doc["text"] for doc in docs]), strict=True)
+    ]
+    assert rows_of(queries.sentence_piece_round_trip(spark, folder)) == expected
+
+
+def test_phrase_collocations_match_their_sql(spark, data_dirs):
+    expected = run_sql(data_dirs["medium"], plain_sql.PHRASE_COLLOCATIONS)
+    assert expected.num_rows > 0
+    assert_same(queries.phrase_collocations(spark, data_dirs["medium"]), expected)
+
+
 def test_personal_data(spark, folder, docs):
     for doc, row in zip(docs, rows_of(queries.personal_data(spark, folder)), strict=True):
         spans = plain_spans(doc["text"])
