@@ -9,8 +9,9 @@ Each length takes the same four steps:
 3. A semi-join with the frequent groups drops all other occurrences.
 4. What is left is stored, still sorted, as the relation for the next length.
 
-A page holds whole texts, so the merge join needs no shuffle. A phrase leaves a page as one row however often it occurs
-there, so the commonest word is no hot key. Phrases are known by exact ids, not by hashes, and all counts are exact.
+A page holds whole texts, so the merge join needs no shuffle. A phrase leaves a page once however often it occurs
+there, so the commonest word is no hot key, and ``bundles`` lets steps 2 and 3 share that one shuffle of the candidates.
+Phrases are known by exact ids, not by hashes, and all counts are exact.
 """
 
 from collections import Counter, defaultdict
@@ -24,7 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecast.llm import bundles
 from sitecast.llm.batches import prepare_tasks, text_slices
+from sitecast.llm.bundles import PAIR, WORD
 from sitecast.llm.expressions import text_or_empty
 from sitecast.llm.language import UNDETERMINED
 from sitecast.llm.occurrences import Occurrences
@@ -32,7 +35,8 @@ from sitecast.operators.joins import broadcast_if_small, lookup_join
 from sitecast.session import checkpoint
 
 _PAGE = "occurrences binary, phrases binary"
-_WORD, _PAIR = ["lang", "phrase"], ["first_part", "second_part"]
+# There is a shard for every so many words of the corpus, which bounds the candidates that it has to count.
+_WORDS_PER_SHARD = 2**20
 # Into how many parts a language is cut in each heat of the ranking. A part takes the winners of 32 earlier ones.
 _HEATS = (1024, 32, 1)
 
@@ -86,16 +90,17 @@ def frequent_phrases(
     pages = texts.mapInArrow(lambda batches: _word_pages(batches, page_bytes), f"lang string, n_words long, {_PAGE}")
     pages = checkpoint(pages.withColumn("page", F.monotonically_increasing_id()))
     totals = checkpoint(pages.groupBy("lang").agg(F.sum("n_words").alias("n_words")))
+    all_words = totals.agg(F.sum("n_words")).first()[0] or 0
+    shards = max(-(-all_words // _WORDS_PER_SHARD), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     levels = []
     for length in range(1, max_words + 1):
-        groups, key = _groups(pages, length), _WORD if length == 1 else _PAIR
-        counts = groups.groupBy(key).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-        levels.append(checkpoint(counts.withColumn("id", F.monotonically_increasing_id())))
+        counted = checkpoint(_group_and_count(pages, length, min_count, shards))
+        levels.append(counted.where(F.col("page").isNull()).drop("page", "codes", "ids"))
         if length == max_words or levels[-1].isEmpty():
             break
-        frequent = groups.join(broadcast_if_small(levels[-1].drop("count")), key)
-        pages = checkpoint(_semi_join(pages, frequent.select("page", "code", "count", "id"), length))
+        answers = counted.where(F.col("page").isNotNull()).select("page", "codes", "ids")
+        pages = checkpoint(_semi_join(pages, answers, length))
     return _described(levels).join(broadcast_if_small(totals), "lang")
 
 
@@ -144,40 +149,37 @@ def _word_pages(batches: Iterator[pa.RecordBatch], page_bytes: int) -> Iterator[
     yield from pages_until(0)
 
 
-def _groups(pages: DataFrame, length: int) -> DataFrame:
-    """The candidates of each ``page`` with their ``code`` and ``count`` there: words, or the ids of two parts."""
+def _group_and_count(pages: DataFrame, length: int, min_count: int, shards: int) -> DataFrame:
+    """The rows of ``bundles.count_shard`` for the candidates of one length: words, or the ids of two parts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch.to_pylist()):
             relation = Occurrences.from_bytes(page["occurrences"])
             phrases = pa.ipc.open_stream(page["phrases"]).read_next_batch().column(0)
             if length == 1:
-                names, key = _WORD, [pa.repeat(page["lang"], len(phrases)), phrases.cast(pa.string())]
+                yield bundles.bundle_words(page["page"], page["lang"], phrases, np.bincount(relation.codes), shards)
             else:
-                relation, *parts = relation.extended()
-                names, key = _PAIR, [phrases.take(part) for part in parts]
-            counts = np.bincount(relation.codes)
-            columns = [*key, np.full(len(counts), page["page"]), np.arange(len(counts)), counts]
-            yield pa.record_batch(columns, [*names, "page", "code", "count"])
+                candidates, *parts = relation.extended()
+                firsts, seconds = (phrases.to_numpy()[part] for part in parts)
+                yield bundles.bundle_pairs(page["page"], firsts, seconds, np.bincount(candidates.codes), shards)
 
-    key_types = "lang string, phrase string" if length == 1 else "first_part long, second_part long"
-    return pages.mapInArrow(count, f"{key_types}, page long, code long, count long")
+    by_shard = pages.mapInArrow(deal, bundles.WORD_BUNDLE if length == 1 else bundles.PAIR_BUNDLE).groupBy("shard")
+    counted = bundles.COUNTED_WORDS if length == 1 else bundles.COUNTED_PAIRS
+    return by_shard.applyInArrow(lambda shard: bundles.count_shard(shard, min_count, shards), counted)
 
 
-def _semi_join(pages: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """The pages of the occurrences of the ``frequent`` groups. Joining again costs less than storing all candidates."""
+def _semi_join(pages: DataFrame, answers: DataFrame, length: int) -> DataFrame:
+    """The pages of the occurrences of the frequent groups. Joining again costs less than storing all candidates."""
 
-    def restrict(page: pa.Table, groups: pa.Table) -> pa.Table:
-        if not len(groups):
+    def restrict(page: pa.Table, frequent: pa.Table) -> pa.Table:
+        if not len(frequent):
             return page.append_column("phrases", page["occurrences"]).slice(0, 0)
         relation = Occurrences.from_bytes(page["occurrences"][0].as_py())
         candidates = relation if length == 1 else relation.extended()[0]
-        # Giving the commonest phrases the smallest codes makes the page smaller.
-        groups = groups.sort_by([("count", "descending"), ("code", "ascending")])
-        kept = candidates.restricted(groups["code"].to_numpy())
-        return pa.table(_page(kept, groups["id"].combine_chunks(), page=page["page"][0].as_py()))
+        codes, ids = bundles.read_answers(frequent)
+        return pa.table(_page(candidates.restricted(codes), pa.array(ids), page=page["page"][0].as_py()))
 
-    together = pages.select("page", "occurrences").groupBy("page").cogroup(frequent.groupBy("page"))
+    together = pages.select("page", "occurrences").groupBy("page").cogroup(answers.groupBy("page"))
     return together.applyInArrow(restrict, f"page long, {_PAGE}")
 
 
@@ -197,7 +199,7 @@ def _described(levels: list[DataFrame]) -> DataFrame:
     spelled = [levels[0].withColumns({"left_counts": no_cuts, "right_counts": no_cuts})]
     for level in levels[1:]:
         firsts = spelled[-1].select(
-            F.col("id").alias("first_part"), *_WORD, F.array_append("left_counts", F.col("count")).alias("left_counts")
+            F.col("id").alias("first_part"), *WORD, F.array_append("left_counts", F.col("count")).alias("left_counts")
         )
         seconds = spelled[-1].select(
             F.col("id").alias("second_part"),
@@ -212,7 +214,7 @@ def _described(levels: list[DataFrame]) -> DataFrame:
     def with_longer_count(phrases: DataFrame, longer: DataFrame | None) -> DataFrame:
         if longer is None:
             return phrases.withColumn("longer_count", F.lit(0).cast("long"))
-        held = longer.select(F.explode(F.array(*_PAIR)).alias("id"), "count")
+        held = longer.select(F.explode(F.array(*PAIR)).alias("id"), "count")
         highest = held.groupBy("id").agg(F.max("count").alias("longer_count"))
         return phrases.join(highest, "id", "left").fillna({"longer_count": 0})
 

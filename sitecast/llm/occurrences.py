@@ -54,12 +54,12 @@ class Occurrences:
         """The merge join of the relation with itself on the same piece and the next position.
 
         Two phrases that start a word apart make one that is a word longer. Returns the occurrences of those, and for
-        each of their codes the codes of its first and its second part.
+        each of their codes the codes of its first and its second part, by which they are sorted.
         """
         matches = np.flatnonzero(self.places[1:] == self.places[:-1] + 1)
-        pairs = pa.array(self.codes[matches].astype(np.int64) << 32 | self.codes[matches + 1]).dictionary_encode()
-        first_parts, second_parts = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-        return Occurrences(self.places[matches], pairs.indices.to_numpy()), first_parts, second_parts
+        pairs = self.codes[matches].astype(np.int64) << 32 | self.codes[matches + 1]
+        distinct, codes = np.unique(pairs, return_inverse=True)
+        return Occurrences(self.places[matches], codes), *np.divmod(distinct, 2**32)
 
     def restricted(self, kept: np.ndarray) -> "Occurrences":
         """The semi-join with some of the codes, which are numbered anew in the order given."""
