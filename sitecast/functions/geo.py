@@ -14,7 +14,7 @@ KM_PER_DEGREE_LATITUDE = 111.0
 KM_PER_DEGREE_LONGITUDE = 64.0
 
 # Cells are searched a little beyond the radius, so that rounding cannot lose a pair right on the edge.
-_MARGIN = 1 + 1e-6
+MARGIN = 1 + 1e-6
 
 
 class Point(NamedTuple):
@@ -34,6 +34,10 @@ class Grid(Protocol):
 
     radius: float
 
+    @property
+    def degrees(self) -> float:
+        """The height of a cell in degrees of latitude."""
+
     def distance(self, a: Point, b: Point) -> Column:
         """The distance between two points, in the unit of the radius."""
 
@@ -67,8 +71,8 @@ class SphereGrid:
 
     def cells_in_reach(self, point: Point) -> Column:
         lat, lon = F.col(point.lat), F.col(point.lon)
-        widest = F.asin(F.least(math.sin(math.radians(self._reach)) / F.cos(F.radians(lat)), F.lit(1.0)))
-        covers_pole = F.abs(lat) + self._reach >= 90
+        widest = F.asin(F.least(math.sin(math.radians(self.degrees)) / F.cos(F.radians(lat)), F.lit(1.0)))
+        covers_pole = F.abs(lat) + self.degrees >= 90
         spread = F.when(covers_pole, 180.0).otherwise(F.degrees(widest))
 
         def cells_of(band: Column) -> Column:
@@ -81,15 +85,15 @@ class SphereGrid:
         return F.flatten(F.transform(F.sequence(own_band - 1, own_band + 1), cells_of))
 
     @property
-    def _reach(self) -> float:
-        return math.degrees(self.radius * _MARGIN / EARTH_RADIUS_METRES)
+    def degrees(self) -> float:
+        return math.degrees(self.radius * MARGIN / EARTH_RADIUS_METRES)
 
     def _band(self, lat: Column) -> Column:
-        return F.floor(lat / self._reach)
+        return F.floor(lat / self.degrees)
 
     def _cells_around(self, band: Column) -> Column:
-        middle = F.radians((band + 0.5) * self._reach)
-        return F.greatest(F.floor(F.cos(middle) * (360 / self._reach)), F.lit(1))
+        middle = F.radians((band + 0.5) * self.degrees)
+        return F.greatest(F.floor(F.cos(middle) * (360 / self.degrees)), F.lit(1))
 
     @staticmethod
     def _position(lon: Column, cells: Column) -> Column:
@@ -98,9 +102,16 @@ class SphereGrid:
 
 @dataclass(frozen=True)
 class FlatGrid:
-    """Kilometres on a flat map, from plain differences in degrees. Nothing wraps around."""
+    """Kilometres on a flat map, from plain differences in degrees. Nothing wraps around.
 
-    radius: float
+    The radius may be a column. Only rows that agree in it can then be compared by their cells.
+    """
+
+    radius: float | Column
+
+    @property
+    def degrees(self) -> float:
+        return self.radius * MARGIN / KM_PER_DEGREE_LATITUDE
 
     def distance(self, a: Point, b: Point) -> Column:
         north = KM_PER_DEGREE_LATITUDE * (F.col(a.lat) - F.col(b.lat))
@@ -108,14 +119,14 @@ class FlatGrid:
         return F.sqrt(north * north + east * east)
 
     def cell(self, point: Point) -> Column:
-        return F.xxhash64(*self._row_and_column(point))
+        return F.xxhash64(*self.row_and_column(point))
 
     def cells_in_reach(self, point: Point) -> Column:
-        row, column = self._row_and_column(point)
+        row, column = self.row_and_column(point)
         return F.array(*(F.xxhash64(row + up, column + right) for up in (-1, 0, 1) for right in (-1, 0, 1)))
 
-    def _row_and_column(self, point: Point) -> tuple[Column, Column]:
-        side = self.radius * _MARGIN
+    def row_and_column(self, point: Point) -> tuple[Column, Column]:
+        side = self.radius * MARGIN
         return (
             F.floor(F.col(point.lat) * (KM_PER_DEGREE_LATITUDE / side)),
             F.floor(F.col(point.lon) * (KM_PER_DEGREE_LONGITUDE / side)),

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.geo import Grid, Point, is_on_earth
+from sitecast.operators.cell_sums import ROWS_PER_LEAF, terms_within_radius
 from sitecast.operators.joins import lookup_join, may_broadcast
+from sitecast.session import checkpoint
 
 # With more centres than this in reach of a cell, comparing a point costs more than shuffling it.
 _CROWDED_CELL = 200
@@ -27,7 +29,7 @@ def radius_join(
     table belongs in ``points``. The two sides share no column name but those in ``on``, in which a pair must
     also agree. Both reach the join straight from a shuffle, which lets adaptive execution split crowded cells.
     """
-    return _pairs(points, point, _in_reach(centres, centre, grid), centre, grid, distance, on)
+    return _pairs(_in_cells(points, point, grid), point, _in_reach(centres, centre, grid), centre, grid, distance, on)
 
 
 def sum_within_radius(
@@ -45,35 +47,49 @@ def sum_within_radius(
 
     Centres that share a location are searched for once. If they measure few and well spread, they are broadcast
     and the points are summed where they lie. Otherwise the points are summed per location first, so that a
-    million at one address cost no more than one. ``how="left"`` keeps centres with nothing in range.
+    million at one address cost no more than one, and where both sides are crowded, per nested cell too.
+    ``how="left"`` keeps centres with nothing in range.
     """
     spot = Point("_lat", "_lon")
     totals = [F.sum(name).alias(name) for name in sums]
     values = points.select(*point, *by, *sums.values()).toDF(*spot, *by, *sums)
     reaching = _in_reach(centres.select(*centre).distinct(), centre, grid)
-    # A table that is summed around itself has to be shuffled by location anyway, so measuring it gains nothing.
-    if points is not centres and _is_small_and_spread(reaching):
-        reaching = F.broadcast(reaching)
+    rows, fullest_cell = reaching.groupBy("_cell").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if fullest_cell <= _CROWDED_CELL and may_broadcast(reaching, rows):
+        placed, reaching = _in_cells(values, spot, grid), F.broadcast(reaching)
+    else:
+        placed = _in_cells(values.groupBy(*spot, *by).agg(*totals), spot, grid)
+    if fullest_cell <= _CROWDED_CELL:
+        terms = _pairs(placed, spot, reaching, centre, grid, "_distance", ())
     else:
-        values = values.groupBy(*spot, *by).agg(*totals)
-    per_location = _pairs(values, spot, reaching, centre, grid, "_distance", ()).groupBy(*centre, *by).agg(*totals)
-    return lookup_join(centres, per_location, centre, how)
+        terms = _terms_in_crowds(checkpoint(placed), spot, reaching, centre, grid, list(sums), by)
+    return lookup_join(centres, terms.groupBy(*centre, *by).agg(*totals), centre, how)
+
+
+def _in_cells(points: DataFrame, point: Point, grid: Grid) -> DataFrame:
+    return points.where(is_on_earth(point)).withColumn("_cell", grid.cell(point))
 
 
 def _in_reach(centres: DataFrame, centre: Point, grid: Grid) -> DataFrame:
-    if grid.radius <= 0:
+    if not isinstance(grid.radius, Column) and grid.radius <= 0:
         raise ValueError(f"The radius must be positive, not {grid.radius}")
     return centres.where(is_on_earth(centre)).withColumn("_cell", F.explode(grid.cells_in_reach(centre)))
 
 
 def _pairs(
-    points: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, distance: str, on: Sequence[str]
+    placed: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, distance: str, on: Sequence[str]
 ) -> DataFrame:
-    placed = points.where(is_on_earth(point)).withColumn("_cell", grid.cell(point))
     candidates = placed.join(reaching, ["_cell", *on]).drop("_cell")
     return candidates.withColumn(distance, grid.distance(point, centre)).where(F.col(distance) <= grid.radius)
 
 
-def _is_small_and_spread(reaching: DataFrame) -> bool:
-    rows, fullest_cell = reaching.groupBy("_cell").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-    return fullest_cell <= _CROWDED_CELL and may_broadcast(reaching, rows)
+def _terms_in_crowds(
+    placed: DataFrame, point: Point, reaching: DataFrame, centre: Point, grid: Grid, sums: list[str], by: Sequence[str]
+) -> DataFrame:
+    """Split the cells that have both many points and many centres in reach, and make plain pairs in all others."""
+    contested = reaching.groupBy("_cell").count().where(F.col("count") > _CROWDED_CELL).select("_cell")
+    crowded = checkpoint(placed.groupBy("_cell").count().where(F.col("count") > ROWS_PER_LEAF).join(contested, "_cell"))
+    fullest_cell = crowded.agg(F.max("count")).first()[0] or 0
+    in_crowds, elsewhere = (placed.join(crowded, "_cell", how) for how in ("left_semi", "left_anti"))
+    nested = terms_within_radius(in_crowds, point, reaching, centre, grid, sums, by, fullest_cell)
+    return nested.unionByName(_pairs(elsewhere, point, reaching, centre, grid, "_distance", ()).select(nested.columns))

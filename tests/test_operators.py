@@ -4,17 +4,19 @@ import math
 from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
-from unittest.mock import patch
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitecast.functions.geo import EARTH_RADIUS_METRES, FlatGrid, Point, SphereGrid
-from sitecast.operators import matching
 from sitecast.operators.aggregates import greatest_per_key, number_within
 from sitecast.operators.asof import asof_join
+from sitecast.operators.cell_sums import terms_within_radius
 from sitecast.operators.graph import reachable
 from sitecast.operators.joins import lookup_join
 from sitecast.operators.matching import fill_by_preference
@@ -89,6 +91,46 @@ def test_sums_in_range_collapse_a_hot_point_among_crowded_centres(spark):
     assert rows_of(sums.groupBy("total").count()) == [(5_000_000, 20_000)]
 
 
+def crowd(rng, size, lat, lon, lon_spread=0.02):
+    lats = np.minimum(lat + rng.uniform(-0.012, 0.012, size), 90)
+    return np.column_stack([lats, (lon + rng.uniform(-lon_spread, lon_spread, size) + 180) % 360 - 180])
+
+
+def are_in_range(centres, points, metres):
+    def on_sphere(locations):
+        lat, lon = np.radians(locations.T)
+        return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    longest_chord, others = 2 * math.sin(metres / EARTH_RADIUS_METRES / 2), on_sphere(points)
+    return np.array([np.linalg.norm(others - centre, axis=1) <= longest_chord for centre in on_sphere(centres)])
+
+
+def test_sums_over_crowds_of_distinct_points_equal_comparing_everything(spark):
+    rng, towns = np.random.default_rng(1), [(52.5, 13.4), (-40.0, 180.0), (89.995, 0.0, 180)]
+    points = np.vstack([*(crowd(rng, 9000, *town) for town in towns), crowd(rng, 40, 0, 0)])
+    centres = np.vstack([*(crowd(rng, 500, *town) for town in towns), crowd(rng, 5, 0, 0)])
+    weights, days = rng.integers(1, 9, len(points)), rng.integers(0, 2, len(points))
+    rows = zip(*points.T.tolist(), weights.tolist(), days.tolist(), strict=True)
+    weighed = small_frame(spark, rows, "lat double, lon double, weight long, day int")
+    numbered = zip(range(len(centres)), *centres.T.tolist(), strict=True)
+    around = small_frame(spark, numbered, "id int, centre_lat double, centre_lon double")
+
+    sums = sum_within_radius(weighed, POINT, around, CENTRE, SphereGrid(1000), {"total": F.col("weight")}, by=["day"])
+    totals = are_in_range(centres, points, 1000) @ np.column_stack([weights * (days == day) for day in range(2)])
+    assert rows_of(sums, "id", "day", "total") == [(*key, total) for key, total in np.ndenumerate(totals) if total]
+
+
+def test_only_points_near_the_rim_of_a_circle_are_added_one_by_one(spark):
+    rng, grid = np.random.default_rng(2), SphereGrid(1000)
+    points = small_frame(spark, crowd(rng, 100_000, 0.0, 0.0).tolist(), "lat double, lon double")
+    centres = small_frame(spark, [(0.001, 0.001)], "centre_lat double, centre_lon double")
+    placed = points.withColumns({"_cell": grid.cell(POINT), "total": F.lit(1)})
+    reaching = centres.withColumn("_cell", F.explode(grid.cells_in_reach(CENTRE)))
+    terms = terms_within_radius(placed, POINT, reaching, CENTRE, grid, ["total"], [], fullest_cell=9000)
+    rows, in_range = terms.agg(F.count("*"), F.sum("total")).first()
+    assert in_range > 25_000 and rows < in_range / 10
+
+
 KEYS = st.none() | st.integers(1, 2)
 MOMENTS = st.none() | st.integers(0, 12).map(lambda step: datetime(2024, 7, 1) + timedelta(minutes=25 * step))
 
@@ -143,15 +185,29 @@ def test_reachable_finds_shortest_depths_through_cycles(spark):
     assert rows_of(reachable(starts, links)) == expected
 
 
-def assert_filled_by_preference(spark, need, room, lists):
-    """Share out the room among claimants with those lists of targets, and check the rules."""
-    rows = [
-        (claimant, target, rank, (7 * claimant + target) % 5, need[claimant], room[target])
+def share_out(spark, need, room, options, found_at_once=10**6):
+    """The grants and the number of passes, given rows of claimant, target, rank and priority."""
+    listed = small_frame(spark, options, "claimant int, target int, rank int, priority int")
+    place = F.row_number().over(Window.partitionBy("claimant").orderBy("rank"))
+
+    def best(claimants, targets):
+        pairs = listed.join(claimants, "claimant").join(targets, "target")
+        return pairs.withColumn("place", place).where(F.col("place") <= found_at_once)
+
+    claimants = small_frame(spark, need.items(), "claimant int, need bigint")
+    targets, search = small_frame(spark, room.items(), "target int, room bigint"), Mock(wraps=best)
+    order = [F.asc("rank")], F.col("priority")
+    return fill_by_preference(claimants, targets, search, ["claimant"], ["target"], *order), search.call_count
+
+
+def assert_filled_by_preference(spark, need, room, lists, **search):
+    """Share out the room among claimants with those lists of targets, check the rules, and count the passes."""
+    options = [
+        (claimant, target, rank, (7 * claimant + target) % 5)
         for claimant, targets in lists.items()
         for rank, target in enumerate(targets)
     ]
-    options = small_frame(spark, rows, "claimant int, target int, rank int, luck int, need bigint, room bigint")
-    grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("rank"), F.col("luck"))
+    grants, passes = share_out(spark, need, room, options, **search)
     granted = rows_of(grants, "claimant", "target", "granted")
     for claimant, target, places in granted:
         need[claimant] -= places
@@ -162,15 +218,16 @@ def assert_filled_by_preference(spark, need, room, lists):
         assert all(room[better] == 0 for better in lists[claimant][: lists[claimant].index(target)])
     for claimant in (claimant for claimant, left in need.items() if left):
         assert all(room[target] == 0 for target in lists[claimant])
+    return passes
 
 
-@pytest.mark.parametrize("most_room", [3, 40])
-def test_fill_by_preference_respects_room_and_preferences(spark, most_room):
+@pytest.mark.parametrize(("most_room", "found_at_once"), [(3, 6), (40, 6), (20, 2)])
+def test_fill_by_preference_respects_room_and_preferences(spark, most_room, found_at_once):
     draw = Random(most_room)
     need = {claimant: draw.choice([1, 1, 2, 9]) for claimant in range(60)}
     room = {target: draw.randint(1, most_room) for target in range(12)}
     lists = {claimant: draw.sample(sorted(room), draw.randint(1, 6)) for claimant in need}
-    assert_filled_by_preference(spark, need, room, lists)
+    assert_filled_by_preference(spark, need, room, lists, found_at_once=found_at_once)
 
 
 @pytest.mark.parametrize("claimants", [100, 900])
@@ -178,15 +235,11 @@ def test_a_crowd_with_nearly_the_same_preferences_does_not_take_a_pass_per_targe
     draw = Random(claimants)
     need, room = dict.fromkeys(range(claimants), 1), dict.fromkeys(range(80), 2)
     lists = {claimant: sorted(room, key=lambda target: target + 2 * draw.random()) for claimant in need}
-    with patch.object(matching, "checkpoint", wraps=matching.checkpoint) as checkpoints:
-        assert_filled_by_preference(spark, need, room, lists)
-    passes = checkpoints.call_count // 2
-    assert passes <= 6
+    assert assert_filled_by_preference(spark, need, room, lists) <= 6
 
 
 def test_contested_places_go_by_priority_and_not_by_key(spark):
     priorities = Random(1).sample(range(40), 40)
-    rows = [(claimant, target, priorities[claimant], 1, 3) for claimant in range(40) for target in range(8)]
-    options = small_frame(spark, rows, "claimant int, target int, priority int, need bigint, room bigint")
-    grants = fill_by_preference(options, ["claimant"], ["target"], F.asc("target"), F.col("priority"))
+    options = [(claimant, target, target, priorities[claimant]) for claimant in range(40) for target in range(8)]
+    grants, _ = share_out(spark, dict.fromkeys(range(40), 1), dict.fromkeys(range(8), 3), options)
     assert rows_of(grants, "priority", "target") == [(priority, priority // 3) for priority in range(24)]

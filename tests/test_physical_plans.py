@@ -138,10 +138,17 @@ def test_one_day_of_features_reads_old_reports_of_its_weekday_only(cluster_like,
 
 
 @pytest.mark.parametrize(
-    ("row_count", "kind", "is_broadcast"), [(1000, "bigint", True), (10**7, "bigint", False), (1000, "string", False)]
+    ("row_count", "value", "is_broadcast"),
+    [
+        (1000, "id", True),
+        (10**7, "id", False),
+        (1000, "string(id)", True),
+        (1000, "repeat(string(id), 100000)", False),
+        (1000, "array(id)", False),
+    ],
 )
-def test_only_rows_of_a_proven_size_are_broadcast(spark, row_count, kind, is_broadcast):
-    rows = spark.range(row_count).select(F.col("id").cast(kind))
+def test_only_rows_of_a_proven_size_are_broadcast(spark, row_count, value, is_broadcast):
+    rows = spark.range(row_count).selectExpr(f"{value} AS value")
     assert (broadcast_if_small(rows) is not rows) == is_broadcast
 
 
