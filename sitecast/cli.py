@@ -16,10 +16,11 @@ from sitecast.features.store import FeatureStore
 from sitecast.features.views import FEATURE_SETS, FORECAST, VIEWS
 from sitecast.functions.dates import utc_now
 from sitecast.functions.metrics import GOOD_MAE
-from sitecast.jobs import actuals, closing, cycle, loading, reporting, rollout, scoring, training
+from sitecast.jobs import actuals, closing, cycle, loading, reporting, rollout, scoring, selection, training
 from sitecast.jobs.drift_retraining import RetrainingPolicy, retrain_on_drift
+from sitecast.jobs.site_updates import update_sites
 from sitecast.jobs.weekly_retraining import replay_weekly_retraining
-from sitecast.models.boosting import Boosting
+from sitecast.models.boosting import LOSSES, Boosting
 from sitecast.monitoring.accuracy import summarise_metrics
 from sitecast.monitoring.alerts import top_alerts
 from sitecast.monitoring.ingest import loading_status
@@ -96,6 +97,9 @@ _OPTIONS = {
     "--trees": dict(type=int, default=Boosting.trees),
     "--max-depth": dict(type=int, default=Boosting.max_depth),
     "--learning-rate": dict(type=float, default=Boosting.learning_rate),
+    "--loss": dict(choices=LOSSES, default=Boosting.loss),
+    "--losses": dict(choices=LOSSES, nargs="+", default=LOSSES, help="the losses to try"),
+    "--learning-rates": dict(type=float, nargs="+", default=selection.LEARNING_RATES, help="the rates to try"),
     "--model-version": dict(help='pin the model, or say "latest"; by default the promoted one is used'),
     "--no-fallback": dict(action="store_true", help="fail if no model is promoted, and do not use the newest"),
     "--score-column": dict(default="output_score"),
@@ -108,7 +112,8 @@ _ALWAYS = ("--conf", "--show")
 _IN_WAREHOUSE = ("--warehouse", "--core", "--env", "--now")
 _DATASET = ("--feature-set", "--split-days", "--dataset-version", "--pin")
 _PUBLISHING = ("--version", "--define", "--enable", "--disable", "--overwrite")
-_BOOSTING = ("--trees", "--max-depth", "--learning-rate")
+_BOOSTING = ("--trees", "--max-depth", "--learning-rate", "--loss")
+_CANDIDATES = ("--trees", "--max-depth", "--learning-rates", "--losses")
 
 
 @dataclass(frozen=True)
@@ -158,7 +163,11 @@ class Run:
 
     @property
     def boosting(self) -> Boosting:
-        return Boosting(self.args.trees, self.args.max_depth, self.args.learning_rate)
+        return Boosting(self.args.trees, self.args.max_depth, self.args.learning_rate, loss=self.args.loss)
+
+    @property
+    def max_test_mse(self) -> float:
+        return self.environment.max_test_mse if self.args.max_test_mse is None else self.args.max_test_mse
 
 
 Handler = Callable[[Run], DataFrame | str]
@@ -193,6 +202,12 @@ def _import(run: Run) -> str:
     return f"Imported {', '.join(spec.name for spec in specs)}"
 
 
+@_command("update-sites", *_IN_WAREHOUSE, "--input")
+def _update_sites(run: Run) -> DataFrame:
+    """Replace the sites, and update the feature rows of those that changed and of their neighbours."""
+    return update_sites(run.input, run.warehouse)
+
+
 @_command("morning-load", *_IN_WAREHOUSE, "--input", "--date")
 def _morning_load(run: Run) -> DataFrame:
     """Append the staged batches that are not loaded yet."""
@@ -264,7 +279,7 @@ def _train(run: Run) -> DataFrame:
     return training.train_and_promote(
         run.warehouse,
         split_days=run.split_days,
-        max_test_mse=run.environment.max_test_mse if run.args.max_test_mse is None else run.args.max_test_mse,
+        max_test_mse=run.max_test_mse,
         dataset_version=run.args.dataset_version,
         deployment=run.deployment,
         feature_set=FEATURE_SETS[run.args.feature_set],
@@ -273,6 +288,23 @@ def _train(run: Run) -> DataFrame:
     )
 
 
+@_command("select-model", *_IN_WAREHOUSE, *_DATASET, *_CANDIDATES, "--max-test-mse", "--promote")
+def _select_model(run: Run) -> DataFrame:
+    """Try several losses and learning rates, and register the best on the validation days."""
+    args = run.args
+    return selection.select_model(
+        run.warehouse,
+        selection.candidate_grid(args.losses, args.learning_rates, Boosting(args.trees, args.max_depth)),
+        split_days=run.split_days,
+        max_test_mse=run.max_test_mse,
+        promote=args.promote,
+        dataset_version=args.dataset_version,
+        deployment=run.deployment,
+        feature_set=FEATURE_SETS[args.feature_set],
+        now=args.now,
+    ).trials
+
+
 @_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote", "--pin")
 def _train_on_range(run: Run) -> str:
     """Train and register a model on all labels of a range of days, without the quality gate."""

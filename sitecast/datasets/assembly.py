@@ -1,6 +1,7 @@
 """Spines, which say for which sites and days rows are wanted, and the features attached to them."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -56,4 +57,5 @@ def build_dataset(
 ) -> DataFrame:
     """The spine's rows from ``first`` to ``last``, with features computed from the tables as they are now."""
     wanted = spine.where(falls_between(TIME_COLUMN, first, last))
-    return attach_features(wanted, feature_set, lambda view: view.compute(tables, first, last))
+    computed = replace(feature_set, views=feature_set.computed_as or feature_set.views)
+    return attach_features(wanted, computed, lambda view: view.compute(tables, first, last))

@@ -17,5 +17,13 @@ class VersionError(SitecastError):
     """A model, dataset or feature view version is missing, or is not the one asked for."""
 
 
+class InputsChangedError(VersionError):
+    """A model's inputs are no longer those that it learned from. ``kind`` and ``differences`` say in what way."""
+
+    def __init__(self, model: str, kind: str, differences: list[str]) -> None:
+        super().__init__(f"The {model} may not score, {kind}: {'; '.join(differences)}")
+        self.kind, self.differences = kind, differences
+
+
 class UnsafeWriteError(SitecastError):
     """A write was refused because it could destroy or double data."""

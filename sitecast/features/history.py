@@ -1,15 +1,17 @@
 """Features from a site's own fill rates.
 
 Every window here runs over settled reports, so a site brings at most one row per calendar day to a task
-however often its reports were sent.
+however often its reports were sent. A function that is given a ``summary`` reads no report before its cut-off, and
+returns the same rows as without it from that day on.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sitecast.features.summary import LONG_WINDOW, SITE_WEEKDAY, HistorySummary
+from sitecast.functions import moments
 from sitecast.functions.dates import calendar_features, date_literal, falls_between, is_weekday_of
 from sitecast.functions.metrics import flag
 from sitecast.network.occupancy import settled_occupancy
@@ -21,37 +23,43 @@ HIGH_FILL_RATE = 0.8
 FULL_FILL_RATE = 1.0
 
 SHORT_WINDOW = 7
-LONG_WINDOW = 30
 
 
-def historical_features(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def historical_features(
+    occupancy: DataFrame, start: date = HISTORY_START, *, summary: HistorySummary | None = None
+) -> DataFrame:
     """Rolling averages, volatility, changes and capacity flags for each reported site and day.
 
     Windows count reports, not calendar days, and include the day itself. These features therefore describe
     a day that is over; to forecast one, use :func:`leak_free_features`.
     """
-    return _reports_since(occupancy, start).select(
-        "site_id",
-        "feature_date",
-        F.col("feature_date").alias("updated_at"),
-        "daily_deliveries",
-        *_trend_features(rows_back=0),
-    )
+    reports = _reports_since(summary.with_later(occupancy) if summary else occupancy, start)
+    rows = reports.select(*_key_columns(), "daily_deliveries", *_trend_features(rows_back=0))
+    return rows.where(falls_between("feature_date", summary.cutoff, None)) if summary else rows
 
 
-def temporal_features(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def temporal_features(
+    occupancy: DataFrame, start: date = HISTORY_START, *, summary: HistorySummary | None = None
+) -> DataFrame:
     """Calendar features, and the site's usual fill rate on that weekday over its whole history."""
+    if summary:
+        return with_temporal_features(_reports_since(occupancy, summary.cutoff), summary.weekdays_with_later(occupancy))
     calendar = calendar_features(F.col("feature_date"))
-    same_weekday = Window.partitionBy("site_id", "day_of_week")
-    reports = _reports_since(occupancy, start).withColumns(calendar)
-    return reports.select(
-        "site_id",
-        "feature_date",
-        F.col("feature_date").alias("updated_at"),
-        *calendar,
-        F.avg("fill_rate").over(same_weekday).alias("avg_fill_rate_by_dow"),
-        F.stddev_samp("fill_rate").over(same_weekday).alias("stddev_fill_rate_by_dow"),
-    )
+    return _reports_since(occupancy, start).withColumns(calendar).select(*_key_columns(), *calendar, *_usual_rates())
+
+
+def with_temporal_features(site_days: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """The rows of :func:`temporal_features` for some sites and days, given the moments of all their weekdays."""
+    calendar = calendar_features(F.col("feature_date"))
+    profiled = site_days.withColumns(calendar).join(weekdays, SITE_WEEKDAY)
+    return profiled.select(*_key_columns(), *calendar, *_profile(F.col("moments")))
+
+
+def reported_day_features(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
+    """The historical and the temporal features side by side, from one pass over the reports of each site."""
+    calendar = calendar_features(F.col("feature_date"))
+    reports = _reports_since(occupancy, start).repartition("site_id").withColumns(calendar)
+    return reports.select(*_key_columns(), "daily_deliveries", *_trend_features(rows_back=0), *calendar, *_usual_rates())
 
 
 def weekday_profile(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:
@@ -74,6 +82,8 @@ def leak_free_features(
     first: date | None = None,
     last: date | None = None,
     start: date = HISTORY_START,
+    *,
+    summary: HistorySummary | None = None,
 ) -> DataFrame:
     """History features for every site and calendar day, from earlier days only.
 
@@ -82,36 +92,33 @@ def leak_free_features(
     after the latest report.
 
     Only the days wanted and the month before them are laid out and sorted. Older reports matter to the weekday
-    profile alone, so they are read for the weekdays wanted and reduced to one row per site and weekday.
+    profile alone. Without a ``summary``, they are read for the weekdays wanted and reduced to their moments.
     """
-    tomorrow = F.date_add(last_day_subquery(occupancy, "occupancy_date"), 1)
     since = max(start, first - timedelta(LONG_WINDOW)) if first else start
+    if summary:
+        occupancy, since = summary.with_later(occupancy), min(since, summary.cutoff)
+        first = max(first or start, summary.cutoff)
+    elif since > start:
+        summary = HistorySummary.of(occupancy, since, start)
+    tomorrow = F.date_add(last_day_subquery(occupancy, "occupancy_date"), 1)
     days = _every_day(
         _reports_since(occupancy, since), sites, date_literal(since), tomorrow if last is None else date_literal(last)
     ).withColumn("day_of_week", F.dayofweek("feature_date"))
-    same_weekday = Window.partitionBy("site_id", "day_of_week").orderBy("feature_date")
-    earlier = same_weekday.rowsBetween(Window.unboundedPreceding, -1)
-    mean, deviation = F.avg("fill_rate").over(earlier), F.stddev_samp("fill_rate").over(earlier)
-    if since > start:
-        is_older = F.col("occupancy_date") < date_literal(since)
-        older = occupancy.where(is_older & is_weekday_of(F.dayofweek("occupancy_date"), first, last))
-        days = days.join(_weekday_moments(_reports_since(older, start)), ["site_id", "day_of_week"], "left")
-        weeks = F.floor(F.datediff("feature_date", date_literal(start)) / 7)
-        mean, deviation = _pooled(F.col("older"), _moments(lambda measure: measure.over(earlier)), weeks)
-    profile = {"avg_fill_rate_by_dow": mean, "stddev_fill_rate_by_dow": deviation}
-    # Both kinds of window share this shuffle.
-    return (
-        days.repartition("site_id")
-        .withColumns(profile)
-        .select(
-            "site_id",
-            "feature_date",
-            F.lag("daily_deliveries").over(_by_day()).alias("prev_deliveries"),
-            *_trend_features(rows_back=1),
-            *profile,
-        )
-        .where(falls_between("feature_date", first, None))
-    )
+    earlier = Window.partitionBy(SITE_WEEKDAY).orderBy("feature_date").rowsBetween(Window.unboundedPreceding, -1)
+    # Both kinds of window share the shuffle by site.
+    if summary:
+        older = summary.weekdays.where(is_weekday_of(F.col("day_of_week"), first, last))
+        days = days.join(older, SITE_WEEKDAY, "left").repartition("site_id")
+        days, profile = _with_all_earlier_weeks(days, earlier, summary.cutoff, start), _profile(F.col("moments"))
+    else:
+        days, profile = days.repartition("site_id"), _usual_rates(earlier)
+    previous = F.lag("daily_deliveries").over(_by_day()).alias("prev_deliveries")
+    rows = days.select("site_id", "feature_date", previous, *_trend_features(rows_back=1), *profile)
+    return rows.where(falls_between("feature_date", first, None))
+
+
+def _key_columns() -> list[Column]:
+    return [F.col("site_id"), F.col("feature_date"), F.col("feature_date").alias("updated_at")]
 
 
 def _by_day() -> WindowSpec:
@@ -143,26 +150,30 @@ def _trend_features(rows_back: int) -> list[Column]:
     ]
 
 
-def _moments(evaluate: Callable[[Column], Column]) -> dict[str, Column]:
-    measures = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.min, "most": F.max}
-    return {name: evaluate(measure("fill_rate")) for name, measure in measures.items()}
+def _usual_rates(days: WindowSpec | None = None) -> list[Column]:
+    """The weekday profile over some days, by default over all of the site's reports on that weekday."""
+    days = days or Window.partitionBy(SITE_WEEKDAY)
+    return _named_profile(F.avg("fill_rate").over(days), F.stddev_samp("fill_rate").over(days))
 
 
-def _weekday_moments(reports: DataFrame) -> DataFrame:
-    moments = (value.alias(name) for name, value in _moments(lambda measure: measure).items())
-    weekday = F.dayofweek("feature_date").alias("day_of_week")
-    return reports.groupBy("site_id", weekday).agg(F.struct(*moments).alias("older"))
-
-
-def _pooled(older: Column, newer: dict[str, Column], days: Column) -> tuple[Column, Column]:
-    """The mean and sample deviation of so many days, given the moments of two groups of them; the rest are 0."""
-    groups = [[F.coalesce(group[name], F.lit(0)) for name in ("count", "mean", "variance")] for group in (older, newer)]
-    empty_days = days - sum(count for count, _, _ in groups)
-    mean = sum(count * own for count, own, _ in groups) / days
-    squares = sum(count * (variance + (own - mean) ** 2) for count, own, variance in groups) + empty_days * mean**2
-    zero = F.when(empty_days > 0, 0.0)
-    varies = F.least(older["least"], newer["least"], zero) < F.greatest(older["most"], newer["most"], zero)
-    return F.when(days > 0, mean), F.when(days > 1, F.when(varies, F.sqrt(squares / (days - 1))).otherwise(0.0))
+def _profile(of_weekday: Column) -> list[Column]:
+    return _named_profile(moments.mean(of_weekday), moments.deviation(of_weekday))
+
+
+def _named_profile(mean: Column, deviation: Column) -> list[Column]:
+    return [mean.alias("avg_fill_rate_by_dow"), deviation.alias("stddev_fill_rate_by_dow")]
+
+
+def _with_all_earlier_weeks(days: DataFrame, earlier: WindowSpec, cutoff: date, start: date) -> DataFrame:
+    """Complete the ``moments`` of the reports before the cut-off by the days since, and by the days without any."""
+    rate_since = F.when(falls_between("feature_date", cutoff, None), F.col("fill_rate"))
+    weeks = F.floor(F.datediff("feature_date", date_literal(start)) / 7)
+    empty_days = moments.of_zeros(weeks - F.coalesce("moments.count", F.lit(0)))
+    return (
+        days.withColumn("since_cutoff", moments.measure(rate_since, earlier))
+        .withColumn("moments", moments.pooled(F.col("moments"), F.col("since_cutoff")))
+        .withColumn("moments", moments.pooled(F.col("moments"), empty_days))
+    )
 
 
 def _every_day(reports: DataFrame, sites: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.features.history import LONG_WINDOW, historical_features
-from sitecast.features.views import HISTORICAL, TIME_COLUMN, VIEW_KEY, FeatureView, Reach
+from sitecast.features.history import historical_features, with_temporal_features
+from sitecast.features.summary import LONG_WINDOW
+from sitecast.features.summary_store import compute_days, summary_for
+from sitecast.features.views import HISTORICAL, TEMPORAL, TIME_COLUMN, VIEW_KEY, FeatureView, Reach
 from sitecast.functions.dates import date_literal, falls_on
 from sitecast.operators.joins import broadcast_if_small
 from sitecast.operators.periods import distinct_days, last_day
@@ -16,23 +18,28 @@ from sitecast.settings import HISTORY_START
 from sitecast.sources.schemas import OCCUPANCY
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import Tables
+from sitecast.sources.warehouse import Warehouse
 
 # Windows count reports. This many days fill the longest one for a site that reports on half of all days.
 _USUAL_LOOKBACK_DAYS = 2 * LONG_WINDOW
 
 
 def update_days(
-    view: FeatureView, table: StoredTable, tables: Tables, changed: Sequence[date], parameters: Mapping[str, object]
+    view: FeatureView, table: StoredTable, warehouse: Warehouse, changed: Sequence[date], parameters: Mapping
 ) -> None:
     """Make a stored view equal to a rebuild, given the days, oldest first, on which its sources have changed."""
     if view.reach is Reach.OWN_DAY:
-        table.rewrite(view.compute(tables, **parameters).where(falls_on(TIME_COLUMN, changed)), changed)
-    elif view is HISTORICAL and not parameters and not _has_lost_reports(table, tables, changed):
-        merge_fresh_reports(table, tables.occupancy, falls_on("occupancy_date", changed))
+        table.rewrite(view.compute(warehouse, **parameters).where(falls_on(TIME_COLUMN, changed)), changed)
+    elif view.reach is Reach.SAME_WEEKDAY:
+        _restate_weekdays(view, table, warehouse, changed, parameters)
+    elif view is HISTORICAL and not parameters and not _has_lost_reports(table, warehouse, changed):
+        summary = summary_for(warehouse, changed[0])
+        occupancy = summary.with_later(warehouse.occupancy) if summary else warehouse.occupancy
+        merge_fresh_reports(table, occupancy, falls_on("occupancy_date", changed))
     else:
-        first = _first_forecast_day_affected(table, tables, changed[0]) if view.takes_range else changed[0]
+        first = _first_forecast_day_affected(table, warehouse, changed[0]) if view.takes_range else changed[0]
         outdated = [day for day in table.days() if first is None or day >= first]
-        table.rewrite(view.compute(tables, first, None, **parameters), outdated)
+        table.rewrite(compute_days(view, warehouse, first, None, **parameters), outdated)
 
 
 def merge_fresh_reports(view: StoredTable, occupancy: DataFrame, is_fresh: Column) -> DataFrame:
@@ -63,6 +70,22 @@ def merge_fresh_reports(view: StoredTable, occupancy: DataFrame, is_fresh: Colum
     return merged.select(*VIEW_KEY, "change_type").join(refreshed, list(VIEW_KEY))
 
 
+def _restate_weekdays(
+    view: FeatureView, table: StoredTable, warehouse: Warehouse, changed: Sequence[date], parameters: Mapping
+) -> None:
+    """A report changes its weekday's profile on all days. The old ones get it from the summary, without being read."""
+    weekdays = {day.weekday() for day in changed}
+    days = sorted(day for day in {*table.days(), *changed} if day.weekday() in weekdays)
+    if view is TEMPORAL and not parameters and (summary := summary_for(warehouse, changed[0])):
+        stored = table.read_days([day for day in days if day < summary.cutoff]).select(*VIEW_KEY)
+        reported = warehouse.read_days(OCCUPANCY, [day for day in days if day >= summary.cutoff])
+        site_days = stored.union(reported.select(*OCCUPANCY.key).distinct())
+        rows = with_temporal_features(site_days, summary.weekdays_with_later(reported))
+    else:
+        rows = view.compute(warehouse, **parameters).where(falls_on(TIME_COLUMN, days))
+    table.rewrite(rows, days)
+
+
 def _has_lost_reports(table: StoredTable, tables: Tables, days: Sequence[date]) -> bool:
     reported = tables.read_days(OCCUPANCY, days).select(*OCCUPANCY.key).toDF(*VIEW_KEY).distinct()
     return not table.read_days(days).join(reported, list(VIEW_KEY), "left_anti").isEmpty()
@@ -70,11 +93,12 @@ def _has_lost_reports(table: StoredTable, tables: Tables, days: Sequence[date])
 
 def _first_forecast_day_affected(table: StoredTable, tables: Tables, first_changed: date) -> date | None:
     """For a view of earlier days only. It ends the day after the latest report, which may have moved either way."""
-    stored_through = table.last_day()
-    latest = last_day(tables.occupancy, "occupancy_date")
-    if stored_through is None or latest is None:
+    if (stored_through := table.last_day()) is None:
         return None
-    return min(first_changed, stored_through, latest + timedelta(1)) + timedelta(1)
+    unchanged_through = min(first_changed, stored_through)
+    recent = tables.occupancy.where(F.col("occupancy_date") >= date_literal(unchanged_through - timedelta(1)))
+    latest = last_day(recent, "occupancy_date") or last_day(tables.occupancy, "occupancy_date")
+    return latest and min(unchanged_through, latest + timedelta(1)) + timedelta(1)
 
 
 def _touched_sites(stored: DataFrame, fresh: DataFrame) -> DataFrame:

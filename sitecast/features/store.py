@@ -1,7 +1,8 @@
 """Feature views stored under versions.
 
 A version stands for a definition: a view and the parameters that it was published with. Publishing never touches an
-existing version unless that is allowed, while refreshing keeps its rows in step with the source tables.
+existing version unless that is allowed, while refreshing keeps its rows in step with the source tables. A view
+that reads the sites is stored with the list that it came from, so that a new list can be applied as a difference.
 """
 
 import uuid
@@ -9,16 +10,19 @@ from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.errors import VersionError
 from sitecast.features.incremental import update_days
+from sitecast.features.site_changes import DELETE, SITE_LIST, changed_rows, follows_sites, merge_changes
+from sitecast.features.summary_store import compute_days
 from sitecast.features.views import TIME_COLUMN, VIEW_KEY, FeatureView, Reach
 from sitecast.functions.dates import each_day, falls_between, utc_now
 from sitecast.session import in_parallel
 from sitecast.settings import Deployment
-from sitecast.sources.schemas import FEATURE_VIEW, TableSpec, daily_table
+from sitecast.sources.schemas import FEATURE_VIEW, SITES, STRING, TableSpec, daily_table
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
@@ -70,7 +74,7 @@ class FeatureStore:
         version's own definition.
         """
         artifact = view_artifact(view, version)
-        manifest = self._registry.require(artifact)
+        manifest = self._open(artifact)
         table = self._table(artifact, manifest)
         if first and last:
             rows = table.read_days(each_day(first, last))
@@ -80,9 +84,47 @@ class FeatureStore:
             stored_through = table.last_day()
             if stored_through is None or stored_through < last:
                 beyond = max(filter(None, (first, stored_through and stored_through + timedelta(1))), default=None)
-                rows = rows.unionByName(view.compute(self._warehouse, beyond, last, **manifest["parameters"]))
+                rows = rows.unionByName(compute_days(view, self._warehouse, beyond, last, **manifest["parameters"]))
         return rows
 
+    def column_types(self, view: FeatureView, version: str) -> dict[str, str]:
+        schema = StructType.fromJson(self._registry.require(view_artifact(view, version))["schema"])
+        return {field.name: field.dataType.simpleString() for field in schema}
+
+    def definitions(self, versions: Mapping[FeatureView, str]) -> dict[str, dict]:
+        """What each of these versions stands for at present, by the name of its view."""
+        artifacts = (view_artifact(*entry) for entry in versions.items())
+        return {artifact.name: self._registry.require(artifact)["definition"] for artifact in artifacts}
+
+    def apply_site_changes(self, view: FeatureView, version: str, sites: DataFrame) -> DataFrame:
+        """Make a stored version equal to one built from another list of ``sites``, computing only what differs.
+
+        The changed rows are stored and named in the manifest before the view is touched, so whoever opens it after a
+        stop completes the same change. :meth:`refresh` does all this by itself with the warehouse's own sites.
+
+        Returns:
+            The key, ``change_type`` and features of each row that changed: as now stored, or as they were if deleted.
+
+        Raises:
+            VersionError: The version is missing, has another definition, or is of a view that keeps no list of sites.
+        """
+        artifact = view_artifact(view, version)
+        manifest = self._open_to_change(view, artifact)
+        if not manifest["site_list"]:
+            raise VersionError(f"The {artifact} cannot be updated site by site")
+        table, site_list, pending = self._table(artifact, manifest), self._store_sites(artifact, sites), _new("changes")
+        old, new = (self._side_table(artifact, name, SITE_LIST).read() for name in (manifest["site_list"], site_list))
+        changes = self._changes_table(artifact, manifest, pending)
+        changes.overwrite(changed_rows(view, table, self._warehouse, old, new, manifest["parameters"]))
+        # Without a digest of the sites, the next refresh compares this list with the warehouse's.
+        sources = manifest["sources"] | {SITES.name: {}}
+        self._registry.amend(artifact, site_list=site_list, pending_changes=pending, sources=sources)
+        self._open(artifact)
+
+        report, is_deleted = [*VIEW_KEY, "change_type", *view.features], F.col("change_type") == DELETE
+        stored = changes.read().where(~is_deleted).select(*VIEW_KEY, "change_type").join(table.read(), list(VIEW_KEY))
+        return stored.select(report).union(changes.read().where(is_deleted).select(report))
+
     def refresh(self, versions: Mapping[FeatureView, str]) -> dict[FeatureView, str]:
         """Catch up with the source tables, and tell for each view whether it was CURRENT, MERGED or REBUILT.
 
@@ -123,33 +165,61 @@ class FeatureStore:
         artifact, rows = view_artifact(view, version), view.compute(self._warehouse, **parameters)
         facts = {
             # Rows go to a new table, so an overwritten version stays readable until its manifest points there.
-            "table": f"rows-{uuid.uuid4().hex}",
+            "table": _new("rows"),
             "schema": rows.schema.jsonValue(),
             "entity_keys": VIEW_KEY,
             "time_column": TIME_COLUMN,
             "features": view.features,
             "parameters": dict(parameters),
+            "definition": view.definition(parameters),
             "sources": {spec.name: sources[spec.name] for spec in view.sources},
+            "site_list": self._store_sites(artifact, self._warehouse.sites) if follows_sites(view) else None,
         }
         with self._registry.writing(artifact, **facts):
             self._table(artifact, facts).overwrite(rows)
 
     def _refresh(self, view: FeatureView, version: str, sources: Digests) -> str:
         artifact = view_artifact(view, version)
-        manifest = self._registry.require(artifact)
-        before, present = manifest["sources"], {spec.name: sources[spec.name] for spec in view.sources}
-        changed = {day for name in present for day, _ in before[name].items() ^ present[name].items()}
-        if not changed:
+        before, present = self._open(artifact)["sources"], {spec.name: sources[spec.name] for spec in view.sources}
+        if before == present:
             return "CURRENT"
+        manifest = self._open_to_change(view, artifact)
         table, parameters = self._table(artifact, manifest), manifest["parameters"]
-        # A change to a table without days, such as the sites, may affect every row.
-        is_merged = "" not in changed and view.reach is not Reach.ALL_DAYS
-        if is_merged:
-            update_days(view, table, self._warehouse, sorted(map(date.fromisoformat, changed)), parameters)
-        else:
+        changed = {name: {day for day, _ in before[name].items() ^ present[name].items()} for name in present}
+        has_other_sites = manifest["site_list"] and changed.pop(SITES.name)
+        days = set().union(*changed.values())
+        # A change to files that belong to no day may affect every row.
+        if "" in days or view.reach is Reach.ALL_DAYS:
             table.replace(view.compute(self._warehouse, **parameters))
+            site_list = manifest["site_list"] and self._store_sites(artifact, self._warehouse.sites)
+            self._registry.amend(artifact, sources=present, site_list=site_list)
+            return "REBUILT"
+        if has_other_sites:
+            self.apply_site_changes(view, version, self._warehouse.sites)
+        if days:
+            update_days(view, table, self._warehouse, sorted(map(date.fromisoformat, days)), parameters)
         self._registry.amend(artifact, sources=present)
-        return "MERGED" if is_merged else "REBUILT"
+        return "MERGED"
+
+    def _open(self, artifact: Artifact) -> dict:
+        """The version's manifest, after completing a change of sites that was left unfinished."""
+        manifest = self._registry.require(artifact)
+        if pending := manifest.get("pending_changes"):
+            merge_changes(self._table(artifact, manifest), self._changes_table(artifact, manifest, pending).read())
+            self._registry.amend(artifact, pending_changes=None)
+        return manifest
+
+    def _open_to_change(self, view: FeatureView, artifact: Artifact) -> dict:
+        """Rows of two definitions must never end up in one version."""
+        manifest = self._open(artifact)
+        if manifest["definition"] != view.definition(manifest["parameters"]):
+            raise VersionError(f"The {artifact} was published with another definition; publish this one anew")
+        return manifest
+
+    def _store_sites(self, artifact: Artifact, sites: DataFrame) -> str:
+        name = _new("sites")
+        self._side_table(artifact, name, SITE_LIST).overwrite(sites)
+        return name
 
     def _source_digests(self, views: Iterable[FeatureView]) -> Digests:
         specs = {spec for view in views for spec in view.sources}
@@ -158,3 +228,13 @@ class FeatureStore:
     def _table(self, artifact: Artifact, manifest: Mapping) -> StoredTable:
         spec = view_table_spec(manifest["table"], StructType.fromJson(manifest["schema"]))
         return StoredTable(Tables(self._spark, self._registry.folder(artifact)), spec)
+
+    def _changes_table(self, artifact: Artifact, manifest: Mapping, name: str) -> StoredTable:
+        return self._side_table(artifact, name, StructType.fromJson(manifest["schema"]).add("change_type", STRING))
+
+    def _side_table(self, artifact: Artifact, name: str, schema: StructType) -> StoredTable:
+        return StoredTable(Tables(self._spark, self._registry.folder(artifact)), TableSpec(name, schema))
+
+
+def _new(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"

@@ -16,11 +16,11 @@ from sitecast.sources.schemas import DELIVERED_TO_CUSTOMER, DESTINATION, SITE_LO
 CAPACITY_EPSILON = 1e-9
 
 
-def competition(sites: DataFrame, metres: float = NEARBY_METRES) -> DataFrame:
-    """For every site, its location and the number and summed capacity of the other sites in range."""
-    located = sites.select("site_id", "capacity", *SITE_LOCATION)
+def competition(sites: DataFrame, metres: float = NEARBY_METRES, of: DataFrame | None = None) -> DataFrame:
+    """For every site, or those in ``of``, its location and the number and summed capacity of the others in range."""
+    centres = (sites if of is None else of).select("site_id", "capacity", *SITE_LOCATION)
     sums = {"sites_in_range": F.lit(1), "capacity_in_range": F.col("capacity")}
-    around = sum_within_radius(located, SITE_LOCATION, located, SITE_LOCATION, SphereGrid(metres), sums, how="left")
+    around = sum_within_radius(sites, SITE_LOCATION, centres, SITE_LOCATION, SphereGrid(metres), sums, how="left")
     # A site is in range of itself, unless its location is a placeholder and it has no sums at all.
     return around.select(
         "site_id",
@@ -38,8 +38,13 @@ def parcel_demand(parcels: DataFrame, sites: DataFrame, metres: float = NEARBY_M
 
 def geospatial_features(parcels: DataFrame, sites: DataFrame, metres: float = NEARBY_METRES) -> DataFrame:
     """Competition, demand, and demand over the competitors' capacity, for each site and day with demand."""
+    return with_demand_ratio(_with_demand(competition(sites, metres), parcels, metres))
+
+
+def with_demand_ratio(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`geospatial_features`, from rows that have a site's competition and a day's demand."""
     ratio = F.col("daily_parcel_demand") / (F.col("total_nearby_site_capacity") + CAPACITY_EPSILON)
-    return _with_demand(competition(sites, metres), parcels, metres).select(
+    return rows.select(
         "site_id",
         "feature_date",
         F.col("feature_date").alias("updated_at"),

@@ -1,6 +1,8 @@
 """Feature views: named groups of features that share a definition and are published together."""
 
-from collections.abc import Callable
+import inspect
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
@@ -22,6 +24,7 @@ class Reach(Enum):
 
     OWN_DAY = auto()
     FROM_THEN_ON = auto()
+    SAME_WEEKDAY = auto()
     ALL_DAYS = auto()
 
 
@@ -36,6 +39,8 @@ class FeatureView:
         features: The columns of the result that a model may use.
         takes_range: Whether ``build`` also takes the first and last day wanted, which may have no data yet.
         reach: What has to be recomputed when a day of the sources changes.
+        takes_summary: Whether ``build`` takes a ``summary`` in place of old occupancy.
+        revision: To be raised whenever ``build`` is changed so that it gives other values.
     """
 
     name: str
@@ -44,6 +49,20 @@ class FeatureView:
     features: tuple[str, ...]
     takes_range: bool = False
     reach: Reach = Reach.FROM_THEN_ON
+    takes_summary: bool = False
+    revision: int = 1
+
+    def definition(self, parameters: Mapping[str, object]) -> dict[str, object]:
+        """All that decides the values apart from the data, as it is stored. Defaults count as if they were given."""
+        declared = inspect.signature(self.build).parameters.values()
+        defaults = {one.name: one.default for one in declared if one.default not in (None, one.empty)}
+        described = {
+            "builder": getattr(self.build, "func", self.build).__qualname__,
+            "revision": self.revision,
+            "sources": [spec.name for spec in self.sources],
+            "parameters": defaults | dict(parameters),
+        }
+        return json.loads(json.dumps(described, default=str))
 
     def compute(
         self, tables: Tables, first: date | None = None, last: date | None = None, **parameters: object
@@ -59,11 +78,15 @@ class FeatureView:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The inputs of a model: some views, and perhaps calendar features taken from each row's own date."""
+    """The inputs of a model: some views, and perhaps calendar features taken from each row's own date.
+
+    ``computed_as`` may name fewer views with the same features, which share work when nothing is stored.
+    """
 
     name: str
     views: tuple[FeatureView, ...]
     adds_calendar: bool = False
+    computed_as: tuple[FeatureView, ...] = ()
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -83,14 +106,15 @@ _TRENDS = (
 _WEEKDAY_PROFILE = ("avg_fill_rate_by_dow", "stddev_fill_rate_by_dow")
 
 HISTORICAL = FeatureView(
-    "historical_features", history.historical_features, (OCCUPANCY,), ("daily_deliveries", *_TRENDS)
+    "historical_features", history.historical_features, (OCCUPANCY,), ("daily_deliveries", *_TRENDS), takes_summary=True
 )
 TEMPORAL = FeatureView(
     "temporal_features",
     history.temporal_features,
     (OCCUPANCY,),
     (*CALENDAR_FEATURES, *_WEEKDAY_PROFILE),
-    reach=Reach.ALL_DAYS,
+    reach=Reach.SAME_WEEKDAY,
+    takes_summary=True,
 )
 GEOSPATIAL = FeatureView(
     "geospatial_features",
@@ -105,6 +129,7 @@ LEAK_FREE = FeatureView(
     (OCCUPANCY, SITES),
     ("prev_deliveries", *_TRENDS, *_WEEKDAY_PROFILE),
     takes_range=True,
+    takes_summary=True,
 )
 DELIVERY_SUCCESS = FeatureView(
     "delivery_success_features",
@@ -112,8 +137,11 @@ DELIVERY_SUCCESS = FeatureView(
     (ATTEMPTS, PARCELS, SITES),
     ("nearby_attempts", "door_deliveries", "success_rate_prev_7d"),
 )
+_REPORTED_DAY = FeatureView(
+    "reported_day_features", history.reported_day_features, (OCCUPANCY,), (*HISTORICAL.features, *TEMPORAL.features)
+)
 
-SAME_DAY = FeatureSet("occupancy", (HISTORICAL, TEMPORAL, GEOSPATIAL))
+SAME_DAY = FeatureSet("occupancy", (HISTORICAL, TEMPORAL, GEOSPATIAL), computed_as=(_REPORTED_DAY, GEOSPATIAL))
 """Twenty features that describe a finished day. Several contain its own fill rate, so they cannot forecast."""
 
 FORECAST = FeatureSet("forecast", (LEAK_FREE, GEOSPATIAL), adds_calendar=True)

@@ -19,7 +19,7 @@ from sitecast.jobs.scoring import as_trained, store_forecasts
 from sitecast.models import gate
 from sitecast.models.boosting import DEFAULT_BOOSTING, SCORE, Boosting, FillRateModel
 from sitecast.monitoring.drift import DRIFT_LIMIT
-from sitecast.monitoring.health import DRIFT_MEASURES, daily_health
+from sitecast.monitoring.health import DRIFT_MEASURES, daily_health, drift_reference
 from sitecast.monitoring.ingest import logged_days
 from sitecast.network.occupancy import settled_occupancy
 from sitecast.operators.periods import distinct_days
@@ -44,6 +44,7 @@ MODEL_HEALTH = schemas.daily_table(
         champion_mse=DOUBLE,
         challenger_mse=DOUBLE,
         decision=STRING,
+        history_id=STRING,
     ),
     key=("prediction_date",),
     date_column="prediction_date",
@@ -101,29 +102,35 @@ def retrain_on_drift(
     so mornings that the promoted model has learned from are left out. Successors keep its feature view versions.
 
     A day is finished once it or a later one has outcomes, so the job can be run at any time and resumed after a stop.
+    After a rollback no earlier day counts as finished. A promoted model that learned from the days taken back then
+    gives way to the latest of its predecessors that did not, or else to a new first model.
 
     Returns:
         One row per day served, with the version, its errors and drift, and any retraining decided that evening.
         The rows of all runs are kept in ``model_health``.
     """
     registry, now = Registry(warehouse), now or utc_now()
-    finished = sorted(warehouse.table(MODEL_HEALTH).read().collect())
+    health, is_of_this_history = warehouse.table(MODEL_HEALTH), F.col("history_id").eqNullSafe(warehouse.history_id)
+    finished = sorted(health.read().where(is_of_this_history).collect())
     while finished and not (finished[-1].predictions_evaluated or finished[-1].decision == gate.PROMOTE):
         finished.pop()
     promoted, latest = registry.promoted(MODEL_NAME), finished[-1] if finished else None
     if promoted and latest and latest.decision == gate.PROMOTE and latest.model_version == promoted.version:
         # The last run stopped between recording this decision and carrying it out.
-        promoted = _challenger_of(latest.prediction_date, policy)
+        promoted = _challenger_of(warehouse, latest.prediction_date, policy)
         registry.promote(promoted, now)
+    mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
+    if promoted and mornings and (sound := _untouched_by_rollback(registry, promoted, mornings[0])) != promoted:
+        if promoted := sound:
+            registry.promote(promoted, now)
     champion = promoted and _Version.load(registry, promoted)
 
     served_through = latest.prediction_date if latest else date.min
     learned_through = champion.trained_on[1] if champion else date.min
-    mornings = distinct_days(logged_days(warehouse.ingest_log, MORNING), "batch_date")
     if days := [day for day in mornings if day > max(served_through, learned_through)]:
         pinned = as_trained(warehouse, promoted, deployment) if promoted else deployment
         _Loop(warehouse, days, champion, policy, pinned, boosting, now).run(_last_retrained(finished))
-    return warehouse.table(MODEL_HEALTH).read_days(days)
+    return health.read_days(days).where(is_of_this_history).drop("history_id")
 
 
 class _Version(NamedTuple):
@@ -155,9 +162,20 @@ def _days_up_to(last: date, length: int) -> tuple[date, date]:
     return last - timedelta(length - 1), last
 
 
-def _challenger_of(evening: date, policy: RetrainingPolicy) -> Artifact:
-    """Versions are named after their last training day."""
-    return Artifact(MODEL, MODEL_NAME, f"through_{evening - timedelta(policy.test_days):%Y%m%d}")
+def _challenger_of(warehouse: Warehouse, evening: date, policy: RetrainingPolicy) -> Artifact:
+    """Versions are named after their last training day and their history, so none is reused after a rollback."""
+    history = f"_{history_id[:8]}" if (history_id := warehouse.history_id) else ""
+    return Artifact(MODEL, MODEL_NAME, f"through_{evening - timedelta(policy.test_days):%Y%m%d}{history}")
+
+
+def _untouched_by_rollback(registry: Registry, model: Artifact | None, first_morning: date) -> Artifact | None:
+    """The model itself, or its latest predecessor, that is of this history or learned from no daily load."""
+    while saved := model and registry.manifest(model):
+        learned_through = date.fromisoformat(saved["trained_on"][1])
+        if saved["history_id"] == registry.warehouse.history_id or learned_through < first_morning:
+            return model
+        model = saved.get("succeeds") and model._replace(version=saved["succeeds"])
+    return None
 
 
 def _last_retrained(finished: Sequence[Row]) -> date | None:
@@ -185,8 +203,11 @@ class _Loop:
         self._mornings, self._champion = mornings, champion
         self._policy, self._boosting, self._now = policy, boosting, now
         span = max(policy.training_days + policy.test_days, policy.watch_days) + 1
-        ends = [*mornings, champion.trained_on[1]] if champion else mornings
-        days = sorted({day for last in ends for day in each_day(*_days_up_to(last, span))})
+        wanted = {day for last in mornings for day in each_day(*_days_up_to(last, span))}
+        if champion and "drift_reference" not in self._registry.require(champion.artifact):
+            first, last = champion.trained_on
+            wanted.update(each_day(first or warehouse.occupancy.agg(F.min("occupancy_date")).first()[0] or last, last))
+        days = sorted(wanted)
         reports = settled_occupancy(warehouse.read_days(OCCUPANCY, days))
         labels = reports.select(*OCCUPANCY.key, LABEL).toDF(*VIEW_KEY, LABEL)
         spine = scoring_spine(warehouse.sites, days).join(labels, list(VIEW_KEY), "left")
@@ -236,11 +257,17 @@ class _Loop:
         served = version.model.score(seen.where(is_new)).unionByName(
             seen.where(~is_new).join(earlier.toDF(*VIEW_KEY, SCORE), list(VIEW_KEY), "left")
         )
-        # Drift is measured against the days that the model learned from, or the latest of them if they are many.
-        latest_learned = _days_up_to(version.trained_on[1], self._policy.training_days)
-        is_learned = falls_between(TIME_COLUMN, *version.trained_on) & falls_between(TIME_COLUMN, *latest_learned)
-        named, training = served.withColumn("model_version", F.lit(name)), self._panel.where(is_learned)
-        return {row.prediction_date: row for row in daily_health(named, training, self._policy.watch_days).collect()}
+        named = served.withColumn("model_version", F.lit(name))
+        health = daily_health(named, self._drift_reference(version), self._policy.watch_days)
+        return {row.prediction_date: row for row in health.collect()}
+
+    def _drift_reference(self, version: _Version) -> dict[str, list[int]]:
+        """The histograms of all the days that a version learned from. They are taken once and kept with it."""
+        reference = self._registry.require(version.artifact).get("drift_reference")
+        if reference is None:
+            reference = drift_reference(self._panel.where(falls_between(TIME_COLUMN, *version.trained_on)))
+            self._registry.amend(version.artifact, drift_reference=reference)
+        return reference
 
     def _challenge(self, champion: _Version | None, day: date, reason: str) -> tuple[_Version | None, _Retraining]:
         """Fit a challenger on the evening of ``day``. If it wins, it is saved and returned."""
@@ -259,11 +286,12 @@ class _Loop:
             return None, _Retraining(reason, old_mse, new.mse, gate.ALERT)
         if not self._registry.manifest(challenger.artifact):
             facts = {"trained_on": challenger.trained_on, "metrics": {"test": new.asDict()}}
-            challenger.model.save(self._registry, challenger.artifact, self._dataset, **facts)
+            succeeds = champion and champion.artifact.version
+            challenger.model.save(self._registry, challenger.artifact, self._dataset, succeeds=succeeds, **facts)
         return challenger, _Retraining(reason, old_mse, new.mse, gate.PROMOTE)
 
     def _fit_or_load(self, evening: date) -> _Version:
-        artifact = _challenger_of(evening, self._policy)
+        artifact = _challenger_of(self._warehouse, evening, self._policy)
         if self._registry.manifest(artifact):
             return _Version.load(self._registry, artifact)
         trained_on = _days_up_to(evening - timedelta(self._policy.test_days), self._policy.training_days)
@@ -274,4 +302,6 @@ class _Loop:
         """Store the forecasts of one version's days, and then the report that marks them as served."""
         forecasts = version.model.score(self._panel.where(falls_on(TIME_COLUMN, days)))
         store_forecasts(self._warehouse, forecasts, days, F.lit(version.artifact.version), self._now)
-        self._warehouse.table(MODEL_HEALTH).rewrite(small_frame(self._warehouse.spark, report, MODEL_HEALTH.schema))
+        history_id = self._warehouse.history_id
+        rows = small_frame(self._warehouse.spark, ((*row, history_id) for row in report), MODEL_HEALTH.schema)
+        self._warehouse.table(MODEL_HEALTH).rewrite(rows)

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitecast.errors import UnsafeWriteError
@@ -56,8 +56,9 @@ def full_load(delivery: Tables, warehouse: Warehouse, now: datetime | None = Non
 
     def load(spec: TableSpec) -> tuple:
         rows = count_occupancy(delivery.attempts, delivery.sites) if spec is OCCUPANCY else delivery.read(spec)
-        expected, table = rows.count(), warehouse.table(spec)
-        table.replace(rows.withColumn("created_at", loaded_at))
+        sent, table = Observation(), warehouse.table(spec)
+        table.replace(rows.withColumn("created_at", loaded_at), sent)
+        expected = sent.get["rows"]
         loaded, first, last = table.read().agg(F.count("*"), *date_span(spec)).first()
         if loaded != expected:
             log.error("Sent %d rows to %s but read back %d", expected, spec.name, loaded)
@@ -128,8 +129,8 @@ def morning_load(
 def rollback_batches(warehouse: Warehouse, *, confirm: bool = False) -> DataFrame:
     """Undo all daily loads: empty the logged days of the fact tables, then the predictions, then the log.
 
-    Scoring snapshots taken so far are no longer reused, since they may hold the removed rows. The log goes last
-    because it says what is left to undo. If it is empty, nothing changes.
+    Snapshots taken so far are no longer reused unless they are pinned, since they may hold the removed rows. The log
+    goes last because it says what is left to undo. If it is empty, nothing changes.
 
     Returns:
         One row per table with its rows before and after, and the latest day that remains.

@@ -16,6 +16,7 @@ from sitecast.features.views import FEATURE_SETS, TIME_COLUMN
 from sitecast.functions.dates import each_day, timestamp_literal, utc_now
 from sitecast.models.boosting import SCORE, FillRateModel
 from sitecast.models.last_value import LAST_VALUE, forecast_last_value
+from sitecast.models.signature import check_inputs
 from sitecast.monitoring.alerts import is_high_risk
 from sitecast.monitoring.forecasts import run_statistics
 from sitecast.monitoring.ingest import unscored_days
@@ -61,6 +62,9 @@ def score_pending(
 
     Returns:
         The day's stored records of that version, with ``is_alert``.
+
+    Raises:
+        InputsChangedError: Those views no longer give what the model learned from. Nothing is stored then.
     """
     day = day or next(iter(pending_days(warehouse)), None)
     if day is None:
@@ -90,8 +94,14 @@ def score_range(
 def as_trained(
     warehouse: Warehouse, model: Artifact, deployment: Deployment, view_pins: Mapping[str, str] | None = None
 ) -> Deployment:
-    """The deployment, pinned to the view versions that a model was trained on, apart from any ``view_pins``."""
-    return replace(deployment, pins={**Registry(warehouse).require(model)["views"], **(view_pins or {})})
+    """The deployment, pinned to the view versions that a model was trained on, apart from any ``view_pins``.
+
+    Raises:
+        InputsChangedError: Those versions no longer give the model what it learned from.
+    """
+    pins = {**Registry(warehouse).require(model)["views"], **(view_pins or {})}
+    check_inputs(warehouse, model, pins)
+    return replace(deployment, pins=pins)
 
 
 def score_backlog(

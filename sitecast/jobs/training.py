@@ -66,7 +66,7 @@ def train_and_promote(
         test = measured.get("test")
         decision = test.decision if test else gate.ALERT
         if decision == gate.PROMOTE:
-            model.save(registry, artifact, train, trained_on=train.bounds, metrics=_as_metrics(measured))
+            model.save(registry, artifact, train, trained_on=train.bounds, metrics=as_metrics(measured))
             registry.promote(artifact, now)
             log.info("Promoted %s", artifact)
         else:
@@ -136,7 +136,7 @@ def try_feature_set(
     dataset = run_snapshot(warehouse, feature_set, labels, bounds["train"][0], latest, deployment, now)
     splits = {name: dataset.rows.where(falls_between(TIME_COLUMN, *days)) for name, days in bounds.items()}
     model = FillRateModel.fit(splits.pop("train"), feature_set, boosting)
-    metrics = _as_metrics(_measure_splits(model, splits, BASE.max_test_mse))
+    metrics = as_metrics(_measure_splits(model, splits, BASE.max_test_mse))
     log.info("Errors with the %s features: %s", feature_set.name, metrics)
     artifact = Artifact(MODEL, f"{feature_set.name}_trial", version_at(now))
     model.save(registry, artifact, dataset, trained_on=bounds["train"], metrics=metrics)
@@ -144,15 +144,12 @@ def try_feature_set(
     return model.score(splits["test"])
 
 
-def _as_metrics(measured: Mapping[str, Row]) -> dict[str, dict]:
+def as_metrics(measured: Mapping[str, Row]) -> dict[str, dict]:
+    """The errors by split, as they are saved with a model."""
     return {name: {key: row[key] for key in ("mse", "rmse", "mae", "r2")} for name, row in measured.items()}
 
 
 def _measure_splits(model: FillRateModel, splits: Mapping[str, DataFrame], max_mse: float) -> dict[str, Row]:
     named = (rows.withColumn("split_name", F.lit(name)) for name, rows in splits.items())
-    measured = (
-        model.measure(reduce(DataFrame.unionByName, named), by=["split_name"])
-        .withColumn("mean_squared", gate.reported(F.col("mse")))
-        .withColumn("decision", gate.gate_decision(F.col("mean_squared"), max_mse))
-    )
-    return {row.split_name: row for row in measured.collect()}
+    errors = model.measure(reduce(DataFrame.unionByName, named), by=["split_name"])
+    return {row.split_name: row for row in gate.judged(errors, max_mse).collect()}

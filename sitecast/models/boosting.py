@@ -1,11 +1,17 @@
-"""Gradient-boosted trees for the fill rate, fitted and applied by MLlib across the cluster."""
+"""Gradient-boosted trees for the fill rate, fitted and applied by MLlib across the cluster.
+
+MLlib has a logistic loss only for classes. A fill rate y is therefore given to it as two rows, a full site with weight
+y and an empty one with weight 1 - y. Their weighted loss is exactly the cross-entropy against the fraction.
+"""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +25,27 @@ from sitecast.functions import metrics
 
 SCORE = "predicted_fill_rate"
 
+LOGISTIC, SQUARED = "logistic", "squared"
+LOSSES = (LOGISTIC, SQUARED)
+
 # MLlib takes no nulls. A value far below any real one lets a tree give missing features their own branch.
 _MISSING = -1e9
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of the ensemble. Fitting makes one pass over the data for each level of each tree."""
+    """The size of the ensemble and its loss. Fitting makes one pass over the data for each level of each tree."""
 
     trees: int = 10
     max_depth: int = 5
     learning_rate: float = 0.25
     min_rows_per_leaf: int = 20
     seed: int = 42
+    loss: str = SQUARED
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"The loss must be one of {', '.join(LOSSES)}, not {self.loss}")
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -39,44 +53,55 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class FillRateModel:
-    """Fitted trees with what is needed to use them: the features in their order, and where these come from."""
+    """Fitted trees with what is needed to use them: the type of each feature, in order, and where these come from."""
 
     feature_set_name: str
-    features: Sequence[str]
+    input_types: Mapping[str, str]
     mean_label: float
     boosting: Boosting
-    ensemble: GBTRegressionModel
+    ensemble: GBTRegressionModel | GBTClassificationModel
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.input_types)
 
     @classmethod
     def fit(cls, rows: DataFrame, feature_set: FeatureSet, boosting: Boosting = DEFAULT_BOOSTING) -> Self:
-        """Fit on all ``rows`` with squared loss. They are read several times, so they should be stored."""
+        """Fit on all ``rows``. They are read several times, so they should be stored."""
         row_count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
         if not row_count:
             raise NoDataError("There are no labelled rows to train on")
-        regressor = GBTRegressor(
-            featuresCol="_features",
-            labelCol=LABEL,
-            predictionCol=SCORE,
-            maxIter=boosting.trees,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate,
-            minInstancesPerNode=boosting.min_rows_per_leaf,
-            seed=boosting.seed,
-        )
-        ensemble = regressor.fit(_with_vector(rows, feature_set.features))
-        return cls(feature_set.name, feature_set.features, mean_label, boosting, ensemble)
+        vectors = _with_vector(rows, feature_set.features)
+        shared = {
+            "featuresCol": "_features",
+            "maxIter": boosting.trees,
+            "maxDepth": boosting.max_depth,
+            "stepSize": boosting.learning_rate,
+            "seed": boosting.seed,
+        }
+        if boosting.loss == LOGISTIC:
+            classifier = GBTClassifier(weightCol="weight", minInstancesPerNode=2 * boosting.min_rows_per_leaf, **shared)
+            classifier.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chances")
+            ensemble = classifier.fit(_as_weighted_classes(vectors))
+        else:
+            leaf = boosting.min_rows_per_leaf
+            ensemble = GBTRegressor(labelCol=LABEL, predictionCol=SCORE, minInstancesPerNode=leaf, **shared).fit(vectors)
+        return cls(feature_set.name, dict(rows.select(*feature_set.features).dtypes), mean_label, boosting, ensemble)
 
     @classmethod
     def load(cls, registry: Registry, artifact: Artifact) -> Self:
         saved = registry.require(artifact)
-        ensemble = GBTRegressionModel.load(f"{registry.folder(artifact)}/{saved['ensemble']}")
         boosting = Boosting(**saved["boosting"])
-        return cls(saved["feature_set"], saved["features"], saved["mean_label"], boosting, ensemble)
+        kind = GBTClassificationModel if boosting.loss == LOGISTIC else GBTRegressionModel
+        ensemble = kind.load(f"{registry.folder(artifact)}/{saved['ensemble']}")
+        input_types = {name: saved["input_types"][name] for name in saved["features"]}
+        return cls(saved["feature_set"], input_types, saved["mean_label"], boosting, ensemble)
 
     def save(self, registry: Registry, artifact: Artifact, dataset: Snapshot | None = None, **facts: object) -> None:
         """Store the model as a new version, with any further facts such as metrics.
 
         The dataset that it learned from is its lineage, and that dataset's view versions are the ones to score it from.
+        Their definitions and the types of the inputs are recorded, so that scoring can tell if either has changed.
         """
         if registry.manifest(artifact) is not None:
             raise VersionError(f"The {artifact} exists already")
@@ -86,9 +111,12 @@ class FillRateModel:
             artifact,
             [dataset.artifact] if dataset else [],
             views=dict(dataset.view_versions) if dataset else {},
+            view_definitions=dict(dataset.view_definitions) if dataset else {},
+            history_id=registry.warehouse.history_id,
             ensemble=ensemble,
             feature_set=self.feature_set_name,
             features=self.features,
+            input_types=self.input_types,
             mean_label=self.mean_label,
             boosting=asdict(self.boosting),
             **facts,
@@ -98,7 +126,8 @@ class FillRateModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_fill_rate``, which is never null and lies in [0, 1]."""
         scored = self.ensemble.transform(_with_vector(rows, self.features))
-        return scored.select(*rows.columns, metrics.clip_to_unit(F.col(SCORE)).alias(SCORE))
+        rate = vector_to_array(F.col("_chances"))[1] if self.boosting.loss == LOGISTIC else F.col(SCORE)
+        return scored.select(*rows.columns, metrics.clip_to_unit(rate).alias(SCORE))
 
     def measure(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The model's errors on labelled rows, and the MSE of always predicting the mean training label."""
@@ -113,6 +142,12 @@ class FillRateModel:
         )
 
 
+def _as_weighted_classes(vectors: DataFrame) -> DataFrame:
+    share = metrics.clip_to_unit(F.col(LABEL))
+    classes = vectors.withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    return classes.select("_features", "label", F.when(F.col("label") == 1, share).otherwise(1 - share).alias("weight"))
+
+
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     inputs = {f"_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in features}
     return VectorAssembler(inputCols=list(inputs), outputCol="_features").transform(rows.withColumns(inputs))

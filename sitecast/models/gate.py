@@ -33,6 +33,12 @@ def gate_decision(test_mse: Column, threshold: Column | float) -> Column:
     return F.when(test_mse <= threshold, PROMOTE).otherwise(ALERT)
 
 
+def judged(errors: DataFrame, threshold: float) -> DataFrame:
+    """Add to rows with an ``mse`` that error as it is reported, ``mean_squared``, and the gate's ``decision``."""
+    rounded = errors.withColumn("mean_squared", reported(F.col("mse")))
+    return rounded.withColumn("decision", gate_decision(F.col("mean_squared"), threshold))
+
+
 def record_failures(warehouse: Warehouse, failures: DataFrame) -> None:
     """Store an alert, once, for each row of ``model_version``, ``test_mean_squared`` and ``threshold``."""
     table = warehouse.table(GATE_ALERTS)

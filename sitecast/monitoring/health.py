@@ -1,11 +1,12 @@
 """The daily figures by which a serving model is judged: its errors, and how far the data has drifted."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.functions import metrics
 from sitecast.monitoring.drift import DEMAND_EDGES, FILL_RATE_EDGES
-from sitecast.operators.aggregates import with_totals
 
 DRIFT_MEASURES = {
     "fill_rate_psi": ("fill_rate", FILL_RATE_EDGES),
@@ -13,13 +14,18 @@ DRIFT_MEASURES = {
 }
 
 
-def daily_health(recent: DataFrame, training: DataFrame, window_days: int) -> DataFrame:
+def drift_reference(training: DataFrame) -> dict[str, list[int]]:
+    """The histogram behind each drift measure, over the feature rows of the days that a model learned from."""
+    return dict(zip(DRIFT_MEASURES, training.agg(*_histograms("training")).first(), strict=True))
+
+
+def daily_health(recent: DataFrame, reference: Mapping[str, Sequence[int]], window_days: int) -> DataFrame:
     """Per day and model version: the error, and the error and drift over the trailing ``window_days``.
 
     Args:
         recent: Feature rows with ``model_version``, ``predicted_fill_rate`` and, once it is known,
             ``fill_rate``. Rows without a score count towards drift only.
-        training: The feature rows of the days that the model learned from, which drift is measured against.
+        reference: The model's :func:`drift_reference`, which drift is measured against.
         window_days: The length of the trailing window, which includes the day itself.
     """
     by_day = Window.partitionBy("model_version").orderBy(F.unix_date("feature_date"))
@@ -30,7 +36,7 @@ def daily_health(recent: DataFrame, training: DataFrame, window_days: int) -> Da
     def drift(name: str) -> Column:
         _, edges = DRIFT_MEASURES[name]
         current = F.array(*(trailing(F.col(f"daily_{name}")[number]) for number in range(len(edges) + 1)))
-        return metrics.stability_index(F.col(f"training_{name}"), current).alias(name)
+        return metrics.stability_index(F.lit(list(reference[name])).cast("array<bigint>"), current).alias(name)
 
     error = F.abs(F.col("predicted_fill_rate") - F.col("fill_rate"))
     daily = recent.groupBy("feature_date", "model_version").agg(
@@ -39,7 +45,7 @@ def daily_health(recent: DataFrame, training: DataFrame, window_days: int) -> Da
         F.sum(error).alias("total_error"),
         *_histograms("daily"),
     )
-    return with_totals(daily, training.agg(*_histograms("training"))).select(
+    return daily.select(
         F.col("feature_date").alias("prediction_date"),
         "model_version",
         "sites_scored",

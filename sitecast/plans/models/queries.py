@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitecast.datasets.assembly import LABEL
 from sitecast.errors import NoDataError
 from sitecast.features.views import GEOSPATIAL, SAME_DAY, VIEW_KEY
-from sitecast.jobs import drift_retraining, rollout, scoring, training, weekly_retraining
+from sitecast.jobs import drift_retraining, rollout, scoring, selection, training, weekly_retraining
 from sitecast.models.boosting import SCORE
 from sitecast.operators.periods import last_day
 from sitecast.session import small_frame
@@ -25,6 +25,10 @@ _ROLL_OUT_REPORT = (
     "model_version string, site_id bigint, prediction_date date, geospatial_version string, fill_rate_7d_avg double, "
     f"daily_parcel_demand bigint, num_nearby_competing_sites bigint, {SCORE} double"
 )
+_SELECTION_REPORT = (
+    f"loss string, learning_rate double, split_name string, site_id bigint, feature_date date, {LABEL} double, "
+    f"{SCORE} double, val_mean_squared double, is_selected boolean"
+)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,17 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
         return small_frame(spark, [], training.TRAINING_REPORT)
 
 
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both losses at a fast and a slow rate, choose on the validation days, and list all held-out scores."""
+    report = small_frame(spark, [], _SELECTION_REPORT)
+    try:
+        chosen = selection.select_model(WorkingCopy(spark, data_dir), selection.candidate_grid())
+    except NoDataError as reason:
+        log.error("%s", reason)
+        return report
+    return chosen.scores.join(chosen.trials, "candidate").select(report.columns)
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the train period, then score every site with it from the test period to tomorrow."""
     warehouse = WorkingCopy(spark, data_dir)

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from sitecast.errors import SchemaError, UnsafeWriteError
@@ -86,16 +86,19 @@ class StoredTable:
         """A count or sum for each of some days; 0 for one without rows."""
         return Counter(dict(self.read_days(days).groupBy(self.spec.date_column).agg(total).collect()))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sent: Observation | None = None) -> None:
         """Write the whole table from rows that come from elsewhere. A stop loses what it held; see :meth:`replace`."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows, sent).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Like :meth:`overwrite`, but after a stop the table has either its old rows or the new ones."""
+    def replace(self, rows: DataFrame, sent: Observation | None = None) -> None:
+        """Like :meth:`overwrite`, but after a stop the table has either its old rows or the new ones.
+
+        ``sent`` is given the number of ``rows``, which are counted as they are written.
+        """
         if self._files.exists(self.path):
-            self._stage_and_apply(rows, lambda _: {"whole": True})
+            self._stage_and_apply(_counted(rows, sent), lambda _: {"whole": True})
         else:
-            self.overwrite(rows)
+            self.overwrite(rows, sent)
 
     def append(self, rows: DataFrame) -> None:
         # Jobs with the same attempt id share a work folder, and this one would commit a killed job's files too.
@@ -195,15 +198,16 @@ class StoredTable:
             typed.append(LOAD_BATCH if LOAD_BATCH in rows.columns else f"'{_INITIAL_BATCH}' AS {LOAD_BATCH}")
         return rows.selectExpr(*typed)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, sent: Observation | None = None) -> DataFrameWriter:
         self._claim()
         rows = self._conform(rows)
         if not self.spec.partition_by:
-            return rows.write
+            return _counted(rows, sent).write
         if self.spec.buckets:
             rows = rows.withColumn(KEY_BUCKET, self._bucket())
         # Rebalancing gives a quiet day one file and spreads a peak day over many tasks.
-        return rows.hint("rebalance", self.spec.partition_by[0]).write.partitionBy(*self.spec.partition_by)
+        balanced = rows.hint("rebalance", self.spec.partition_by[0])
+        return _counted(balanced, sent).write.partitionBy(*self.spec.partition_by)
 
     def _read(self, paths: list[str], **options: str) -> DataFrame:
         present = [path for path in paths if self._files.exists(path)]
@@ -224,3 +228,8 @@ class StoredTable:
     def _folder(self, values: tuple) -> str:
         """The path below the table of the folder with these values at its first levels."""
         return "".join(f"/{level}={value}" for level, value in zip(self.spec.partition_by, values, strict=False))
+
+
+def _counted(rows: DataFrame, sent: Observation | None) -> DataFrame:
+    """This belongs after the last shuffle: only there does Spark count a task that had to be repeated just once."""
+    return rows if sent is None else rows.observe(sent, F.count("*").alias("rows"))

@@ -1,8 +1,10 @@
-"""Stopping a job at each of its writes in turn, as if its process had died there."""
+"""Stopping a job at one of its writes, as if its process had died there, or when it reads what it should not."""
 
 import itertools
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -33,3 +35,22 @@ def stopping(writes_allowed: dict[str, float]) -> Iterator[dict[str, Iterator[in
         patch.object(Files, "write_json", guarded(Files.write_json)),
     ):
         yield counters
+
+
+@contextmanager
+def unreadable(*paths: str) -> Iterator[None]:
+    """Blank the Parquet files at or below these paths for a while, so that reading one fails. Their listing stays."""
+    files = [file for path in map(Path, paths) for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert saved
+
+    def write_all(content_for: Callable[[bytes], bytes]) -> None:
+        for file, (content, modified) in saved.items():
+            file.write_bytes(content_for(content))
+            os.utime(file, ns=(modified, modified))
+
+    write_all(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        write_all(lambda content: content)

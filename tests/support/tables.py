@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sitecast.session import small_frame
 from sitecast.sources import schemas
 from sitecast.sources.warehouse import WorkingCopy
 
@@ -51,6 +52,14 @@ def warehouse_of(spark, folder: Path, **rows: list[dict]) -> WorkingCopy:
     return WorkingCopy(spark, write_tables(folder, **rows), stored)
 
 
+def frame_of(spark, spec: schemas.TableSpec, rows):
+    return small_frame(spark, [[row.get(name) for name in spec.columns] for row in rows], spec.schema)
+
+
+def add_rows(warehouse, spec: schemas.TableSpec, *rows: dict) -> None:
+    warehouse.table(spec).append(frame_of(warehouse.spark, spec, rows))
+
+
 def site(site_id, capacity=10, lat=50.0, lon=10.0, **other):
     row = dict(site_id=site_id, site_name=f"Site {site_id}", site_type="SHOP", capacity=capacity, is_active=True)
     return row | dict(latitude=lat, longitude=lon) | other

@@ -16,6 +16,7 @@ from sitecast.features.views import GEOSPATIAL, LEAK_FREE, FeatureSet
 from sitecast.functions.dates import CALENDAR_FEATURES, each_day
 from sitecast.jobs import scoring, training
 from sitecast.jobs.drift_retraining import MODEL_HEALTH, RetrainingPolicy, retrain_on_drift
+from sitecast.jobs.loading import rollback_batches
 from sitecast.jobs.logbook import log_success
 from sitecast.models.boosting import Boosting, FillRateModel
 from sitecast.models.gate import GATE_ALERTS
@@ -23,17 +24,18 @@ from sitecast.plans.models import queries
 from sitecast.plans.plain_sql import plain_sql
 from sitecast.session import in_parallel, small_frame
 from sitecast.settings import MODEL_NAME, Deployment, SplitDays
-from sitecast.sources.schemas import MODEL
+from sitecast.sources.schemas import MODEL, OCCUPANCY
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse, WorkingCopy
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.stops import StoppedError
-from tests.support.tables import NOW, day, logged, report, site, write_tables
+from tests.support.tables import NOW, add_rows, day, logged, report, site, warehouse_of, write_tables
 
 QUERIES = [
     queries.scheduled_retraining,
     queries.retrain_on_drift,
     queries.roll_out_feature_version,
+    queries.select_model,
     queries.train_and_promote,
     queries.score_pending,
     queries.batch_score,
@@ -99,6 +101,22 @@ def test_the_promoted_model_beats_the_mean_on_every_split(results, labels):
         assert error <= 0.75 * baseline and decision == "promote_model"
 
 
+def test_the_least_validation_error_is_selected_and_both_losses_beat_the_mean(results, labels):
+    scored, ratios = results[queries.select_model], {}
+    candidates = set(rows_of(scored, "val_mean_squared", "is_selected", "loss", "learning_rate"))
+    assert [is_selected for _, is_selected, *_ in sorted(candidates)] == [True, False, False, False]
+    for reported, _, loss, rate in candidates:
+        own = scored.filter((pc.field("loss") == loss) & (pc.field("learning_rate") == rate))
+        for name, ages in {"validation": (30, 15), "test": (15, 0)}.items():
+            split, days = own.filter(pc.field("split_name") == name), tuple(map(labels.ago, ages))
+            assert rows_of(split, "site_id", "feature_date", "fill_rate") == labels.between(*days)
+            error = labels.error_of(split, "feature_date")
+            assert name == "test" or error == pytest.approx(reported)
+            ratio = error / labels.baseline_error((labels.ago(90), labels.ago(30)), days)
+            ratios[loss, rate] = max(ratio, ratios.get((loss, rate), 0))
+    assert {loss for (loss, _), ratio in ratios.items() if ratio <= 0.75} == {"logistic", "squared"}
+
+
 def test_batch_scores_cover_every_site_and_day_and_beat_the_mean(results, labels):
     scored = results[queries.batch_score]
     expected = [(site_id, labels.ago(days)) for site_id in labels.sites for days in range(15, -2, -1)]
@@ -242,6 +260,29 @@ def test_the_loop_resumes_with_the_new_days_and_ends_as_one_run_would(spark, tmp
     assert rows_of(views, "model_version") == [("through_20240711",)] * 2 + [("through_20240719",)] * 2
 
 
+def test_the_loop_scores_every_day_again_after_a_rollback(spark, tmp_path):
+    occupancy = [report(number, on, 0.1 if on < 18 else 0.9) for on in range(1, 23) for number in range(12)]
+    log = logged(*((on, "morning") for on in range(17, 23)))
+    warehouse = warehouse_of(spark, tmp_path, sites=list(map(site, range(12))), occupancy=occupancy, ingest_log=log)
+    first = training.train_on_range(warehouse, None, day(16), version="first", promote=True, boosting=TINY)
+
+    def versions_served():
+        policy = RetrainingPolicy(training_days=6, watch_days=4, max_mae=0.5, max_psi=99.0)
+        served = rows_of(retrain_on_drift(warehouse, policy, boosting=TINY), "prediction_date", "model_version")
+        assert rows_of(warehouse.predictions, "prediction_date", "model_version") == sorted(served * 12)
+        assert [on for on, _ in served] == each_day(day(17), day(22))
+        return [version for _, version in served]
+
+    before = versions_served()
+    # Drift is measured against all sixteen days of the first model, though its successors learn from six.
+    assert sum(Registry(warehouse).require(first)["drift_reference"]["fill_rate_psi"]) == 16 * 12
+    rollback_batches(warehouse, confirm=True)
+    add_rows(warehouse, OCCUPANCY, *occupancy[16 * 12 :])
+    log_success(warehouse, "morning", {day(on): 1 for on in range(17, 23)}, NOW)
+    after = versions_served()
+    assert before[:4] == after[:4] == ["first"] * 4 and len({"first", before[-1], after[-1]}) == 3
+
+
 def test_the_loop_promotes_nothing_that_fails_the_gate(spark, tmp_path):
     warehouse = network(spark, tmp_path, lambda _, on: 0.1 if on < 18 else 0.9, mornings=range(15, 22))
     policy = RetrainingPolicy(training_days=12, watch_days=4, max_mae=9.0, max_test_mse=-1.0)
