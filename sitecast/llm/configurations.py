@@ -13,9 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-Configuration = tuple[int, ...]
+from sitecast.llm.mixtures import Configuration, Mixture
 
-_PASSES = 4
 # The share of a length's count that one step may cover.
 _STEP_SHARE = 0.5
 # Covering all of a length multiplies its weight by exp(-rate).
@@ -25,8 +24,11 @@ _CONVEXITY = 1.002
 # The knapsack table is renewed after so many steps, or sooner if it promises too much by this factor.
 _STEPS_PER_TABLE = 96
 _STALENESS = 1.005
-# A solution within this factor of the lower bound is not improved further.
-_TOLERANCE = 1.001
+# A difference of less than this share of all sequences is neither a gap nor progress.
+_TOLERANCE = 1e-5
+# The search ends after so many passes in a row without progress.
+_PATIENCE = 6
+_PRICINGS_PER_PASS = 4
 _EPSILON = 1e-4
 
 
@@ -42,47 +44,60 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly ``counts[n]`` pieces of each length ``n``.
 
     The capacity is the last index of ``counts``. Amounts are rounded down and the program is solved again for what
-    that leaves. Once rounding yields nothing more, the last pieces go where they fit best, longest first.
+    that leaves. Once that yields nothing more, the last pieces go where they fit best, longest first. While this misses
+    the program's optimum, the largest fractions are rounded up instead, and the better plan is kept.
     """
     plan: Counter[Configuration] = Counter()
-    left = counts.astype(np.int64)
+    left, slack = counts.astype(np.int64), _TOLERANCE * _simple_bound(counts)
+    finished = []
     while left.any():
-        before = left.sum()
-        for lengths, amount in solve_relaxation(left).amounts.items():
-            available = (int(left[length]) // copies for length, copies in Counter(lengths).items())
-            taken = min(int(amount + _EPSILON), *available)
-            plan[lengths] += taken
-            np.subtract.at(left, list(lengths), taken)
-        if left.sum() == before:
-            break
-    return _best_fit(+plan, left)
-
-
-def solve_relaxation(counts: np.ndarray) -> Relaxation:
+        amounts = solve_relaxation(left, slack).amounts
+        if _take(plan, left, {lengths: int(amount + _EPSILON) for lengths, amount in amounts.items()}):
+            continue
+        finished.append(_best_fit(+plan, left))
+        if min(map(Counter.total, finished)) <= plan.total() + math.ceil(sum(amounts.values()) - _EPSILON):
+            return min(finished, key=Counter.total)
+        largest_first = sorted(amounts, key=amounts.get, reverse=True)
+        _take(plan, left, dict.fromkeys(largest_first[: 1 + len(amounts) // 8], 1))
+    return min([+plan, *finished], key=Counter.total)
+
+
+def solve_relaxation(counts: np.ndarray, slack: float = 0.0) -> Relaxation:
     """Approach the optimum by multiplicative weights on the lengths, which act as the prices of the dual program.
 
     Each pass covers the whole histogram. Between passes, a length's weight grows by the factor by which its
-    configurations fell short of the most valuable one, so lengths that are hard to place get served earlier. Any
-    weights give a lower bound, their total over the best value of a sequence, and the passes end once that is near.
+    configurations fell short of the most valuable one, so lengths that are hard to place get served earlier. The
+    configurations of all passes are kept, and the solution is their best mixture. The knapsack is also asked what that
+    mixture lacks at its own prices.
+
+    Any weights give a lower bound, their total over the best value of a sequence. The passes end once the solution is
+    within ``slack`` sequences of that, or has stopped gaining more than that. Their number has no limit.
     """
-    lengths = np.arange(len(counts))
     capacity = len(counts) - 1
-    weights = (lengths / capacity) ** _CONVEXITY * (counts > 0)
-    bound = max(-(-int(lengths @ counts) // capacity), int(counts[capacity // 2 + 1 :].sum()))
-    best: dict[Configuration, float] = {}
-    for _ in range(_PASSES):
+    weights = (np.arange(len(counts)) / capacity) ** _CONVEXITY * (counts > 0)
+    bound, mixture = _simple_bound(counts), Mixture(counts)
+    totals: list[float] = []
+    while True:
         top_value = knapsack_values(weights)[-1]
-        bound = max(bound, math.ceil(weights @ counts / top_value * (1 - 1e-12)))
-        amounts = _cover(counts, weights)
-        if not best or sum(amounts.values()) < sum(best.values()):
-            best = amounts
-        if sum(best.values()) <= bound * _TOLERANCE:
-            break
+        bound = max(bound, _priced_bound(counts, weights, top_value))
+        best = amounts = _cover(counts, weights)
+        if sum(best.values()) > bound + slack + _EPSILON:
+            best = mixture.improved_by(amounts)
+        for _ in range(_PRICINGS_PER_PASS):
+            if sum(best.values()) <= bound + slack + _EPSILON:
+                break
+            values = knapsack_values(prices := mixture.prices)
+            bound = max(bound, _priced_bound(counts, prices, values[-1]))
+            underused = np.flatnonzero((prices > 0) & (prices + values[::-1] > 1 + _EPSILON**2))
+            best = mixture.improved_by(_fill(length, prices, values, counts) for length in underused.tolist())
+        totals.append(sum(best.values()))
+        has_stalled = len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] <= max(slack, 0.5)
+        if has_stalled or totals[-1] <= bound + slack + _EPSILON:
+            return Relaxation(best, bound)
         growth = np.zeros(len(counts))
         for configuration, amount in amounts.items():
             np.add.at(growth, list(configuration), amount * top_value / weights[list(configuration)].sum())
-        weights = weights * np.sqrt(growth / np.maximum(counts, 1))
-    return Relaxation(best, bound)
+        weights = weights * np.sqrt(growth / np.maximum(counts, 1)) / top_value
 
 
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
@@ -93,6 +108,26 @@ def knapsack_values(prices: np.ndarray) -> np.ndarray:
     return values
 
 
+def _take(plan: Counter[Configuration], left: np.ndarray, wanted: dict[Configuration, int]) -> bool:
+    """Move pieces from ``left`` into as many of the wanted sequences as they can fill, and tell if there was any."""
+    before = plan.total()
+    for lengths, amount in wanted.items():
+        taken = min(amount, *(int(left[length]) // copies for length, copies in Counter(lengths).items()))
+        plan[lengths] += taken
+        np.subtract.at(left, list(lengths), taken)
+    return plan.total() > before
+
+
+def _simple_bound(counts: np.ndarray) -> int:
+    """The sequences that the total length needs, or the pieces of which no two fit together."""
+    capacity = len(counts) - 1
+    return max(-(-int(np.arange(len(counts)) @ counts) // capacity), int(counts[capacity // 2 + 1 :].sum()))
+
+
+def _priced_bound(counts: np.ndarray, prices: np.ndarray, top_value: float) -> int:
+    return math.ceil(prices @ counts / top_value * (1 - 1e-12))
+
+
 def _cover(counts: np.ndarray, weights: np.ndarray) -> dict[Configuration, float]:
     """Add a step of the most valuable configuration that holds each open length in turn, until all are covered.
 

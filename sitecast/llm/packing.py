@@ -2,7 +2,7 @@
 
 Spark reduces the corpus to a histogram of piece lengths, ``plan_sequences`` turns that into numbered slots for each
 length, and every piece takes the slot that matches its rank among the pieces of its length. Neither texts nor ids
-are shuffled.
+are shuffled for that; the ids move only when the sequences are assembled.
 """
 
 from collections import Counter, defaultdict
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.llm.batches import ids_and_texts, offsets_of, prepare_tasks, text_slices
-from sitecast.llm.configurations import Configuration, plan_sequences
+from sitecast.llm.configurations import plan_sequences
+from sitecast.llm.mixtures import Configuration
 from sitecast.llm.tokenization import PIECE_SCHEMA, FileTokenizer, cut_into_pieces
 from sitecast.session import checkpoint, small_frame
 
@@ -37,15 +38,35 @@ def pack_documents(
     of a sequence follow each other from offset 0 without gaps. Every row is packed, also one that repeats or has a
     null id. Other columns are ignored, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    prepare_tasks(spark)
-    tokenizer = spark.sparkContext.broadcast(FileTokenizer(tokenizer_path))
+    texts = ids_and_texts(docs, id_column, text_column)
+    return pack_pieces(_pieces(texts, tokenizer_path, capacity, end_id, with_ids=False), capacity)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield cut_into_pieces(batch, tokenizer.value, end_id, capacity).rows
 
-    return pack_pieces(ids_and_texts(docs, id_column, text_column).mapInArrow(measure, PIECE_SCHEMA), capacity)
+def assemble_sequences(
+    docs: DataFrame,
+    places: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The sequences that ``pack_documents`` laid out as ``places``, given the same documents and arguments.
+
+    Each has its ``sequence_id``, its token ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order. The job
+    fails if a piece's checksum shows that its text or the tokenizer has changed. No places give no rows.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    pieces = _pieces(ids_and_texts(docs, id_column, text_column), tokenizer_path, capacity, end_id, with_ids=True)
+    distinct = pieces.select(key, "ids").dropDuplicates(["key"])
+    ids = F.coalesce("ids", F.raise_error(F.concat(F.lit("No document has the piece "), F.col("key").cast("string"))))
+    placed = places.select(key, "sequence_id", "offset").join(distinct, "key", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "key.doc_id", "key.length", ids.alias("ids"))))
+    return (
+        placed.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.length AS lengths")
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -72,6 +93,22 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return _with_positions(stored, counts).select("row", slot_at("position").alias("slot")).select("row.*", "slot.*")
 
 
+def _pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int, *, with_ids: bool) -> DataFrame:
+    prepare_tasks(texts.sparkSession)
+    tokenizer = texts.sparkSession.sparkContext.broadcast(FileTokenizer(tokenizer_path))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            pieces = cut_into_pieces(batch, tokenizer.value, end_id, capacity)
+            if with_ids:
+                bounds = pa.array(offsets_of(pieces.rows["length"].to_numpy()), pa.int32())
+                yield pieces.rows.append_column("ids", pa.ListArray.from_arrays(bounds, pieces.ids.astype(np.int32)))
+            else:
+                yield pieces.rows
+
+    return texts.mapInArrow(cut, f"{PIECE_SCHEMA}, ids array<int>" if with_ids else PIECE_SCHEMA)
+
+
 def _with_positions(stored: DataFrame, counts: np.ndarray) -> DataFrame:
     """Number the pieces from 0, shortest first. A frequent length is ranked in several groups of ordinary size.
 

@@ -66,7 +66,7 @@ def test_a_plan_holds_every_piece_and_is_close_to_the_lower_bound(seed):
         np.add.at(placed, list(lengths), amount)
     assert (placed == counts).all()
     bound = solve_relaxation(counts).lower_bound
-    assert bound <= plan.total() <= 1.06 * bound
+    assert bound <= plan.total() <= 1.001 * bound + 1
 
 
 def test_the_program_finds_what_best_fit_decreasing_misses():
@@ -75,5 +75,34 @@ def test_the_program_finds_what_best_fit_decreasing_misses():
     assert plan_sequences(np.bincount(lengths, minlength=101)) == {(51, 26, 23): 60, (27, 27, 23, 23): 30}
 
 
+def fewest_sequences(lengths, capacity):
+    """For every subset of the pieces, the fewest sequences and then the least use of the last one."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        steps = ((*best[subset ^ 1 << bit], length) for bit, length in enumerate(lengths) if subset >> bit & 1)
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in steps))
+    return best[-1][0]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_small_plans_are_as_good_as_those_of_an_exact_solver(seed):
+    lengths = np.random.default_rng(seed).integers(15, 60, 12)
+    assert plan_sequences(np.bincount(lengths, minlength=101)).total() == fewest_sequences(lengths.tolist(), 100)
+
+
+@pytest.mark.parametrize("seed", range(14))
+def test_clustered_lengths_never_take_more_sequences_than_best_fit_decreasing(seed):
+    rng = np.random.default_rng(seed)
+    clusters = rng.integers(5, 14)
+    lengths = np.repeat(rng.integers(150, 1400, clusters), 1000 * rng.integers(1, 8, clusters))
+    planned = plan_sequences(np.bincount(lengths, minlength=2049)).total()
+    assert planned <= best_fit_decreasing(lengths, 2048)[0].max() + 1
+
+
+def test_a_histogram_that_takes_many_passes():
+    lengths = np.repeat([393, 557, 669, 741, 895, 921, 1053, 1278], [2000, 4000, 3000, 7000, 3000, 1000, 5000, 1000])
+    assert plan_sequences(np.bincount(lengths, minlength=2049)).total() == 10_200
+
+
 def test_knapsack_values():
     assert knapsack_values(np.array([0, 0, 3.0, 5, 0, 0, 0, 0])).tolist() == [0, 0, 3, 5, 6, 8, 10, 11]
