@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitecast.llm.batches import SLICE_BYTES, map_texts, prepare_tasks, raw_bytes, text_slices
 from sitecast.llm.expressions import text_or_empty
-from sitecast.operators.joins import lookup_join
+from sitecast.operators.joins import broadcast_if_small, lookup_join
 from sitecast.session import checkpoint
 
 UNDETERMINED = "und"
@@ -30,8 +30,6 @@ MAX_ORDER = 6
 # Stands for the bytes before the start of a text; UTF-8 never uses it.
 _START_BYTE = 0xFF
 _BUFFERED_COUNTS = 2**21
-# Counts are ranked by this many leading bits, which leaves a language fewer than 500 levels however large the corpus.
-_LEVEL_BITS = 4
 
 
 def count_contexts(
@@ -39,38 +37,42 @@ def count_contexts(
     text_column: str = "text",
     label_column: str = "lang",
     order: int = 3,
-    max_entries: int = 2_000_000,
+    rows_per_language: int = 20_000,
 ) -> DataFrame:
-    """Learn from every byte of every labelled text: ``lang``, ``gram`` and ``count`` for contexts up to ``order``.
+    """Learn from labelled texts: ``lang``, ``gram`` and ``count`` for all their contexts up to ``order``.
 
-    The table can be stored and given to ``LanguageIdentifier`` later. Since that is broadcast, it holds at most
-    ``max_entries`` rows: each language has an equal share and keeps its most frequent n-grams, as counted over all
-    documents; those of nearly equal count stay or go together. The rest are coded by escaping to shorter contexts.
-    Rows with a null label or a null or empty text teach nothing, and a repeated row counts each time.
+    The table can be stored and given to ``LanguageIdentifier`` later. Since that is broadcast, each language learns
+    from at most ``rows_per_language`` different rows, picked by a hash of the row. Every byte of those counts, no
+    n-gram is dropped, and no language affects another. Rows with a null label or a null or empty text teach nothing. A
+    repeated row counts each time, and an empty table gives no rows.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     prepare_tasks(docs.sparkSession)
-    labelled = docs.where(F.col(label_column).isNotNull()).select(
-        F.col(label_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
+    labelled = docs.where(F.col(label_column).isNotNull() & (F.col(text_column) != "")).select(
+        F.col(label_column).cast("string").alias("lang"),
+        text_or_empty(text_column).alias("text"),
+        (F.xxhash64(F.struct("*").cast("string")) / 2.0**64 + 0.5).alias("ticket"),
     )
-    longest = labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
+    sample = _lowest_tickets(labelled, rows_per_language).select("lang", "text")
+    longest = sample.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
     suffixes = F.array(*(F.col("gram") % 256**size + 256**size for size in range(1, order + 2)))
     every_order = longest.select("lang", F.explode(suffixes).alias("gram"), "count")
-    counts = checkpoint(every_order.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    return checkpoint(every_order.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
 
-    levels = checkpoint(counts.groupBy("lang", _level(F.col("count")).alias("level")).agg(F.count("*").alias("grams")))
-    share = max_entries // max(1, levels.select("lang").distinct().count())
-    at_least_as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    fitting = levels.withColumn("grams", at_least_as_frequent).where(F.col("grams") <= share)
-    floors = fitting.groupBy("lang").agg(F.min("level").alias("floor"))
-    return lookup_join(counts, floors, ["lang"]).where(F.col("count") >= F.col("floor")).drop("floor")
 
+def _lowest_tickets(labelled: DataFrame, wanted: int) -> DataFrame:
+    """Each language's rows with its ``wanted`` lowest tickets, which lie evenly between 0 and 1.
 
-def _level(count: Column) -> Column:
-    """A count rounded down to its leading bits."""
-    spare_bits = F.greatest(F.length(F.bin(count)) - _LEVEL_BITS, F.lit(0))
-    return count - count % F.call_function("shiftleft", F.lit(1).cast("long"), spare_bits)
+    Only about twice that many are ranked to find the first ticket that is too high, however large the language is.
+    """
+    tickets = checkpoint(labelled.select("lang", "ticket").distinct())
+    too_large = tickets.groupBy("lang").count().where(F.col("count") > wanted)
+    low = lookup_join(tickets, too_large, ["lang"]).where(F.col("ticket") * F.col("count") <= 2 * wanted + 100)
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
+    limits = checkpoint(ranked.where(F.col("rank") == wanted + 1).select("lang", F.col("ticket").alias("too_high")))
+    limited = labelled.join(broadcast_if_small(limits), "lang", "left")
+    return limited.where(F.col("too_high").isNull() | (F.col("ticket") < F.col("too_high")))
 
 
 class LanguageIdentifier:
@@ -107,11 +109,22 @@ class LanguageIdentifier:
         By default the best model must also shorten the text at all, which rejects scripts that none has seen.
         If no language was learned there is nothing to judge by, and every text with a letter is accepted.
         """
+        return self.clear_language(text, min_score, max_bits_per_byte).isNotNull()
+
+    def clear_language(self, text: Column | str, min_score: float = 0.65, max_bits_per_byte: float = 8.0) -> Column:
+        """The language of a text that ``accepts`` takes, which is ``und`` if none was learned; otherwise null."""
         if not self.languages:
-            return text_or_empty(text).rlike(r"\p{L}")
+            return F.when(text_or_empty(text).rlike(r"\p{L}"), UNDETERMINED)
         verdict = self.identify(text)
-        is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
-        return F.coalesce(is_clear, F.lit(False))
+        return F.when((verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte), verdict["lang"])
+
+    def keep_accepted(self, docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> DataFrame:
+        """The rows that ``accepts`` takes, with all their columns. A null label becomes the predicted language."""
+        # As a filter and a projection, Spark would judge each text twice.
+        language = F.explode(F.array_compact(F.array(self.clear_language(text_column))))
+        kept = docs.select(F.struct("*").alias("row"), language.alias("language"))
+        label = F.coalesce(F.col("row")[label_column], "language")
+        return kept.select(F.col("row").withField(f"`{label_column}`", label).alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)

@@ -72,21 +72,21 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, training, counts):
         assert score == pytest.approx(1 / sum(2 ** (bits[lang] - other) for other in bits.values()))
 
 
-def test_held_out_texts_are_identified_also_by_a_pruned_model(spark, training, counts):
-    pruned = count_contexts(labelled(spark, training), max_entries=600)
-    assert 300 < pruned.count() <= 600 < counts.count()
+def test_held_out_texts_are_identified_also_by_a_model_of_a_sample(spark, training, counts):
+    sampled = count_contexts(labelled(spark, training), rows_per_language=5)
+    assert sampled.count() < counts.count()
     labels, texts = zip(*sample(3, 100, 6), ("bb", prose(random.Random(4), 300_000, SYLLABLES["bb"])), strict=True)
-    for model in (counts, pruned):
+    for model in (counts, sampled):
         assert tuple(verdict[0] for verdict in verdicts(spark, LanguageIdentifier(model), texts)) == labels
 
 
-def test_pruning_keeps_the_most_frequent_grams_of_each_language_with_their_exact_counts(spark, training, counts):
-    whole, kept = set(counts.collect()), set(count_contexts(labelled(spark, training), max_entries=300).collect())
-    assert kept < whole
-    for lang in SYLLABLES:
-        stayed, went = ([row["count"] for row in rows if row.lang == lang] for rows in (kept, whole - kept))
-        assert 50 < len(stayed) <= 100
-        assert min(stayed) > max(went)
+def test_a_large_language_learns_from_so_many_whole_rows_whatever_other_labels_there_are(spark):
+    large, tiny = [("aa", f"{number:04}") for number in range(3000)], [(f"t{number}", "text") for number in range(174)]
+    alone = count_contexts(labelled(spark, large), rows_per_language=70).collect()
+    assert sum(row["count"] for row in alone) == 70 * len("0000") * 4
+    among_others = count_contexts(labelled(spark, tiny + large[::-1]), rows_per_language=70).collect()
+    assert {row for row in among_others if row.lang == "aa"} == set(alone)
+    assert len({row.lang for row in among_others}) == 175
 
 
 def test_probabilities_add_up_and_windows_change_nothing(counts, monkeypatch):
