@@ -7,7 +7,8 @@ from its other cells reveals more, and this peeling lists the whole difference u
 
 Everything here is a column expression of Spark's own functions on one row. Nothing is shuffled, repeated rows give
 repeated results, and other columns play no part. A paragraph is a line without the white space around it; blank
-lines, and the order and repetition of paragraphs, do not count. A null text is the empty text, which has none.
+lines, and the order and repetition of paragraphs, do not count. A null text is the empty text, which has none. An empty
+table gives no rows.
 """
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ from sitecast.llm.expressions import let, text_or_empty
 DEFAULT_WIDTH = 16
 
 _ROWS = 3
+_FIRST_ROUNDS = 4
 _CELLS = "array<struct<cell: long, count: long, digests: long, checks: long>>"
 _DIGESTS = "array<long>"
 _DIFFERENCE = f"struct<decoded: boolean, width: long, removed: {_DIGESTS}, added: {_DIGESTS}, likeness: double>"
@@ -170,15 +172,22 @@ def _peeled(cells: Column, width: Column) -> Column:
             )
 
         found = F.struct(alone(before["cells"], 1).alias("removed"), alone(before["cells"], -1).alias("added"))
-        return F.when(before["is_over"] | (F.size(before["cells"]) == 0), before).otherwise(let(found, take_out))
+        return unless_done(before, let(found, take_out))
+
+    def unless_done(before: Column, after: Column) -> Column:
+        return F.when(before["is_over"] | (F.size(before["cells"]) == 0), before).otherwise(after)
+
+    def run_of_rounds(before: Column, power: Column) -> Column:
+        length = F.call_function("shiftleft", F.lit(_FIRST_ROUNDS), power)
+        return unless_done(before, F.aggregate(F.sequence(F.lit(1), length), before, peel))
 
     def rounds(start: Column) -> Column:
         nothing = F.array().cast(_DIGESTS)
         state_type = f"struct<cells: {_CELLS}, removed: {_DIGESTS}, added: {_DIGESTS}, is_over: boolean>"
-        # Spark copies the state even in an idle round. Only a table at its very limit needs more rounds than these,
-        # and it then counts as too small.
-        enough = F.sequence(F.lit(0), (2 * F.log2(F.size(start) + 1)).cast("int"))
-        return F.aggregate(enough, state(start, nothing, nothing, F.lit(False)).cast(state_type), peel)
+        # Every useful round empties a cell for good, so as many rounds as cells always suffice. Spark copies the state
+        # even in an idle round, so they come in runs of doubling length, and a run that is not needed costs one copy.
+        powers = F.sequence(F.lit(0), F.log2(F.size(start) / _FIRST_ROUNDS + 1).cast("int"))
+        return F.aggregate(powers, state(start, nothing, nothing, F.lit(False)).cast(state_type), run_of_rounds)
 
     return let(cells, rounds)
 

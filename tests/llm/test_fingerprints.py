@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,30 @@ def test_small_fingerprints_tell_small_changes_and_admit_large_ones(spark):
     assert null_print == empty_print and nothing.likeness == 1
 
 
+def can_be_peeled(cells_of_each):
+    while cells_of_each:
+        uses = Counter(cell for cells in cells_of_each for cell in cells)
+        stuck = [cells for cells in cells_of_each if all(uses[cell] > 1 for cell in cells)]
+        if len(stuck) == len(cells_of_each):
+            return False
+        cells_of_each = stuck
+    return True
+
+
+def test_every_table_that_can_be_peeled_is_decoded_and_repeated_rows_agree(spark):
+    pairs = [(lines(100 * case, 100 * case + 28 + case % 11), None) for case in range(400)] * 2
+
+    def cells(paragraph):
+        places = (F.pmod(F.xxhash64(paragraph_digest(paragraph), F.lit(row)), F.lit(16)) for row in range(3))
+        return F.array(*(place + 16 * row for row, place in enumerate(places)))
+
+    compared = compare_fingerprints("old_print", "new_print")
+    rows = sketched(spark, pairs).select(F.transform(paragraphs("old"), cells), compared).collect()
+    decoded = [difference.decoded for _, difference in rows]
+    assert decoded == [can_be_peeled(cells_of_each) for cells_of_each, _ in rows]
+    assert set(decoded) == {True, False} and rows[:400] == rows[400:]
+
+
 def test_incomparable_fingerprints_and_an_empty_table(spark):
     prints = small_frame(spark, [("16", "32"), (None, "16")], "a string, b string")
     assert prints.select(compare_fingerprints("a", "b")).collect() == [(None,), (None,)]
