@@ -5,26 +5,27 @@ beginning of a longer one. A rolling hash is taken over the turns of each conver
 whole conversations against those of all proper prefixes leaves the maximal ones, and only these are rendered.
 
 Only Spark's own functions are used. Until the rendering, only digests are shuffled, and no step needs a whole
-conversation, or all conversations with one beginning, in a single task.
+conversation, or all conversations with one beginning, in a single task. A Bloom filter of the maximal conversations
+stops the texts of the others before they are gathered.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.llm.expressions import let, running_sum, text_or_empty
-from sitecast.operators.joins import broadcast_if_small, lookup_join
+from sitecast.llm.prefixes import DIGEST, PREFIX, message_digests, rolling_hashes
+from sitecast.operators.joins import broadcast_if_small
 from sitecast.session import checkpoint
 
 UNKNOWN_ROLE = "unknown"
 
 _LAST_TURN = 2**63 - 1
-# Hashes are kept as two 64-bit halves; one would collide among billions of prefixes.
-_DIGEST = ["digest_a", "digest_b"]
-_PREFIX = ["prefix_a", "prefix_b"]
-_MESSAGE = ["conv_id", "turn", *_DIGEST]
-_STRETCH = ["conv_id", "range"]
+_MESSAGE = ["conv_id", "turn", *DIGEST]
+# Only the words of the Bloom filter that have a bit set are stored, and even all of them fit a broadcast.
+_BLOOM_WORDS = 2**21
+_BITS_PER_ID = 3
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,17 @@ PLAIN = ChatTemplate("", ": ", "\n\n")
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = CHATML, trained_role: str = "assistant", turns_per_part: int = 1024
+    turns: DataFrame,
+    template: ChatTemplate = CHATML,
+    trained_role: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its roles and texts begin a longer one. Of equal conversations the smallest id stays, and
     ``n_copies`` counts them. The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text``, and
     ``trained_spans``, the code point ranges of the messages of ``trained_role`` with their closing marker. A
-    conversation is one row, unless it has more than ``turns_per_part`` messages and goes on in further parts.
+    conversation of any length is one row, of part 0. Only if ``turns_per_part`` is given does it go on in further rows.
 
     Messages are ordered by ``turn``, with a null last; the numbers themselves do not matter. A repeated row counts
     once, and different messages of one turn all stay, in the order of their hashes. A null role is ``unknown`` and a
@@ -57,16 +61,18 @@ def format_conversations(
     """
     messages = _messages(turns)
     prefixes = _prefix_hashes(messages)
-    parts = prefixes.select(*_MESSAGE, F.floor((F.col("position") - 1) / turns_per_part).cast("int").alias("part"))
-    kept_parts = lookup_join(parts.select("conv_id", "part").distinct(), _maximal(prefixes), ["conv_id"])
-
-    # Few messages lie beyond a first part, so this join seldom needs to shuffle the texts.
-    continued = broadcast_if_small(checkpoint(parts.where(F.col("part") > 0)))
-    placed = messages.join(continued, _MESSAGE, "left").fillna({"part": 0})
-    in_order = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable))
-    gathered = placed.groupBy("conv_id", "part").agg(in_order.alias("messages")).join(kept_parts, ["conv_id", "part"])
+    kept = checkpoint(_maximal(prefixes))
+    wanted = _perhaps_among(messages, kept)
+    in_order = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable)).alias("messages")
+    if turns_per_part is None:
+        gathered = wanted.groupBy("conv_id").agg(in_order, F.lit(0).alias("part"))
+    else:
+        parts = prefixes.select(*_MESSAGE, F.floor((F.col("position") - 1) / turns_per_part).cast("int").alias("part"))
+        # Few messages lie beyond a first part, so this join seldom needs to shuffle the texts.
+        continued = broadcast_if_small(checkpoint(parts.where(F.col("part") > 0)))
+        gathered = wanted.join(continued, _MESSAGE, "left").fillna({"part": 0}).groupBy("conv_id", "part").agg(in_order)
     rendered = F.transform("messages", lambda message: _rendered(message, template))
-    return gathered.select(
+    return gathered.join(kept, "conv_id").select(
         "conv_id",
         "part",
         F.size("messages").cast("long").alias("n_turns"),
@@ -88,55 +94,37 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         text_or_empty("text").alias("text"),
     )
-    return messages.select("*", *_digests(F.col("role"), F.col("text")))
-
-
-def _digests(role: Column, text: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(half), role, text).alias(half) for half in _DIGEST]
+    return messages.select("*", *message_digests(F.col("role"), F.col("text")))
 
 
 def _sortable(message: Column) -> Column:
     """The message behind its turn and digests. Hashing it again costs less than shuffling them with the text."""
     turn, role, text = (message[name] for name in ("turn", "role", "text"))
-    return F.struct(turn.alias("turn"), *_digests(role, text), role.alias("role"), text.alias("text"))
+    return F.struct(turn.alias("turn"), *message_digests(role, text), role.alias("role"), text.alias("text"))
 
 
 def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """Each message with its ``position`` from 1, the hash of its conversation up to there, and ``is_last``.
-
-    The sorted messages are cut into ranges of equal size, wherever in a conversation that falls. Positions and hashes
-    roll along each stretch of a conversation within a range. Only the conversations that were cut, at most one for each
-    range, have totals to carry from one stretch to the next.
-    """
-    ordered = messages.select(_MESSAGE).distinct().repartitionByRange(*_MESSAGE)
-    ranged = checkpoint(ordered.withColumn("range", F.spark_partition_id()))
-    conversation, stretch = Window.partitionBy("conv_id"), Window.partitionBy(_STRETCH)
-    so_far = stretch.orderBy(_MESSAGE).rowsBetween(Window.unboundedPreceding, 0)
-    before = conversation.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-
-    counts = ranged.groupBy(_STRETCH).count()
-    sizes = counts.withColumns({"earlier": F.sum("count").over(before), "length": F.sum("count").over(conversation)})
-    cut = broadcast_if_small(checkpoint(sizes.where(F.col("count") < F.col("length")).drop("count")))
-
-    position = F.coalesce("earlier", F.lit(0)) + F.row_number().over(so_far)
-    terms = {prefix: F.xxhash64("position", digest) for prefix, digest in zip(_PREFIX, _DIGEST, strict=True)}
-    in_cut = ranged.join(cut, _STRETCH).withColumn("position", position)
-    subtotals = in_cut.groupBy(_STRETCH).agg(*(F.bit_xor(term).alias(prefix) for prefix, term in terms.items()))
-    carried = subtotals.withColumns({prefix: F.bit_xor(prefix).over(before) for prefix in _PREFIX})
-
-    numbered = ranged.join(cut, _STRETCH, "left").withColumn("position", position)
-    is_last = F.col("position") == F.coalesce("length", F.count("*").over(stretch))
-    own = F.struct(*(F.bit_xor(term).over(so_far).alias(prefix) for prefix, term in terms.items()))
-    rolled = numbered.withColumns({"own": own, "is_last": is_last}).join(carried, _STRETCH, "left")
-    hashes = (F.col("own")[prefix].bitwiseXOR(F.coalesce(prefix, F.lit(0))).alias(prefix) for prefix in _PREFIX)
-    return checkpoint(rolled.select(*_MESSAGE, "position", *hashes, "is_last"))
+    """The ``rolling_hashes`` of the distinct messages, with their turns."""
+    distinct = messages.select(_MESSAGE).distinct()
+    return rolling_hashes(distinct.withColumn("number", F.col("turn"))).withColumnRenamed("number", "turn")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    wholes = prefixes.where("is_last").groupBy(_PREFIX)
+    is_last = F.col("position") == F.col("n_turns")
+    wholes = prefixes.where(is_last).groupBy(PREFIX)
     distinct = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where(~F.col("is_last")).select(_PREFIX).distinct()
-    return distinct.join(continued, _PREFIX, "left_anti").select("conv_id", "n_copies")
+    continued = prefixes.where(~is_last).select(PREFIX).distinct()
+    return distinct.join(continued, PREFIX, "left_anti").select("conv_id", "n_copies")
+
+
+def _perhaps_among(messages: DataFrame, kept: DataFrame) -> DataFrame:
+    """All messages of the kept conversations and a few others, without shuffling any."""
+    word = F.pmod(F.xxhash64("conv_id"), F.lit(_BLOOM_WORDS))
+    mask = F.lit(0).cast("long")
+    for seed in range(_BITS_PER_ID):
+        mask = mask.bitwiseOR(F.expr(f"shiftleft(1L, pmod(hash(conv_id, {seed}), 64))"))
+    words = broadcast_if_small(checkpoint(kept.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))))
+    return messages.join(words, (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask), "left_semi")
 
 
 def _rendered(message: Column, template: ChatTemplate) -> Column:

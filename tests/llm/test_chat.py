@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from sitecast.llm.chat import PLAIN, format_conversations, maximal_conversations
+from sitecast.llm.chat import PLAIN, _perhaps_among, format_conversations, maximal_conversations
 from sitecast.session import small_frame
 
 
@@ -47,6 +47,21 @@ def test_rendering_marks_what_the_assistant_said(spark):
     assert [row.text[start:end] for start, end in row.trained_spans] == ["Hi<|im_end|>\n", "ß" * 10**6 + "<|im_end|>\n"]
 
 
+def test_a_conversation_of_thousands_of_messages_is_one_row(spark):
+    said = [("assistant" if turn % 2 else "user", f"message {turn}") for turn in range(5000)]
+    rows = [(size, turn, *message) for size in (1025, 5000) for turn, message in enumerate(said[:size])]
+    (row,) = format_conversations(turns(spark, rows), PLAIN).collect()
+    assert (row.conv_id, row.part, row.n_turns, len(row.trained_spans)) == (5000, 0, 5000, 2500)
+    assert row.text == "".join(f"{role}: {text}\n\n" for role, text in said)
+
+
+def test_hardly_any_superseded_message_passes_the_bloom_filter(spark):
+    logged = spark.range(1_000_000).toDF("conv_id")
+    passed = _perhaps_among(logged, logged.where("conv_id % 10 = 0")).selectExpr("conv_id % 10 = 0 AS is_kept")
+    counts = dict(passed.groupBy("is_kept").count().collect())
+    assert counts[True] == 100_000 and counts.get(False, 0) < 100
+
+
 def test_nulls_and_ties(spark):
     rows = [(1, None, "user", "last"), (1, 5, None, None), (1, -2, "user", "first"), (None, 0, "user", "stray")]
     rows += [(2, 0, "user", "one"), (2, 0, "user", "two"), (3, 0, "ab", "c"), (4, 0, "a", "bc"), (4, 1, "a", "")]
