@@ -15,6 +15,7 @@ bucket once in 17,000 times, and two of similarity 0.85 once in four million.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from sitecast.operators.joins import broadcast_if_small, lookup_join
 from sitecast.session import checkpoint
 
 _CONTENT = ["content_a", "content_b"]
+_LINK = ["doc_id", "linked_id", "similarity"]
 # Keeps a similarity of exactly the threshold from being lost to floating-point error.
 _LENIENCE = 1 - 1e-9
 
@@ -57,6 +59,45 @@ class Similarity:
 DEFAULT_SIMILARITY = Similarity()
 
 
+class NearDuplicates(NamedTuple):
+    """What a search found.
+
+    Attributes:
+        ids: The ``doc_id`` of every row.
+        links: Pairs of ``doc_id`` and ``linked_id`` with their exact ``similarity``. They connect each class, so a chain
+            of them leads from a document to every near duplicate. A copy is linked to the first of its copies only.
+        components: ``node`` and ``root`` of every document that is not the first of its class.
+    """
+
+    ids: DataFrame
+    links: DataFrame
+    components: DataFrame
+
+    def classes(self) -> DataFrame:
+        return with_roots(self.ids.distinct(), self.components, "doc_id", "class_id")
+
+    def described(self) -> DataFrame:
+        """``classes`` with ``class_size``, the document's ``n_links``, and the highest ``similarity`` among these."""
+        both_ways = self.links.union(self.links.select("linked_id", "doc_id", "similarity"))
+        pairs = both_ways.groupBy("doc_id", "linked_id").agg(F.max("similarity").alias("similarity"))
+        own = pairs.groupBy("doc_id").agg(F.count("*").alias("n_links"), F.max("similarity").alias("similarity"))
+        sizes = self.components.groupBy(F.col("root").alias("class_id")).agg((F.count("*") + 1).alias("class_size"))
+        sized = lookup_join(self.classes().join(own, "doc_id", "left"), sizes, ["class_id"], "left")
+        counted = sized.fillna({"class_size": 1, "n_links": 0})
+        return counted.select("doc_id", "class_id", "class_size", "n_links", "similarity")
+
+
+def find_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = DEFAULT_SIMILARITY,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_weight: int = 2**16,
+) -> NearDuplicates:
+    """The classes of ``near_duplicate_classes`` together with the verified links that make them."""
+    return _link_documents(ids_and_texts(docs, id_column, text_column), similarity, block_weight)
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: Similarity = DEFAULT_SIMILARITY,
@@ -71,8 +112,7 @@ def near_duplicate_classes(
     a null id take no part. Other columns are ignored, and an empty table gives no rows. A task compares texts of about
     twice ``block_weight`` shingles in all; the result does not depend on it.
     """
-    ids, components = _link_documents(ids_and_texts(docs, id_column, text_column), similarity, block_weight)
-    return with_roots(ids.distinct(), components, "doc_id", "class_id")
+    return find_near_duplicates(docs, similarity, id_column, text_column, block_weight).classes()
 
 
 def drop_near_duplicates(
@@ -86,7 +126,7 @@ def drop_near_duplicates(
 
     Of several rows with that id, one with the smallest text stays. Rows with a null id all stay.
     """
-    ids, components = _link_documents(ids_and_texts(docs, id_column, text_column), similarity, block_weight)
+    ids, _, components = find_near_duplicates(docs, similarity, id_column, text_column, block_weight)
     losers = components.select(F.col("node").alias("doc_id"))
     repeated = ids.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     repeated = checkpoint(repeated.join(losers, "doc_id", "left_anti"))
@@ -103,8 +143,7 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _link_documents(texts: DataFrame, similarity: Similarity, block_weight: int) -> tuple[DataFrame, DataFrame]:
-    """The id of every row, and the components of the documents that have a duplicate."""
+def _link_documents(texts: DataFrame, similarity: Similarity, block_weight: int) -> NearDuplicates:
     prepare_tasks(texts.sparkSession)
     texts = texts.where(F.col("doc_id").isNotNull())
     sketches = checkpoint(
@@ -124,17 +163,18 @@ def _link_documents(texts: DataFrame, similarity: Similarity, block_weight: int)
         F.array(_block_of(F.col("blocks")))
     )
     in_blocks = members.select("doc_id", F.col("doc_id").alias("class_id"), "star", F.explode(blocks).alias("tile"))
-    links = _verified_links(in_blocks, candidates, similarity)
-    components = connected_components(links.union(copies.select("doc_id", "root")))
+    to_originals = copies.where(F.col("doc_id") != F.col("root")).select("doc_id", "root", F.lit(1.0))
+    links = checkpoint(_verified_links(in_blocks, candidates, similarity).union(to_originals))
+    components = connected_components(links.drop("similarity").toDF("node", "root"))
 
     split = with_roots(members.where(F.col("blocks") > 1), components, "doc_id", "class_id")
     unsettled = checkpoint(_in_mixed_stars(split))
     if not unsettled.isEmpty():
         contested = checkpoint(_in_mixed_stars(_contested(unsettled, candidates, similarity)))
-        links = checkpoint(_verified_links(_across_blocks(contested, block_weight), candidates, similarity))
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-    return sketches.select("doc_id"), components
+        across = checkpoint(_verified_links(_across_blocks(contested, block_weight), candidates, similarity))
+        if not across.isEmpty():
+            links, components = links.union(across), connected_components(components.union(across.drop("similarity")))
+    return NearDuplicates(sketches.select("doc_id"), links, components)
 
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -218,18 +258,21 @@ def _across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _verified_links(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``node``, ``root``) that join the classes which have near duplicates in one tile of a star."""
+    """Links that join the classes which have near duplicates in one tile of a star."""
 
     def link(tile: pa.Table) -> pa.Table:
-        classes = tile["class_id"].to_numpy()
-        merged = merge_similar(similarity.shingles(tile["text"].combine_chunks()), classes, similarity.threshold)
-        return pa.table({"node": classes, "root": merged}).filter(merged != classes)
+        tile = tile.sort_by("doc_id")
+        sets, ids = similarity.shingles(tile["text"].combine_chunks()), tile["doc_id"].to_pylist()
+        found = joining_links(sets, tile["class_id"].to_numpy(), similarity.threshold)
+        rows = [dict(zip(_LINK, (ids[one], ids[other], alike), strict=True)) for one, other, alike in found]
+        return pa.Table.from_pylist(rows, pa.schema(zip(_LINK, (pa.int64(), pa.int64(), pa.float64()), strict=True)))
 
-    return tiled.join(texts, "doc_id").groupBy("star", "tile").applyInArrow(link, "node long, root long")
+    tiles = tiled.join(texts, "doc_id").groupBy("star", "tile")
+    return tiles.applyInArrow(link, "doc_id long, linked_id long, similarity double")
 
 
-def merge_similar(sets: WeightedSets, classes: np.ndarray, threshold: float) -> np.ndarray:
-    """Each set's class once every two classes with sets of at least that similarity have taken the smaller number."""
+def joining_links(sets: WeightedSets, classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    """Enough pairs of sets, with their similarity, to join every two classes that have sets so similar."""
     totals, classes = sets.totals, classes.copy()
     # The overlap that two sets need, as a share of their summed weights.
     needed = threshold / (1 + threshold) * _LENIENCE
@@ -252,6 +295,9 @@ def merge_similar(sets: WeightedSets, classes: np.ndarray, threshold: float) ->
             own_weights[common.elements[own]] = common.weights[own]
             overlaps = np.add.reduceat(np.minimum(own_weights[others.elements], others.weights), others.offsets[:-1])
             own_weights[common.elements[own]] = 0
-            linked = np.append(classes[rest[overlaps >= needed * (totals[rest] + totals[one])]], classes[one])
+            sums = totals[rest] + totals[one]
+            is_similar = overlaps >= needed * sums
+            similarities = np.minimum(overlaps / (sums - overlaps), 1)[is_similar].tolist()
+            yield from ((one, *link) for link in zip(rest[is_similar].tolist(), similarities, strict=True))
+            linked = np.append(classes[rest[is_similar]], classes[one])
             classes[np.isin(classes, linked)] = linked.min()
-    return classes

@@ -13,7 +13,7 @@ from sitecast.llm.bpe import BpeCodec
 from sitecast.llm.chat import format_conversations
 from sitecast.llm.collocations import mine_collocations
 from sitecast.llm.language import LanguageIdentifier, count_contexts
-from sitecast.llm.near_duplicates import near_duplicate_classes
+from sitecast.llm.near_duplicates import find_near_duplicates
 from sitecast.llm.neighbors import nearest_neighbors
 from sitecast.llm.packing import pack_documents
 from sitecast.llm.pii import find_pii
@@ -44,8 +44,8 @@ def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one of its class to keep."""
-    classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    """Each document's class of near duplicates, its verified links, and whether it is the one to keep."""
+    classes = find_near_duplicates(read_table(spark, sf_dir, "documents")).described()
     return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
 
 

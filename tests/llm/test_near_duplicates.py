@@ -9,7 +9,13 @@ import pytest
 
 from sitecast.llm.components import connected_components
 from sitecast.llm.darts import WeightedSets, dart_signatures, mix, word_shingles
-from sitecast.llm.near_duplicates import Similarity, drop_near_duplicates, merge_similar, near_duplicate_classes
+from sitecast.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    joining_links,
+    near_duplicate_classes,
+)
 from sitecast.session import small_frame
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -24,7 +30,7 @@ def smallest_connected(nodes, links):
     return labels
 
 
-def brute_force(texts, weighting):
+def similar_pairs(texts, weighting):
     def shingles(text):
         words = (text or "").lower().split()
         counts = Counter(tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
@@ -32,8 +38,12 @@ def brute_force(texts, weighting):
 
     sets = list(map(shingles, texts))
     pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if (sets[a] & sets[b]).total() / (sets[a] | sets[b]).total() >= 0.8 - 1e-12]
-    return smallest_connected(range(len(texts)), links)
+    similarities = {(a, b): (sets[a] & sets[b]).total() / (sets[a] | sets[b]).total() for a, b in pairs}
+    return {pair: similarity for pair, similarity in similarities.items() if similarity >= 0.8 - 1e-12}
+
+
+def brute_force(texts, weighting):
+    return smallest_connected(range(len(texts)), similar_pairs(texts, weighting))
 
 
 def edited(rng, text, edits):
@@ -62,8 +72,11 @@ def tangled_corpus(seed):
 def test_classes_are_those_of_all_pairs(spark, weighting, block_weight):
     texts = tangled_corpus(block_weight) + ODD_TEXTS
     similarity = Similarity(weighting=weighting)
-    classes = near_duplicate_classes(documents(spark, texts), similarity, block_weight=block_weight)
-    assert dict(classes.collect()) == brute_force(texts, weighting)
+    found = find_near_duplicates(documents(spark, texts), similarity, block_weight=block_weight)
+    exact, links = similar_pairs(texts, weighting), {tuple(sorted(row[:2])): row[2] for row in found.links.collect()}
+    assert links == pytest.approx({pair: exact[pair] for pair in links})
+    expected = smallest_connected(range(len(texts)), exact)
+    assert dict(found.classes().collect()) == smallest_connected(range(len(texts)), links) == expected
 
 
 def test_links_across_the_blocks_of_a_crowded_bucket_are_found(spark):
@@ -95,7 +108,7 @@ def test_an_empty_table(spark):
 
 def test_a_similarity_of_exactly_the_threshold_links():
     texts = pa.array(["a b c d e f g h", "a b c d e f g h i", "a b c d e f g"])
-    assert merge_similar(word_shingles(texts, 5, "binary"), np.arange(3), 0.8).tolist() == [0, 0, 2]
+    assert list(joining_links(word_shingles(texts, 5, "binary"), np.arange(3), 0.8)) == [(0, 1, 0.8)]
 
 
 @pytest.mark.parametrize("size, scale", [(1, 1.0), (3, 40.0), (50, 0.05), (50, 1.0), (4000, 6.0)])

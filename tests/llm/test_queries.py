@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from sitecast.llm import plain_sql, queries
 from sitecast.llm.tokenization import tokenizer_file
+from tests.llm.test_language import plain_ppm_bits
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_pii import PLAIN_RULES, plain_spans
@@ -55,8 +56,11 @@ def test_a_query_matches_its_sql(spark, folder, query, statement, table):
 def test_duplicate_classes(spark, folder, docs):
     ids = [doc["doc_id"] for doc in docs]
     classes = brute_force([doc["text"] for doc in docs], "log")
-    expected = [(ids[place], ids[smallest], place == smallest) for place, smallest in classes.items()]
-    assert rows_of(queries.duplicate_classes(spark, folder)) == expected
+    sizes, found = Counter(classes.values()), queries.duplicate_classes(spark, folder).toArrow()
+    expected = [(ids[place], ids[first], sizes[first], place == first) for place, first in classes.items()]
+    assert rows_of(found, "doc_id", "class_id", "class_size", "keep") == expected
+    for size, links, similarity in rows_of(found, "class_size", "n_links", "similarity"):
+        assert (links, similarity) == (0, None) if size == 1 else 0 < links < size and 0.8 <= similarity <= 1
 
 
 def test_bpe_round_trip(spark, folder, docs):
@@ -111,16 +115,29 @@ def test_pieces_fill_their_sequences(spark, folder, docs, query, vocabulary, end
 
 
 def test_held_out_languages_are_predicted(spark, folder, docs):
-    rows = rows_of(queries.predicted_languages(spark, folder), "doc_id", "held_out", "lang_pred", "score")
+    rows = rows_of(queries.predicted_languages(spark, folder))
     assert [row[1] for row in rows] == [zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 0 for doc in docs]
     assert fmean(row[2] == doc["lang"] for doc, row in zip(docs, rows, strict=True) if row[1]) >= 0.95
     assert all(0 <= row[3] <= 1 for row in rows)
 
+    learned = [doc for doc, row in zip(docs, rows, strict=True) if not row[1]]
+    doc, (_, _, lang, _, rate) = next(pair for pair in zip(docs, rows, strict=True) if pair[1][1])
+    bits = plain_ppm_bits([known["text"] for known in learned if known["lang"] == lang], doc["text"])
+    assert rate * len(doc["text"].encode()) == pytest.approx(bits)
 
-def test_every_conversation_begins_a_rendered_one(spark, folder):
-    rendered = dict(rows_of(queries.rendered_conversations(spark, folder), "conv_id", "text"))
+
+def test_conversations_logged_after_every_turn_are_rendered_once(spark, folder, tmp_path):
+    turns = pq.read_table(f"{folder}/conversations.parquet")
+    snapshots = duckdb.from_arrow(turns).query(
+        "turns",
+        "SELECT said.* REPLACE (conv_id * 1000 + last.turn AS conv_id) "
+        "FROM turns said JOIN turns last USING (conv_id) WHERE said.turn <= last.turn",
+    )
+    snapshots.write_parquet(str(tmp_path / "conversations.parquet"))
     logged = {}
-    for conv_id, _, role, text in rows_of(pq.read_table(f"{folder}/conversations.parquet")):
+    for conv_id, _, role, text in rows_of(turns):
         logged[conv_id] = f"{logged.get(conv_id, '')}<|im_start|>{role}\n{text}<|im_end|>\n"
-    assert rendered.items() <= logged.items()
-    assert all(any(whole.startswith(text) for whole in rendered.values()) for text in logged.values())
+    whole = set(logged.values())
+    maximal = sorted((text,) for text in whole if not any(other.startswith(text) for other in whole - {text}))
+    for tables in (folder, str(tmp_path)):
+        assert rows_of(queries.rendered_conversations(spark, tables), "text") == maximal
