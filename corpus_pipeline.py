@@ -1,43 +1,53 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Its result is
-written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor costs at most part of one stage.
-The operators' docstrings say what becomes of nulls, repeated rows and empty input. Extra columns pass through all
-stages but the last.
+written as Parquet and read again, so a lost executor or a stopped run costs at most one stage. Every stage reads texts
+whole, however long, and gives no rows for an empty table. Extra columns pass through all stages but the last.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecast.errors import UnsafeWriteError
 from sitecast.llm.language import LanguageIdentifier, count_contexts
 from sitecast.llm.near_duplicates import drop_near_duplicates
-from sitecast.llm.packing import pack_documents
+from sitecast.llm.packing import assemble_sequences, pack_documents
 from sitecast.llm.pii import redact_pii
 from sitecast.llm.queries import WORD_VOCABULARY, read_table
 from sitecast.llm.tokenization import tokenizer_file
 from sitecast.session import scratch_folder
+from sitecast.sources.files import Files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep, unchanged, those that are clearly in one of them.
+    """Learn the languages from the labelled documents, and keep those that are clearly in one of them.
 
-    A document needs no label to stay. A null text, or one without a letter, goes.
+    A document without a label is given the predicted one. A null text, one without a letter, and one for which two
+    languages tie, go. Repeated rows stay or go together.
     """
-    return docs.where(LanguageIdentifier(count_contexts(docs)).accepts("text"))
+    return LanguageIdentifier(count_contexts(docs)).keep_accepted(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null and empty texts are copies of each other. One of several rows with that id stays, as do all without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and set ``n_chars`` to the new length. Every row stays."""
+    """Replace personal data by placeholders and set ``n_chars`` to the new length. Every row stays, repeats too."""
     return docs.withColumn("text", redact_pii("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in as few sequences of 2048 tokens as possible."""
+    """Place every piece of every document in as few sequences of 2048 tokens as possible.
+
+    A null or empty text takes one token, and a repeated row is packed each time.
+    """
     return pack_documents(docs, tokenizer_file(WORD_VOCABULARY))
 
 
@@ -49,10 +59,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the folder, and return the last one's result."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the last one's result.
+
+    The results stay in ``output``, by default a new folder under ``spark.checkpoint.dir``. Its ``stages.json`` names
+    those that are complete, and a second run on the same folder goes on after them.
+
+    Raises:
+        UnsafeWriteError: ``output`` holds the stages of another folder of tables.
+    """
+    files, output = Files(spark), output or scratch_folder(spark)
+    progress = files.read_json(f"{output}/stages.json") or {"input": sf_dir, "finished": {}}
+    if not files.is_same(progress["input"], sf_dir):
+        raise UnsafeWriteError(f"{output} holds the stages of {progress['input']}")
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["finished"]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in finished:
+            # A fresh name for each try means that a half-written earlier one is never in the way.
+            finished[name] = f"{name}-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{finished[name]}")
+            files.write_json(f"{output}/stages.json", progress)
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
     return docs
+
+
+def training_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """The token ids of the packed sequences of a finished run, as ``assemble_sequences`` gives them."""
+    finished = Files(spark).read_json(f"{output}/stages.json")["finished"]
+    redacted, places = (spark.read.parquet(f"{output}/{finished[name]}") for name in ("pii", "packing"))
+    return assemble_sequences(redacted, places, tokenizer_file(WORD_VOCABULARY))
