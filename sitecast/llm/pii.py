@@ -6,7 +6,7 @@ score so high that they pass the default threshold whatever surrounds them. Weak
 
 Everything here is a column expression on one row. Nothing is shuffled, repeated rows give repeated results, and other
 columns play no part. The patterns are possessive and anchored so that they take linear time and constant stack on
-texts of any length. Offsets count code points, and ends are exclusive.
+texts of any length. Offsets count code points, and ends are exclusive. An empty table gives no rows.
 """
 
 from collections.abc import Callable, Sequence

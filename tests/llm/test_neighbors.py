@@ -47,6 +47,11 @@ def test_recall_is_complete_whatever_the_scales_and_blocks(spark, block_componen
     assert_exact(spark, rows[::20], rows, block_components=block_components)
 
 
+def test_vectors_whose_integer_products_are_too_large_for_single_precision(spark):
+    rows = list(enumerate((1 + np.random.default_rng(5).normal(size=(60, 1500)) / 200).tolist()))
+    assert_exact(spark, rows[::20], rows)
+
+
 def test_copies_and_differences_below_the_rounding_are_ranked_exactly(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=8)

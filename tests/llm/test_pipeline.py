@@ -1,9 +1,14 @@
 import random
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sitecast.errors import UnsafeWriteError
+from sitecast.llm.queries import WORD_VOCABULARY
+from sitecast.llm.tokenization import tokenizer_file
 from sitecast.session import checkpoint, small_frame
 from tests.llm.texts import prose
 
@@ -15,7 +20,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [prose(rng, 150) for _ in range(20)]
     # The address is made up for the test.
     personal = f"{prose(rng, 50)} jo@example.org"
-    special = [None, "", "12345 !!!", clean[0], f"{clean[1]} there", personal, prose(rng, 3000)]
+    special = [None, "", "12345 !!!", clean[0], f"{clean[1]} there", personal, prose(rng, 250_000)]
     rows = [(number, text, "en" if number % 5 else None, None, None) for number, text in enumerate(clean + special)]
     source = small_frame(spark, [*rows, rows[2], (99, "日本語のテキスト", None, "web", 8)], DOCUMENTS)
     docs = source = source.selectExpr("*", "'extra' AS row", "map('a', 1) AS class_id", "0.5 AS score")
@@ -28,12 +33,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept == [sorted([*range(20), 2, 23, 24, 25, 26]), [*range(20), 25, 26], [*range(20), 25, 26]]
     changed = [row for row in docs.collect() if row.text != rows[row.doc_id][1]]
     assert [(row.doc_id, row.text[-8:], row.n_chars - len(row.text)) for row in changed] == [(25, " <EMAIL>", 0)]
+    assert {row.lang for row in docs.collect()} == {"en"}
 
     source.write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    output, stages, stop = str(tmp_path / "output"), corpus_pipeline.STAGES, Mock(side_effect=InterruptedError)
+    with patch.object(corpus_pipeline, "STAGES", [*stages[:2], ("pii", stop)]), pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    with patch.object(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]]):
+        packed = corpus_pipeline.run(spark, str(tmp_path), output)
+    with pytest.raises(UnsafeWriteError):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output)
     assert sorted(packed.collect()) == sorted(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect())
     assert packed.agg(F.count_distinct("doc_id"), F.max("length")).first() == (22, 2048)
 
+    library = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    sequences = {row.sequence_id: row.ids for row in corpus_pipeline.training_sequences(spark, output).collect()}
+    pieces = [(row.doc_id, sequences[row.sequence_id][row.offset :][: row.length]) for row in sorted(packed.collect())]
+    assert sum(len(ids) for _, ids in pieces) == sum(map(len, sequences.values()))
+    for doc in docs.collect():
+        *ids, end_id = (token for doc_id, piece in pieces if doc_id == doc.doc_id for token in piece)
+        # This vocabulary keeps neither case nor spacing.
+        decoded = library.decode(ids).replace("</w>", " ")
+        assert end_id == 0 and "".join(decoded.split()) == "".join(doc.text.lower().split())
+
+
+def test_a_document_between_two_languages_goes(spark):
+    rows = [(1, "same text", "xx", None, 9), (2, "same text", "yy", None, 9)]
+    assert corpus_pipeline.keep_known_languages(spark, small_frame(spark, rows, DOCUMENTS), "").collect() == []
+
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]], ids=["empty", "nulls"])
 def test_a_corpus_with_nothing_to_keep(spark, tmp_path, rows):
