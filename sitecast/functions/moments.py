@@ -9,7 +9,7 @@ _MEASURES = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.
 def measure(value: Column | str, window: WindowSpec | None = None) -> Column:
     """The moments of the values that are not null, as an aggregate or over a window."""
     measured = (function(value) for function in _MEASURES.values())
-    return _moments(*(figure.over(window) if window else figure for figure in measured))
+    return _moments(*(figure.over(window) if window is not None else figure for figure in measured))
 
 
 def of_zeros(count: Column) -> Column:
