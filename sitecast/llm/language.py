@@ -116,7 +116,8 @@ class LanguageIdentifier:
         if not self.languages:
             return F.when(text_or_empty(text).rlike(r"\p{L}"), UNDETERMINED)
         verdict = self.identify(text)
-        return F.when((verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte), verdict["lang"])
+        is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
+        return F.when(is_clear, verdict["lang"])
 
     def keep_accepted(self, docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> DataFrame:
         """The rows that ``accepts`` takes, with all their columns. A null label becomes the predicted language."""

@@ -64,8 +64,8 @@ class NearDuplicates(NamedTuple):
 
     Attributes:
         ids: The ``doc_id`` of every row.
-        links: Pairs of ``doc_id`` and ``linked_id`` with their exact ``similarity``. They connect each class, so a chain
-            of them leads from a document to every near duplicate. A copy is linked to the first of its copies only.
+        links: Pairs of ``doc_id`` and ``linked_id`` with their exact ``similarity``. A chain of them leads from a
+            document to each of its near duplicates. A copy is linked to the first of its copies only.
         components: ``node`` and ``root`` of every document that is not the first of its class.
     """
 
