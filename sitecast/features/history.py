@@ -59,7 +59,8 @@ def reported_day_features(occupancy: DataFrame, start: date = HISTORY_START) ->
     """The historical and the temporal features side by side, from one pass over the reports of each site."""
     calendar = calendar_features(F.col("feature_date"))
     reports = _reports_since(occupancy, start).repartition("site_id").withColumns(calendar)
-    return reports.select(*_key_columns(), "daily_deliveries", *_trend_features(rows_back=0), *calendar, *_usual_rates())
+    trends = _trend_features(rows_back=0)
+    return reports.select(*_key_columns(), "daily_deliveries", *trends, *calendar, *_usual_rates())
 
 
 def weekday_profile(occupancy: DataFrame, start: date = HISTORY_START) -> DataFrame:

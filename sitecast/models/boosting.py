@@ -84,8 +84,8 @@ class FillRateModel:
             classifier.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chances")
             ensemble = classifier.fit(_as_weighted_classes(vectors))
         else:
-            leaf = boosting.min_rows_per_leaf
-            ensemble = GBTRegressor(labelCol=LABEL, predictionCol=SCORE, minInstancesPerNode=leaf, **shared).fit(vectors)
+            regressor = GBTRegressor(labelCol=LABEL, minInstancesPerNode=boosting.min_rows_per_leaf, **shared)
+            ensemble = regressor.setPredictionCol(SCORE).fit(vectors)
         return cls(feature_set.name, dict(rows.select(*feature_set.features).dtypes), mean_label, boosting, ensemble)
 
     @classmethod

@@ -61,6 +61,9 @@ def test_from_a_delivery_to_evaluated_forecasts_and_back(spark, delivery, tmp_pa
     wider = '--version geospatial_features=1.1 --define geospatial_features={"metres":2000}'
     assert run(f"roll-out --name wider {wider} --split-days 5 1 1 1 --trees 1").count("geospatial_features->1.1") == 12
     assert "|2024-07-13|wider|3|0|0|" in run("settle-closed-days")
+    trials = run("select-model --split-days 5 1 1 1 --trees 1 --learning-rates 0.5")
+    assert "|logistic|" in trials and "|squared|" in trials and trials.count("|true|") == 1
+    assert "|leak_free_features|1.0|0|0|0|" in run(f"update-sites --input {delivery}")
 
     run("rollback", status=1)
     assert "|occupancy|39|30|2024-07-10|" in run("rollback --confirm")

@@ -62,7 +62,7 @@ def test_a_stopped_full_load_leaves_the_old_or_the_new_rows(spark, tmp_path, is_
     warehouse = warehouse_of(spark, tmp_path / "old", parcels=[parcel("old", 9)])
     delivery = Tables(spark, write_tables(tmp_path / "new", parcels=[parcel("new")]))
 
-    def empty_the_table_and_die(table, rows, overwrite=StoredTable.overwrite):
+    def empty_the_table_and_die(table, rows, sent=None, overwrite=StoredTable.overwrite):
         overwrite(table, rows.limit(0))
         raise StoppedError
 

@@ -38,7 +38,7 @@ def test_scoring_is_refused_until_the_view_is_what_it_was(warehouse):
     cases = [
         (GEOSPATIAL, {"metres": 1001}, "DEFINITION_CHANGED", "was {'metres': 1000.0} and is {'metres': 1001}"),
         (replace(GEOSPATIAL, revision=2), {}, "DEFINITION_CHANGED", "revision was 1 and is 2"),
-        (replace(GEOSPATIAL, build=with_other_columns), {}, "SCHEMA_CHANGED", "is string.*ratio was double and is miss"),
+        (replace(GEOSPATIAL, build=with_other_columns), {}, "SCHEMA_CHANGED", "is string.*double and is missing"),
     ]
     for view, parameters, kind, explanation in cases:
         overwrite(warehouse, view, **parameters)
