@@ -15,6 +15,7 @@ from sitecast.sources.schemas import TableSpec
 from sitecast.sources.stored import Part, StoredTable
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import Warehouse
+from sitecast.streaming.key_filters import KeyFilters
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -52,18 +53,25 @@ class Stream:
 
 
 def accumulate(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+    table: StoredTable,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+    filters: KeyFilters | None = None,
 ) -> list[date]:
     """Fold a batch into a table that has one row per key, and return the days that the batch falls on.
 
     ``combine`` reduces rows to one per key. It gets the batch first and then its own result together with the
     stored rows, so it must not matter in which order or grouping it sees them. The table records the batch
-    along with the change, and skips it if it comes again.
+    along with the change, and skips it if it comes again. Where the day is no part of the key, ``filters`` spare
+    searching every day for the batch's keys; once used, they have to be given with every batch.
     """
     changes = checkpoint(combine(rows))
     parts = table.parts_of(changes)
     if _is_new_batch(table, batch_id):
-        former = _parts_that_rows_may_leave(table, changes, parts)
+        former = _parts_that_rows_may_leave(table, changes, parts, filters)
+        if filters:
+            filters.announce(changes)
         table.rewrite_parts(combine(table.read_parts(parts + former).unionByName(changes)), former, batch_id)
     return sorted({day for day, *_ in parts})
 
@@ -76,7 +84,9 @@ def _is_new_batch(table: StoredTable, batch_id: int) -> bool:
     return batch_id != merged_through
 
 
-def _parts_that_rows_may_leave(table: StoredTable, changes: DataFrame, parts: list[Part]) -> list[Part]:
+def _parts_that_rows_may_leave(
+    table: StoredTable, changes: DataFrame, parts: list[Part], filters: KeyFilters | None
+) -> list[Part]:
     """Unless the day is part of the key, a key's stored row may lie in its bucket of any day and move to another.
 
     Only the keys of those buckets are read, and they are not shuffled while the batch's hashes fit a broadcast.
@@ -84,6 +94,8 @@ def _parts_that_rows_may_leave(table: StoredTable, changes: DataFrame, parts: li
     spec = table.spec
     if spec.date_column in spec.key or not (days := table.days()):
         return []
+    if filters and not (days := filters.days_that_may_hold(changes)):
+        return []
     stored = table.read_parts([(day, *bucket) for bucket in {part[1:] for part in parts} for day in days])
     hashes = broadcast_if_small(changes.select(F.xxhash64(*spec.key).alias("key_hash")))
     return table.parts_of(stored.join(hashes, F.xxhash64(*spec.key) == F.col("key_hash"), "left_semi"))

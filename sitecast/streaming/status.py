@@ -2,6 +2,7 @@
 
 The table has a row for every parcel there has ever been, filed under its first day. Most of a batch falls on the last
 few days. Each day is divided into buckets, so that a straggler or a reused number rewrites just one bucket of its day.
+A Bloom filter of each day's tracking numbers tells which days have to be searched for a batch's parcels.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sitecast.sources.schemas import ATTEMPTS, BIGINT, DATE, STRING, columns, daily_table
 from sitecast.sources.warehouse import Warehouse
 from sitecast.streaming.batches import Stream, accumulate
+from sitecast.streaming.key_filters import KeyFilters
 
 PARCEL_STATUS = daily_table(
     "parcel_status",
@@ -31,7 +33,7 @@ PARCEL_STATUS = daily_table(
 def update_parcel_status(warehouse: Warehouse, attempts: DataFrame, batch_id: int) -> None:
     """Upsert the batch by tracking number."""
     one_each = attempts.withColumns({"rows_seen": F.lit(1), "first_attempt_date": F.col("attempt_date")})
-    accumulate(warehouse.table(PARCEL_STATUS), one_each, _latest, batch_id)
+    accumulate(warehouse.table(PARCEL_STATUS), one_each, _latest, batch_id, KeyFilters(warehouse, PARCEL_STATUS))
 
 
 def _latest(statuses: DataFrame) -> DataFrame:

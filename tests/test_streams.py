@@ -9,7 +9,7 @@ import pytest
 
 from sitecast.errors import UnsafeWriteError
 from sitecast.plans.plain_sql import plain_sql
-from sitecast.session import small_frame
+from sitecast.session import in_parallel, small_frame
 from sitecast.sources.schemas import PREDICTIONS
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import WorkingCopy
@@ -19,6 +19,7 @@ from sitecast.streaming.demand import DEMAND_STREAM
 from sitecast.streaming.status import PARCEL_STATUS, STATUS_STREAM
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.stops import StoppedError, stopping, unreadable
 from tests.support.tables import at, attempt, day, prediction, report, site, warehouse_of, write_rows, write_tables
 
 STREAMS = {
@@ -92,6 +93,55 @@ def test_a_one_row_batch_is_upserted_at_once_and_rewrites_one_bucket(spark, tmp_
     assert (len(before), len(before - set(stored.rglob("*.parquet")))) == (PARCEL_STATUS.buckets, 1)
 
 
+def test_a_status_batch_reads_only_the_days_that_hold_its_parcels(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    deliver(STATUS_STREAM, warehouse, 0, *(attempt(f"P{number}", 1 + number % 3) for number in range(300)))
+    folders = {on: f"{warehouse.path(PARCEL_STATUS)}/first_attempt_date={day(on)}" for on in (1, 2, 3)}
+    with unreadable(*folders.values()):
+        deliver(STATUS_STREAM, warehouse, 1, *(attempt(f"N{number}", 4) for number in range(100)))
+    with unreadable(folders[1], folders[3]):
+        statuses = deliver(STATUS_STREAM, warehouse, 2, attempt("P1", 5))
+    assert statuses.count() == 400
+    assert rows_of(statuses.where("rows_seen > 1")) == [("P1", day(5), 1, "ATTEMPTED", None, 2, day(2))]
+
+
+def test_statuses_stored_without_filters_are_found_and_get_them(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    stored = [(number, day(on), 1, "ATTEMPTED", None, 1, day(on)) for number, on in (("A", 1), ("B", 2))]
+    warehouse.table(PARCEL_STATUS).overwrite(small_frame(spark, stored, PARCEL_STATUS.schema))
+    deliver(STATUS_STREAM, warehouse, 0, attempt("A", 3))
+    with unreadable(f"{warehouse.path(PARCEL_STATUS)}/first_attempt_date={day(1)}"):
+        statuses = deliver(STATUS_STREAM, warehouse, 1, attempt("B", 4), *(attempt(f"N{n}", 4) for n in range(50)))
+    assert rows_of(statuses, "tracking_number", "rows_seen")[:3] == [("A", 2), ("B", 2), ("N0", 1)]
+
+
+def test_a_status_batch_stopped_at_any_write_leaves_no_parcel_unfindable(spark, tmp_path):
+    moving = [attempt("A", 1), attempt("B", 3), attempt("C", 2)]
+
+    def started(number):
+        warehouse = warehouse_of(spark, tmp_path / str(number))
+        deliver(STATUS_STREAM, warehouse, 0, attempt("A", 2), attempt("B", 2))
+        return warehouse
+
+    def resumed(warehouse):
+        deliver(STATUS_STREAM, warehouse, 1, *moving)
+        statuses = deliver(STATUS_STREAM, warehouse, 2, *(attempt(number, 4) for number in "ABC"))
+        return rows_of(statuses, "tracking_number", "rows_seen", "first_attempt_date")
+
+    def stopped(warehouse):
+        with pytest.raises(StoppedError):
+            deliver(STATUS_STREAM, warehouse, 1, *moving)
+
+    whole = started("whole")
+    with stopping({whole.folder: float("inf")}) as counters:
+        deliver(STATUS_STREAM, whole, 1, *moving)
+    warehouses = in_parallel(spark, started, range(next(counters[whole.folder])))
+    with stopping({warehouse.folder: allowed for allowed, warehouse in enumerate(warehouses)}):
+        in_parallel(spark, stopped, warehouses)
+    expected = [("A", 3, day(1)), ("B", 3, day(2)), ("C", 2, day(2))]
+    assert len(warehouses) > 4 and in_parallel(spark, resumed, warehouses) == [expected] * len(warehouses)
+
+
 def test_a_correction_restates_the_stored_actual_and_an_outdated_report_does_not(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, predictions=[prediction(1, 1, 1.0, actual_fill_rate=0.1)])
     reports = [report(1, 1, 0.5, created_at=at(2)), report(1, 1, 0.25, created_at=at(3)), report(1, 1, 0.9)]
