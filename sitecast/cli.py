@@ -87,6 +87,7 @@ _OPTIONS = {
     "--feature-set": dict(choices=FEATURE_SETS, default=FORECAST.name),
     "--dataset-version": dict(help="pin the dataset; by default it is named after the latest load"),
     "--pin": dict(type=_view_pair, **_MANY, metavar="VIEW=VERSION", help="read this version of a feature view"),
+    "--site-buckets": dict(type=int, help="train from copies of the views with this many buckets of sites; 0 for none"),
     "--version": dict(type=_view_pair, **_MANY, metavar="VIEW=VERSION", help="publish a view under this version"),
     "--define": dict(type=_view_parameters, **_MANY, metavar="VIEW=JSON", help="publish it with these parameters"),
     "--enable": dict(choices=VIEWS, **_MANY, metavar="VIEW", help="use a view that the preset disables"),
@@ -110,7 +111,7 @@ _OPTIONS = {
 }
 _ALWAYS = ("--conf", "--show")
 _IN_WAREHOUSE = ("--warehouse", "--core", "--env", "--now")
-_DATASET = ("--feature-set", "--split-days", "--dataset-version", "--pin")
+_DATASET = ("--feature-set", "--split-days", "--dataset-version", "--pin", "--site-buckets")
 _PUBLISHING = ("--version", "--define", "--enable", "--disable", "--overwrite")
 _BOOSTING = ("--trees", "--max-depth", "--learning-rate", "--loss")
 _CANDIDATES = ("--trees", "--max-depth", "--learning-rates", "--losses")
@@ -159,6 +160,7 @@ class Run:
             pins={**preset.pins, **dict(given.get("pin", ()))},
             disabled=preset.disabled.difference(given.get("enable", ())).union(given.get("disable", ())),
             allow_overwrite=preset.allow_overwrite if given.get("overwrite") is None else given["overwrite"],
+            site_buckets=preset.site_buckets if given.get("site_buckets") is None else given["site_buckets"],
         )
 
     @property
@@ -305,7 +307,7 @@ def _select_model(run: Run) -> DataFrame:
     ).trials
 
 
-@_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote", "--pin")
+@_command("train-on-range", *_IN_WAREHOUSE, *_BOOSTING, "--first", "--last", "--promote", "--pin", "--site-buckets")
 def _train_on_range(run: Run) -> str:
     """Train and register a model on all labels of a range of days, without the quality gate."""
     args = run.args

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from sitecast.catalogue.registry import Artifact, Registry
 from sitecast.errors import VersionError
+from sitecast.features.buckets import BucketedCopy
 from sitecast.features.incremental import update_days
 from sitecast.features.site_changes import DELETE, SITE_LIST, changed_rows, follows_sites, merge_changes
 from sitecast.features.summary_store import compute_days
@@ -67,16 +68,21 @@ class FeatureStore:
         self._registry.register([view_artifact(*entry) for entry in versions.items()], now or utc_now())
         return outcomes
 
-    def read(self, view: FeatureView, version: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    def read(
+        self, view: FeatureView, version: str, first: date | None = None, last: date | None = None, buckets: int = 0
+    ) -> DataFrame:
         """The rows of a pinned version, of all days or of a range. Raises ``VersionError`` if it was never published.
 
         A view that has rows for days without data is stored up to tomorrow. Days beyond that are computed by the
-        version's own definition.
+        version's own definition. With ``buckets``, stored rows come from a copy that is bucketed by site.
         """
         artifact = view_artifact(view, version)
         manifest = self._open(artifact)
         table = self._table(artifact, manifest)
-        if first and last:
+        if buckets:
+            home = Tables(self._spark, self._registry.folder(artifact))
+            rows = BucketedCopy(home, table.spec, buckets).read(first, last)
+        elif first and last:
             rows = table.read_days(each_day(first, last))
         else:
             rows = table.read().where(falls_between(TIME_COLUMN, first, last))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from sitecast.datasets import assembly, snapshots, splits
 from sitecast.datasets.assembly import LABEL
+from sitecast.features.store import FeatureStore
 from sitecast.features.views import HISTORICAL, SAME_DAY, TIME_COLUMN
+from sitecast.functions.dates import utc_now
 from sitecast.jobs.scoring import pending_days
-from sitecast.settings import ENVIRONMENTS
+from sitecast.settings import BASE, ENVIRONMENTS
 from sitecast.sources.tables import Tables
 from sitecast.sources.warehouse import WorkingCopy
 
@@ -21,6 +23,14 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembly.build_dataset(assembly.label_spine(tables.occupancy), tables, SAME_DAY)
 
 
+def bucketed_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training dataset from published views that are bucketed by site, and so meet without a shuffle."""
+    warehouse, buckets = WorkingCopy(spark, data_dir), spark.sparkContext.defaultParallelism
+    versions = FeatureStore(warehouse).make_current(SAME_DAY.views, BASE.deployment, utc_now())
+    labels = assembly.label_spine(warehouse.occupancy)
+    return snapshots.attach_published(warehouse, labels, SAME_DAY, versions, site_buckets=buckets)
+
+
 def scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, unlabelled feature rows of all sites for the next day to be scored."""
     warehouse = WorkingCopy(spark, data_dir)
@@ -51,6 +61,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training dataset and its three splits as versioned snapshots, and summarise each."""
+    deployment = replace(BASE.deployment, site_buckets=spark.sparkContext.defaultParallelism)
+    stored = snapshots.training_snapshots(WorkingCopy(spark, data_dir), SAME_DAY, deployment=deployment)
     summaries = (
         snapshot.rows.agg(
             F.lit(name).alias("split_name"),
@@ -62,6 +74,6 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("fill_rate_7d_avg").alias("avg_7d_feature"),
             F.sum("daily_parcel_demand").alias("total_demand"),
         )
-        for name, snapshot in snapshots.training_snapshots(WorkingCopy(spark, data_dir), SAME_DAY).items()
+        for name, snapshot in stored.items()
     )
     return reduce(DataFrame.unionByName, summaries)

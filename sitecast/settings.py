@@ -71,6 +71,8 @@ class Deployment:
         allow_overwrite: Whether publishing may replace an existing version.
         parameters: Arguments that set a version's definition apart, such as the radius in ``metres``.
         pins: The versions that datasets use, so that a newer one can be published without effect.
+        site_buckets: Unless 0, training reads the views from copies with this many buckets of sites, which are combined
+            without a shuffle. One task reads a bucket, so there should be at least as many as the cluster has cores.
     """
 
     versions: Mapping[str, str] = field(default_factory=dict)
@@ -78,6 +80,11 @@ class Deployment:
     allow_overwrite: bool = False
     parameters: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
     pins: Mapping[str, str] = field(default_factory=dict)
+    site_buckets: int = 0
+
+    def __post_init__(self) -> None:
+        if self.site_buckets < 0:
+            raise ValueError(f"The number of site buckets cannot be negative: {self.site_buckets}")
 
     def version_of(self, view_name: str) -> str:
         return self.versions.get(view_name, FIRST_VIEW_VERSION)

@@ -27,6 +27,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def qualified(self, path: str) -> str:
+        """The path made absolute and with its scheme, so that it means the same place wherever it is used."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def is_same(self, first: str, second: str) -> bool:
         """Whether two paths name one place, even if only one of them is absolute or has a scheme."""
         qualified = [system.makeQualified(location) for system, location in map(self._locate, (first, second))]

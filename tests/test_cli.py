@@ -36,6 +36,8 @@ def test_from_a_delivery_to_evaluated_forecasts_and_back(spark, delivery, tmp_pa
     published = run(f"publish-features --env dev {changes}")
     assert "historical_features:KEPT" in published and "temporal_features:CREATED" in published
     assert "_train_5-1-1h1" in run("prepare-datasets --split-days 5 1 1 1")
+    run("prepare-datasets --split-days 5 1 1 1 --dataset-version bucketed --site-buckets 2")
+    assert len(list(tmp_path.rglob("*-in-2-buckets.parquet"))) == 2
     assert "promote_model" in run("train --split-days 5 1 1 1 --trees 1 --now 2024-07-11T02:00")
 
     assert "|2024-07-11|LOADED|0|18|" in run(f"morning-load --input {delivery} --date 2024-07-11")
