@@ -37,6 +37,7 @@ def nearest_neighbors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_components: int = 2**21,
+    query_block_components: int = 2**23,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
@@ -44,7 +45,8 @@ def nearest_neighbors(
     with the query's id is passed over. A row takes no part if its id is null or its vector is null, empty, zero or
     holds a null or non-finite number. Only vectors of the same length are compared. Rows that share an id count as
     one, at the distance of the nearest of them. Other columns are ignored, and an empty side gives no rows.
-    A block holds about ``block_components`` numbers.
+    A block of candidates holds about ``block_components`` numbers. All candidates are shuffled once for each block of
+    queries, so those have their own, larger size.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -52,7 +54,7 @@ def nearest_neighbors(
     prepare_tasks(spark)
     queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
     # A query also takes the room of its heap, counted here as eight numbers an entry.
-    query_blocks = _block_count(queries, F.col("dims") + 8 * k, block_components)
+    query_blocks = _block_count(queries, F.col("dims") + 8 * k, query_block_components)
     candidate_blocks = max(
         _block_count(candidates, F.col("dims"), block_components), spark.sparkContext.defaultParallelism // query_blocks
     )

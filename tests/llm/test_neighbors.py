@@ -40,11 +40,11 @@ def assert_exact(spark, queries, candidates, k=10, **options):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-12, abs=0)
 
 
-@pytest.mark.parametrize("block_components", [1500, 2**21])
-def test_recall_is_complete_whatever_the_scales_and_blocks(spark, block_components):
+@pytest.mark.parametrize(("of_candidates", "of_queries"), [(1500, 1500), (1500, 2**23), (2**21, 2**23)])
+def test_recall_is_complete_whatever_the_scales_and_blocks(spark, of_candidates, of_queries):
     rng = np.random.default_rng(1)
     rows = list(enumerate((rng.normal(size=(900, 16)) * 10.0 ** rng.integers(-20, 20, (900, 1))).tolist()))
-    assert_exact(spark, rows[::20], rows, block_components=block_components)
+    assert_exact(spark, rows[::20], rows, block_components=of_candidates, query_block_components=of_queries)
 
 
 def test_vectors_whose_integer_products_are_too_large_for_single_precision(spark):
