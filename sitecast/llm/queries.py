@@ -79,7 +79,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the four main kinds."""
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the four main kinds.
+
+    ``n_spans`` counts those of all kinds, so it also marks a document that holds only a credential or a bank account.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -93,6 +96,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _COUNTED_KINDS),
         F.sha2(listed(of_kinds(*_COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 

@@ -92,6 +92,7 @@ def test_personal_data(spark, folder, docs):
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(kind for kind, _, _ in spans)
         assert row[:6] == (doc["doc_id"], *(kinds[kind] for kind in PLAIN_RULES), sha256(",".join(listed)))
         assert set(listed) <= set(row[6].split(","))
+        assert row[7] == (len(row[6].split(",")) if row[6] else 0)
 
 
 @pytest.mark.parametrize(
