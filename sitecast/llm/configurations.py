@@ -8,7 +8,7 @@ pieces, so it is solved in one place however large the corpus is.
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,15 +29,17 @@ _TOLERANCE = 1e-5
 # The search ends after so many passes in a row without progress.
 _PATIENCE = 6
 _PRICINGS_PER_PASS = 4
+_FINEST_PARTS = 16
 _EPSILON = 1e-4
 
 
 @dataclass(frozen=True)
 class Relaxation:
-    """Fractional amounts that cover a histogram, and a number of sequences that no packing can go below."""
+    """Fractional amounts that cover a histogram, a count that no packing goes below, and all configurations found."""
 
     amounts: dict[Configuration, float]
     lower_bound: int
+    known: list[Configuration]
 
 
 def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
@@ -45,24 +47,31 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
 
     The capacity is the last index of ``counts``. Amounts are rounded down and the program is solved again for what
     that leaves. Once that yields nothing more, the last pieces go where they fit best, longest first. While this misses
-    the program's optimum, the largest fractions are rounded up instead, and the better plan is kept.
+    the program's optimum, the largest fractions are rounded up instead, and the better plan is kept. The first solution
+    sets the goal for all later ones, so the tolerance is spent only once, and each hands on its configurations.
     """
     plan: Counter[Configuration] = Counter()
-    left, slack = counts.astype(np.int64), _TOLERANCE * _simple_bound(counts)
-    finished = []
+    left, goal, known, finished = counts.astype(np.int64), 0, [], []
     while left.any():
-        amounts = solve_relaxation(left, slack).amounts
+        bound = lower_bound(left)
+        slack = 0 if goal else round(_TOLERANCE * bound)
+        solved = solve_relaxation(left, slack, goal - plan.total(), known)
+        amounts, known = solved.amounts, solved.known
+        needed = plan.total() + math.ceil(sum(amounts.values()) - _EPSILON)
+        goal = goal or max(needed, bound + slack)
         if _take(plan, left, {lengths: int(amount + _EPSILON) for lengths, amount in amounts.items()}):
             continue
         finished.append(_best_fit(+plan, left))
-        if min(map(Counter.total, finished)) <= plan.total() + math.ceil(sum(amounts.values()) - _EPSILON):
+        if min(map(Counter.total, finished)) <= max(needed, goal):
             return min(finished, key=Counter.total)
         largest_first = sorted(amounts, key=amounts.get, reverse=True)
         _take(plan, left, dict.fromkeys(largest_first[: 1 + len(amounts) // 8], 1))
     return min([+plan, *finished], key=Counter.total)
 
 
-def solve_relaxation(counts: np.ndarray, slack: float = 0.0) -> Relaxation:
+def solve_relaxation(
+    counts: np.ndarray, slack: float = 0.0, goal: int = 0, known: Iterable[Configuration] = ()
+) -> Relaxation:
     """Approach the optimum by multiplicative weights on the lengths, which act as the prices of the dual program.
 
     Each pass covers the whole histogram. Between passes, a length's weight grows by the factor by which its
@@ -71,35 +80,61 @@ def solve_relaxation(counts: np.ndarray, slack: float = 0.0) -> Relaxation:
     mixture lacks at its own prices.
 
     Any weights give a lower bound, their total over the best value of a sequence. The passes end once the solution is
-    within ``slack`` sequences of that, or has stopped gaining more than that. Their number has no limit.
+    within ``slack`` sequences of that, has stopped gaining more than that, or is down to ``goal``. Their number has no
+    limit.
     """
     capacity = len(counts) - 1
     weights = (np.arange(len(counts)) / capacity) ** _CONVEXITY * (counts > 0)
-    bound, mixture = _simple_bound(counts), Mixture(counts)
+    bound, mixture = lower_bound(counts), Mixture(counts, known)
     totals: list[float] = []
+
+    def enough() -> float:
+        return max(bound + slack, goal) + _EPSILON
+
     while True:
         top_value = knapsack_values(weights)[-1]
         bound = max(bound, _priced_bound(counts, weights, top_value))
         best = amounts = _cover(counts, weights)
-        if sum(best.values()) > bound + slack + _EPSILON:
-            best = mixture.improved_by(amounts)
+        if sum(best.values()) > enough():
+            best = mixture.improved_by(amounts, max(bound, goal))
         for _ in range(_PRICINGS_PER_PASS):
-            if sum(best.values()) <= bound + slack + _EPSILON:
+            if sum(best.values()) <= enough():
                 break
             values = knapsack_values(prices := mixture.prices)
             bound = max(bound, _priced_bound(counts, prices, values[-1]))
             underused = np.flatnonzero((prices > 0) & (prices + values[::-1] > 1 + _EPSILON**2))
-            best = mixture.improved_by(_fill(length, prices, values, counts) for length in underused.tolist())
+            lacking = (_fill(length, prices, values, counts) for length in underused.tolist())
+            best = mixture.improved_by(lacking, max(bound, goal))
         totals.append(sum(best.values()))
         has_stalled = len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] <= max(slack, 0.5)
-        if has_stalled or totals[-1] <= bound + slack + _EPSILON:
-            return Relaxation(best, bound)
+        if has_stalled or totals[-1] <= enough():
+            return Relaxation(best, bound, list(mixture.known | amounts))
         growth = np.zeros(len(counts))
         for configuration, amount in amounts.items():
             np.add.at(growth, list(configuration), amount * top_value / weights[list(configuration)].sum())
         weights = weights * np.sqrt(growth / np.maximum(counts, 1)) / top_value
 
 
+def lower_bound(counts: np.ndarray) -> int:
+    """A number of sequences that no packing can go below, from prices that are known to add up to at most one in each.
+
+    A piece is priced by its length, or by the whole halves, thirds and so on of a sequence that it takes. Also, for any
+    threshold, the shorter pieces may be free if those that leave room only for them pay for a whole sequence (dual
+    feasible functions; Fekete and Schepers, 2001).
+    """
+    capacity, counts = len(counts) - 1, counts.astype(np.int64)
+    lengths, thresholds = np.arange(len(counts)), len(counts) // 2
+    tariffs = [(lengths, capacity)]
+    for parts in range(2, _FINEST_PARTS + 1):
+        whole, rest = np.divmod(lengths * parts, capacity)
+        tariffs.append((whole * np.where(rest, parts, parts - 1), parts * (parts - 1)))
+    bound = 0
+    for prices, sequence_price in tariffs:
+        changes = ((sequence_price - prices) * counts)[::-1][:thresholds] - (prices * counts)[:thresholds]
+        bound = max(bound, -(-int(prices @ counts + changes.cumsum().max(initial=0)) // sequence_price))
+    return bound
+
+
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
     """The highest total price that fits each amount of room, where ``prices[n]`` is that of a piece of length n."""
     values = np.zeros(len(prices))
@@ -118,12 +153,6 @@ def _take(plan: Counter[Configuration], left: np.ndarray, wanted: dict[Configura
     return plan.total() > before
 
 
-def _simple_bound(counts: np.ndarray) -> int:
-    """The sequences that the total length needs, or the pieces of which no two fit together."""
-    capacity = len(counts) - 1
-    return max(-(-int(np.arange(len(counts)) @ counts) // capacity), int(counts[capacity // 2 + 1 :].sum()))
-
-
 def _priced_bound(counts: np.ndarray, prices: np.ndarray, top_value: float) -> int:
     return math.ceil(prices @ counts / top_value * (1 - 1e-12))
 

@@ -1,26 +1,34 @@
 """The best mixture of the packing configurations found so far."""
 
+from collections import Counter
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
 _NOISE = 1e-7
+# So many changes to the inverse are gathered and then applied as one matrix product.
+_GATHERED_CHANGES = 48
+# Exchanges choose among so many of the most promising configurations per length, before all are priced again.
+_PROMISING_PER_LENGTH = 4
 
 
 class Mixture:
     """Amounts of known configurations that cover a histogram exactly with the smallest sum.
 
     One configuration per length is in use at a time. A better one is exchanged for one of them, as in the simplex
-    method, so a later call goes on from where the last one ended.
+    method, so a later call goes on from where the last one ended. Of the ``inherited`` configurations, those are known
+    from the start for which the histogram has the pieces.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
+    def __init__(self, counts: np.ndarray, inherited: Iterable[Configuration] = ()) -> None:
         self._capacity, self._lengths = len(counts) - 1, np.flatnonzero(counts)
         self._in_use: list[Configuration] = [(length,) for length in self._lengths.tolist()]
-        self._known = dict.fromkeys(self._in_use)
-        self._inverse = np.eye(len(self._lengths))
+        possible = (lengths for lengths in inherited if all(counts[n] >= k for n, k in Counter(lengths).items()))
+        self.known = dict.fromkeys(chain(self._in_use, possible))
+        self._inverse = _Inverse(len(self._lengths))
         # Counts that differ a little keep exchanges from tying, and so from going round in circles.
         self._amounts = counts[self._lengths] * (1 + 1e-10 * np.random.default_rng(0).random(len(self._lengths)))
 
@@ -28,30 +36,81 @@ class Mixture:
     def prices(self) -> np.ndarray:
         """By length, the share of a sequence that one more piece would add to the mixture."""
         prices = np.zeros(self._capacity + 1)
-        prices[self._lengths] = np.maximum(self._inverse.sum(axis=0), 0)
+        prices[self._lengths] = np.maximum(self._inverse.sum_of_rows(), 0)
         return prices
 
-    def improved_by(self, configurations: Iterable[Configuration]) -> dict[Configuration, float]:
-        """The best amounts of these configurations together with all that were given before."""
-        self._known.update(dict.fromkeys(configurations))
-        known = list(self._known)
-        members = np.searchsorted(self._lengths, np.concatenate(known))
-        bounds = np.cumsum([0, *map(len, known)])
-        prices = self._inverse.sum(axis=0)
-        while (gains := np.add.reduceat(prices[members], bounds[:-1]) - 1).max() > _NOISE:
-            best = gains.argmax()
-            place = self._exchange(members[bounds[best] : bounds[best + 1]])
-            self._in_use[place] = known[best]
-            prices -= gains[best] * self._inverse[place]
+    def improved_by(self, configurations: Iterable[Configuration], enough: float = 0) -> dict[Configuration, float]:
+        """The best amounts of these configurations and all earlier ones, or any whose sum is down to ``enough``."""
+        self.known.update(dict.fromkeys(configurations))
+        known = _Members(list(self.known), self._lengths)
+        while self._amounts.sum() > enough and (gains := known.sums(self._inverse.sum_of_rows()) - 1).max() > _NOISE:
+            promising = np.argsort(-gains, kind="stable")[: _PROMISING_PER_LENGTH * len(self._lengths)]
+            self._exchange_among([known.configurations[number] for number in promising], gains[promising], enough)
         return {used: amount for used, amount in zip(self._in_use, self._amounts.tolist(), strict=True) if amount > 0}
 
-    def _exchange(self, members: np.ndarray) -> int:
-        """Use as much of a configuration as the others can make way for, and tell which of them that uses up."""
-        displaced = self._inverse[:, members].sum(axis=1)
-        shrinking, touched = np.flatnonzero(displaced > _NOISE), np.flatnonzero(np.abs(displaced) > _NOISE**2)
+    def _exchange_among(self, configurations: list[Configuration], gains: np.ndarray, enough: float) -> None:
+        """Take next what gains most for how much it disturbs the other amounts (Devex pricing; Harris, 1973)."""
+        offered, disturbances = _Members(configurations, self._lengths), np.ones(len(configurations))
+        while gains.max() > _NOISE and self._amounts.sum() > enough:
+            best = int((np.where(gains > _NOISE, gains, 0) / disturbances).argmax())
+            place, row = self._exchange(offered.of(best))
+            self._in_use[place] = configurations[best]
+            shares = offered.sums(row)
+            gains -= gains[best] * shares
+            disturbances = np.clip(np.abs(shares) * disturbances[best], disturbances, 1 / _NOISE)
+
+    def _exchange(self, members: np.ndarray) -> tuple[int, np.ndarray]:
+        """Use as much of a configuration as the others can make way for.
+
+        Returns:
+            The place of the one that this uses up, and the new row of the inverse there.
+        """
+        displaced = self._inverse.sum_of_columns(members)
+        shrinking = np.flatnonzero(displaced > _NOISE)
         place = shrinking[(self._amounts[shrinking] / displaced[shrinking]).argmin()]
-        amount, row = self._amounts[place] / displaced[place], self._inverse[place] / displaced[place]
+        amount, row = self._amounts[place] / displaced[place], self._inverse.row(place) / displaced[place]
         self._amounts = np.maximum(self._amounts - amount * displaced, 0)
-        self._inverse[touched] -= np.outer(displaced[touched], row)
-        self._amounts[place], self._inverse[place] = amount, row
-        return place
+        self._amounts[place] = amount
+        displaced[place] -= 1
+        self._inverse.subtract_product(displaced, row)
+        return place, row
+
+
+class _Members:
+    """The pieces of some configurations end to end, each as the place of its length among ``lengths``."""
+
+    def __init__(self, configurations: list[Configuration], lengths: np.ndarray) -> None:
+        self.configurations = configurations
+        self._places = np.searchsorted(lengths, np.fromiter(chain.from_iterable(configurations), int))
+        self._bounds = np.cumsum([0, *map(len, configurations)])
+
+    def of(self, number: int) -> np.ndarray:
+        return self._places[self._bounds[number] : self._bounds[number + 1]]
+
+    def sums(self, by_place: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_place[self._places], self._bounds[:-1])
+
+
+class _Inverse:
+    """The inverse of the configurations in use: a matrix, less the outer products that are not yet applied to it."""
+
+    def __init__(self, size: int) -> None:
+        self._matrix, self._waiting = np.eye(size), 0
+        self._columns, self._rows = np.empty((2, _GATHERED_CHANGES, size))
+
+    def row(self, place: int) -> np.ndarray:
+        return self._matrix[place] - self._columns[: self._waiting, place] @ self._rows[: self._waiting]
+
+    def sum_of_columns(self, places: np.ndarray) -> np.ndarray:
+        not_applied = self._rows[: self._waiting, places].sum(axis=1) @ self._columns[: self._waiting]
+        return self._matrix[:, places].sum(axis=1) - not_applied
+
+    def sum_of_rows(self) -> np.ndarray:
+        return self._matrix.sum(axis=0) - self._columns[: self._waiting].sum(axis=1) @ self._rows[: self._waiting]
+
+    def subtract_product(self, column: np.ndarray, row: np.ndarray) -> None:
+        self._columns[self._waiting], self._rows[self._waiting] = column, row
+        self._waiting += 1
+        if self._waiting == _GATHERED_CHANGES:
+            self._matrix -= self._columns.T @ self._rows
+            self._waiting = 0

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sitecast.llm.configurations import knapsack_values, plan_sequences, solve_relaxation
+from sitecast.llm.configurations import knapsack_values, lower_bound, plan_sequences, solve_relaxation
+from sitecast.llm.mixtures import Mixture
 from sitecast.llm.packing import pack_documents, pack_pieces
 from sitecast.llm.queries import WORD_VOCABULARY
 from sitecast.llm.token_shards import best_fit_decreasing
@@ -104,5 +105,40 @@ def test_a_histogram_that_takes_many_passes():
     assert plan_sequences(np.bincount(lengths, minlength=2049)).total() == 10_200
 
 
+@pytest.mark.parametrize("capacity", [1, 2, 7, 30, 31, 100])
+def test_the_lower_bound_lies_between_the_total_length_and_an_exact_solver(capacity):
+    rng = np.random.default_rng(capacity)
+    for _ in range(60):
+        lengths = rng.integers(rng.integers(1, capacity // 2 + 2), capacity + 1, 8)
+        bound = lower_bound(np.bincount(lengths, minlength=capacity + 1))
+        assert lengths.sum() / capacity <= bound <= fewest_sequences(lengths.tolist(), capacity)
+
+
+@pytest.mark.parametrize(("lengths", "sequences"), [([], 0), ([34] * 10, 5), ([70] * 4 + [35] * 4, 6), ([25] * 8, 2)])
+def test_the_lower_bound_sees_room_that_nothing_can_fill(lengths, sequences):
+    assert lower_bound(np.bincount(np.array(lengths, int), minlength=101)) == sequences
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 2048), (300, 1100)])
+def test_hundreds_of_equally_common_lengths_reach_the_lower_bound(shortest, longest):
+    counts = np.bincount(np.random.default_rng(0).integers(shortest, longest + 1, 200_000), minlength=2049)
+    assert plan_sequences(counts).total() - lower_bound(counts) in (0, 1)
+
+
+def test_a_mixture_covers_the_histogram_and_its_prices_prove_it_the_best():
+    rng, counts = np.random.default_rng(2), np.zeros(1001, int)
+    counts[100:300] = rng.integers(1, 500, 200)
+    known = [tuple(rng.integers(100, 300, rng.integers(2, 4)).tolist()) for _ in range(3000)]
+    mixture, covered = Mixture(counts), np.zeros(len(counts))
+    mixture.improved_by(known[:500])
+    amounts = mixture.improved_by(known[500:])
+    for lengths, amount in amounts.items():
+        np.add.at(covered, list(lengths), amount)
+    prices = mixture.prices
+    assert covered == pytest.approx(counts)
+    assert max(prices[list(lengths)].sum() for lengths in known) < 1 + 1e-6
+    assert sum(amounts.values()) == pytest.approx(prices @ counts)
+
+
 def test_knapsack_values():
     assert knapsack_values(np.array([0, 0, 3.0, 5, 0, 0, 0, 0])).tolist() == [0, 0, 3, 5, 6, 8, 10, 11]
