@@ -19,7 +19,7 @@ from sitecast.functions import metrics
 from sitecast.functions.dates import utc_now
 from sitecast.jobs.training import as_metrics
 from sitecast.models import gate
-from sitecast.models.boosting import DEFAULT_BOOSTING, LOSSES, SCORE, Boosting, FillRateModel
+from sitecast.models.boosting import DEFAULT_BOOSTING, LOSSES, SCORE, Boosting, FillRateModel, fits_at_once
 from sitecast.session import checkpoint, in_parallel, small_frame
 from sitecast.settings import BASE, MODEL_NAME, Deployment, SplitDays
 from sitecast.sources.schemas import BIGINT, BOOLEAN, DOUBLE, MODEL, STRING, TableSpec, columns
@@ -102,7 +102,8 @@ def select_model(
         raise NoDataError("There are no validation labels to choose by")
     train = splits["train"]
     rows = _in_fixed_order(train.rows)
-    models = in_parallel(spark, lambda boosting: FillRateModel.fit(rows, feature_set, boosting), candidates)
+    at_once = fits_at_once(spark, train.rows.count(), candidates)
+    models = in_parallel(spark, lambda boosting: FillRateModel.fit(rows, feature_set, boosting), candidates, at_once)
 
     held_out = reduce(DataFrame.union, (splits[name].rows.withColumn("split_name", F.lit(name)) for name in _HELD_OUT))
     scored = (
