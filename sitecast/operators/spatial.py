@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.geo import Grid, Point, is_on_earth
 from sitecast.operators.cell_sums import ROWS_PER_LEAF, terms_within_radius
-from sitecast.operators.joins import lookup_join, may_broadcast
+from sitecast.operators.joins import broadcast_if_small, lookup_join, may_broadcast
 from sitecast.session import checkpoint
 
 # With more centres than this in reach of a cell, comparing a point costs more than shuffling it.
@@ -63,6 +63,9 @@ def sum_within_radius(
         terms = _pairs(placed, spot, reaching, centre, grid, "_distance", ())
     else:
         terms = _terms_in_crowds(checkpoint(placed), spot, reaching, centre, grid, list(sums), by)
+    if by and how == "inner":
+        # Each centre has many sums then, and these need not be shuffled and sorted again to meet it.
+        centres = broadcast_if_small(centres)
     return lookup_join(centres, terms.groupBy(*centre, *by).agg(*totals), centre, how)
 
 
