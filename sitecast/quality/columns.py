@@ -1,4 +1,4 @@
-"""Descriptions that apply to any table, each from a single aggregation over it."""
+"""Descriptions that apply to any table, each from a single pass over it."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -55,20 +55,42 @@ def value_profile(rows: DataFrame) -> DataFrame:
     """Each column's nulls, distinct values and total text length, which change if a copy loses anything."""
 
     def measures(field: StructField) -> list[Column]:
-        is_text = isinstance(field.dataType, StringType)
-        characters = F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None)
+        is_own, value = F.col("position") == rows.columns.index(field.name), _value_column(field)
+        copies = F.when(is_own, F.col("count"))
+        characters = total(copies * F.length(value)) if isinstance(field.dataType, StringType) else F.lit(None)
         return [
-            F.count("*").alias("row_count"),
-            null_count(field.name).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
+            total(copies).alias("row_count"),
+            null_count(value, copies).alias("null_count"),
+            F.count_if(is_own & F.col(value).isNotNull()).alias("distinct_count"),
             characters.cast("bigint").alias("total_chars"),
         ]
 
-    return _per_column(rows, rows.schema, measures)
+    return _per_column(_value_counts(rows), rows.schema, measures)
 
 
-def null_count(column: str) -> Column:
-    return F.count("*") - F.count(column)
+def null_count(column: str, copies: Column | None = None) -> Column:
+    """The nulls in a column, where each row may stand for a number of ``copies``."""
+    return F.count("*") - F.count(column) if copies is None else total(F.when(F.col(column).isNull(), copies))
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Each column's ``position`` with every value that it holds, null too, and the ``count`` of that value.
+
+    Tasks keep an entry per distinct value, so it has to be narrow: one field per type, and one counter. A distinct
+    count per column in the same aggregation would give every entry a field and counters for all columns.
+    """
+    names = dict.fromkeys(map(_value_column, rows.schema))
+
+    def cell(position: int, field: StructField) -> Column:
+        values = ((F.col(field.name) if name == _value_column(field) else F.lit(None)).alias(name) for name in names)
+        return F.struct(F.lit(position).alias("position"), *values)
+
+    cells = F.array(*(cell(position, field) for position, field in enumerate(rows.schema)))
+    return rows.select(F.inline(cells)).groupBy("position", *names).count()
+
+
+def _value_column(field: StructField) -> str:
+    return f"{field.dataType.simpleString()}_value"
 
 
 def _per_column(rows: DataFrame, schema: StructType, measures: Callable[[StructField], list[Column]]) -> DataFrame:
